@@ -12,7 +12,7 @@ from landfall.functions.dates import year_first_date
 from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
 from landfall.sources import filesystem
 from landfall.sources.parquet import stage_table, write_table
-from landfall.sources.versioned import VersionedTables, touched_blocks
+from landfall.sources.versioned import VersionedTables
 
 CURRENT_TABLE = "arrivals"
 SET_ASIDE_FOLDER = "without_id"
@@ -44,7 +44,7 @@ def merge_latest(tables: VersionedTables, records: DataFrame) -> list[int]:
 
     Dates are stored as day counts, because ties between versions are settled on raw values.
     """
-    blocks = touched_blocks(records.where("cic_id IS NOT NULL"))
+    blocks = tables.blocks_of(records.where("cic_id IS NOT NULL"))
     tables.merge(CURRENT_TABLE, records, blocks, latest_versions)
     return blocks
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from landfall.operators.joins import join_nulls_equal
-from landfall.operators.rows import with_surrogate_id
+from landfall.operators.rows import distinct_with_ids
 from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
-from landfall.plans.star import FACT_COLUMNS, fact_immigration, traveller_attributes
+from landfall.plans.star import FACT_COLUMNS, fact_immigration, traveller_rows
 from landfall.schemas import LAKE_TABLES, STRING
 from landfall.sources import filesystem
 from landfall.sources.parquet import read_or_empty, write_table
@@ -51,10 +51,11 @@ def append_travellers(delivery: DataFrame, path: str, load_no: int) -> None:
     """Append the delivery's unseen traveller rows, with ids above every id already given out."""
     stored = read_appended_travellers(delivery.sparkSession, path)
     (next_id,) = stored.selectExpr("coalesce(max(id) + 1, 0)").first()
-    delivered = traveller_attributes(delivery)
-    known = stored.select(*delivered.columns)
-    unseen = join_nulls_equal(delivered, known, delivered.columns, "left_anti")
-    numbered = with_surrogate_id(unseen, first_id=next_id)
+    unseen = traveller_rows(delivery)
+    if next_id:
+        known = stored.select(*unseen.columns)
+        unseen = join_nulls_equal(unseen.distinct(), known, unseen.columns, "left_anti")
+    numbered = distinct_with_ids(unseen, first_id=next_id)
     write_table(numbered.withColumn("load_no", F.lit(load_no)), path, "append")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from landfall.concurrency import run_together
-from landfall.functions.dates import year_first_date
+from landfall.functions.dates import month_start, year_first_date
 from landfall.operators.columns import rename_positional
 from landfall.operators.rows import stack
 from landfall.schemas import DATE, RAW_ARRIVALS, RAW_NAMES
@@ -17,6 +17,7 @@ from landfall.sources import filesystem
 from landfall.sources.parquet import read_or_empty, write_table
 
 LOGGED_DATE = StructField("logged_date", DATE)
+PARTITIONS = ("logged_month", "logged_date")
 
 
 def logged_days(arrivals: DataFrame) -> list[date]:
@@ -44,9 +45,9 @@ class LandingTable:
         The first run is therefore the backfill. Unseen records without a logged date are added
         to their own folder.
         """
+        add_undated = partial(self._add_undated, arrivals)
         offered, loaded, _ = run_together(
-            self.spark,
-            [partial(logged_days, arrivals), self.loaded_days, partial(self._add_undated, arrivals)],
+            self.spark, [partial(logged_days, arrivals), self.loaded_days, add_undated]
         )
         missing = [day for day in offered if day <= last_day and day not in loaded]
         self.load_days(arrivals, missing)
@@ -60,7 +61,8 @@ class LandingTable:
         texts = ", ".join(f"'{day.isoformat().replace('-', '')}'" for day in days)
         records = rename_positional(arrivals, RAW_NAMES).where(f"dtadfile IN ({texts})").distinct()
         dated = records.withColumn("logged_date", year_first_date("dtadfile"))
-        write_table(dated, self.dated_path, "overwrite", ["logged_date"], keep_other_partitions=True)
+        dated = dated.withColumn("logged_month", month_start("logged_date"))
+        write_table(dated, self.dated_path, "overwrite", PARTITIONS, keep_other_partitions=True)
 
         entries = self.spark.sql(f"SELECT explode(array({texts})) AS day")
         entries = entries.select(year_first_date("day").alias("logged_date"))

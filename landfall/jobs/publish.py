@@ -40,14 +40,13 @@ def enriched_arrivals(sources: Sources) -> DataFrame:
     cities = city_figures(sources.demographics).selectExpr(
         "city", "state_code AS port_state", "population AS city_population"
     )
-    port_facts = ports.join(airports, "port", "left").join(cities, ["city", "port_state"], "left")
+    port_facts = ports.join(cities, ["city", "port_state"], "left")
 
     arrivals = current_arrivals(sources.arrivals, "cic_id", "arrival_date", "port", "res", "cit")
     arrivals = with_country(arrivals, labels, "res", "residence")
     arrivals = with_country(arrivals, labels, "cit", "birth_country")
-    placed = arrivals.join(F.broadcast(port_facts), "port", "left").withColumn(
-        "month_start", month_start("arrival_date")
-    )
+    arrivals = join_lookup(arrivals.join(F.broadcast(port_facts), "port", "left"), airports, ["port"])
+    placed = arrivals.withColumn("month_start", month_start("arrival_date"))
     temperatures = port_city_months(sources.temperatures, ports)
     return join_lookup(placed, temperatures, ["city", "month_start"]).selectExpr(
         "cic_id",

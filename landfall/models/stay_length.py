@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -27,9 +28,11 @@ FEATURES = {
 FEATURE_SLOTS = 1024
 RIDGE_PENALTY = 0.01
 
-# The regression is used only if it cuts the training error of the medians by this much, which a
-# fit to mere noise does not.
-REQUIRED_GAIN = 0.03
+# Training stays that began after this day of a month are kept out of the fit, to judge it.
+LAST_FITTING_DAY = 20
+
+# The regression replaces the medians only if it beats them by this many standard errors.
+REQUIRED_EVIDENCE = 3
 
 
 def predict_stay_lengths(arrivals: DataFrame) -> Evaluated:
@@ -37,35 +40,21 @@ def predict_stay_lengths(arrivals: DataFrame) -> Evaluated:
 
     Stay lengths are skewed and their causes multiply, so a linear model is fitted to their
     logarithm. Its prediction is then close to a median, which is what minimises absolute error.
-    The baseline is the training median of the stay's visa type.
+    The baseline is the training median of the stay's visa type. It also serves as the prediction
+    where the data is too thin for the regression to prove itself.
     """
     stays = materialize(_completed_stays(arrivals))
-    training, held_out = stays.where("trains"), stays.where("NOT trains")
-    predicted_days = "baseline"
-    if training.isEmpty():
-        held_out = held_out.withColumn("baseline", F.lit(0.0))
-    else:
-        regression = LinearRegression(labelCol="log_days", solver="normal", regParam=RIDGE_PENALTY)
-        model, medians = run_together(
-            arrivals.sparkSession,
-            [partial(regression.fit, _hashed(training)), partial(_visa_medians, training)],
-        )
-        training, held_out = (
-            _with_baseline(model.transform(_hashed(part)), medians).withColumn(
-                "fitted", F.expr("greatest(0, least(expm1(prediction), longest))")
-            )
-            for part in (training, held_out)
-        )
-        errors = training.selectExpr("sum(abs(days - fitted))", "sum(abs(days - baseline))").first()
-        if errors[0] < (1 - REQUIRED_GAIN) * errors[1]:
-            predicted_days = "fitted"
-
-    scored = held_out.selectExpr(
-        "cic_id",
-        "days AS actual_days",
-        f"CAST({predicted_days} AS DOUBLE) AS predicted_days",
-        "baseline",
+    fitting = stays.where("trains AND fits")
+    model, medians = run_together(
+        arrivals.sparkSession, [partial(_fit, fitting), partial(_visa_medians, stays.where("trains"))]
     )
+    held_out = _with_baseline(stays.where("NOT trains"), medians)
+    validation = _with_baseline(stays.where("trains AND NOT fits"), medians)
+    if model and _beats_baseline(_predicted(validation, model)):
+        held_out = _predicted(held_out, model)
+    else:
+        held_out = held_out.withColumn("predicted_days", F.col("baseline"))
+    scored = held_out.selectExpr("cic_id", "days AS actual_days", "predicted_days", "baseline")
     return evaluate(scored, "mean absolute error", "avg(abs(actual_days - {}))", "predicted_days")
 
 
@@ -77,31 +66,51 @@ def _completed_stays(arrivals: DataFrame) -> DataFrame:
         "visatype",
         "days",
         f"{IN_TRAINING_DAYS} AS trains",
+        f"day(arrival_date) <= {LAST_FITTING_DAY} AS fits",
         *[f"{expression} AS {name}" for name, expression in FEATURES.items()],
     )
 
 
-def _hashed(stays: DataFrame) -> DataFrame:
+def _fit(stays: DataFrame) -> PipelineModel | None:
+    """Stays with equal features become one weighted row, which leaves least squares unchanged."""
+    if stays.isEmpty():
+        return None
     names = list(FEATURES)
+    cells = stays.groupBy(*names).agg(
+        F.avg(F.log1p("days")).alias("label"), F.count("*").alias("stays")
+    )
     hasher = FeatureHasher(
         numFeatures=FEATURE_SLOTS, inputCols=names, categoricalCols=names, outputCol="features"
     )
-    return hasher.transform(stays).withColumn("log_days", F.log1p("days"))
+    regression = LinearRegression(weightCol="stays", solver="normal", regParam=RIDGE_PENALTY)
+    return Pipeline(stages=[hasher, regression]).fit(cells)
+
+
+def _predicted(stays: DataFrame, model: PipelineModel) -> DataFrame:
+    days = F.expr("greatest(0, least(expm1(prediction), longest))")
+    return model.transform(stays).withColumn("predicted_days", days)
+
+
+def _beats_baseline(validation: DataFrame) -> bool:
+    gains = validation.selectExpr("abs(days - baseline) - abs(days - predicted_days) AS gain")
+    verdict = f"avg(gain) * sqrt(count(*)) > {REQUIRED_EVIDENCE} * stddev(gain)"
+    return bool(gains.selectExpr(verdict).first()[0])
 
 
 def _visa_medians(training: DataFrame) -> DataFrame:
-    """The median and longest stay per visa type, and in a row marked ``overall``."""
-    doubled = training.selectExpr("days", "stack(2, false, visatype, true, NULL) AS (overall, type)")
-    counts = histogram(doubled, ["overall", "type"], "days")
-    medians = counts.groupBy("overall", F.col("type").alias("visatype")).agg(
-        *percentiles("days", {"median": 50}), F.max("days").alias("longest")
+    """The median and longest stay per visa type, and in one more row marked ``overall``."""
+    twice = training.selectExpr("days", "stack(2, false, visatype, true, NULL) AS (overall, type)")
+    return materialize(
+        histogram(twice, ["overall", "type"], "days")
+        .groupBy("overall", F.col("type").alias("visatype"))
+        .agg(*percentiles("days", {"median": 50}), F.max("days").alias("longest"))
     )
-    return materialize(medians)
 
 
 def _with_baseline(stays: DataFrame, medians: DataFrame) -> DataFrame:
     overall = medians.where("overall").select(F.struct("median", "longest")).scalar()
     by_type = medians.where("NOT overall").select("visatype", "median")
+    baseline = F.coalesce("median", overall["median"], F.lit(0.0))
     return join_nulls_equal(stays, by_type, ["visatype"], "left").withColumns(
-        {"baseline": F.coalesce("median", overall["median"]), "longest": overall["longest"]}
+        {"baseline": baseline, "longest": overall["longest"]}
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geo import EARTH_RADIUS_KM, chord_km, great_circle_km, point_in_space
 from landfall.operators.components import edges_through_tokens
-from landfall.operators.rows import smallest_per_key, stack
+from landfall.operators.rows import smallest_per_key, spread, stack
 from landfall.sources.scratch import materialize
 
 CUBE_CAPACITY = 64
@@ -60,7 +60,8 @@ def nearest_within(
     found = [probes.select("row")]
     for level in upper_levels:
         best_so_far = F.least("reach", F.min("chord").over(Window.partitionBy("row")))
-        visited = materialize(_visit(frontier, level, keys).withColumn("reach", best_so_far))
+        visited = _visit(frontier, level, keys).withColumn("reach", best_so_far)
+        visited = materialize(visited.where("gap <= reach"))
         found.append(_matches(visited))
         frontier = _open_cubes(visited, probes.columns)
     found.append(_matches(_visit(frontier, last_level, keys)))
@@ -84,7 +85,7 @@ def edges_within(rows: DataFrame, radius_km: float, capacity: int = CUBE_CAPACIT
     spots = materialize(members.groupBy("spot").agg(F.min("member").alias("target")))
     *upper_levels, last_level = _levels(spots, (), edge, capacity)
 
-    probes = spots.select(
+    probes = spread(spots).select(
         F.col("target").alias("member"),
         F.col("spot").alias("point"),
         _cube("spot", edge).alias("home"),
@@ -97,8 +98,8 @@ def edges_within(rows: DataFrame, radius_km: float, capacity: int = CUBE_CAPACIT
     for level in upper_levels:
         visited = materialize(_visit(frontier, level, ()))
         ties.append(materialize(_tied_cubes(visited)))
-        undecided = visited.join(ties[-1], ["home", "token"], "left_anti")
-        frontier = _open_cubes(undecided, [*probes.columns, "token"])
+        frontier = _open_cubes(visited, [*probes.columns, "token"])
+        frontier = frontier.join(ties[-1], ["home", "token"], "left_anti")
     ties.append(materialize(_tied_cubes(_visit(frontier, last_level, ()))))
     return edges_through_tokens(stack(tie.select("member", "token") for tie in ties))
 
@@ -166,17 +167,22 @@ def _cubes_in_reach(probes: DataFrame, reach: float, edge: float) -> DataFrame:
 
 
 def _visit(frontier: DataFrame, level: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Measure each probe against what its cube lists, and keep what is near or crowded."""
-    chord = F.expr(_length("point.{0} - spot.{0}"))
-    visited = frontier.join(level, [*keys, "cube"]).withColumn("chord", chord)
-    is_crowded = F.isnotnull("sub_cubes") if "sub_cubes" in level.columns else F.lit(False)
-    return visited.where(F.expr("chord <= reach") | is_crowded)
+    """Measure each probe against what its cube lists, and keep what is within its reach.
+
+    ``chord`` is the distance to a listed spot, and ``gap`` the least to anything it stands for.
+    """
+    visited = frontier.join(level, [*keys, "cube"])
+    visited = visited.withColumn("chord", F.expr(_length("point.{0} - spot.{0}")))
+    gap = "chord"
+    if "sub_cubes" in level.columns:
+        gap = f"if(sub_cubes IS NULL, chord, {_gap_to_box('low.{0}', 'high.{0}')})"
+    return visited.withColumn("gap", F.expr(gap)).where("gap <= reach").drop("spot", "low", "high")
 
 
 def _open_cubes(visited: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Send each probe on to the sub-cubes of the crowded cubes still within its reach."""
-    promising = visited.where(f"{_gap_to_box('low.{0}', 'high.{0}')} <= reach")
-    return promising.select(*columns, F.explode("sub_cubes").alias("cube"))
+    """Send each probe on to the sub-cubes of the crowded cubes that it visited."""
+    crowded = spread(visited).where("sub_cubes IS NOT NULL")
+    return crowded.select(*columns, F.explode("sub_cubes").alias("cube"))
 
 
 def _matches(visited: DataFrame) -> DataFrame:

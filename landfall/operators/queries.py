@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import columns, joins, rows
+from landfall.operators import joins, rows
 from landfall.plans import star
 from landfall.plans.airports import open_us_airports
 from landfall.plans.arrivals import (
@@ -13,7 +13,7 @@ from landfall.plans.arrivals import (
     with_stay_length,
 )
 from landfall.schemas import source_columns
-from landfall.sources.extracts import indexed_records, parse_extract_lines
+from landfall.sources.extracts import good_records
 from landfall.sources.raw import Snapshot
 
 
@@ -35,8 +35,7 @@ def rename_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_leading_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the analysts' extracts without the row index that leads each line."""
-    parsed = parse_extract_lines(Snapshot(spark, data_dir).table("extract_lines"))
-    return columns.drop_leading_column(indexed_records(parsed))
+    return good_records(Snapshot(spark, data_dir).table("extract_lines"))
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +57,16 @@ def filter_and_not(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traveller row's id and residence code, with the country's name if it has one."""
     raw = Snapshot(spark, data_dir)
-    travellers = star.traveller_attributes(raw.arrivals)
-    named = joins.join_numeric_code(travellers, "res", star.dim_countries(raw.label_lines), "country")
+    travellers = star.traveller_rows(raw.arrivals).distinct()
+    countries = star.dim_countries(raw.label_lines)
+    named = joins.join_numeric_code(travellers, "res", countries, "country")
     return named.select("cic_id", "res", "country")
 
 
 def join_left_on_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with each of its flights; one without any stays once."""
     arrivals = Snapshot(spark, data_dir).arrivals
-    flights = star.dim_flight_details(arrivals).drop("id")
+    flights = star.flight_rows(arrivals).distinct()
     return joins.left_join_details(star.fact_immigration(arrivals), flights, "cic_id")
 
 
@@ -94,4 +94,4 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct routes of port, airline and flight number, each with a repeatable id."""
     records = with_lake_names(Snapshot(spark, data_dir).arrivals)
-    return rows.with_surrogate_id(records.select("port", "airline", "flight_number").distinct())
+    return rows.distinct_with_ids(records.select("port", "airline", "flight_number"))

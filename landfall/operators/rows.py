@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import quoted
 
-ID_BUCKETS = 1 << 20
+ID_BUCKETS = 1 << 40
 
 
 def ascending(names: Iterable[str]) -> list[Column]:
@@ -32,19 +32,22 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, ascending(others)) if others else rows.distinct()
 
 
-def with_surrogate_id(rows: DataFrame, first_id: int = 0) -> DataFrame:
-    """Put a unique bigint ``id`` of at least ``first_id`` in front of distinct rows.
+def distinct_with_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
+    """The distinct rows, each led by a unique bigint ``id`` of at least ``first_id``.
 
-    Rows are hashed whole into a million buckets and numbered within each, so the work is spread
-    evenly whatever the keys look like, hash collisions cannot repeat an id, and the same rows
-    always get the same ids. Ids are not consecutive.
+    Whole rows are hashed into 2^40 buckets, so a bucket holds a handful of different rows even in
+    a table of trillions, however skewed its keys are. One shuffle, before which copies already
+    collapse, then both drops duplicates and numbers each bucket's rows. A hash collision cannot
+    repeat an id, and the same rows always get the same ids. Ids are not consecutive.
     """
-    columns = [quoted(name) for name in rows.columns]
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*columns))
+    columns = ", ".join(map(quoted, rows.columns))
+    # A set compares bytes; array_distinct then merges what SQL holds equal, such as 0.0 and -0.0.
+    members = f"sort_array(array_distinct(collect_set(struct({columns}))))"
     return (
-        rows.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(ID_BUCKETS)))
-        .withColumn("_rank", rank)
-        .selectExpr(f"{first_id}L + (_rank - 1L) * {ID_BUCKETS} + _bucket AS id", *columns)
+        rows.groupBy(F.expr(f"pmod(xxhash64({columns}), {ID_BUCKETS}) AS bucket"))
+        .agg(F.expr(f"{members} AS members"))
+        .selectExpr("bucket", "posexplode(members) AS (position, member)")
+        .selectExpr(f"{first_id} + position * {ID_BUCKETS}L + bucket AS id", "member.*")
     )
 
 

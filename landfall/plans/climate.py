@@ -25,20 +25,29 @@ def sites(temperatures: DataFrame) -> DataFrame:
 
 
 def readings(temperatures: DataFrame) -> DataFrame:
-    """The rows with a real date and a numeric temperature: site, ``day`` and ``temperature``."""
-    typed = temperatures.select(*SITE, iso_date("obs_date"), number("avg_temp"))
-    return typed.toDF(*SITE, "day", "temperature").dropna(subset=["day", "temperature"])
+    """Every row as its site, ``day`` and ``temperature``, which is null unless both are readable.
 
+    Drop the nulls after aggregating: a filter here would make Spark parse each row twice.
+    """
+    dated = temperatures.select(*SITE, iso_date("obs_date"), "avg_temp").toDF(*SITE, "day", "text")
+    return dated.withColumn("temperature", F.when(F.isnotnull("day"), number("text"))).drop("text")
 
-def monthly_temperatures(temperatures: DataFrame) -> DataFrame:
-    """The mean reading per site and ``month_start``; copies count once, revisions each count."""
+
+def monthly_means(rows: DataFrame) -> DataFrame:
+    """The mean ``temperature`` of the rows per site and ``month_start`` that has a reading."""
     return (
-        readings(temperatures.distinct())
+        readings(rows)
         .groupBy(*SITE, month_start("day").alias("month_start"))
         .agg(F.avg("temperature").alias("temperature"))
+        .where("temperature IS NOT NULL")
     )
 
 
+def monthly_temperatures(temperatures: DataFrame) -> DataFrame:
+    """Each site's monthly temperatures; copies count once, and revised readings each count."""
+    return monthly_means(temperatures.distinct())
+
+
 def port_city_months(temperatures: DataFrame, ports: DataFrame) -> DataFrame:
     """Per folded port ``city`` and ``month_start``: its reporting US ``sites`` and their mean.
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from landfall.operators.rows import smallest_per_key, with_surrogate_id
+from landfall.operators.rows import distinct_with_ids, smallest_per_key
 from landfall.plans.airports import open_us_airports
 from landfall.plans.arrivals import with_known_names, with_lake_names, with_real_dates
 from landfall.plans.codes import port_entries
 from landfall.schemas import source_columns
-from landfall.sources.extracts import good_records, parse_extract_lines
+from landfall.sources.extracts import good_records
 from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, code_labels
 
 FACT_COLUMNS = source_columns("fact_immigration")
@@ -30,33 +30,38 @@ def fact_immigration(arrivals: DataFrame) -> DataFrame:
 
 def extract_facts(lines: DataFrame) -> DataFrame:
     """The fact's columns for every good line of the extracts, with the line's place."""
-    records = with_known_names(good_records(parse_extract_lines(lines)))
+    records = with_known_names(good_records(lines))
     return with_real_dates(records.select("file_name", "line_no", *FACT_COLUMNS))
 
 
-def traveller_attributes(arrivals: DataFrame) -> DataFrame:
-    """The rows of ``dim_immigrants`` before they get their ids."""
-    return _distinct_rows(with_lake_names(arrivals), "dim_immigrants")
+def traveller_rows(arrivals: DataFrame) -> DataFrame:
+    """The traveller columns of every record."""
+    return with_lake_names(arrivals).select(*source_columns("dim_immigrants"))
+
+
+def flight_rows(arrivals: DataFrame) -> DataFrame:
+    """The flight columns of every record."""
+    return with_lake_names(arrivals).select(*source_columns("dim_flight_details"))
 
 
 def dim_immigrants(arrivals: DataFrame) -> DataFrame:
     """The distinct personal attributes of each arrival; versions that disagree each keep a row."""
-    return with_surrogate_id(traveller_attributes(arrivals))
+    return distinct_with_ids(traveller_rows(arrivals))
 
 
 def dim_flight_details(arrivals: DataFrame) -> DataFrame:
     """The distinct flight numbers and airlines of each arrival."""
-    return with_surrogate_id(_distinct_rows(with_lake_names(arrivals), "dim_flight_details"))
+    return distinct_with_ids(flight_rows(arrivals))
 
 
 def dim_countries(label_lines: DataFrame, span: range = COUNTRY_LINES) -> DataFrame:
     """Country names by code, from a line range of the label file."""
-    return with_surrogate_id(code_labels(label_lines, span).withColumnRenamed("label", "country"))
+    return distinct_with_ids(code_labels(label_lines, span).withColumnRenamed("label", "country"))
 
 
 def dim_cities(label_lines: DataFrame, span: range = PORT_LINES) -> DataFrame:
     """The city and state of each port code, from a line range of the label file."""
-    return with_surrogate_id(port_entries(label_lines, span).toDF("code", "city", "state"))
+    return distinct_with_ids(port_entries(label_lines, span).toDF("code", "city", "state"))
 
 
 def city_demography(demographics: DataFrame) -> DataFrame:

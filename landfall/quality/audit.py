@@ -72,10 +72,10 @@ def first_bad_column(table: str, schema: StructType) -> int | None:
     """The first position, from 1, at which a schema departs from the table's declared one."""
     declared, found = _described(LAKE_TABLES[table]), _described(schema)
     if table in OPEN_SCHEMA_TABLES:
-        lacking = [column.partition(":")[0] for column in declared if column not in found]
-        if not lacking:
-            return None
-        return 1 + (schema.names.index(lacking[0]) if lacking[0] in schema.names else len(found))
+        # A required column that is wrong is blamed where it stands; an absent one, at the end.
+        names = [name.lower() for name in (*schema.names, *LAKE_TABLES[table].names)]
+        lacking = [column.partition(":")[0].lower() for column in declared if column not in found]
+        return min((names.index(name) + 1 for name in lacking), default=None)
     pairs = enumerate(zip_longest(declared, found), start=1)
     return next((position for position, (wanted, got) in pairs if wanted != got), None)
 

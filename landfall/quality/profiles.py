@@ -138,7 +138,8 @@ def logging_delay(arrivals: DataFrame) -> DataFrame:
     logged = with_real_dates(with_lake_names(arrivals)).select(
         "cic_id", year_first_date("date_logged").alias("logged"), "arrival_date", "port"
     )
-    first = smallest_per_key(logged.dropna(subset=["cic_id", "logged", "arrival_date"]), ["cic_id"])
+    usable = logged.where("cic_id IS NOT NULL AND logged IS NOT NULL AND arrival_date IS NOT NULL")
+    first = smallest_per_key(usable, ["cic_id"])
     return (
         first.withColumn("delay", F.datediff("logged", "arrival_date"))
         .groupBy("port", month_start("arrival_date").alias("month_start"))

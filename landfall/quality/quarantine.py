@@ -1,19 +1,14 @@
 """Setting faulty input aside with its reasons, instead of losing it or failing the load."""
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.concurrency import run_together
 from landfall.functions.dates import sas_days_to_date
 from landfall.operators.columns import rename_positional
 from landfall.plans.codes import port_entries, with_country
 from landfall.schemas import RAW_NAMES
-from landfall.sources import filesystem
-from landfall.sources.extracts import bad_lines, good_records, parse_extract_lines
-from landfall.sources.parquet import stage_table
+from landfall.sources.extracts import parse_extract_lines
+from landfall.sources.staging import Staged, stage
 
 # What makes an arrival record faulty, in the order in which reasons are listed.
 ARRIVAL_RULES = {
@@ -29,40 +24,32 @@ ARRIVAL_RULES = {
 }
 
 
-@dataclass(frozen=True)
-class Quarantine:
-    """The two stored tables into which an input was divided."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
 def with_reasons(arrivals: DataFrame, label_lines: DataFrame) -> DataFrame:
-    """Every record with ``reasons``: the rules it breaks, joined by commas; empty if none."""
+    """Every record with ``reasons``: the rules it breaks, joined by commas; null if none."""
     dated = rename_positional(arrivals, RAW_NAMES).withColumns(
         {"arrived": sas_days_to_date("arrdate"), "departed": sas_days_to_date("depdate")}
     )
     ports = F.broadcast(port_entries(label_lines).withColumnRenamed("port", "i94port"))
-    labelled = with_country(dated, label_lines, "i94res", "residence").join(ports, "i94port", "left")
     broken = ", ".join(f"if({test}, '{name}', NULL)" for name, test in ARRIVAL_RULES.items())
-    return labelled.selectExpr(*RAW_NAMES, f"concat_ws(',', {broken}) AS reasons")
-
-
-def quarantine_arrivals(arrivals: DataFrame, label_lines: DataFrame, root: str) -> Quarantine:
-    """Store the sound records, ready for the lake build, and apart from them the faulty ones."""
-    judged = with_reasons(arrivals, label_lines)
-    return _store(judged.where("reasons = ''").drop("reasons"), judged.where("reasons <> ''"), root)
+    return (
+        with_country(dated, label_lines, "i94res", "residence")
+        .join(ports, "i94port", "left")
+        .selectExpr(*RAW_NAMES, f"nullif(concat_ws(',', {broken}), '') AS reasons")
+    )
 
 
-def quarantine_extract_lines(lines: DataFrame, root: str) -> Quarantine:
-    """Store the good extract lines as typed records, and the others with place and cause."""
-    parsed = parse_extract_lines(lines)
-    return _store(good_records(parsed).select(*RAW_NAMES), bad_lines(parsed), root)
+def quarantine_arrivals(
+    arrivals: DataFrame, label_lines: DataFrame, path: str, mode: str = "error"
+) -> Staged:
+    """Stage the sound records for the lake build, and apart from them the faulty ones."""
+    staged = stage(with_reasons(arrivals, label_lines), "reasons", path, mode)
+    return Staged(staged.accepted.drop("reasons"), staged.rejected)
 
 
-def _store(accepted: DataFrame, rejected: DataFrame, root: str) -> Quarantine:
-    writes = [
-        partial(stage_table, rows, filesystem.child(root, name), "error")
-        for name, rows in (("accepted", accepted), ("rejected", rejected))
-    ]
-    return Quarantine(*run_together(accepted.sparkSession, writes))
+def quarantine_extract_lines(lines: DataFrame, path: str, mode: str = "error") -> Staged:
+    """Stage the good extract lines as typed records, and the others with place and cause."""
+    staged = stage(parse_extract_lines(lines), "reason", path, mode)
+    return Staged(
+        staged.accepted.select(*RAW_NAMES),
+        staged.rejected.select("file_name", "line_no", "line", "reason", "bad_column"),
+    )

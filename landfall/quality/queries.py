@@ -12,7 +12,7 @@ from landfall.quality import audit, checks, profiles, quarantine
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
 from landfall.schemas import CSV_SEPARATORS, LAKE_TABLES
 from landfall.sources.raw import Snapshot
-from landfall.sources.scratch import scratch_folder
+from landfall.sources.scratch import scratch_path
 
 
 def audit_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {
         "arrivals_raw": raw.arrivals.select("cicid"),
         "fact_immigration": star.fact_immigration(raw.arrivals).select("cic_id"),
-        "dim_immigrants": star.dim_immigrants(raw.arrivals).select("cic_id"),
-        "dim_flight_details": star.dim_flight_details(raw.arrivals).select("cic_id"),
+        "dim_immigrants": star.traveller_rows(raw.arrivals).distinct().select("cic_id"),
+        "dim_flight_details": star.flight_rows(raw.arrivals).distinct().select("cic_id"),
         "airports_dim": star.airports_dim(raw.airports).select("ident"),
         "airports_stats": star.airports_stats(raw.airports).select("ident"),
     }
@@ -56,14 +56,15 @@ def check_value_present(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dimension rows find their fact row, and codes their entry in a lookup."""
     raw = Snapshot(spark, data_dir)
-    immigrants = star.dim_immigrants(raw.arrivals)
+    immigrants = star.traveller_rows(raw.arrivals).distinct()
+    flights = star.flight_rows(raw.arrivals).distinct()
     fact_ids = star.fact_immigration(raw.arrivals).select("cic_id")
     country_codes = star.dim_countries(raw.label_lines).select(number("code"))
     port_codes = star.dim_cities(raw.label_lines).select("code")
     return checks.check_foreign_keys(
         {
             "immigrant_fact": (immigrants.select("cic_id"), fact_ids),
-            "flight_fact": (star.dim_flight_details(raw.arrivals).select("cic_id"), fact_ids),
+            "flight_fact": (flights.select("cic_id"), fact_ids),
             "residence": (immigrants.select("res"), country_codes),
             "birth_country": (immigrants.select("cit"), country_codes),
             "port": (raw.arrivals.select("i94port"), port_codes),
@@ -80,14 +81,14 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty arrival records with all their reasons."""
     raw = Snapshot(spark, data_dir)
-    stored = quarantine.quarantine_arrivals(raw.arrivals, raw.label_lines, scratch_folder(spark))
+    stored = quarantine.quarantine_arrivals(raw.arrivals, raw.label_lines, scratch_path(spark))
     return stored.rejected.selectExpr("cicid AS cic_id", "dtadfile AS date_logged", "reasons")
 
 
 def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed lines of the analysts' extracts with their place and cause."""
     lines = Snapshot(spark, data_dir).table("extract_lines")
-    return quarantine.quarantine_extract_lines(lines, scratch_folder(spark)).rejected
+    return quarantine.quarantine_extract_lines(lines, scratch_path(spark)).rejected
 
 
 def profile_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import month_number, month_start
+from landfall.functions.dates import month_number
 from landfall.functions.geo import coordinate_position
 from landfall.functions.text import folded
 from landfall.operators.proximity import nearest_within
 from landfall.plans.airports import identified_airports
-from landfall.plans.climate import SITE, monthly_temperatures, readings, sites
+from landfall.plans.climate import SITE, monthly_means, monthly_temperatures, readings, sites
 from landfall.reports.countries import monthly_arrivals
 
 MIN_YEARS = 5
@@ -20,7 +20,7 @@ TEMPERATURE_NOISE = 1e-12
 
 def temperature_gaps(temperatures: DataFrame) -> DataFrame:
     """Every run of months without a reading between two covered months of a site."""
-    covered = readings(temperatures).select(*SITE, month_start("day").alias("month")).distinct()
+    covered = monthly_means(temperatures).withColumnRenamed("month_start", "month")
     following = F.lead("month").over(Window.partitionBy(*SITE).orderBy("month"))
     return (
         covered.withColumn("next_month", following)
@@ -76,13 +76,16 @@ def temperature_coverage(distinct_rows: DataFrame) -> DataFrame:
     """Readings, sites and the range of temperatures per country and year of a stored table."""
     return (
         readings(distinct_rows)
-        .groupBy("country", F.year("day").alias("year"))
+        .groupBy(*SITE, F.year("day").alias("year"))
+        .agg(*[F.expr(f"{name}(temperature) AS {name}") for name in ("count", "sum", "min", "max")])
+        .where("count > 0")
+        .groupBy("country", "year")
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("count(DISTINCT struct(city, latitude, longitude)) AS sites"),
-            F.expr("min(temperature) AS min_temp"),
-            F.expr("max(temperature) AS max_temp"),
-            F.expr("avg(temperature) AS mean_temp"),
+            F.expr("sum(count) AS readings"),
+            F.expr("count(*) AS sites"),
+            F.expr("min(min) AS min_temp"),
+            F.expr("max(max) AS max_temp"),
+            F.expr("sum(sum) / sum(count) AS mean_temp"),
         )
     )
 

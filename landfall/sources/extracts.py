@@ -6,13 +6,17 @@ long ones without saying which, and accepts numbers such as ``1e5`` that an extr
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from landfall.functions.text import NUMBER_PATTERN, trimmed
 from landfall.operators.columns import drop_leading_column, rename_positional
-from landfall.schemas import DOUBLE, RAW_ARRIVALS, RAW_NAMES
+from landfall.operators.rows import spread
+from landfall.schemas import DOUBLE, RAW_ARRIVALS, RAW_NAMES, STRING
 from landfall.sources.delimited import write_csv
 
-FIELD_COUNT = 1 + len(RAW_NAMES)
+LINE_FIELDS = (StructField("row_index", STRING), *RAW_ARRIVALS)
+FIELD_COUNT = len(LINE_FIELDS)
+FAULT_COLUMNS = ("line", "reason", "bad_column")
 
 # A quote opens a quoted part only at the start of a field; left open, it runs to the line's end.
 _QUOTED_PART = r'(?:[^"]++|"")*+'
@@ -21,27 +25,42 @@ QUOTED_FIELD_PATTERN = rf'(?s)\A"({_QUOTED_PART})"?+(.*)\z'
 
 
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
-    """Split the data lines of ``(file_name, line_no, line)`` rows, and judge each.
+    """Parse and judge the data lines of ``(file_name, line_no, line)`` rows.
 
-    Adds the unquoted ``fields``, the ``reason`` for which a line is unusable (null if it is
-    good) and, for a bad number, the ``bad_column``.
+    A good line gives its ``row_index`` and the typed arrival columns. Any other keeps its ``line``
+    and gets a ``reason`` and, for a bad number, the ``bad_column``.
     """
     # A generator splits each line once. A plain column would be inlined into every later test.
-    split = lines.where("line_no <> 0").withColumn("fields", F.explode(F.array(_fields("line"))))
-    bad_numbers = " ".join(
-        f"WHEN fields[{position}] <> '' AND fields[{position}] NOT RLIKE r'{NUMBER_PATTERN}' "
-        f"THEN '{field.name}'"
-        for position, field in enumerate(RAW_ARRIVALS, start=1)
-        if field.dataType == DOUBLE
-    )
-    bad_column = F.expr(f"CASE WHEN size(fields) <> {FIELD_COUNT} THEN NULL {bad_numbers} END")
+    fields = F.explode(F.array(_fields("line")))
     reason = (
         F.when(trimmed("line") == "", "blank")
         .when(F.size("fields") < FIELD_COUNT, "too_few_fields")
         .when(F.size("fields") > FIELD_COUNT, "too_many_fields")
         .when(F.isnotnull("bad_column"), "bad_number")
     )
-    return split.withColumn("bad_column", bad_column).withColumn("reason", reason)
+    typed = [
+        f"""CASE WHEN reason IS NULL AND get(fields, {position}) <> ''
+            THEN CAST(fields[{position}] AS {field.dataType.simpleString()}) END AS {field.name}"""
+        for position, field in enumerate(LINE_FIELDS)
+    ]
+    return (
+        spread(lines.where("line_no <> 0"))
+        .withColumn("fields", fields)
+        .withColumn("bad_column", _first_bad_number())
+        .withColumn("reason", reason)
+        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+        .selectExpr(*typed, "file_name", "line_no", *FAULT_COLUMNS)
+    )
+
+
+def _first_bad_number() -> Column:
+    tests = " ".join(
+        f"WHEN fields[{position}] <> '' AND fields[{position}] NOT RLIKE r'{NUMBER_PATTERN}' "
+        f"THEN '{field.name}'"
+        for position, field in enumerate(LINE_FIELDS)
+        if field.dataType == DOUBLE
+    )
+    return F.expr(f"CASE WHEN size(fields) <> {FIELD_COUNT} THEN NULL {tests} END")
 
 
 def _fields(line: str) -> Column:
@@ -56,25 +75,13 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), text).otherwise(field)
 
 
-def indexed_records(parsed: DataFrame) -> DataFrame:
-    """The good lines: their row index, the typed arrival columns, ``file_name`` and ``line_no``."""
-    typed = [
-        f"CAST(nullif(fields[{position}], '') AS {field.dataType.simpleString()}) AS {field.name}"
-        for position, field in enumerate(RAW_ARRIVALS, start=1)
-    ]
-    good = parsed.where("reason IS NULL")
-    return good.selectExpr("fields[0] AS row_index", *typed, "file_name", "line_no")
+def good_records(lines: DataFrame) -> DataFrame:
+    """The good lines as the typed arrival columns, then ``file_name`` and ``line_no``.
 
-
-def good_records(parsed: DataFrame) -> DataFrame:
-    """The good lines without their row index, which means nothing outside the extract."""
-    return drop_leading_column(indexed_records(parsed))
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The unusable lines, unchanged, with their place and cause."""
-    bad = parsed.where("reason IS NOT NULL")
-    return bad.select("file_name", "line_no", "line", "reason", "bad_column")
+    The leading row index is dropped, because it means nothing outside its extract.
+    """
+    good = parse_extract_lines(lines).where("reason IS NULL").drop(*FAULT_COLUMNS)
+    return drop_leading_column(good)
 
 
 def write_extract(arrivals: DataFrame, path: str, mode: str = "error") -> None:

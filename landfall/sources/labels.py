@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are read in parallel, but numbering needs each in one piece, so this is for label
     files and extracts rather than for files of gigabytes.
     """
-    content = F.regexp_replace("value", r"\A﻿|(\r\n|\n|\r)\z", "")
+    content = F.regexp_replace("value", r"\A\ufeff|(\r\n|\n|\r)\z", "")
     lines = spark.read.text(path, wholetext=True).select(
         "_metadata.file_path", F.posexplode(F.split(content, r"\r\n|\n|\r"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.airports import open_us_airports
 from landfall.sources import sas
-from landfall.sources.extracts import good_records, parse_extract_lines
+from landfall.sources.extracts import good_records
 from landfall.sources.labels import label_lists
 from landfall.sources.parquet import stage_table, write_table
 from landfall.sources.raw import Snapshot
@@ -33,20 +33,20 @@ def overwrite_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the analysts' extracts, parsed once and read from their Parquet copy."""
-    parsed = parse_extract_lines(Snapshot(spark, data_dir).table("extract_lines"))
-    return stage_table(good_records(parsed), scratch_path(spark))
+    lines = Snapshot(spark, data_dir).table("extract_lines")
+    return stage_table(good_records(lines), scratch_path(spark))
 
 
 def ingest_sas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable SAS file, staged as Parquet."""
-    return sas.stage_files(Snapshot(spark, data_dir).table("sas_files"), scratch_path(spark))
+    files = Snapshot(spark, data_dir).table("sas_files")
+    return sas.stage_files(files, scratch_path(spark)).accepted
 
 
 def unreadable_sas_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SAS files that must be asked for again, and what is wrong with each."""
-    path = scratch_path(spark)
-    sas.stage_files(Snapshot(spark, data_dir).table("sas_files"), path)
-    return sas.unreadable_files(spark, path)
+    files = Snapshot(spark, data_dir).table("sas_files")
+    return sas.stage_files(files, scratch_path(spark)).rejected
 
 
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

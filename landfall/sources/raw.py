@@ -10,10 +10,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.columns import empty_text_to_null
-from landfall.schemas import CSV_SEPARATORS, HEADER_NAMES
-from landfall.sources import filesystem, sas
+from landfall.schemas import CSV_SEPARATORS, HEADER_NAMES, RAW_ARRIVALS
 from landfall.sources.delimited import infer_types, read_csv
 from landfall.sources.labels import read_lines
+from landfall.sources.lake import Lake
+from landfall.sources.staging import is_staging_folder, read_staged
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -36,11 +37,11 @@ class DeliveredFiles:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        """Arrival records, from a plain folder or from one that SAS staging wrote."""
+        """Arrival records, from a plain folder or the accepted ones of a staging folder."""
         path = self._path("arrivals")
         stored = self.spark.read.parquet(path)
-        if set(sas.DECODED.names) <= set(stored.columns):
-            return sas.staged_records(self.spark, path).drop("file_name")
+        if is_staging_folder(stored):
+            return read_staged(self.spark, path, RAW_ARRIVALS).accepted
         return stored
 
     @cached_property
@@ -79,7 +80,7 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """A table exactly as it is stored."""
-        return self.spark.read.parquet(filesystem.child(self.folder, f"{name}.parquet"))
+        return Lake(self.spark, self.folder).read(name)
 
     def csv_source(self, name: str) -> DataFrame:
         """A table as reading its CSV file would give it."""
@@ -114,14 +115,28 @@ class Snapshot:
 Sources = DeliveredFiles | Snapshot
 
 
+def write_snapshot(sources: DeliveredFiles, folder: str, mode: str = "error") -> None:
+    """Store delivered files as a snapshot, so that later queries need not parse them again."""
+    csv_sources = {
+        "demographics_raw": sources.demographics,
+        "airports_raw": sources.airports,
+        "temperature_raw": sources.temperatures,
+    }
+    tables = {"arrivals_raw": sources.arrivals, "label_lines": sources.label_lines}
+    tables |= {name: _with_plain_names(rows, name) for name, rows in csv_sources.items()}
+    Lake(sources.spark, folder).save(tables, mode)
+
+
 def register_typed_source(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Offer a CSV source to SQL as a view with inferred types, and report what each column became.
 
     For ``airports_raw`` the view is ``airports_raw_typed``. It has the snapshot's column names,
     which need no quoting.
     """
-    plain_names = {header: column for column, header in HEADER_NAMES[name].items()}
-    text = read_csv(spark, path, CSV_SEPARATORS[name]).withColumnsRenamed(plain_names)
-    inferred = infer_types(text)
+    inferred = infer_types(_with_plain_names(read_csv(spark, path, CSV_SEPARATORS[name]), name))
     inferred.rows.createOrReplaceTempView(f"{name}_typed")
     return inferred.columns
+
+
+def _with_plain_names(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumnsRenamed({header: plain for plain, header in HEADER_NAMES[name].items()})

@@ -17,19 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from landfall.operators.rows import spread
-from landfall.schemas import RAW_ARRIVALS, RAW_NAMES, STRING
-from landfall.sources.parquet import read_table
+from landfall.schemas import RAW_ARRIVALS, STRING
+from landfall.sources.staging import Staged, stage
 
 # The decoder travels with its tasks, so executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECODED = StructType(
-    [
-        StructField("file_name", STRING),
-        *RAW_ARRIVALS,
-        StructField("problem", STRING),
-        StructField("status", STRING),
-    ]
+    [StructField("file_name", STRING), *RAW_ARRIVALS, StructField("problem", STRING)]
 )
 RECORDS_PER_CHUNK = 100_000
 
@@ -44,9 +39,9 @@ def read_sas_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Decode ``(file_name, content)`` rows into arrival records with ``status`` ``loaded``.
+    """Decode ``(file_name, content)`` rows into arrival records.
 
-    A file that cannot be read gives one row with ``status`` ``unreadable`` and its ``problem``.
+    A file that cannot be read gives a single row, which has only its name and its ``problem``.
     """
     record_schema, output_schema = to_arrow_schema(RAW_ARRIVALS), to_arrow_schema(DECODED)
 
@@ -54,11 +49,11 @@ def decode_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 records, problem = _records_or_problem(content.as_py(), record_schema)
-                file_name, *verdict = (
+                names, problems = (
                     pa.repeat(pa.scalar(text, pa.string()), len(records))
-                    for text in (name.as_py(), problem, "unreadable" if problem else "loaded")
+                    for text in (name.as_py(), problem)
                 )
-                columns = [file_name, *records.columns, *verdict]
+                columns = [names, *records.columns, problems]
                 yield from pa.table(columns, schema=output_schema).to_batches()
 
     return spread(files.select("file_name", "content")).mapInArrow(decode, DECODED)
@@ -110,24 +105,7 @@ def _declared_size(content: bytes, reader: SAS7BDATReader) -> int:
     return reader.header_length + page_size * pages
 
 
-def stage_files(files: DataFrame, path: str) -> DataFrame:
-    """Replace the staging folder with the decoded files, and return the stored records.
-
-    Decoding is the costly step, so records and the list of unreadable files are written in one
-    pass, as the partitions ``status=loaded`` and ``status=unreadable``.
-    """
-    writer = decode_files(files).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="status")
-    return staged_records(files.sparkSession, path)
-
-
-def staged_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records in a staging folder: ``file_name`` and the 28 arrival columns."""
-    staged = read_table(spark, path, DECODED)
-    return staged.where("status = 'loaded'").select("file_name", *RAW_NAMES)
-
-
-def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that a staging run refused: ``file_name`` and ``problem``."""
-    staged = read_table(spark, path, DECODED)
-    return staged.where("status = 'unreadable'").select("file_name", "problem")
+def stage_files(files: DataFrame, path: str) -> Staged:
+    """Replace a staging folder with the decoded records and the list of unreadable files."""
+    staged = stage(decode_files(files), "problem", path)
+    return Staged(staged.accepted.drop("problem"), staged.rejected.select("file_name", "problem"))

@@ -3,7 +3,8 @@
 Plain Parquet cannot replace rows, and an overwrite that stops midway leaves nothing to read.
 Here new data always goes to a new folder, and a small commit file, written last, names the
 folders that make up each table. Tables keyed by arrival id are cut into blocks of neighbouring
-ids. Ids are issued in sequence, so a delivery touches few blocks, and only those are rewritten.
+ids, and a delivery rewrites only the blocks that it touches. Ids are issued in sequence, so those
+are the blocks of the months that still get corrections.
 """
 
 import json
@@ -17,24 +18,17 @@ from pyspark.sql.types import StructType
 from landfall.sources import filesystem
 from landfall.sources.parquet import empty_table
 
-IDS_PER_BLOCK = 1 << 24
 BLOCKS = 4096
 
+# The first rows stored fix the width of a block: they are to fill about this many blocks.
+FIRST_LOAD_BLOCKS = 64
+MIN_IDS_PER_BLOCK = 1 << 20
+IS_ORDINARY_ID = "abs(cic_id) < 1e18"
+
 # Up to this many blocks, a file per task and block is cheaper than shuffling rows by block.
 FEW_BLOCKS = 8
 
 
-def id_block() -> Column:
-    """The block of a row's ``cic_id``. Ids that are not ordinary numbers share block 0."""
-    block = f"CAST(pmod(floor(cic_id / {IDS_PER_BLOCK}), {BLOCKS}) AS INT)"
-    return F.expr(f"if(abs(cic_id) < 1e18, {block}, 0)")
-
-
-def touched_blocks(rows: DataFrame) -> list[int]:
-    """The blocks that hold the rows' ids: at most ``BLOCKS`` numbers."""
-    return sorted(block for (block,) in rows.select(id_block()).distinct().collect())
-
-
 class VersionedTables:
     """The tables under a root as of its newest commit, and the changes for the next one.
 
@@ -46,15 +40,24 @@ class VersionedTables:
         self.spark = spark
         self.root = str(root)
         self.version = self._newest_version()
-        state = {"tables": {}, "deliveries": []}
+        state = {"tables": {}, "deliveries": [], "ids_per_block": None}
         if self.version:
             state = json.loads(filesystem.read_text(spark, self._commit_path(self.version)))
         self._tables: dict[str, dict] = state["tables"]
         self.deliveries: list[str] = state["deliveries"]
+        self._ids_per_block: int | None = state["ids_per_block"]
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def blocks_of(self, rows: DataFrame) -> list[int]:
+        """The blocks that hold the rows' ``cic_id`` values: at most ``BLOCKS`` numbers."""
+        if self._ids_per_block is None:
+            ends = F.percentile_approx("cic_id", [0.01, 0.99], 1000)
+            low, high = rows.where(IS_ORDINARY_ID).select(ends).first()[0] or (0, 0)
+            self._ids_per_block = max(MIN_IDS_PER_BLOCK, int(high - low) // FIRST_LOAD_BLOCKS)
+        return sorted(block for (block,) in rows.select(self._id_block()).distinct().collect())
+
     def read(self, table: str, blocks: Sequence[int] | None = None) -> DataFrame:
         """A table, or only some of its blocks."""
         if table not in self:
@@ -77,7 +80,7 @@ class VersionedTables:
         """Make ``rows`` the whole content of the given blocks; other blocks keep their files."""
         folder = self._new_folder(table)
         path = filesystem.child(self.root, folder)
-        blocked = rows.withColumn("id_block", id_block())
+        blocked = rows.withColumn("id_block", self._id_block())
         if len(blocks) > FEW_BLOCKS:
             blocked = blocked.hint("rebalance", "id_block")
         blocked.write.partitionBy("id_block").parquet(path)
@@ -105,10 +108,19 @@ class VersionedTables:
     def commit(self, delivery: str | None = None) -> None:
         """Publish the changes, and record the name of the delivery that they came from."""
         deliveries = self.deliveries if delivery is None else [*self.deliveries, delivery]
-        state = json.dumps({"tables": self._tables, "deliveries": deliveries})
-        filesystem.publish_text(self.spark, self._commit_path(self.version + 1), state)
+        state = {
+            "tables": self._tables,
+            "deliveries": deliveries,
+            "ids_per_block": self._ids_per_block,
+        }
+        filesystem.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
         self.version, self.deliveries = self.version + 1, deliveries
 
+    def _id_block(self) -> Column:
+        """Null, NaN and absurdly large ids share block 0."""
+        block = f"CAST(pmod(floor(cic_id / {self._ids_per_block}), {BLOCKS}) AS INT)"
+        return F.expr(f"if({IS_ORDINARY_ID}, {block}, 0)")
+
     def _new_folder(self, table: str) -> str:
         return filesystem.child(table, f"{self.version + 1:010d}-{uuid4().hex[:8]}")
 

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructField, StructType
 from landfall.operators.rows import stack
 from landfall.schemas import BIGINT, STRING
 from landfall.sources import filesystem, sas
-from landfall.sources.parquet import read_or_empty, read_table, write_table
+from landfall.sources.parquet import read_or_empty, write_table
 from landfall.sources.scratch import materialize
+from landfall.sources.staging import Staged, read_staged
 from landfall.streaming.feeds import start
 
 STAGED_FOLDER = "staged"
@@ -31,20 +32,19 @@ def stage_deliveries(files: DataFrame, root: str, every: str | None = None) -> S
     def stage(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         received = materialize(_received(batch, _entries(spark, root, before_batch=batch_id)))
+        new_files = batch.join(received.where("is_new"), "file_name", "left_semi")
         staged_path = filesystem.child(root, STAGED_FOLDER, f"batch={batch_id}")
-        sas.stage_files(batch.join(received.where("is_new"), "file_name", "left_semi"), staged_path)
-
-        outcomes = _outcomes(read_table(spark, staged_path, sas.DECODED))
-        entries = received.join(outcomes, "file_name", "left").fillna({"status": "resent"})
+        entries = _with_outcomes(received, sas.stage_files(new_files, staged_path))
         ledger_path = filesystem.child(root, LEDGER_FOLDER, f"batch={batch_id}")
         write_table(entries.select(*LEDGER_ENTRY.names), ledger_path, "overwrite")
 
     return start(files.writeStream.foreachBatch(stage), root, every)
 
 
-def read_staged(spark: SparkSession, root: str) -> DataFrame:
+def read_records(spark: SparkSession, root: str) -> DataFrame:
     """The records that ``stage_deliveries`` has staged."""
-    return sas.staged_records(spark, filesystem.child(root, STAGED_FOLDER))
+    staged = read_staged(spark, filesystem.child(root, STAGED_FOLDER), sas.DECODED)
+    return staged.accepted.drop("problem")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +88,13 @@ def _received(files: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(decoded: DataFrame) -> DataFrame:
-    return decoded.groupBy("file_name", "status").agg(
-        F.expr("count_if(status = 'loaded') AS records"),
-        F.expr("count(DISTINCT cicid) AS arrivals"),
+def _with_outcomes(received: DataFrame, staged: Staged) -> DataFrame:
+    counts = staged.accepted.groupBy("file_name").agg(
+        F.count("*").alias("records"), F.count_distinct("cicid").alias("arrivals")
+    )
+    status = "if(is_new, if(problem IS NULL, 'loaded', 'unreadable'), 'resent')"
+    return (
+        received.join(stack([counts, staged.rejected]), "file_name", "left")
+        .fillna(0, ["records", "arrivals"])
+        .withColumn("status", F.expr(status))
     )

@@ -14,7 +14,7 @@ from landfall.functions.dates import year_first_date
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.sources import filesystem
 from landfall.sources.parquet import write_table
-from landfall.sources.versioned import VersionedTables, touched_blocks
+from landfall.sources.versioned import VersionedTables
 from landfall.streaming.feeds import start
 
 SIGHTINGS_TABLE = "sightings"
@@ -33,7 +33,7 @@ def match_departures(arrivals: DataFrame, root: str, every: str | None = None) -
 
     def append_matches(batch: DataFrame, batch_id: int) -> None:
         tables = VersionedTables(batch.sparkSession, root)
-        blocks = touched_blocks(batch)
+        blocks = tables.blocks_of(batch)
         tables.merge(SIGHTINGS_TABLE, batch.withColumn("batch", F.lit(batch_id)), blocks, _earliest)
         matches = _completed_in(tables.read(SIGHTINGS_TABLE, blocks), batch_id)
         folder = filesystem.child(root, MATCHES_FOLDER, f"batch={batch_id}")

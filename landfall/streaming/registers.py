@@ -11,7 +11,7 @@ from landfall.functions.dates import month_first_date
 from landfall.jobs.corrections import CURRENT_TABLE, merge_latest
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.plans.star import choose_fact_rows, fact_candidates
-from landfall.sources.versioned import VersionedTables, touched_blocks
+from landfall.sources.versioned import VersionedTables
 from landfall.streaming.feeds import start
 
 FACT_TABLE = "fact"
@@ -23,7 +23,7 @@ def ingest_fact(arrivals: DataFrame, root: str, every: str | None = None) -> Str
 
     def merge(batch: DataFrame, _: int) -> None:
         tables = VersionedTables(batch.sparkSession, root)
-        tables.merge(FACT_TABLE, batch, touched_blocks(batch), choose_fact_rows)
+        tables.merge(FACT_TABLE, batch, tables.blocks_of(batch), choose_fact_rows)
         tables.commit()
 
     return start(fact_candidates(arrivals).writeStream.foreachBatch(merge), root, every)
