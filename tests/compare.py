@@ -74,3 +74,8 @@ def _close(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-8)
     return got == wanted
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to show that none was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
