@@ -18,7 +18,7 @@ from landfall.quality.reconcile import reconcile
 from landfall.reports.star import run_sql
 from landfall.session import create_session
 from landfall.sources import sas
-from landfall.sources.labels import read_lines
+from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, read_lines
 from landfall.sources.lake import SAVE_MODES, Lake
 from landfall.sources.parquet import write_table
 from landfall.sources.raw import DeliveredFiles, SourcePaths, write_snapshot
@@ -35,7 +35,7 @@ LOADS = {
     "immigration": build.load_immigration,
     "cities": build.load_city_data,
     "airports": build.load_airport_data,
-    "temperatures": build.load_temperature_data,
+    "temperatures": build.load_temperatures,
 }
 
 # Each streaming job with the way in which it reads its folder.
@@ -49,12 +49,22 @@ STREAMS = {
     "temperatures": (dedup.store_temperatures, Feed.temperatures),
 }
 
+
+def line_range(text: str) -> range:
+    """Read ``10:298`` as the zero-based lines 10 to 297."""
+    start, stop = map(int, text.split(":"))
+    return range(start, stop)
+
+
+BUILD_OPTIONS = ("mode", "strict", "country-lines", "port-lines")
 OPTIONS = {
     "arrivals": {"help": "Parquet folder of arrival records"},
     "labels": {"help": "code-label text file"},
     "demographics": {"help": "semicolon-separated city demographics"},
     "airports": {"help": "CSV airport listings"},
     "temperatures": {"help": "CSV temperature readings"},
+    "sas-files": {"help": "SAS7BDAT deliveries"},
+    "extracts": {"help": "analysts' CSV extracts"},
     "files": {"help": "file, folder or glob to read"},
     "lake": {"help": "root folder of the lake"},
     "snapshot": {"help": "folder with the raw sources as Parquet tables"},
@@ -62,6 +72,8 @@ OPTIONS = {
     "mode": {"choices": SAVE_MODES, "default": "error", "help": "what to do about stored tables"},
     "overwrite": {"action": "store_true", "help": "replace the output if it exists"},
     "strict": {"action": "store_true", "help": "fail on a label line without '='"},
+    "country-lines": {"type": line_range, "default": COUNTRY_LINES, "metavar": "START:STOP"},
+    "port-lines": {"type": line_range, "default": PORT_LINES, "metavar": "START:STOP"},
     "part": {"choices": LOADS},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
@@ -95,6 +107,10 @@ def _sources(spark: SparkSession, args: Arguments) -> DeliveredFiles:
     return DeliveredFiles(spark, SourcePaths(**{name: vars(args).get(name) for name in SOURCES}))
 
 
+def _build_options(args: Arguments) -> build.BuildOptions:
+    return build.BuildOptions(args.mode, args.strict, args.country_lines, args.port_lines)
+
+
 def _write_mode(args: Arguments) -> str:
     return "overwrite" if args.overwrite else "error"
 
@@ -106,17 +122,17 @@ def _store_or_show(result: DataFrame, args: Arguments) -> DataFrame | None:
     return None
 
 
-@command("build", *SOURCES, "lake", optional=["mode", "strict"])
+@command("build", *SOURCES, "lake", optional=BUILD_OPTIONS)
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build and audit the ten tables, and show arrivals by country."""
-    result = build.build_lake(spark, _sources(spark, args).paths, args.lake, args.mode, args.strict)
+    result = build.build_lake(spark, _sources(spark, args).paths, args.lake, _build_options(args))
     return result.arrivals_by_country
 
 
-@command("load", "part", "lake", optional=[*SOURCES, "mode"])
+@command("load", "part", "lake", optional=[*SOURCES, *BUILD_OPTIONS])
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build only the tables of one source."""
-    return LOADS[args.part](_sources(spark, args), Lake(spark, args.lake), args.mode)
+    return LOADS[args.part](_sources(spark, args), Lake(spark, args.lake), _build_options(args))
 
 
 @command("audit", "lake")
@@ -139,10 +155,11 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return _store_or_show(run_sql(spark, tables, args.statement), args)
 
 
-@command("snapshot", *SOURCES, "output", optional=["overwrite"])
+@command("snapshot", *SOURCES, "output", optional=["sas-files", "extracts", "overwrite"])
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Store the raw sources as Parquet tables, for the named queries."""
-    write_snapshot(_sources(spark, args), args.output, _write_mode(args))
+    sources = _sources(spark, args)
+    write_snapshot(sources, args.output, _write_mode(args), args.sas_files, args.extracts)
 
 
 @command("query", "name", "snapshot", optional=["output", "overwrite"])

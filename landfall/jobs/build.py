@@ -25,7 +25,7 @@ from landfall.reports.star import stored_arrivals_by_country
 from landfall.schemas import LAKE_TABLES
 from landfall.sources import filesystem
 from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, report_malformed_lines
-from landfall.sources.lake import Lake
+from landfall.sources.lake import SAVE_MODES, Lake
 from landfall.sources.parquet import stage_table
 from landfall.sources.raw import DeliveredFiles, SourcePaths, Sources
 from landfall.sources.scratch import materialize
@@ -47,7 +47,29 @@ BUILDERS = {
     "dim_temperature": (star.dim_temperature, "temperatures"),
 }
 ARRIVAL_TABLES = ("fact_immigration", "dim_immigrants", "dim_flight_details")
-LOOKUP_LINES = {"dim_countries": COUNTRY_LINES, "dim_cities": PORT_LINES}
+LOOKUP_TABLES = ("dim_countries", "dim_cities")
+
+
+@dataclass(frozen=True)
+class BuildOptions:
+    """How a run treats stored tables and the label file.
+
+    ``mode`` is ``error``, ``overwrite`` or ``resume``, as in ``Lake.save``. With ``strict``, a
+    line without ``=`` in either line range stops the run before anything is written.
+    """
+
+    mode: str = "error"
+    strict: bool = False
+    country_lines: range = COUNTRY_LINES
+    port_lines: range = PORT_LINES
+
+    def line_ranges(self, *tables: str) -> list[range]:
+        """The label lines from which the lookups among the tables are built."""
+        ranges = dict(zip(LOOKUP_TABLES, (self.country_lines, self.port_lines)))
+        return [ranges[table] for table in tables if table in ranges]
+
+
+DEFAULTS = BuildOptions()
 
 
 @dataclass(frozen=True)
@@ -60,15 +82,11 @@ class BuildResult:
 
 
 def build_lake(
-    spark: SparkSession, paths: SourcePaths, root: str, mode: str = "error", strict: bool = False
+    spark: SparkSession, paths: SourcePaths, root: str, options: BuildOptions = DEFAULTS
 ) -> BuildResult:
-    """Turn the five delivered sources into ten audited tables, and report from those.
-
-    ``mode`` is ``error``, ``overwrite`` or ``resume``, as in ``Lake.save``. With ``strict``, a
-    malformed label line stops the build before anything is written.
-    """
+    """Turn the five delivered sources into ten audited tables, and report from those."""
     sources, lake = DeliveredFiles(spark, paths), Lake(spark, root)
-    written = save_tables(sources, lake, *LAKE_TABLES, mode=mode, strict=strict)
+    written = save_tables(sources, lake, *LAKE_TABLES, options=options)
     audit = audit_lake(spark, root)
 
     keys = {
@@ -76,10 +94,11 @@ def build_lake(
         "airports": _kept_airports(sources).select("ident"),
     }
     report_path = filesystem.child(root, REPORT_FOLDER)
+    report_mode = SAVE_MODES[options.mode]
     report, *_ = run_together(
         spark,
         [
-            partial(stage_table, stored_arrivals_by_country(lake), report_path),
+            partial(stage_table, stored_arrivals_by_country(lake), report_path, report_mode),
             partial(warn_on_failures, check_unique_keys(keys), REPEATED_KEYS),
             partial(_warn_without_us_data, lake),
         ],
@@ -89,24 +108,28 @@ def build_lake(
     return BuildResult(sizes.withColumn("action", action), audit, report)
 
 
-def plan_tables(sources: Sources, *tables: str) -> dict[str, DataFrame]:
+def plan_tables(
+    sources: Sources, *tables: str, options: BuildOptions = DEFAULTS
+) -> dict[str, DataFrame]:
     """The named lake tables, not yet computed. Only the sources that they need are opened."""
     builders = {table: BUILDERS[table] for table in tables}
     needed = sorted({source for _, source in builders.values()})
     opened = run_together(sources.spark, [partial(getattr, sources, name) for name in needed])
     rows = dict(zip(needed, opened))
-    return {table: builder(rows[source]) for table, (builder, source) in builders.items()}
+    return {
+        table: builder(rows[source], *options.line_ranges(table))
+        for table, (builder, source) in builders.items()
+    }
 
 
 def save_tables(
-    sources: Sources, lake: Lake, *tables: str, mode: str = "error", strict: bool = False
+    sources: Sources, lake: Lake, *tables: str, options: BuildOptions = DEFAULTS
 ) -> list[str]:
     """Build and store the named tables under one save mode, and return those written."""
-    planned = plan_tables(sources, *tables)
-    spans = [LOOKUP_LINES[table] for table in tables if table in LOOKUP_LINES]
-    if spans:
-        report_malformed_lines(sources.label_lines, *spans, strict=strict)
-    return lake.save(planned, mode)
+    planned = plan_tables(sources, *tables, options=options)
+    if ranges := options.line_ranges(*tables):
+        report_malformed_lines(sources.label_lines, *ranges, strict=options.strict)
+    return lake.save(planned, options.mode)
 
 
 def temporary_lake(sources: Sources, *tables: str) -> Lake:
@@ -116,12 +139,10 @@ def temporary_lake(sources: Sources, *tables: str) -> Lake:
     return lake
 
 
-def load_immigration(
-    sources: Sources, lake: Lake, mode: str = "error", strict: bool = False
-) -> DataFrame:
+def load_immigration(sources: Sources, lake: Lake, options: BuildOptions = DEFAULTS) -> DataFrame:
     """Store the fact and its four dimensions, and return the key check of each."""
-    keys = dict.fromkeys(ARRIVAL_TABLES, "cic_id") | dict.fromkeys(LOOKUP_LINES, "code")
-    save_tables(sources, lake, *keys, mode=mode, strict=strict)
+    keys = dict.fromkeys(ARRIVAL_TABLES, "cic_id") | dict.fromkeys(LOOKUP_TABLES, "code")
+    save_tables(sources, lake, *keys, options=options)
     report = materialize(
         check_unique_keys({table: lake.read(table).select(key) for table, key in keys.items()})
     )
@@ -129,9 +150,9 @@ def load_immigration(
     return report
 
 
-def load_city_data(sources: Sources, lake: Lake, mode: str = "error") -> DataFrame:
+def load_city_data(sources: Sources, lake: Lake, options: BuildOptions = DEFAULTS) -> DataFrame:
     """Store the two city tables, and return their rows and cities per state."""
-    save_tables(sources, lake, "city_demography", "city_stats", mode=mode)
+    save_tables(sources, lake, "city_demography", "city_stats", options=options)
     stored = stack(
         lake.read(table).selectExpr("`State Code` AS state_code", "City", f"'{table}' AS origin")
         for table in ("city_demography", "city_stats")
@@ -143,10 +164,10 @@ def load_city_data(sources: Sources, lake: Lake, mode: str = "error") -> DataFra
     )
 
 
-def load_airport_data(sources: Sources, lake: Lake, mode: str = "error") -> DataFrame:
+def load_airport_data(sources: Sources, lake: Lake, options: BuildOptions = DEFAULTS) -> DataFrame:
     """Store the two airport tables, and return their key checks and that of the kept rows."""
     tables = "airports_dim", "airports_stats"
-    save_tables(sources, lake, *tables, mode=mode)
+    save_tables(sources, lake, *tables, options=options)
     checked = {"filtered": _kept_airports(sources)} | {table: lake.read(table) for table in tables}
     report = materialize(
         check_unique_keys({name: rows.select("ident") for name, rows in checked.items()})
@@ -155,9 +176,9 @@ def load_airport_data(sources: Sources, lake: Lake, mode: str = "error") -> Data
     return report
 
 
-def load_temperature_data(sources: Sources, lake: Lake, mode: str = "error") -> DataFrame:
+def load_temperatures(sources: Sources, lake: Lake, options: BuildOptions = DEFAULTS) -> DataFrame:
     """Store the distinct temperature rows, warn if none is from the US, and return the table."""
-    save_tables(sources, lake, "dim_temperature", mode=mode)
+    save_tables(sources, lake, "dim_temperature", options=options)
     _warn_without_us_data(lake)
     return lake.read("dim_temperature")
 

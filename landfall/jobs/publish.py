@@ -32,7 +32,8 @@ def enriched_arrivals(sources: Sources) -> DataFrame:
     """Each current arrival with its countries, and its port's airport, population and temperature.
 
     Every source is reduced to one row per port, or per port city and month, before it meets the
-    arrivals, so no lookup can drop or multiply one.
+    arrivals, so no lookup can drop or multiply one. Only what the label file bounds is broadcast
+    outright.
     """
     labels = sources.label_lines
     ports = port_entries(labels).withColumn("city", folded("port_city"))
@@ -45,7 +46,8 @@ def enriched_arrivals(sources: Sources) -> DataFrame:
     arrivals = current_arrivals(sources.arrivals, "cic_id", "arrival_date", "port", "res", "cit")
     arrivals = with_country(arrivals, labels, "res", "residence")
     arrivals = with_country(arrivals, labels, "cit", "birth_country")
-    arrivals = join_lookup(arrivals.join(F.broadcast(port_facts), "port", "left"), airports, ["port"])
+    arrivals = arrivals.join(F.broadcast(port_facts), "port", "left")
+    arrivals = join_lookup(arrivals, airports, ["port"])
     placed = arrivals.withColumn("month_start", month_start("arrival_date"))
     temperatures = port_city_months(sources.temperatures, ports)
     return join_lookup(placed, temperatures, ["city", "month_start"]).selectExpr(

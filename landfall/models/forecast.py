@@ -1,7 +1,8 @@
 """A four-week forecast of each port's daily arrivals.
 
-Most ports see too few arrivals for their own days to mean much, so the forecast is made top
-down: a national weekly level, shared out by a slow-moving weekday pattern and port share.
+Most ports see too few arrivals for their own days to mean much, so the forecast starts from a
+national weekly level and weekday pattern, shared out by each port's long-run share. A port's own
+recent weeks and weekdays then correct that, the more strongly the more arrivals stand behind them.
 """
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,14 @@ from landfall.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 
-# What a week counts for against the week after it: the level follows the season closely, while
-# the shares average over months.
-LEVEL_DECAY = 0.4
-SHARE_DECAY = 0.95
+# What a week counts for against the week after it, in the recent and in the long-run sums.
+RECENT_DECAY = 0.4
+LONG_RUN_DECAY = 0.95
 
-# The level never strays further than this share from the last full week's total.
+# With this many arrivals behind it, a port's own figure counts as much as the expected one.
+CREDIBLE_ARRIVALS = 200
+
+# Smoothing moves the level from the last week's total by at most this share, or by its noise.
 MAX_LEVEL_SHIFT = 0.1
 
 
@@ -28,52 +31,71 @@ def forecast_arrivals(arrivals: DataFrame) -> Evaluated:
     The baseline repeats each port's last seven days before the test period.
     """
     daily = materialize(port_days(arrivals))
-    first_test_day = F.date_sub(daily.select(F.max("arrival_date")).scalar(), HORIZON_DAYS - 1)
+    (last_day,) = daily.selectExpr("max(unix_date(arrival_date))").first()
+    first_test_day = F.date_sub(F.date_from_unix_date(F.lit(last_day)), HORIZON_DAYS - 1)
     daily = daily.withColumn("offset", F.datediff("arrival_date", first_test_day))
     history = daily.where("offset < 0").selectExpr(
         "*",
         "(-1 - offset) DIV 7 AS weeks_ago",
-        "pmod(offset, 7) AS slot",
-        f"arrivals * pow({SHARE_DECAY}, weeks_ago) AS weight",
+        "pmod(offset, 7) AS weekday",
+        f"arrivals * pow({RECENT_DECAY}, weeks_ago) AS recent",
+        f"arrivals * pow({LONG_RUN_DECAY}, weeks_ago) AS long_run",
+    )
+    actual = daily.where("offset >= 0").select("port", "offset", "arrivals")
+    scored = (
+        _forecasts(history)
+        .join(actual, ["port", "offset"], "left")
+        .withColumn("day", F.date_add(first_test_day, F.col("offset")))
+        .selectExpr("port", "day", "coalesce(arrivals, 0) AS actual", "forecast", "baseline")
     )
+    return evaluate(scored, "summed absolute error", "sum(abs(actual - {}))", "forecast")
+
+
+def _forecasts(history: DataFrame) -> DataFrame:
     ports = history.groupBy("port").agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr(f"{_per_slot('if(weeks_ago = 0, arrivals, 0)')} AS last_week"),
+        F.expr("sum(recent) AS recent"),
+        F.expr("sum(long_run) AS long_run"),
+        F.expr(f"{_per_weekday('long_run')} AS weekdays"),
+        F.expr(f"{_per_weekday('if(weeks_ago = 0, arrivals, 0)')} AS last_week"),
     )
-    days = ports.select(
+    days = ports.withColumn("nation", _national_pattern(history).scalar()).selectExpr(
+        "*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS offset"
+    )
+    shares = days.selectExpr(
         "*",
-        _national_pattern(history).scalar().alias("nation"),
-        F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))).alias("offset"),
+        "coalesce(try_divide(long_run, nation.long_run), 0) AS port_share",
+        "coalesce(try_divide(nation.weekdays[offset % 7], nation.long_run), 0) AS day_share",
     )
-    share = "try_divide(weight * nation.slots[offset % 7], nation.weight * nation.weight)"
-    scored = (
-        days.join(daily.select("port", "offset", "arrivals"), ["port", "offset"], "left")
-        .withColumn("day", F.date_add(first_test_day, F.col("offset")))
-        .selectExpr(
-            "port",
-            "day",
-            "coalesce(arrivals, 0) AS actual",
-            f"nation.level * coalesce({share}, 0) AS forecast",
-            "last_week[offset % 7] AS baseline",
-        )
+    own_level = _correction("recent", "port_share * nation.recent")
+    own_weekday = _correction("weekdays[offset % 7]", "day_share * long_run")
+    return shares.selectExpr(
+        "port",
+        "offset",
+        f"nation.level * port_share * day_share * {own_level} * {own_weekday} AS forecast",
+        "last_week[offset % 7] AS baseline",
     )
-    return evaluate(scored, "summed absolute error", "sum(abs(actual - {}))", "forecast")
 
 
 def _national_pattern(history: DataFrame) -> DataFrame:
-    """One struct: the weekly ``level``, the total ``weight`` and its part in each weekday slot."""
+    """One struct: the weekly ``level``, and the sums over all ports."""
     totals = history.selectExpr(
         "sum(if(weeks_ago = 0, arrivals, 0)) AS last_week",
-        f"""sum(arrivals * pow({LEVEL_DECAY}, weeks_ago)) * (1 - {LEVEL_DECAY})
-            / (1 - pow({LEVEL_DECAY}, max(weeks_ago) + 1)) AS smoothed""",
-        "sum(weight) AS weight",
-        f"{_per_slot('weight')} AS slots",
+        f"(1 - pow({RECENT_DECAY}, max(weeks_ago) + 1)) / (1 - {RECENT_DECAY}) AS recent_weeks",
+        "sum(recent) AS recent",
+        "sum(long_run) AS long_run",
+        f"{_per_weekday('long_run')} AS weekdays",
     )
-    lowest, highest = (f"last_week * (1 {sign} {MAX_LEVEL_SHIFT}D)" for sign in "-+")
-    level = f"least(greatest(smoothed, {lowest}), {highest})"
-    return totals.selectExpr(f"struct({level} AS level, weight, slots)")
+    leeway = f"least({MAX_LEVEL_SHIFT}D * last_week, sqrt(last_week))"
+    level = f"least(greatest(recent / recent_weeks, last_week - {leeway}), last_week + {leeway})"
+    return totals.selectExpr(f"struct({level} AS level, recent, long_run, weekdays)")
+
+
+def _correction(observed: str, expected: str) -> str:
+    """SQL for the ratio of two counts, drawn towards 1 while they are small."""
+    return f"(({observed} + {CREDIBLE_ARRIVALS}) / ({expected} + {CREDIBLE_ARRIVALS}))"
 
 
-def _per_slot(value: str) -> str:
-    """SQL for an array with the sum of a value on each of the seven weekdays."""
-    return f"array({', '.join(f'sum(if(slot = {slot}, {value}, 0))' for slot in range(7))})"
+def _per_weekday(value: str) -> str:
+    """SQL for an array with the sum of a value on each weekday, from that of the first test day."""
+    sums = ", ".join(f"sum(if(weekday = {weekday}, {value}, 0))" for weekday in range(7))
+    return f"array({sums})"

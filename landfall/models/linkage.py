@@ -19,14 +19,11 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
     them. So a number shared by millions of trips is still a single node, and most trips, which
     have only one number, add nothing to the graph.
     """
-    admission = f"if({HAS_ADMISSION_NUMBER}, concat('admission ', admission_number), NULL)"
+    visits = current_arrivals(arrivals, "cic_id", "arrival_date", "INS_number", "admission_number")
+    admission = F.expr(f"if({HAS_ADMISSION_NUMBER}, concat('admission ', admission_number), NULL)")
+    registry = F.concat(F.lit("INS "), empty_to_null(trimmed("INS_number")))
     trips = materialize(
-        current_arrivals(arrivals, "cic_id", "arrival_date", "INS_number", "admission_number").select(
-            "cic_id",
-            "arrival_date",
-            F.expr(admission).alias("a"),
-            F.concat(F.lit("registry "), empty_to_null(trimmed("INS_number"))).alias("b"),
-        )
+        visits.select("cic_id", "arrival_date", admission.alias("a"), registry.alias("b"))
     )
     grouped = (
         trips.withColumn("node", F.expr("coalesce(a, b, concat('trip ', cic_id))"))

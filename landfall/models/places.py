@@ -221,4 +221,5 @@ def _by_state(located: DataFrame, places: DataFrame) -> DataFrame:
         .withColumn("distance", distance)
         .where(f"coalesce(distance <= {radius}, is_unique)")
     )
-    return _proposal(first_per_key(plausible, RECORD, ascending(["distance", "state_code"])), "state")
+    nearest = first_per_key(plausible, RECORD, ascending(["distance", "state_code"]))
+    return _proposal(nearest, "state")

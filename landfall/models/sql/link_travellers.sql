@@ -1,6 +1,8 @@
 -- needs: latest_records
 WITH RECURSIVE numbers AS (
-    SELECT cicid, 'a' || admnnum AS number FROM latest_records WHERE admnnum > 0 AND isfinite(admnnum)
+    SELECT cicid, 'a' || admnnum AS number
+    FROM latest_records
+    WHERE admnnum > 0 AND isfinite(admnnum)
     UNION ALL
     SELECT cicid, 'r' || trim(insnum, e' \t\r\n') AS number FROM latest_records WHERE number <> 'r'
 ), links AS (

@@ -44,12 +44,11 @@ def predict_stay_lengths(arrivals: DataFrame) -> Evaluated:
     where the data is too thin for the regression to prove itself.
     """
     stays = materialize(_completed_stays(arrivals))
-    fitting = stays.where("trains AND fits")
-    model, medians = run_together(
-        arrivals.sparkSession, [partial(_fit, fitting), partial(_visa_medians, stays.where("trains"))]
-    )
+    training = stays.where("trains")
+    learning = partial(_fit, training.where("fits")), partial(_visa_medians, training)
+    model, medians = run_together(arrivals.sparkSession, learning)
     held_out = _with_baseline(stays.where("NOT trains"), medians)
-    validation = _with_baseline(stays.where("trains AND NOT fits"), medians)
+    validation = _with_baseline(training.where("NOT fits"), medians)
     if model and _beats_baseline(_predicted(validation, model)):
         held_out = _predicted(held_out, model)
     else:

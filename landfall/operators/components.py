@@ -17,7 +17,7 @@ from landfall.operators.joins import join_lookup
 from landfall.sources.scratch import materialize
 
 # The counted number of edges up to which what is left of a graph is finished in memory.
-EDGES_IN_MEMORY = 500_000
+EDGES_IN_MEMORY = 100_000
 
 
 def edges_through_tokens(members: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     merges = []
     edges = _simplified(edges)
     while edges.count() > edges_in_memory:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        # The first pass goes by the nodes' own order, which collapses stars around small hubs.
+        rank = f"xxhash64({{}}, {len(merges)})" if merges else "{}"
+        merge = materialize(_lowest_neighbours(edges, rank))
         merges.append(merge)
         edges = _simplified(_contracted(edges, merge))
 
@@ -62,12 +64,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
+def _lowest_neighbours(edges: DataFrame, rank: str) -> DataFrame:
+    """Each node's ``target``: itself or a neighbour, whichever is lowest by the SQL ``rank``."""
+    lower_end = f"if({rank.format('a')} <= {rank.format('b')}, a, b)"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS target")
         .groupBy("node")
-        .agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target"))
+        .agg(F.expr(f"min_by(target, {rank.format('target')}) AS target"))
     )
 
 

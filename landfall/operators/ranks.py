@@ -53,7 +53,7 @@ def stratified_sample(
     stratum = Window.partitionBy(*strata)
     size = F.sum("count").over(stratum)
     in_earlier_buckets = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    # A decimal rate keeps 7% of 100 at 7; as a double it would round up to 8.
+    # A decimal rate keeps 7% of 100 at 7; as a double it would come to 8.
     quota = F.ceil(size * F.lit(Decimal(str(rate)))).cast("bigint")
     open_buckets = (
         dealt.groupBy(*bucket)

@@ -62,7 +62,10 @@ def stack_named(parts: Mapping[str, DataFrame], label: str = "table_name") -> Da
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input that is costly per row; large ones stay put."""
+    """Give every core a share of a small stored table that is costly per row.
+
+    A large table already has enough partitions, and is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

@@ -30,9 +30,8 @@ def airport_locations(airports: DataFrame) -> DataFrame:
         ["ident"],
         [F.isnull("position"), *ascending(["coordinates", "elevation_ft", "name"])],
     )
-    return chosen.join(versions, "ident").select(
-        "ident", "name", whole_number("elevation_ft").alias("elevation_ft"), "position.*", "versions"
-    )
+    elevation = whole_number("elevation_ft").alias("elevation_ft")
+    return chosen.select("ident", "name", elevation, "position.*").join(versions, "ident")
 
 
 def airports_by_port(airports: DataFrame) -> DataFrame:

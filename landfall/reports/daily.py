@@ -17,16 +17,12 @@ def arrivals_by_day(fact: DataFrame) -> DataFrame:
     """
     dated = fact.where("cic_id IS NOT NULL AND arrival_date IS NOT NULL")
     daily = materialize(dated.groupBy("arrival_date").count())
+    start = f"greatest(unix_date(first), unix_date(make_date(year, 1, 1)) - {AVERAGE_DAYS - 1})"
+    end = "least(unix_date(last), unix_date(make_date(year, 12, 31)))"
     calendar = (
         daily.selectExpr("min(arrival_date) AS first", "max(arrival_date) AS last")
         .selectExpr("*", "explode(sequence(year(first), year(last))) AS year")
-        .selectExpr(
-            "year",
-            f"""explode(sequence(
-                    greatest(unix_date(first), unix_date(make_date(year, 1, 1)) - {AVERAGE_DAYS - 1}),
-                    least(unix_date(last), unix_date(make_date(year, 12, 31)))
-                )) AS day""",
-        )
+        .selectExpr("year", f"explode(sequence({start}, {end})) AS day")
         .selectExpr("year", "date_from_unix_date(day) AS arrival_date")
     )
     in_order = Window.partitionBy("year").orderBy("arrival_date")

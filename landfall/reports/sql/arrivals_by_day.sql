@@ -9,8 +9,8 @@ WITH daily AS (
         AS arrival_date
     FROM daily
 )
-SELECT arrival_date, weekofyear(arrival_date)::INT AS iso_week, isodow(arrival_date)::INT AS weekday,
-    coalesce(n, 0) AS arrivals,
+SELECT arrival_date, weekofyear(arrival_date)::INT AS iso_week,
+    isodow(arrival_date)::INT AS weekday, coalesce(n, 0) AS arrivals,
     avg(coalesce(n, 0)) OVER (ORDER BY arrival_date ROWS 6 PRECEDING) AS avg_7_days,
     (sum(coalesce(n, 0)) OVER (PARTITION BY year(arrival_date) ORDER BY arrival_date))::BIGINT
         AS year_to_date

@@ -9,5 +9,7 @@ SELECT now.*, coalesce(m.arrivals, 0) AS previous_month, coalesce(y.arrivals, 0)
     (now.arrivals - m.arrivals) / m.arrivals AS month_growth,
     (now.arrivals - y.arrivals) / y.arrivals AS year_growth
 FROM monthly now
-LEFT JOIN monthly m ON m.country = now.country AND m.month_start + INTERVAL 1 MONTH = now.month_start
-LEFT JOIN monthly y ON y.country = now.country AND y.month_start + INTERVAL 1 YEAR = now.month_start
+LEFT JOIN monthly m
+    ON m.country = now.country AND m.month_start + INTERVAL 1 MONTH = now.month_start
+LEFT JOIN monthly y
+    ON y.country = now.country AND y.month_start + INTERVAL 1 YEAR = now.month_start

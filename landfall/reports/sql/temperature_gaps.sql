@@ -4,8 +4,9 @@ SELECT city, country, latitude, longitude, (month_start + INTERVAL 1 MONTH)::DAT
     (date_diff('month', month_start, resumed) - 1)::INT AS months
 FROM (
     SELECT *,
-        lead(month_start) OVER (PARTITION BY city, country, latitude, longitude ORDER BY month_start)
-            AS resumed
+        lead(month_start) OVER (
+            PARTITION BY city, country, latitude, longitude ORDER BY month_start
+        ) AS resumed
     FROM site_months
 )
 WHERE months > 0

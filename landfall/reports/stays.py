@@ -71,7 +71,8 @@ def repeat_visit_cohorts(arrivals: DataFrame) -> DataFrame:
     """Registered travellers by month of first arrival, and how many return in each later month."""
     months = (
         current_arrivals(arrivals, "INS_number", "arrival_date")
-        .select(trimmed("INS_number").alias("traveller"), month_start("arrival_date").alias("month"))
+        .select(trimmed("INS_number"), month_start("arrival_date"))
+        .toDF("traveller", "month")
         .where("traveller <> '' AND month IS NOT NULL")
         .groupBy("traveller", "month")
         .count()

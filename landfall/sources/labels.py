@@ -24,10 +24,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     files and extracts rather than for files of gigabytes.
     """
     content = F.regexp_replace("value", r"\A\ufeff|(\r\n|\n|\r)\z", "")
-    lines = spark.read.text(path, wholetext=True).select(
-        "_metadata.file_path", F.posexplode(F.split(content, r"\r\n|\n|\r"))
+    numbered = F.posexplode(F.split(content, r"\r\n|\n|\r")).alias("position", "line")
+    return (
+        spark.read.text(path, wholetext=True)
+        .select("_metadata.file_path", numbered)
+        .selectExpr("file_path AS file_name", "CAST(position AS BIGINT) AS line_no", "line")
     )
-    return lines.selectExpr("file_path AS file_name", "CAST(pos AS BIGINT) AS line_no", "col AS line")
 
 
 def lines_in(lines: DataFrame, span: range) -> DataFrame:

@@ -13,7 +13,9 @@ from landfall.sources.scratch import scratch_folder
 
 TABLE_SUFFIX = ".parquet"
 STALE_MARKER = "_STALE"
-SAVE_MODES = ("error", "overwrite", "resume")
+
+# The save modes of a run, each with the mode in which Spark then writes a table.
+SAVE_MODES = {"error": "error", "overwrite": "overwrite", "resume": "overwrite"}
 
 
 class Lake:
@@ -61,9 +63,8 @@ class Lake:
         replaces the rest.
         """
         names = self._prepare(list(tables), mode)
-        write_mode = "error" if mode == "error" else "overwrite"
-        writes = [partial(write_table, tables[name], self.path(name), write_mode) for name in names]
-        run_together(self.spark, writes)
+        write = partial(write_table, mode=SAVE_MODES[mode])
+        run_together(self.spark, [partial(write, tables[name], self.path(name)) for name in names])
         self._written_schemas.update({name: tables[name].schema for name in names})
         return names
 

@@ -14,6 +14,7 @@ from landfall.schemas import CSV_SEPARATORS, HEADER_NAMES, RAW_ARRIVALS
 from landfall.sources.delimited import infer_types, read_csv
 from landfall.sources.labels import read_lines
 from landfall.sources.lake import Lake
+from landfall.sources.sas import read_sas_files
 from landfall.sources.staging import is_staging_folder, read_staged
 
 
@@ -115,7 +116,13 @@ class Snapshot:
 Sources = DeliveredFiles | Snapshot
 
 
-def write_snapshot(sources: DeliveredFiles, folder: str, mode: str = "error") -> None:
+def write_snapshot(
+    sources: DeliveredFiles,
+    folder: str,
+    mode: str = "error",
+    sas_files: str | None = None,
+    extracts: str | None = None,
+) -> None:
     """Store delivered files as a snapshot, so that later queries need not parse them again."""
     csv_sources = {
         "demographics_raw": sources.demographics,
@@ -124,6 +131,10 @@ def write_snapshot(sources: DeliveredFiles, folder: str, mode: str = "error") ->
     }
     tables = {"arrivals_raw": sources.arrivals, "label_lines": sources.label_lines}
     tables |= {name: _with_plain_names(rows, name) for name, rows in csv_sources.items()}
+    if sas_files:
+        tables["sas_files"] = read_sas_files(sources.spark, sas_files)
+    if extracts:
+        tables["extract_lines"] = read_lines(sources.spark, extracts)
     Lake(sources.spark, folder).save(tables, mode)
 
 

@@ -25,7 +25,9 @@ def _text(names: Iterable[str]) -> pa.Schema:
 SCHEMAS = {
     "arrivals_raw": to_arrow_schema(RAW_ARRIVALS),
     "label_lines": pa.schema({"line_no": pa.int64(), "line": pa.string()}),
-    "extract_lines": pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string()}),
+    "extract_lines": pa.schema(
+        {"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string()}
+    ),
     "sas_files": pa.schema({"file_name": pa.string(), "content": pa.binary()}),
     "demographics_raw": _text(HEADER_NAMES["demographics_raw"]),
     "airports_raw": _text(
@@ -246,9 +248,10 @@ def _temperatures(chance: random.Random) -> list[dict]:
                 day = f"{year}-{month:02d}-01"
                 degrees = "4.5" if city == "Szohod" else f"{month + chance.gauss(0, 3):.3f}"
                 row = site | {"obs_date": day, "avg_temp": degrees, "avg_temp_uncertainty": "0.1"}
+                other_days = ["2016-02-30", "2016-1-1", f"{day} ", day[:-1] + "9"]
                 odd = [
                     {"avg_temp": chance.choice([None, "", "NA", "1e1", f" {degrees}\n"])},
-                    {"obs_date": chance.choice(["2016-02-30", "2016-1-1", f"{day} ", day[:-1] + "9"])},
+                    {"obs_date": chance.choice(other_days)},
                     {"avg_temp_uncertainty": None},
                 ]
                 rows += [row] * (chance.random() < 0.98)
@@ -272,5 +275,6 @@ def _extract_lines(chance: random.Random) -> list[dict]:
         values = [None if value != value else value for value in _arrival(chance).values()]
         csv.writer(text, lineterminator="").writerow([chance.choice([number, "x"]), *values])
         line = chance.choice(damage)(text.getvalue().replace("\n", " "))
-        rows.append({"file_name": f"extract_{number // 80}.csv", "line_no": number % 80, "line": line})
+        file_no, line_no = divmod(number, 80)
+        rows.append({"file_name": f"extract_{file_no}.csv", "line_no": line_no, "line": line})
     return rows

@@ -6,6 +6,7 @@ import pytest
 
 from landfall.cli import COMMANDS, main
 from landfall.duckdb_sql import statement
+from landfall.sources.lake import Lake
 from landfall.streaming.dashboards import read_country_counts
 from tests import made_up
 from tests.compare import assert_matches_sql
@@ -43,6 +44,13 @@ def test_build_audit_and_ask(run, sources, tmp_path, capsys):
     assert "BORDURIA" in capsys.readouterr().out
 
 
+def test_the_label_ranges_can_be_chosen(spark, run, sources, tmp_path):
+    ranges = {"country_lines": "298:299", "port_lines": "303:305"}
+    assert run("load", part="immigration", lake=tmp_path, **ranges, **sources) == 0
+    for table, codes in ("dim_countries", {"105"}), ("dim_cities", {"ALP", "BET"}):
+        assert {row.code for row in Lake(spark, tmp_path).read(table).collect()} == codes
+
+
 def test_snapshot_and_query(spark, run, sources, awkward, tmp_path):
     snapshot, output = tmp_path / "snapshot", str(tmp_path / "report")
     assert run("snapshot", output=snapshot, **sources) == 0

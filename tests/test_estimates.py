@@ -40,8 +40,8 @@ def test_distinct_admissions(spark, data_dir):
 
 def test_summaries_of_separate_deliveries_combine(spark, awkward):
     records = Snapshot(spark, awkward).arrivals
-    parts = [admission_summaries(records.where(f"entdepu IS {test}")) for test in ("NULL", "NOT NULL")]
-    combined = distinct_admissions(parts[0].union(parts[1]))
+    first, second = records.where("entdepu IS NULL"), records.where("entdepu IS NOT NULL")
+    combined = distinct_admissions(admission_summaries(first).union(admission_summaries(second)))
     assert_same_rows(combined, distinct_admissions(admission_summaries(records)))
 
 

@@ -56,7 +56,7 @@ def test_cleaning_text(spark):
     check(spark, text.folded, {"\t ÎLE\r\n": "île", "\xa0a": "\xa0a", None: None})
     check(spark, text.strip_quotes, {"\t'' it's '' ": "it's", '"a"': '"a"'})
     check(spark, text.without_leading_zeros, {" 00120 ": "120", "000": None})
-    check(spark, lambda value: text.in_list(value, ("us",)), {"us": True, "usa": False, None: False})
+    check(spark, lambda name: text.in_list(name, ("us",)), {"us": True, "usa": False, None: False})
 
 
 def test_a_missing_piece_is_null_and_an_empty_one_is_empty(spark):

@@ -81,7 +81,7 @@ def test_daily_loads_catch_up_and_replace_single_days(spark, tmp_path):
 
     assert landing.catch_up(arrivals(spark, *early), third) == [first, third]
     assert landing.catch_up(everything, third) == [second]
-    others = {path: time for path, time in files_under(landing.dated_path).items() if "-03" in str(path)}
+    others = files_under(next(tmp_path.rglob(f"logged_date={third}")))
     landing.load_days(everything, [first])
     assert others and others.items() <= files_under(landing.dated_path).items()
     assert_same_rows(
@@ -107,8 +107,9 @@ def test_a_merge_rewrites_only_the_blocks_it_touches_and_may_stop_midway(spark,
     correction = arrivals(spark, record(1e8, "20160501", gender="F"))
 
     failing = F.expr("if(cicid > 0, raise_error('made-up failure'), gender)")
+    broken = correction.repartition(1).withColumn("gender", failing)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        corrections.merge_delivery(correction.repartition(1).withColumn("gender", failing), root, "b")
+        corrections.merge_delivery(broken, root, "b")
     assert_same_rows(corrections.read_current_arrivals(spark, root), before)
 
     corrections.merge_delivery(correction, root, "b")
@@ -162,7 +163,7 @@ def test_quarantine_loses_nothing(spark, awkward, tmp_path):
 def test_the_sample_holds_current_arrivals_and_is_exported_whole(spark, small, tmp_path):
     path = str(tmp_path / "sample")
     sample = export_sample(Snapshot(spark, small).arrivals, path, rate=0.02, seed=5)
-    quotas = "SELECT year, month, count(*), (count(*) + 49) // 50 FROM current_arrivals GROUP BY ALL"
+    quotas = "SELECT year, month, count(*), (count() + 49) // 50 FROM current_arrivals GROUP BY ALL"
     drawn = sample.groupBy("year", "month", "stratum_size").count()
     assert_same_rows(drawn, ask(small, quotas, "current_arrivals"))
     rows = sample.drop("stratum_size").collect()

@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -65,25 +66,23 @@ def test_one_existing_table_refuses_the_whole_run(spark, built, paths, tmp_path)
 
 def test_a_restart_keeps_finished_tables_and_replaces_the_rest(spark, built, paths, tmp_path):
     lake = copy_of(built[0], tmp_path, "city_demography", "airports_dim")
-    leftovers = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    leftovers.parquet(lake.path("city_demography"))
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(3).write.options(**no_marker).parquet(lake.path("city_demography"))
     before = files_under(lake.path("fact_immigration"))
 
-    tables = build.build_lake(spark, paths, lake.root, mode="resume").tables.collect()
+    result = build.build_lake(spark, paths, lake.root, build.BuildOptions(mode="resume"))
+    tables = result.tables.collect()
     rebuilt = {row.table_name for row in tables if row.action == "built"}
     assert rebuilt == {"city_demography", "airports_dim"}
     assert_same_rows([row[:-1] for row in tables], built[1].tables.drop("action"))
     assert files_under(lake.path("fact_immigration")) == before
 
 
-def test_a_restart_does_not_trust_tables_that_a_stopped_overwrite_never_reached(
-    spark, tmp_path, monkeypatch
-):
+def test_a_restart_does_not_trust_tables_that_a_stopped_overwrite_never_reached(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     lake.save({"a": spark.range(1), "b": spark.range(1)})
     newer = {"a": spark.range(2), "b": spark.range(2)}
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr("landfall.sources.lake.write_table", lambda: None)
+    with patch("landfall.sources.lake.write_table", side_effect=OSError), pytest.raises(OSError):
         lake.save(newer, "overwrite")
     assert lake.save(newer, "resume") == ["a", "b"]
     assert lake.save(newer, "resume") == []
@@ -106,7 +105,7 @@ def test_unusable_input_stops_the_build_before_it_writes(spark, paths, tmp_path)
     (tmp_path / "labels.txt").write_text("\n" * 10 + "no entry\n")
     with pytest.raises(ValueError, match="without '=': 10"):
         bad_labels = replace(paths, labels=str(tmp_path / "labels.txt"))
-        build.build_lake(spark, bad_labels, str(root), strict=True)
+        build.build_lake(spark, bad_labels, str(root), build.BuildOptions(strict=True))
     assert not root.exists()
 
 
@@ -128,7 +127,7 @@ def test_the_separate_loads_report_their_keys_and_only_warn(spark, awkward, tmp_
 def test_temperatures_pass_any_columns_through(spark, tmp_path, caplog, country, warns):
     (tmp_path / "readings.csv").write_text("t.max,Country\n" + f"1,{country}\n" * 2)
     sources = DeliveredFiles(spark, SourcePaths(temperatures=str(tmp_path / "readings.csv")))
-    stored = build.load_temperature_data(sources, Lake(spark, tmp_path))
+    stored = build.load_temperatures(sources, Lake(spark, tmp_path))
     assert stored.collect() == [("1", country or None)]
     assert ("no US temperatures" in caplog.text) == warns
 

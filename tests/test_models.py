@@ -40,7 +40,8 @@ EXPECTED_ROWS = {
 @pytest.mark.parametrize("name", EXPECTED_ROWS)
 def test_every_odd_row_gets_a_usable_prediction(spark, awkward, name):
     rows = QUERIES[name](spark, awkward).collect()
-    assert_same_rows([row[:-1] for row in rows], ask(awkward, EXPECTED_ROWS[name], "latest_records"))
+    expected = ask(awkward, EXPECTED_ROWS[name], "latest_records")
+    assert_same_rows([row[:-1] for row in rows], expected)
     for *_, predicted in rows:
         assert predicted in ("AA", "BB") or 0 <= predicted < math.inf
 
@@ -157,7 +158,8 @@ def test_equal_cities_share_a_segment(spark, tmp_path):
 
 
 def test_places_are_tied_across_spellings_and_told_from_their_namesakes(spark, tmp_path):
-    cities = [("St. Olaf", "WW"), ("Cañada Roja", "EE"), ("Springfield", "WW"), ("SPRINGFIELD ", "EE")]
+    cities = [("St. Olaf", "WW"), ("Cañada Roja", "EE")]
+    cities += [("Springfield", "WW"), ("SPRINGFIELD ", "EE")]
     ports = ["'OLA' = 'SAINT OLAV, WW'", "'ROJ' = 'CANADA ROJA, NORTH BRIDGE, EE'"]
     ports += ["'SZO' = 'SZOHOD, BORDURIA'", "'SHT' = 'CLOSED POST (SHT)'"]
     sites = [

@@ -84,7 +84,8 @@ def test_a_code_that_is_not_a_number_matches_nothing(spark):
 def test_joining_details_equals_a_left_join(spark):
     parents = columns(spark, key=[1, 2, None], name=["a", "b", "c"])
     details = columns(spark, key=[1, 1, 3, None], value=[10, 10, 30, 40])
-    assert_same_rows(left_join_details(parents, details, "key"), parents.join(details, "key", "left"))
+    expected = parents.join(details, "key", "left")
+    assert_same_rows(left_join_details(parents, details, "key"), expected)
 
 
 def test_a_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
@@ -159,7 +160,8 @@ def test_near_edges_chain_what_all_pairs_would(spark, capacity):
         for (a, here), (b, there) in combinations(zip(members, positions), 2)
         if haversine_km(here, there) <= 0.5
     ]
-    edges = edges_within(columns(spark, member=members, position=positions), 0.5, capacity).collect()
+    listings = columns(spark, member=members, position=positions)
+    edges = edges_within(listings, 0.5, capacity).collect()
     assert len(groups_by_brute_force(near)) > 10
     assert groups_by_brute_force(edges) == groups_by_brute_force(near)
     assert len(edges) < len(near) / 2
