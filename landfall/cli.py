@@ -18,8 +18,9 @@ from landfall.quality.reconcile import reconcile
 from landfall.reports.star import run_sql
 from landfall.session import create_session
 from landfall.sources import sas
-from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, read_lines
+from landfall.sources.labels import COUNTRY_LINES, PORT_LINES
 from landfall.sources.lake import SAVE_MODES, Lake
+from landfall.sources.lines import read_lines
 from landfall.sources.parquet import write_table
 from landfall.sources.raw import DeliveredFiles, SourcePaths, write_snapshot
 from landfall.streaming import dashboards, dedup, deliveries, departures, registers

@@ -1,5 +1,6 @@
 """Applying corrections: a table of current arrivals, and the history of their versions."""
 
+import logging
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -14,6 +15,8 @@ from landfall.sources import filesystem
 from landfall.sources.parquet import stage_table, write_table
 from landfall.sources.versioned import VersionedTables
 
+logger = logging.getLogger(__name__)
+
 CURRENT_TABLE = "arrivals"
 SET_ASIDE_FOLDER = "without_id"
 TRACKED_COLUMNS = ("res", "address", "mode", "airline", "arrival_date", "departure_date")
@@ -22,11 +25,15 @@ TRACKED_COLUMNS = ("res", "address", "mode", "airline", "arrival_date", "departu
 def merge_delivery(delivery: DataFrame, root: str, name: str) -> None:
     """Merge a delivery into the stored arrivals, so that each id keeps its last logged record.
 
-    Deliveries may come in any order and more than once. Records without an id are set aside
-    under the delivery's name. Until the merge has ended, readers see the table as it was.
+    Deliveries may come in any order and more than once; one whose name is already committed is
+    skipped. Records without an id are set aside under the delivery's name. Until the merge has
+    ended, readers see the table as it was.
     """
     spark = delivery.sparkSession
     tables = VersionedTables(spark, root)
+    if name in tables.deliveries:
+        logger.warning("delivery %s is already merged", name)
+        return
     records = with_lake_names(delivery)
     aside = filesystem.child(root, SET_ASIDE_FOLDER, f"delivery={quote(name, safe='')}")
     run_together(

@@ -24,7 +24,7 @@ def refresh_counts(delivery: DataFrame, root: str, name: str) -> None:
     """
     before, tables = (VersionedTables(delivery.sparkSession, root) for _ in range(2))
     if name in before.deliveries:
-        logger.info("delivery %s is already counted", name)
+        logger.warning("delivery %s is already counted", name)
         return
     records = with_lake_names(delivery).select("cic_id", "date_logged", *tie_breakers(GROUP))
     blocks = merge_latest(tables, records)

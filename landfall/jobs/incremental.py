@@ -31,14 +31,15 @@ APPENDED_TRAVELLERS = StructType(
 def append_arrivals(delivery: DataFrame, path: str, load_name: str) -> None:
     """Append the delivery's unseen arrival ids to a fact partitioned by year and month.
 
-    Stored rows never change. An id may be stored under any period, so the id column of the whole
-    table is consulted, and nothing else of it is read.
+    Stored rows never change. An id may be stored under any period, so all periods are consulted,
+    but only for their ids.
     """
     if delivery.isEmpty():
         logger.warning("delivery %s is empty", load_name)
         return
-    stored_ids = read_appended_fact(delivery.sparkSession, path).select("cic_id")
-    unseen = join_nulls_equal(fact_immigration(delivery), stored_ids, ["cic_id"], "left_anti")
+    stored = _within_reach(read_appended_fact(delivery.sparkSession, path), delivery)
+    fact = fact_immigration(delivery)
+    unseen = join_nulls_equal(fact, stored.select("cic_id"), ["cic_id"], "left_anti")
     write_table(unseen.withColumn("load_name", F.lit(load_name)), path, "append", PERIOD)
 
 
@@ -53,7 +54,7 @@ def append_travellers(delivery: DataFrame, path: str, load_no: int) -> None:
     (next_id,) = stored.selectExpr("coalesce(max(id) + 1, 0)").first()
     unseen = traveller_rows(delivery)
     if next_id:
-        known = stored.select(*unseen.columns)
+        known = _within_reach(stored, delivery).select(*unseen.columns)
         unseen = join_nulls_equal(unseen.distinct(), known, unseen.columns, "left_anti")
     numbered = distinct_with_ids(unseen, first_id=next_id)
     write_table(numbered.withColumn("load_no", F.lit(load_no)), path, "append")
@@ -94,5 +95,17 @@ def departures_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored rows that the delivery could repeat: those from its lowest id upwards.
+
+    Ids are issued in sequence, so Parquet's statistics let the scan skip most of the history.
+    """
+    ids = with_lake_names(delivery).where("NOT isnan(cic_id)")
+    (lowest,) = ids.select(F.min("cic_id")).first()
+    if lowest is None:
+        return stored
+    return stored.where(F.isnull("cic_id") | (F.col("cic_id") >= lowest))
+
+
 def _period_facts(records: DataFrame) -> DataFrame:
     return with_real_dates(latest_versions(records, FACT_COLUMNS, keys=["cic_id", *PERIOD]))

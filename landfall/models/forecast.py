@@ -8,7 +8,7 @@ recent weeks and weekdays then correct that, the more strongly the more arrivals
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.models.holdout import Evaluated, evaluate
+from landfall.models.holdout import DECIMALS, Evaluated, evaluate
 from landfall.reports.daily import port_days
 from landfall.sources.scratch import materialize
 
@@ -68,10 +68,11 @@ def _forecasts(history: DataFrame) -> DataFrame:
     )
     own_level = _correction("recent", "port_share * nation.recent")
     own_weekday = _correction("weekdays[offset % 7]", "day_share * long_run")
+    forecast = f"nation.level * port_share * day_share * {own_level} * {own_weekday}"
     return shares.selectExpr(
         "port",
         "offset",
-        f"nation.level * port_share * day_share * {own_level} * {own_weekday} AS forecast",
+        f"round({forecast}, {DECIMALS}) AS forecast",
         "last_week[offset % 7] AS baseline",
     )
 

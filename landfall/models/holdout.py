@@ -12,6 +12,9 @@ logger = logging.getLogger(__name__)
 # Holding out the end of every month keeps all seasons on both sides of the split.
 IN_TRAINING_DAYS = "coalesce(day(arrival_date) <= 24, false)"
 
+# Sums differ in their last digits with the order of the rows, so predictions keep only this many.
+DECIMALS = 4
+
 
 @dataclass(frozen=True)
 class Evaluated:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.concurrency import run_together
-from landfall.models.holdout import IN_TRAINING_DAYS, Evaluated, evaluate
+from landfall.models.holdout import DECIMALS, IN_TRAINING_DAYS, Evaluated, evaluate
 from landfall.operators.joins import join_nulls_equal
 from landfall.operators.ranks import histogram, percentiles
 from landfall.plans.arrivals import current_arrivals, with_stay_length
@@ -86,7 +86,7 @@ def _fit(stays: DataFrame) -> PipelineModel | None:
 
 
 def _predicted(stays: DataFrame, model: PipelineModel) -> DataFrame:
-    days = F.expr("greatest(0, least(expm1(prediction), longest))")
+    days = F.expr(f"round(greatest(0, least(expm1(prediction), longest)), {DECIMALS})")
     return model.transform(stays).withColumn("predicted_days", days)
 
 

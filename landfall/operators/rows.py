@@ -42,11 +42,13 @@ def distinct_with_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
     """
     columns = ", ".join(map(quoted, rows.columns))
     # A set compares bytes; array_distinct then merges what SQL holds equal, such as 0.0 and -0.0.
-    members = f"sort_array(array_distinct(collect_set(struct({columns}))))"
+    in_order = "if(size(members) = 1, members, sort_array(array_distinct(members)))"
     return (
-        rows.groupBy(F.expr(f"pmod(xxhash64({columns}), {ID_BUCKETS}) AS bucket"))
-        .agg(F.expr(f"{members} AS members"))
-        .selectExpr("bucket", "posexplode(members) AS (position, member)")
+        rows.selectExpr(f"pmod(xxhash64({columns}), {ID_BUCKETS})", f"struct({columns})")
+        .toDF("bucket", "member")
+        .groupBy("bucket")
+        .agg(F.collect_set("member").alias("members"))
+        .selectExpr("bucket", f"posexplode({in_order}) AS (position, member)")
         .selectExpr(f"{first_id} + position * {ID_BUCKETS}L + bucket AS id", "member.*")
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import number, split_field
-from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, code_labels, lines_in, parse_entries
+from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, code_labels, parse_entries
+from landfall.sources.lines import lines_in
 
 
 def country_names(label_lines: DataFrame) -> DataFrame:

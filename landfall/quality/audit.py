@@ -81,6 +81,8 @@ def first_bad_column(table: str, schema: StructType) -> int | None:
 
 
 def _inspect(lake: Lake, table: str) -> Finding:
+    if not lake.is_complete(table):
+        logger.warning("%s is not marked complete", lake.path(table))
     try:
         # Merging looks at every file, so drift in only the latest files is noticed too.
         stored = lake.spark.read.parquet(lake.path(table), mergeSchema=True)

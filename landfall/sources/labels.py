@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import empty_to_null, strip_quotes, trimmed
+from landfall.sources.lines import lines_in
 
 logger = logging.getLogger(__name__)
 
@@ -17,24 +18,12 @@ HEADING_PATTERN = r"\A(?i:value)[ \t]+\$?([A-Za-z0-9_]+)\z"
 LINES_PER_PAGE = 10_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name`` (the full path), zero-based ``line_no`` and ``line``.
-
-    Files are read in parallel, but numbering needs each in one piece, so this is for label
-    files and extracts rather than for files of gigabytes.
-    """
+def read_label_file(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its zero-based ``line_no``. The file is small, so it is read whole."""
     content = F.regexp_replace("value", r"\A\ufeff|(\r\n|\n|\r)\z", "")
-    numbered = F.posexplode(F.split(content, r"\r\n|\n|\r")).alias("position", "line")
-    return (
-        spark.read.text(path, wholetext=True)
-        .select("_metadata.file_path", numbered)
-        .selectExpr("file_path AS file_name", "CAST(position AS BIGINT) AS line_no", "line")
-    )
-
-
-def lines_in(lines: DataFrame, span: range) -> DataFrame:
-    """The lines whose number is in the range."""
-    return lines.where(f"line_no >= {span.start} AND line_no < {span.stop}")
+    numbered = F.posexplode(F.split(content, r"\r\n|\n|\r"))
+    lines = spark.read.text(path, wholetext=True).select(numbered)
+    return lines.selectExpr("CAST(pos AS BIGINT) AS line_no", "col AS line")
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators.columns import empty_text_to_null
 from landfall.schemas import CSV_SEPARATORS, HEADER_NAMES, RAW_ARRIVALS
 from landfall.sources.delimited import infer_types, read_csv
-from landfall.sources.labels import read_lines
+from landfall.sources.labels import read_label_file
 from landfall.sources.lake import Lake
+from landfall.sources.lines import read_lines
 from landfall.sources.sas import read_sas_files
 from landfall.sources.staging import is_staging_folder, read_staged
 
@@ -48,7 +49,7 @@ class DeliveredFiles:
     @cached_property
     def label_lines(self) -> DataFrame:
         """The numbered lines of the code-label file."""
-        return read_lines(self.spark, self._path("labels")).drop("file_name")
+        return read_label_file(self.spark, self._path("labels"))
 
     @cached_property
     def demographics(self) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructField, StructType
 from landfall.operators.rows import stack
 from landfall.schemas import BIGINT, STRING
 from landfall.sources import filesystem, sas
-from landfall.sources.parquet import read_or_empty, write_table
-from landfall.sources.scratch import materialize
+from landfall.sources.parquet import read_or_empty, stage_table, write_table
 from landfall.sources.staging import Staged, read_staged
 from landfall.streaming.feeds import start
 
+RECEIVED_FOLDER = "received"
 STAGED_FOLDER = "staged"
 LEDGER_FOLDER = "ledger"
 
@@ -30,12 +30,14 @@ def stage_deliveries(files: DataFrame, root: str, every: str | None = None) -> S
     """Decode each content of a ``(file_name, content)`` stream once, and account for every file."""
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        received = materialize(_received(batch, _entries(spark, root, before_batch=batch_id)))
+        received_path, staged_path, ledger_path = (
+            filesystem.child(root, folder, f"batch={batch_id}")
+            for folder in (RECEIVED_FOLDER, STAGED_FOLDER, LEDGER_FOLDER)
+        )
+        earlier = _entries(batch.sparkSession, root, before_batch=batch_id)
+        received = stage_table(_received(batch, earlier), received_path)
         new_files = batch.join(received.where("is_new"), "file_name", "left_semi")
-        staged_path = filesystem.child(root, STAGED_FOLDER, f"batch={batch_id}")
         entries = _with_outcomes(received, sas.stage_files(new_files, staged_path))
-        ledger_path = filesystem.child(root, LEDGER_FOLDER, f"batch={batch_id}")
         write_table(entries.select(*LEDGER_ENTRY.names), ledger_path, "overwrite")
 
     return start(files.writeStream.foreachBatch(stage), root, every)

@@ -16,7 +16,7 @@ from landfall.plans.arrivals import with_known_names, with_real_dates
 from landfall.quality import quarantine
 from landfall.schemas import RAW_NAMES
 from landfall.sources.extracts import good_records
-from landfall.sources.labels import read_lines
+from landfall.sources.lines import read_lines
 from landfall.sources.raw import Snapshot
 from landfall.sources.versioned import VersionedTables
 from tests.compare import ask, assert_matches_sql, assert_same_rows, files_under
@@ -31,7 +31,9 @@ def test_an_id_is_appended_once_whatever_its_period(spark, tmp_path, caplog):
     path = str(tmp_path / "fact")
     first = arrivals(spark, record(1.0, i94mode=9.0), record(None, i94yr=None))
     second = arrivals(spark, record(1.0, i94mon=1.0), record(None), record(NAN, i94mon=NAN))
-    for name, delivery in ("none", arrivals(spark)), ("a", first), ("b", second), ("c", second):
+    third = arrivals(spark, record(NAN), record(None))
+    loads = {"none": arrivals(spark), "a": first, "b": second, "b again": second, "c": third}
+    for name, delivery in loads.items():
         incremental.append_arrivals(delivery, path, name)
     stored = incremental.read_appended_fact(spark, path)
     assert_same_rows(
@@ -94,6 +96,8 @@ def test_merges_in_any_order_leave_the_latest_records(spark, awkward, tmp_path):
     late = F.expr("coalesce(dtadfile >= '20160601', false)")
     for name, chosen in ("2016/2", late), ("2016/1", ~late), ("2016/2", late):
         corrections.merge_delivery(records.where(chosen), root, name)
+    corrections.merge_delivery(records.where("cicid IS NOT NULL"), root, "sent again")
+    assert VersionedTables(spark, root).deliveries == ["2016/2", "2016/1", "sent again"]
     current = corrections.read_current_arrivals(spark, root)
     assert_matches_sql(current, statement("current_arrivals"), awkward)
     aside = spark.read.parquet(str(tmp_path / corrections.SET_ASIDE_FOLDER)).drop("delivery")

@@ -13,7 +13,8 @@ from landfall.schemas import RAW_NAMES
 from landfall.sources import sas
 from landfall.sources.delimited import infer_types, read_csv, write_csv
 from landfall.sources.extracts import good_records, parse_extract_lines, write_extract
-from landfall.sources.labels import label_lists, read_lines, report_malformed_lines
+from landfall.sources.labels import label_lists, read_label_file, report_malformed_lines
+from landfall.sources.lines import read_lines
 from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths, register_typed_source
 from landfall.sources.scratch import materialize, scratch_folder
 from tests import made_up
@@ -81,7 +82,7 @@ def test_a_typed_source_is_available_to_sql(spark, tmp_path):
 def test_label_lines_are_numbered_and_malformed_ones_reported(spark, tmp_path, caplog):
     path = tmp_path / "labels.txt"
     path.write_bytes("\ufeff1 = 'X'\r\n1 = 'Z'\r\n\r\n2 = 'A = B' ;\nstray\n3 = 'C'\n".encode())
-    lines = read_lines(spark, str(path))
+    lines = read_label_file(spark, str(path))
     assert lines.count() == 6
     assert_same_rows(dim_countries(lines, range(5)).drop("id"), [("1", "Z"), ("2", "A = B")])
 
@@ -92,6 +93,21 @@ def test_label_lines_are_numbered_and_malformed_ones_reported(spark, tmp_path, c
         report_malformed_lines(lines, range(3, 6), strict=True)
 
 
+def test_lines_keep_their_numbers_when_files_are_split(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    files = {
+        name: [f"{name} {number}" * (number % 3) for number in range(size)]
+        for name, size in (("long", 900), ("short", 5), ("other", 20))
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(line + "\r\n" for line in lines))
+    numbered = read_lines(spark, str(tmp_path)).where("line <> ''").collect()
+    assert_same_rows(
+        [(Path(path).name, number, line) for path, number, line in numbered],
+        [(name, no, line) for name in files for no, line in enumerate(files[name]) if line],
+    )
+
+
 def test_headings_carry_across_pages(spark, small):
     lines = Snapshot(spark, small).label_lines
     assert_same_rows(label_lists(lines, lines_per_page=7), label_lists(lines))
