@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.catalog import QUERIES
@@ -13,7 +14,6 @@ from landfall.jobs import build, corrections, dashboard, incremental, publish
 from landfall.jobs.landing import LandingTable
 from landfall.quality import quarantine
 from landfall.quality.audit import audit_lake
-from landfall.quality.checks import QualityError
 from landfall.quality.reconcile import reconcile
 from landfall.reports.star import run_sql
 from landfall.session import create_session
@@ -127,7 +127,7 @@ def _store_or_show(result: DataFrame, args: Arguments) -> DataFrame | None:
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build and audit the ten tables, and show arrivals by country."""
     result = build.build_lake(spark, _sources(spark, args).paths, args.lake, _build_options(args))
-    return result.arrivals_by_country
+    return result.arrivals_by_country.orderBy("number_of_arrivals", ascending=False)
 
 
 @command("load", "part", "lake", optional=[*SOURCES, *BUILD_OPTIONS])
@@ -274,13 +274,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one subcommand. The exit code is 1 if a check fails or a stored lake is in the way."""
+    """Run one subcommand. The exit code is 1 if a check fails, or input or output is refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     try:
         result = args.run(spark or create_session("landfall"), args)
-    except (QualityError, FileExistsError) as refusal:
+    except (AnalysisException, FileExistsError, ValueError) as refusal:
         logger.error("%s", refusal)
         return 1
     if result is not None:

@@ -4,6 +4,7 @@ import logging
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import zip_longest
+from textwrap import shorten
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -87,8 +88,8 @@ def _inspect(lake: Lake, table: str) -> Finding:
         # Merging looks at every file, so drift in only the latest files is noticed too.
         stored = lake.spark.read.parquet(lake.path(table), mergeSchema=True)
         row_count = stored.count()
-    except (PySparkException, Py4JJavaError):
-        logger.warning("cannot read %s", lake.path(table), exc_info=True)
+    except (PySparkException, Py4JJavaError) as error:
+        logger.warning("cannot read %s: %s", lake.path(table), shorten(str(error), 400))
         return Finding(table, "unreadable" if table in LAKE_TABLES else "unexpected")
 
     position = first_bad_column(table, stored.schema) if table in LAKE_TABLES else None

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""Session settings. The command line starts its own session; library functions accept any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
     """Start a session; the master, sizes and credentials come from ``spark-submit``."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings that the session does not make itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -75,7 +75,9 @@ class Lake:
             return [name for name in names if not self.is_complete(name)]
         existing = sorted(set(names) & set(self.table_names()))
         if existing and mode == "error":
-            raise FileExistsError(f"{self.root} already holds {', '.join(existing)}")
+            raise FileExistsError(
+                f"{self.root} already holds {', '.join(existing)}; use the mode overwrite or resume"
+            )
         # Should this run stop, its restart must not take the old tables for finished ones.
         for name in existing:
             filesystem.write_text(self.spark, filesystem.child(self.path(name), STALE_MARKER), "")

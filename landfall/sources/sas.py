@@ -35,7 +35,13 @@ PAGE_SIZE_OFFSET = 200
 
 def read_sas_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path as ``file_name`` and ``content``. Spark limits each to 2 GB."""
-    return spark.read.format("binaryFile").load(path).select("_metadata.file_name", "content")
+    files = spark.read.format("binaryFile").load(path)
+    name = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name"
+    scanned = files.selectExpr(name.format("_metadata.file_path"), "content")
+    # The scan passes over files of zero bytes, but those are failed transfers to be reported.
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = uris.selectExpr(name.format("uri")).exceptAll(scanned.select("file_name"))
+    return scanned.union(empty.selectExpr("file_name", "X'' AS content"))
 
 
 def decode_files(files: DataFrame) -> DataFrame:

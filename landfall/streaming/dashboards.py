@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions.dates import year_first_date
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.plans.codes import with_country
+from landfall.session import defaults
 from landfall.sources.versioned import VersionedTables
 from landfall.streaming.dedup import first_sightings
-from landfall.streaming.feeds import publish_summary, state_on_disk
+from landfall.streaming.feeds import ROCKSDB_STATE, publish_summary
 
 COUNTRY_TABLE = "arrivals_by_country"
 WINDOW_TABLE = "port_windows"
@@ -31,7 +32,7 @@ def count_by_country(
         .groupBy("year", "month", "country")
         .agg(F.count("*").alias("number_of_arrivals"))
     )
-    with state_on_disk(arrivals.sparkSession):
+    with defaults(arrivals.sparkSession, ROCKSDB_STATE):
         return publish_summary(counts, root, COUNTRY_TABLE, every)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.schemas import DOUBLE, TEMPERATURE_FILE
+from landfall.session import defaults
 from landfall.sources.lake import Lake
 from landfall.sources.parquet import read_or_empty
-from landfall.streaming.feeds import start, state_on_disk
+from landfall.streaming.feeds import ROCKSDB_STATE, start
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def store_temperatures(rows: DataFrame, root: str, every: str | None = None) ->
     """Append unseen rows to ``dim_temperature`` under ``root``, exactly once across restarts."""
     spark = rows.sparkSession
     writer = first_sightings(rows).writeStream.format("parquet")
-    with state_on_disk(spark):
+    with defaults(spark, ROCKSDB_STATE):
         return start(writer.option("path", Lake(spark, root).path("dim_temperature")), root, every)
 
 

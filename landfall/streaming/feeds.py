@@ -1,7 +1,5 @@
 """Folders in which files land, read as streams that can stop and resume at any point."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,7 @@ from landfall.sources.versioned import VersionedTables
 PROGRESS_FOLDER = "progress"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# State that never expires would outgrow the executors' heap, where Spark keeps it by default.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,19 +75,3 @@ def publish_summary(summary: DataFrame, root: str, table: str, every: str | None
         tables.commit()
 
     return start(summary.writeStream.outputMode("complete").foreachBatch(publish), root, every)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started inside keep their state in RocksDB, unless the session says otherwise.
-
-    State that never expires outgrows the executors' heap, where Spark keeps it by default.
-    """
-    unset = [key for key in ROCKSDB_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, ROCKSDB_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -158,7 +158,8 @@ def test_sas_files_decode_as_pandas_reads_them_one_by_one(spark, medium, tmp_pat
 
 def test_a_damaged_sas_file_gives_no_records_and_stops_nothing(spark, sas_content, tmp_path):
     damaged = {
-        "not_sas": b"made-up text",
+        "empty + 100%": b"",
+        "not sas + 100%": b"made-up text",
         "cut_in_header": sas_content[:300],
         "cut_in_page": sas_content[:-1],
         "page_short": sas_content[:-8192],
@@ -169,14 +170,14 @@ def test_a_damaged_sas_file_gives_no_records_and_stops_nothing(spark, sas_conten
     inbox.mkdir()
     for name, content in (damaged | {"intact": sas_content}).items():
         (inbox / name).write_bytes(content)
-    empty = made_up.frame(spark, "sas_files", [{"file_name": "empty", "content": b""}])
     path = str(tmp_path / "staged")
-    staged = sas.stage_files(sas.read_sas_files(spark, str(inbox)).union(empty), path)
+    staged = sas.stage_files(sas.read_sas_files(spark, str(inbox)), path)
 
     expected = records_by_pandas("intact", sas_content)
     assert_same_rows(staged.accepted, expected)
     problems = dict(staged.rejected.collect())
-    assert problems.keys() == {*damaged, "empty"}
+    assert staged.rejected.count() == len(damaged)
+    assert problems.keys() == damaged.keys()
     assert "visatype" in problems["other_column"]
     for_the_build = DeliveredFiles(spark, SourcePaths(arrivals=path)).arrivals
     assert_same_rows(for_the_build, [record[1:] for record in expected])
