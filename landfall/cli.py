@@ -57,7 +57,7 @@ def line_range(text: str) -> range:
     return range(start, stop)
 
 
-BUILD_OPTIONS = ("mode", "strict", "country-lines", "port-lines")
+BUILD_OPTIONS = ("mode", "strict", "country-lines", "port-lines", "multiline")
 OPTIONS = {
     "arrivals": {"help": "Parquet folder of arrival records"},
     "labels": {"help": "code-label text file"},
@@ -75,6 +75,10 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on a label line without '='"},
     "country-lines": {"type": line_range, "default": COUNTRY_LINES, "metavar": "START:STOP"},
     "port-lines": {"type": line_range, "default": PORT_LINES, "metavar": "START:STOP"},
+    "multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether CSV values can hold line ends; by default an extra scan finds out",
+    },
     "part": {"choices": LOADS},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
@@ -105,11 +109,14 @@ def command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable
 
 
 def _sources(spark: SparkSession, args: Arguments) -> DeliveredFiles:
-    return DeliveredFiles(spark, SourcePaths(**{name: vars(args).get(name) for name in SOURCES}))
+    paths = SourcePaths(**{name: vars(args).get(name) for name in SOURCES})
+    return DeliveredFiles(spark, paths, vars(args).get("multiline"))
 
 
 def _build_options(args: Arguments) -> build.BuildOptions:
-    return build.BuildOptions(args.mode, args.strict, args.country_lines, args.port_lines)
+    return build.BuildOptions(
+        args.mode, args.strict, args.country_lines, args.port_lines, args.multiline
+    )
 
 
 def _write_mode(args: Arguments) -> str:

@@ -52,16 +52,18 @@ LOOKUP_TABLES = ("dim_countries", "dim_cities")
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """How a run treats stored tables and the label file.
+    """How a run treats stored tables and its input files.
 
     ``mode`` is ``error``, ``overwrite`` or ``resume``, as in ``Lake.save``. With ``strict``, a
-    line without ``=`` in either line range stops the run before anything is written.
+    line without ``=`` in either line range stops the run before anything is written. ``multiline``
+    is as in ``DeliveredFiles``.
     """
 
     mode: str = "error"
     strict: bool = False
     country_lines: range = COUNTRY_LINES
     port_lines: range = PORT_LINES
+    multiline: bool | None = None
 
     def line_ranges(self, *tables: str) -> list[range]:
         """The label lines from which the lookups among the tables are built."""
@@ -85,7 +87,7 @@ def build_lake(
     spark: SparkSession, paths: SourcePaths, root: str, options: BuildOptions = DEFAULTS
 ) -> BuildResult:
     """Turn the five delivered sources into ten audited tables, and report from those."""
-    sources, lake = DeliveredFiles(spark, paths), Lake(spark, root)
+    sources, lake = DeliveredFiles(spark, paths, options.multiline), Lake(spark, root)
     written = save_tables(sources, lake, *LAKE_TABLES, options=options)
     audit = audit_lake(spark, root)
 

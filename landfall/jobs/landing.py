@@ -13,12 +13,16 @@ from landfall.functions.dates import month_start, year_first_date
 from landfall.operators.columns import rename_positional
 from landfall.operators.rows import stack
 from landfall.schemas import DATE, RAW_ARRIVALS, RAW_NAMES
+from landfall.session import defaults
 from landfall.sources import filesystem
 from landfall.sources.parquet import read_or_empty, write_table
 
 LOGGED_DATE = StructField("logged_date", DATE)
 PARTITIONS = ("logged_month", "logged_date")
 
+# A backfill of quiet days costs by the file, not by the byte, so even small tasks are worth having.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def logged_days(arrivals: DataFrame) -> list[date]:
     """The days on which the records were logged, in order. The calendar bounds their number."""
@@ -62,7 +66,8 @@ class LandingTable:
         records = rename_positional(arrivals, RAW_NAMES).where(f"dtadfile IN ({texts})").distinct()
         dated = records.withColumn("logged_date", year_first_date("dtadfile"))
         dated = dated.withColumn("logged_month", month_start("logged_date"))
-        write_table(dated, self.dated_path, "overwrite", PARTITIONS, keep_other_partitions=True)
+        with defaults(self.spark, SMALL_TASKS):
+            write_table(dated, self.dated_path, "overwrite", PARTITIONS, keep_other_partitions=True)
 
         entries = self.spark.sql(f"SELECT explode(array({texts})) AS day")
         entries = entries.select(year_first_date("day").alias("logged_date"))

@@ -16,6 +16,12 @@ def ascending(names: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(quoted(name)) for name in names]
 
 
+def smallest(*names: str) -> Column:
+    """An aggregate: a struct with the named columns of the group's smallest row by them."""
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, names))
+    return F.expr(f"min(struct({fields}))")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep each key's first row in the given order. Null is a key like any other.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geo import coordinate_position
 from landfall.functions.text import whole_number
-from landfall.operators.rows import ascending, first_per_key, smallest_per_key
+from landfall.operators.rows import smallest
 
 # Exact spellings only. A null country or type makes the test null, which also drops the row.
 IS_OPEN_US_AIRPORT = "iso_country = 'US' AND type <> 'closed'"
@@ -23,15 +23,17 @@ def identified_airports(airports: DataFrame) -> DataFrame:
 
 def airport_locations(airports: DataFrame) -> DataFrame:
     """One typed row per open US airport, preferring a listing whose coordinates are usable."""
-    listings = identified_airports(airports)
-    versions = listings.distinct().groupBy("ident").agg(F.count("*").alias("versions"))
-    chosen = first_per_key(
-        listings.withColumn("position", coordinate_position("coordinates")),
-        ["ident"],
-        [F.isnull("position"), *ascending(["coordinates", "elevation_ft", "name"])],
+    best = smallest("unplaced", "coordinates", "elevation_ft", "name")
+    elevation = whole_number("best.elevation_ft").alias("elevation_ft")
+    return (
+        identified_airports(airports)
+        .distinct()
+        .withColumn("unplaced", coordinate_position("coordinates").isNull())
+        .groupBy("ident")
+        .agg(best.alias("best"), F.count("*").alias("versions"))
+        .withColumn("position", coordinate_position("best.coordinates"))
+        .select("ident", "best.name", elevation, "position.*", "versions")
     )
-    elevation = whole_number("elevation_ft").alias("elevation_ft")
-    return chosen.select("ident", "name", elevation, "position.*").join(versions, "ident")
 
 
 def airports_by_port(airports: DataFrame) -> DataFrame:
@@ -40,7 +42,10 @@ def airports_by_port(airports: DataFrame) -> DataFrame:
     Codes are shared and listings repeated, so joining the listings themselves would multiply
     arrivals.
     """
-    claims = identified_airports(airports).where("iata_code IS NOT NULL")
-    claims = claims.selectExpr("iata_code AS port", "ident", "name", "type")
-    counts = claims.groupBy("port").agg(F.count_distinct("ident").alias("airports"))
-    return smallest_per_key(claims, ["port"]).join(counts, "port", "left")
+    return (
+        identified_airports(airports)
+        .where("iata_code IS NOT NULL")
+        .groupBy(F.col("iata_code").alias("port"))
+        .agg(smallest("ident", "name", "type").alias("best"), F.count_distinct("ident").alias("n"))
+        .selectExpr("port", "n AS airports", "best.ident", "best.name", "best.type")
+    )

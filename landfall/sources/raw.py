@@ -31,11 +31,15 @@ class SourcePaths:
 
 
 class DeliveredFiles:
-    """The sources as they are delivered: a Parquet folder, a text file and three CSV sources."""
+    """The sources as they are delivered: a Parquet folder, a text file and three CSV sources.
 
-    def __init__(self, spark: SparkSession, paths: SourcePaths):
+    Saying with ``multiline`` whether CSV values can hold line ends saves a scan of each source.
+    """
+
+    def __init__(self, spark: SparkSession, paths: SourcePaths, multiline: bool | None = None):
         self.spark = spark
         self.paths = paths
+        self.multiline = multiline
 
     @cached_property
     def arrivals(self) -> DataFrame:
@@ -54,17 +58,20 @@ class DeliveredFiles:
     @cached_property
     def demographics(self) -> DataFrame:
         """City figures, about one row per city and race."""
-        return read_csv(self.spark, self._path("demographics"), CSV_SEPARATORS["demographics_raw"])
+        return self._csv("demographics", CSV_SEPARATORS["demographics_raw"])
 
     @cached_property
     def airports(self) -> DataFrame:
         """Airfields of all countries."""
-        return read_csv(self.spark, self._path("airports"), CSV_SEPARATORS["airports_raw"])
+        return self._csv("airports", CSV_SEPARATORS["airports_raw"])
 
     @cached_property
     def temperatures(self) -> DataFrame:
         """Monthly temperatures by site."""
-        return read_csv(self.spark, self._path("temperatures"), CSV_SEPARATORS["temperature_raw"])
+        return self._csv("temperatures", CSV_SEPARATORS["temperature_raw"])
+
+    def _csv(self, source: str, separator: str) -> DataFrame:
+        return read_csv(self.spark, self._path(source), separator, self.multiline)
 
     def _path(self, source: str) -> str:
         path = getattr(self.paths, source)

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB gives, on ordinary and odd input."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,16 +34,24 @@ def compare(spark, name, data_dir):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_rows(spark, small, name):
-    compare(spark, name, small)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_odd_rows(spark, awkward, name):
-    compare(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", WITH_VERDICTS_ON_NO_ROWS)
-def test_no_rows(spark, empty, name):
-    compare(spark, name, empty)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["snapshot"], case["name"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["snapshot"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "snapshot, name",
+    [(snapshot, name) for snapshot in ("small", "awkward") for name in STATED]
+    + [("empty", name) for name in WITH_VERDICTS_ON_NO_ROWS],
+)
+def test_the_query_gives_what_its_sql_gives(comparisons, snapshot, name):
+    comparisons[snapshot, name].result()
