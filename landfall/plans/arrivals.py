@@ -54,7 +54,13 @@ def latest_versions(
 
 
 def current_arrivals(arrivals: DataFrame, *columns: str) -> DataFrame:
-    """One row per arrival id with the named columns as last corrected, and with real dates."""
+    """One row per arrival id with the named columns as last corrected, and with real dates.
+
+    ``arrivals`` is the raw records, or the stored table that merged deliveries keep. That one,
+    known by its real dates, is current already and is read without a shuffle.
+    """
+    if ("arrival_date", "date") in arrivals.dtypes and tuple(arrivals.columns) == LAKE_NAMES:
+        return arrivals.select(*columns)
     return with_real_dates(latest_versions(with_lake_names(arrivals), columns))
 
 

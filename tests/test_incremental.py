@@ -14,6 +14,7 @@ from landfall.jobs.landing import LandingTable
 from landfall.jobs.publish import export_sample
 from landfall.plans.arrivals import with_known_names, with_real_dates
 from landfall.quality import quarantine
+from landfall.reports.stays import stay_length_stats
 from landfall.schemas import RAW_NAMES
 from landfall.sources.extracts import good_records
 from landfall.sources.lines import read_lines
@@ -100,6 +101,7 @@ def test_merges_in_any_order_leave_the_latest_records(spark, awkward, tmp_path):
     assert VersionedTables(spark, root).deliveries == ["2016/2", "2016/1", "sent again"]
     current = corrections.read_current_arrivals(spark, root)
     assert_matches_sql(current, statement("current_arrivals"), awkward)
+    assert_matches_sql(stay_length_stats(current), statement("stay_length_stats"), awkward)
     aside = spark.read.parquet(str(tmp_path / corrections.SET_ASIDE_FOLDER)).drop("delivery")
     assert_same_rows(aside, records.where("cicid IS NULL"))
 
