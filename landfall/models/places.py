@@ -7,7 +7,7 @@ within a country and, in the US, a state. Each record is tied to one by the firs
 =============== =================================================================================
 ``spelling``    a port, to the place of its state or country that its label most nearly spells
 ``port_code``   an airport, to the place of the port whose code it bears, if their names agree
-``state``       a US site or airport, to the namesake in whose state it lies
+``state``       a US site or airport, to the namesake or near-namesake in whose state it lies
 ``near_site``   an airport, to the place of a nearby temperature site of the same name
 ``own_name``    any other record, to a place of its own name
 =============== =================================================================================
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geo import coordinate_position, point_in_space
 from landfall.functions.text import ColumnOrName, empty_to_null, folded, trimmed
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_lookup, join_within_one_edit
 from landfall.operators.proximity import AXES, nearest_within
 from landfall.operators.rows import ascending, first_per_key, stack
 from landfall.plans.cities import MAX_EDITS, city_figures, closest_cities
@@ -99,6 +99,16 @@ def conform_places(sources: Sources) -> DataFrame:
     )
 
 
+def place_dimension(conformed: DataFrame) -> DataFrame:
+    """One row per place of ``conform_places``, with the number of its records in each source."""
+    counts = {"port": "ports", "city": "cities", "site": "sites", "airport": "airports"}
+    return (
+        conformed.where("place_id IS NOT NULL")
+        .groupBy("place_id", "place_name", "state_code", "country")
+        .agg(*[F.expr(f"count_if(source = '{kind}') AS {name}") for kind, name in counts.items()])
+    )
+
+
 def _records(source: str, key: Column, label: str, own: Column, *extra: str) -> list[Column | str]:
     """The columns that the records of all sources have; ``own`` is the place as they name it."""
     named = F.lit(source).alias("source"), key.alias("source_key")
@@ -191,21 +201,34 @@ def _by_near_site(airports: DataFrame, stations: DataFrame) -> DataFrame:
     return _proposal(nearest.where("place IS NOT NULL"), "near_site")
 
 
-def _by_state(located: DataFrame, places: DataFrame) -> DataFrame:
-    """Tell namesakes apart by where their states lie, as learnt from the names that occur once.
+def _candidates(names: DataFrame, places: DataFrame) -> DataFrame:
+    """The US places that each ``name`` may stand for: its namesakes, or else those one edit away.
 
-    A record meets at most one candidate per two-letter state code.
+    A name has at most one namesake per two-letter state code.
     """
     namesakes = (
         places.where(F.col("state_code").rlike(STATE_CODE))
         .distinct()
         .select("name", "state_code", F.struct("*").alias("place"))
-        .withColumn("is_unique", F.count("*").over(Window.partitionBy("name")) == 1)
     )
+    unknown = names.where(F.length("name") >= LETTERS_PER_EDIT).distinct()
+    unknown = unknown.join(namesakes, "name", "left_anti").toDF("misspelt")
+    near = join_within_one_edit(unknown, namesakes.select("name")).join(namesakes, "name")
+    return stack(
+        [
+            namesakes.withColumn("is_unique", F.count("*").over(Window.partitionBy("name")) == 1),
+            near.selectExpr("misspelt AS name", "state_code", "place", "false AS is_unique"),
+        ]
+    )
+
+
+def _by_state(located: DataFrame, places: DataFrame) -> DataFrame:
+    """Choose among candidates by where their states lie, as learnt from names that occur once."""
     records = located.where("own.country = 'US'").select(
         *RECORD, "own.name", point_in_space("position").alias("point")
     )
-    candidates = join_lookup(records, namesakes, ["name"], "inner")
+    by_name = _candidates(records.select("name"), places)
+    candidates = join_lookup(records, by_name, ["name"], "inner")
     states = (
         candidates.where("is_unique")
         .groupBy("state_code")

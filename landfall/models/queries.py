@@ -21,6 +21,11 @@ def conform_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.conform_places(Snapshot(spark, data_dir))
 
 
+def place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shared place, with how many ports, cities, temperature sites and airports it has."""
+    return places.place_dimension(conform_places(spark, data_dir))
+
+
 def allocate_unknown_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals from each residence to each state, with the incomplete records shared out."""
     return flows.allocate_unknown_flows(Snapshot(spark, data_dir).arrivals)

@@ -49,3 +49,19 @@ def left_join_details(parents: DataFrame, details: DataFrame, key: str) -> DataF
     parents = materialize(parents)
     childless = parents.join(details.select(key).distinct(), key, "left_anti")
     return parents.join(details, key).unionByName(childless, allowMissingColumns=True)
+
+
+def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of texts, from two tables of one column each, that are at most one edit apart.
+
+    Two such texts become equal when at most one letter is taken out of each. So the join is on a
+    text's shortened forms, and each form can be shared only by a bounded number of texts.
+    """
+    keyed = [
+        side.distinct()
+        .selectExpr(name, f"explode(sequence(0, length({name}))) AS cut")
+        .selectExpr(name, f"xxhash64(left({name}, cut) || substr({name}, cut + 2)) AS form")
+        for side, name in ((left, quoted(*left.columns)), (right, quoted(*right.columns)))
+    ]
+    pairs = keyed[0].join(keyed[1], "form").drop("form")
+    return pairs.where(F.levenshtein(*map(quoted, pairs.columns), 1) >= 0).distinct()

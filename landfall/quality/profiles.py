@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start, year_first_date
+from landfall.functions.sketches import distinct_sketch
 from landfall.functions.text import in_list, quoted, trimmed
 from landfall.operators.joins import join_lookup
 from landfall.operators.rows import smallest_per_key, stack, stack_named
@@ -26,9 +27,6 @@ CODED_ARRIVAL_COLUMNS = (
     "visatype",
 )
 
-# A sketch of 2^13 buckets takes about 4 KB and has a standard error of about 1%.
-SKETCH_BITS = 13
-
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str] = CODED_ARRIVAL_COLUMNS) -> DataFrame:
     """How often each value, null included, occurs in each of some text columns."""
@@ -94,13 +92,11 @@ def _missing_values(table: DataFrame) -> DataFrame:
 def column_cardinality(arrivals: DataFrame) -> DataFrame:
     """Per reporting month and raw column: its non-null values and about how many are distinct.
 
-    One scan fills a small sketch per month and column, and only those are shuffled. Values are
-    hashed first because the sketch takes no doubles and ignores empty text.
+    One scan fills a small sketch per month and column, and only those are shuffled.
     """
     measures = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS value_count, hll_sketch_estimate(
-                hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})
-            ) AS distinct_estimate)"""
+        f"struct('{name}' AS column_name, count({name}) AS value_count, "
+        f"hll_sketch_estimate({distinct_sketch(name)}) AS distinct_estimate)"
         for name in arrivals.columns
     )
     return (

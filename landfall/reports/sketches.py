@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
+from landfall.functions.sketches import distinct_sketch
 from landfall.functions.text import without_leading_zeros
 from landfall.plans.arrivals import BY_AIR, HAS_ADMISSION_NUMBER, with_lake_names, with_real_dates
 from landfall.sources.scratch import materialize
 
-# A sketch of 2^13 buckets takes about 4 KB and has a standard error of about 1%.
-SKETCH_BITS = 13
-
 FLIGHT = ("port", "airline", "flight_number")
 FLIGHT_SHARDS = 64
 
@@ -32,7 +30,7 @@ def admission_summaries(arrivals: DataFrame) -> DataFrame:
         .groupBy("res", month_start("arrival_date").alias("month_start"))
         .agg(
             F.count("*").alias("records"),
-            F.hll_sketch_agg(F.xxhash64("admission_number"), SKETCH_BITS).alias("sketch"),
+            F.expr(distinct_sketch("admission_number")).alias("sketch"),
         )
     )
 

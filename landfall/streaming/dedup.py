@@ -1,6 +1,7 @@
 """Storing each distinct row of a stream once, however far apart its copies come."""
 
 from collections.abc import Iterator
+from math import nan
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    # State compares bytes, and adding zero turns -0.0 into the 0.0 that it equals.
+    # State compares bytes, so -0.0 must become 0.0 and every NaN the same NaN.
     doubles = [field.name for field in stream.schema if field.dataType == DOUBLE]
-    rows = stream.withColumns({name: F.col(name) + 0.0 for name in doubles})
+    rows = stream.withColumns({name: F.nanvl(F.col(name) + 0.0, F.lit(nan)) for name in doubles})
     return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.catalog import QUERIES
 from landfall.models.destination import predict_destinations
 from landfall.models.forecast import forecast_arrivals
-from landfall.models.places import conform_places
+from landfall.models.places import conform_places, place_dimension
 from landfall.models.segments import city_segments
 from landfall.models.stay_length import predict_stay_lengths
 from landfall.sources.raw import Snapshot
@@ -173,6 +173,8 @@ def test_places_are_tied_across_spellings_and_told_from_their_namesakes(spark, t
         ("ROJA", "Canada Roja Airpark", "US", None, "-80.0, 40.0"),
         ("TYPO", "St Olaff Airstrip", "US", "OLA", "unsurveyed"),
         ("CLAIM", "Elsewhere Field", "US", "OLA", "-100.0, 30.0"),
+        ("SLIP", "Springfeld Airpark", "US", None, "-119.0, 41.0"),
+        ("OTHER", "Canada Rosa Field", "US", None, "-119.0, 41.0"),
         ("FAR", "Springfield Landing", "US", None, "-150.0, 60.0"),
         ("ABROAD", "Szohod International", "BD", None, "20.2, 45.1"),
         ("ANTIPODES", "Szohod Field", "NZ", None, "170.0, -45.0"),
@@ -185,16 +187,20 @@ def test_places_are_tied_across_spellings_and_told_from_their_namesakes(spark, t
         "temperature_raw": [dict(zip(site_columns, site)) for site in sites * 2],
         "airports_raw": [dict(zip(airport_columns, airport)) for airport in airports * 2],
     }
+    conformed = conform_places(Snapshot(spark, made_up.write_snapshot(tmp_path, tables)))
+    places = {row.place_id: row[-4:] for row in place_dimension(conformed).collect()}
+    assert len(places) == 9 and places["US/WW/springfield"] == (0, 1, 0, 2)
     members = {}
-    for row in conform_places(Snapshot(spark, made_up.write_snapshot(tmp_path, tables))).collect():
+    for row in conformed.collect():
         member = row.source if row.source in ("city", "site") else row.source_key
         members.setdefault(row.place_id, []).append(member)
     assert {place: sorted(found) for place, found in members.items()} == {
         "US/WW/saint olaf": ["OLA", "TYPO", "city", "site"],
         "US/EE/canada roja": ["ROJ", "ROJA", "city"],
-        "US/WW/springfield": ["WEST", "city"],
+        "US/WW/springfield": ["SLIP", "WEST", "city"],
         "US/EE/springfield": ["EAST", "city", "site"],
         "US//springfield": ["FAR"],
+        "US//canada rosa": ["OTHER"],
         "US//elsewhere": ["CLAIM"],
         "BORDURIA//szohod": ["ABROAD", "SZO", "site"],
         "NZ//szohod": ["ANTIPODES"],

@@ -3,14 +3,14 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.columns import rename_positional
 from landfall.operators.components import connected_components, edges_through_tokens
-from landfall.operators.joins import join_numeric_code, left_join_details
+from landfall.operators.joins import join_numeric_code, join_within_one_edit, left_join_details
 from landfall.operators.proximity import edges_within, nearest_within
 from landfall.operators.ranks import stratified_sample
 from landfall.operators.rows import distinct_with_ids, smallest_per_key
@@ -88,6 +88,18 @@ def test_joining_details_equals_a_left_join(spark):
     assert_same_rows(left_join_details(parents, details, "key"), expected)
 
 
+def test_the_one_edit_join_equals_brute_force(spark):
+    letters = "ab😀"
+    texts = ["".join(text) for size in range(5) for text in product(letters, repeat=size)]
+    expected = {
+        (text, text[:at] + letter + text[at + removed :])
+        for text in texts
+        for at, removed, letter in product(range(len(text) + 1), (0, 1), ("", *letters))
+    }
+    found = join_within_one_edit(columns(spark, a=[*texts, None]), columns(spark, b=texts * 2))
+    assert_same_rows(found, [pair for pair in expected if len(pair[1]) < 5])
+
+
 def test_a_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     sizes = {"large": 6000, "hundred": 100, "over": 101, None: 1}
     strata = [name for name, size in sizes.items() for _ in range(size)]

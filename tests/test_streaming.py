@@ -93,6 +93,15 @@ def test_a_stay_follows_its_latest_record_after_every_batch(spark, feed, root, t
         query.stop()
 
 
+def test_equal_doubles_are_one_row_whatever_their_bytes(spark, awkward, feed, root):
+    for name, ids in ("first", [0.0, made_up.NAN]), ("second", [-0.0, -made_up.NAN]):
+        rows = made_up.table("arrivals_raw", [{"cicid": cicid} for cicid in ids])
+        pq.write_table(rows, Path(feed.folder, name))
+    label_lines = Snapshot(spark, awkward).label_lines
+    dashboards.count_by_country(feed.arrivals(), label_lines, root).awaitTermination()
+    assert dashboards.read_country_counts(spark, root).collect() == [(None, None, None, 2)]
+
+
 def test_each_sas_content_is_staged_once(spark, small, feed, root):
     first, second = pq.read_table(f"{small}/sas_files.parquet")["content"].to_pylist()[:2]
     waves = [
