@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import iso_text, month_first_date, month_start, year_first_date
 from landfall.functions.text import folded
 from landfall.operators.joins import join_lookup
-from landfall.operators.ranks import stratified_sample
+from landfall.operators.ranks import StratifiedDraw
 from landfall.plans.airports import airports_by_port
 from landfall.plans.arrivals import (
     current_arrivals,
@@ -85,13 +85,14 @@ def export_sample(
 ) -> DataFrame:
     """Draw a repeatable share of each period's arrivals, write it as a CSV extract and return it.
 
-    The draw needs only ids and periods. All 28 columns are then compared for the drawn ids alone.
+    The draw needs only ids and periods. All 28 columns are shuffled only for a shortlist, which
+    is sure to hold the latest record of every drawn id.
     """
     records = with_lake_names(arrivals)
     ids = materialize(latest_versions(records, ["cic_id", "year", "month"]))
-    drawn = stratified_sample(ids, ["year", "month"], "cic_id", rate, seed)
-    versions = join_lookup(records, drawn.select("cic_id", "stratum_size"), ["cic_id"], "inner")
-    sample = materialize(latest_versions(versions))
+    draw = StratifiedDraw(ids, ["year", "month"], "cic_id", rate, seed)
+    drawn = draw.sample().select("cic_id", "stratum_size")
+    sample = materialize(latest_versions(draw.shortlist(records)).join(drawn, "cic_id"))
     write_extract(sample.select(*LAKE_NAMES), path, mode)
     return with_real_dates(sample)
 

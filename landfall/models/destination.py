@@ -45,8 +45,7 @@ def predict_destinations(arrivals: DataFrame) -> Evaluated:
 
     others = visits.where("NOT trains")
     for name in CONTEXTS:
-        proposals = rules.toDF("context", name)
-        others = others.withColumn("context", _context(name)).join(proposals, "context", "left")
+        others = _with_proposal(others, rules, name)
     scored = others.selectExpr(
         "cic_id",
         "actual_state",
@@ -60,6 +59,15 @@ def _context(name: str) -> Column:
     return F.xxhash64(F.lit(name), *CONTEXTS[name])
 
 
+def _with_proposal(visits: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+    """Add the rule for each visit's context of this name; null if training never saw it."""
+    if not CONTEXTS[name]:
+        only_rule = rules.where(F.col("context") == _context(name)).select("rule")
+        return visits.withColumn(name, only_rule.scalar())
+    proposals = rules.toDF("context", name)
+    return visits.withColumn("context", _context(name)).join(proposals, "context", "left")
+
+
 def _rules(training: DataFrame) -> DataFrame:
     """Per ``context``: a ``rule`` made of its support and its commonest state."""
     counts = (

@@ -19,7 +19,12 @@ def join_lookup(
     adaptive execution can split a popular key over many tasks; it cannot when the lookup comes
     straight from an aggregate on the join key.
     """
-    return rows.join(materialize(lookup), list(keys), how)
+    # Nor does it split when a later step could reuse the join's partitioning. Joining on copies of
+    # the keys, which are then dropped, rules that out.
+    copies = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    keyed = rows.withColumns({copy: F.col(quoted(key)) for key, copy in copies.items()})
+    stored = materialize(lookup).withColumnsRenamed(copies)
+    return keyed.join(stored, list(copies.values()), how).drop(*copies.values())
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -116,7 +116,7 @@ def _levels(spots: DataFrame, keys: Sequence[str], edge: float, capacity: int) -
         crowded = materialize(crowded)
         sparse = filed.join(crowded, cube, "left_anti")
         spots = materialize(filed.join(crowded, cube, "left_semi"))
-        levels.append(stack([sparse, _summaries(spots, cube, edge / SPLITS_PER_EDGE)]))
+        levels.append(materialize(stack([sparse, _summaries(spots, cube, edge / SPLITS_PER_EDGE)])))
         if edge < SMALLEST_CUBE_KM:
             return levels
         edge /= SPLITS_PER_EDGE

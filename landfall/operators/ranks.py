@@ -35,36 +35,43 @@ def percentiles(value: str, percents: Mapping[str, int]) -> list[Column]:
     ]
 
 
-def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], key: str, rate: float, seed: int
-) -> DataFrame:
-    """Draw exactly ``rate`` of each stratum, rounded up, and add its ``stratum_size``.
-
-    A seeded hash of the unique ``key`` deals the rows into buckets. Bucket counts tell which
-    buckets fill a stratum's quota, and only their rows are shuffled and ranked, bucket by bucket.
-    ``rows`` is read twice, so it should be cheap to read.
+class StratifiedDraw:
+    """A draw of exactly ``rate`` of each stratum, rounded up, from rows with a unique ``key``.
+
+    A seeded hash of the key deals the rows into buckets. Bucket counts tell which buckets fill a
+    stratum's quota, and only their rows are shuffled and ranked, bucket by bucket. ``rows`` is
+    read twice, so it should be cheap to read.
     """
-    if not 0 < rate <= 1:
-        raise ValueError(f"the sampling rate must be above 0 and at most 1, not {rate}")
-    dealt = rows.withColumn("_draw", F.xxhash64(key, F.lit(seed))).withColumn(
-        "_bucket", F.pmod("_draw", F.lit(DRAW_BUCKETS))
-    )
-    bucket = [*strata, "_bucket"]
-    stratum = Window.partitionBy(*strata)
-    size = F.sum("count").over(stratum)
-    in_earlier_buckets = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    # A decimal rate keeps 7% of 100 at 7; as a double it would come to 8.
-    quota = F.ceil(size * F.lit(Decimal(str(rate)))).cast("bigint")
-    open_buckets = (
-        dealt.groupBy(*bucket)
-        .count()
-        .select(*bucket, size.alias("stratum_size"), (quota - in_earlier_buckets).alias("_room"))
-        .where("_room > 0")
-    )
-    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw", key))
-    return (
-        join_nulls_equal(dealt, materialize(open_buckets), bucket, "inner")
-        .withColumn("_rank", rank)
-        .where("_rank <= _room")
-        .select(*rows.columns, "stratum_size")
-    )
+
+    def __init__(self, rows: DataFrame, strata: Sequence[str], key: str, rate: float, seed: int):
+        if not 0 < rate <= 1:
+            raise ValueError(f"the sampling rate must be above 0 and at most 1, not {rate}")
+        self._rows, self._key, self._cell = rows, key, [*strata, "_bucket"]
+        self._lot = F.xxhash64(key, F.lit(seed))
+
+        stratum = Window.partitionBy(*strata)
+        size = F.sum("count").over(stratum)
+        # A decimal rate keeps 7% of 100 at 7; as a double it would come to 8.
+        quota = F.ceil(size * F.lit(Decimal(str(rate)))).cast("bigint")
+        room = quota - F.sum("count").over(stratum.orderBy("_bucket")) + F.col("count")
+        counts = self._dealt(rows).groupBy(*self._cell).count()
+        cells = counts.select(*self._cell, size.alias("stratum_size"), room.alias("_room"))
+        self._open_cells = materialize(cells.where("_room > 0"))
+
+    def sample(self) -> DataFrame:
+        """The drawn rows, each with its ``stratum_size``."""
+        rank = F.row_number().over(Window.partitionBy(*self._cell).orderBy(self._lot, self._key))
+        return (
+            join_nulls_equal(self._dealt(self._rows), self._open_cells, self._cell, "inner")
+            .withColumn("_rank", rank)
+            .where("_rank <= _room")
+            .select(*self._rows.columns, "stratum_size")
+        )
+
+    def shortlist(self, others: DataFrame) -> DataFrame:
+        """Thin another table to about the rate, keeping all rows with a drawn key and stratum."""
+        kept = join_nulls_equal(self._dealt(others), self._open_cells, self._cell, "left_semi")
+        return kept.drop("_bucket")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.pmod(self._lot, F.lit(DRAW_BUCKETS)))

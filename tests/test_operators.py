@@ -12,7 +12,7 @@ from landfall.operators.columns import rename_positional
 from landfall.operators.components import connected_components, edges_through_tokens
 from landfall.operators.joins import join_numeric_code, join_within_one_edit, left_join_details
 from landfall.operators.proximity import edges_within, nearest_within
-from landfall.operators.ranks import stratified_sample
+from landfall.operators.ranks import StratifiedDraw
 from landfall.operators.rows import distinct_with_ids, smallest_per_key
 from tests.compare import assert_same_rows
 from tests.made_up import NAN, columns
@@ -106,7 +106,7 @@ def test_a_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     rows = columns(spark, stratum=strata, key=list(range(len(strata))))
 
     def draw(source, seed):
-        return stratified_sample(source, ["stratum"], "key", 0.07, seed).collect()
+        return StratifiedDraw(source, ["stratum"], "key", 0.07, seed).sample().collect()
 
     sample = draw(rows, 1)
     drawn = Counter((row.stratum, row.stratum_size) for row in sample)
@@ -114,7 +114,7 @@ def test_a_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     assert sum(row.key < 3000 for row in sample) / 420 == pytest.approx(0.5, abs=0.1)
     assert set(draw(rows.repartition(5), 1)) == set(sample) != set(draw(rows, 2))
     with pytest.raises(ValueError, match="sampling rate"):
-        stratified_sample(rows, ["stratum"], "key", 1.5, 1)
+        StratifiedDraw(rows, ["stratum"], "key", 1.5, 1)
 
 
 @pytest.mark.parametrize("edges_in_memory", [0, 100, 10_000])

@@ -57,17 +57,22 @@ def test_the_first_rows_are_found_without_a_full_sort(spark, small, name):
 
 def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, configure):
     configure(AS_IF_LARGE)
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id))")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
     lookup = rows.groupBy("key").count()
     for joined in join_lookup(rows, lookup, ["key"]), left_join_details(lookup, rows, "key"):
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined) and "BroadcastExchange" not in plan_of(joined)
 
+    regrouped = join_lookup(rows, lookup, ["key"]).groupBy("key").agg(F.max_by("text", "count"))
+    assert len(regrouped.collect()) == 20_001 and "skew=true" in plan_of(regrouped)
 
-@pytest.mark.parametrize("name", ["join_inner_star", "link_travellers"])
+
+@pytest.mark.parametrize("name", ["duplicate_conflicts", "join_inner_star", "link_travellers"])
 def test_a_hot_id_or_admission_number_is_split(spark, small, configure, tmp_path, name):
     raw = Snapshot(spark, small)
-    hot = {"join_inner_star": "cicid", "link_travellers": "admnnum"}[name]
+    hot = "admnnum" if name == "link_travellers" else "cicid"
     skewed = raw.arrivals.withColumn(hot, F.expr(f"if(hash(cicid) % 2 = 0, 1, {hot})"))
     skewed.repartition(8).write.parquet(str(tmp_path / "arrivals_raw.parquet"))
     raw.label_lines.write.parquet(str(tmp_path / "label_lines.parquet"))
