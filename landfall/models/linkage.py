@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geo import coordinate_position
 from landfall.functions.text import empty_to_null, trimmed
+from landfall.operators.columns import computed_once
 from landfall.operators.components import connected_components
 from landfall.operators.joins import join_lookup
 from landfall.operators.proximity import edges_within
@@ -49,9 +50,8 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
 
 def airport_duplicate_clusters(airports: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """Identifiers whose listings form a chain with no step longer than the radius."""
-    listings = airports.select(
-        F.col("ident").alias("member"), coordinate_position("coordinates").alias("position")
-    )
+    position = computed_once(coordinate_position("coordinates"))
+    listings = airports.select(F.col("ident").alias("member"), position.alias("position"))
     members = connected_components(edges_within(listings, radius_km))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_ident"), F.count("*").alias("cluster_size")

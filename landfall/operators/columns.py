@@ -1,8 +1,9 @@
-"""Renaming and dropping columns of delivered tables."""
+"""Renaming, dropping and adding columns."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landfall.functions.text import quoted
 
@@ -25,3 +26,12 @@ def drop_leading_column(rows: DataFrame) -> DataFrame:
 def empty_text_to_null(rows: DataFrame) -> DataFrame:
     """Make empty text null in an all-text table, as reading it from CSV would."""
     return rows.selectExpr(*[f"nullif({name}, '') AS {name}" for name in map(quoted, rows.columns)])
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which Spark cannot copy into later filters on it.
+
+    Those copies would repeat the work, and can make a generated method too long for the JVM to
+    compile.
+    """
+    return F.explode(F.array(value))

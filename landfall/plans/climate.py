@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import iso_date, month_start
 from landfall.functions.geo import compass_position
 from landfall.functions.text import ColumnOrName, folded, in_list, number
+from landfall.operators.columns import computed_once
 
 SITE = ("city", "country", "latitude", "longitude")
 
@@ -21,7 +22,7 @@ def is_domestic(country: ColumnOrName) -> Column:
 def sites(temperatures: DataFrame) -> DataFrame:
     """The distinct sites, with a ``position`` where their coordinates are readable."""
     distinct = temperatures.select(*SITE).toDF(*SITE).distinct()
-    return distinct.withColumn("position", compass_position("latitude", "longitude"))
+    return distinct.withColumn("position", computed_once(compass_position("latitude", "longitude")))
 
 
 def readings(temperatures: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import month_number
 from landfall.functions.geo import coordinate_position
 from landfall.functions.text import folded
+from landfall.operators.columns import computed_once
 from landfall.operators.proximity import nearest_within
 from landfall.plans.airports import identified_airports
 from landfall.plans.climate import SITE, monthly_means, monthly_temperatures, readings, sites
@@ -131,7 +132,7 @@ def airport_nearest_site(
         identified_airports(airports)
         .select("ident", "coordinates")
         .distinct()
-        .withColumn("position", coordinate_position("coordinates"))
+        .withColumn("position", computed_once(coordinate_position("coordinates")))
         .where("position IS NOT NULL")
     )
     targets = sites(temperatures).withColumnsRenamed({name: f"site_{name}" for name in SITE})

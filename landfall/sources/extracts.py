@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from landfall.functions.text import NUMBER_PATTERN, trimmed
-from landfall.operators.columns import drop_leading_column, rename_positional
+from landfall.operators.columns import computed_once, drop_leading_column, rename_positional
 from landfall.operators.rows import spread
 from landfall.schemas import DOUBLE, RAW_ARRIVALS, RAW_NAMES, STRING
 from landfall.sources.delimited import write_csv
@@ -30,24 +30,23 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     A good line gives its ``row_index`` and the typed arrival columns. Any other keeps its ``line``
     and gets a ``reason`` and, for a bad number, the ``bad_column``.
     """
-    # A generator splits each line once. A plain column would be inlined into every later test.
-    fields = F.explode(F.array(_fields("line")))
     reason = (
         F.when(trimmed("line") == "", "blank")
         .when(F.size("fields") < FIELD_COUNT, "too_few_fields")
         .when(F.size("fields") > FIELD_COUNT, "too_many_fields")
         .when(F.isnotnull("bad_column"), "bad_number")
     )
+    values = F.expr("if(reason IS NULL, transform(fields, f -> if(f = '', NULL, f)), NULL)")
     typed = [
-        f"""CASE WHEN reason IS NULL AND get(fields, {position}) <> ''
-            THEN CAST(fields[{position}] AS {field.dataType.simpleString()}) END AS {field.name}"""
+        f"CAST(get(values, {position}) AS {field.dataType.simpleString()}) AS {field.name}"
         for position, field in enumerate(LINE_FIELDS)
     ]
     return (
         spread(lines.where("line_no <> 0"))
-        .withColumn("fields", fields)
-        .withColumn("bad_column", _first_bad_number())
+        .withColumn("fields", computed_once(_fields("line")))
+        .withColumn("bad_column", computed_once(_first_bad_number()))
         .withColumn("reason", reason)
+        .withColumn("values", values)
         .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
         .selectExpr(*typed, "file_name", "line_no", *FAULT_COLUMNS)
     )

@@ -55,6 +55,14 @@ def test_the_first_rows_are_found_without_a_full_sort(spark, small, name):
     assert "TakeOrderedAndProject" in plan_of(QUERIES[name](spark, small))
 
 
+@pytest.mark.parametrize("name", ["extract_to_fact", "drop_leading_column", "iso_date_text"])
+def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, small, configure, capsys, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, small).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, configure):
     configure(AS_IF_LARGE)
     rows = spark.range(0, 30_000, 1, 8).selectExpr(
