@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on whatever file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -71,6 +73,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder under a new name, and remove that folder when the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    files, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,11 +1,20 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.session import defaults
 from landfall.sources import filesystem
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a step's result is stored, nothing reads the shuffle files that led to it.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str = "work") -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -19,8 +28,23 @@ def scratch_path(spark: SparkSession, purpose: str = "work") -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a scratch table, and continue from the stored copy."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession), "snappy")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Like ``materialize``, for the steps of one job: its tables are removed when the block ends.
+
+    Each step's shuffle files are released as soon as its table is stored, so a job of many steps
+    needs the disk of its largest step, not that of all together.
+    """
+    with filesystem.temporary_folder(spark, _shared_root(spark), "landfall-steps") as folder:
+        with defaults(spark, RELEASE_SHUFFLES):
+            yield lambda rows: _stored(rows, filesystem.child(folder, uuid4().hex), "zstd")
+
+
+def _stored(rows: DataFrame, path: str, compression: str) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -31,5 +55,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
