@@ -6,18 +6,11 @@ removes a constant share of the nodes on average, so even one long chain takes o
 logarithmic number of passes, and the number of edges never grows.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_lookup
-from landfall.sources.scratch import materialize
-
-# The counted number of edges up to which what is left of a graph is finished in memory.
-EDGES_IN_MEMORY = 100_000
+from landfall.sources.scratch import materialize, workspace
 
 
 def edges_through_tokens(members: DataFrame) -> DataFrame:
@@ -35,33 +28,30 @@ def edges_through_tokens(members: DataFrame) -> DataFrame:
     return join_lookup(members, hubs, ["token"], "inner").selectExpr("member AS a", "hub AS b")
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that an edge ``(a, b)`` ties to another node its ``component``.
 
     A component is named after one of its nodes, but which one is left open.
     """
-    merges = []
-    edges = _simplified(edges)
-    while edges.count() > edges_in_memory:
-        # The first pass goes by the nodes' own order, which collapses stars around small hubs.
-        rank = f"xxhash64({{}}, {len(merges)})" if merges else "{}"
-        merge = materialize(_lowest_neighbours(edges, rank))
-        merges.append(merge)
-        edges = _simplified(_contracted(edges, merge))
-
-    components = materialize(_finish_in_memory(edges))
-    for merge in reversed(merges):
-        labelled = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
-        components = materialize(
-            labelled.selectExpr("node", "coalesce(component, target) AS component")
-        )
-    return components
+    with workspace(edges.sparkSession) as store:
+        merges = []
+        edges = store(_simplified(edges))
+        while not merges or not edges.isEmpty():
+            # The first pass goes by the nodes' own order, which collapses stars around small hubs.
+            rank = f"xxhash64({{}}, {len(merges)})" if merges else "{}"
+            merges.append(store(_lowest_neighbours(edges, rank)))
+            edges = store(_simplified(_contracted(edges, merges[-1])))
+
+        components = merges.pop().withColumnRenamed("target", "component")
+        for merge in reversed(merges):
+            labelled = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
+            components = labelled.selectExpr("node", "coalesce(component, target) AS component")
+        return materialize(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """Store each edge once, without loops; storing also keeps the lineage of a pass short."""
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    """Each edge once, without loops."""
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, rank: str) -> DataFrame:
@@ -79,20 +69,3 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
         joined = edges.join(merge.withColumnRenamed("node", end), end)
         edges = joined.drop(end).withColumnRenamed("target", end)
     return edges
-
-
-def _finish_in_memory(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch.to_numpy() for batch in batches]
-        if not pairs:
-            return
-        ends, nodes = pd.factorize(np.concatenate(pairs).ravel())
-        a, b = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

@@ -117,15 +117,14 @@ def test_a_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
         StratifiedDraw(rows, ["stratum"], "key", 1.5, 1)
 
 
-@pytest.mark.parametrize("edges_in_memory", [0, 100, 10_000])
-def test_components_of_chains_stars_and_tangles(spark, edges_in_memory):
+def test_components_of_chains_stars_and_tangles(spark):
     chance = random.Random(3)
     chain = [(node, node + 1) for node in range(200)]
     star = [(1000, node) for node in range(1000, 1100)]
     tangle = [(chance.randrange(2000, 2200), chance.randrange(2000, 2200)) for _ in range(120)]
     edges = chain + star + tangle + star + [(5000, 5000)]
     a, b = map(list, zip(*edges, (6000, None)))
-    components = connected_components(columns(spark, a=a, b=b), edges_in_memory).collect()
+    components = connected_components(columns(spark, a=a, b=b)).collect()
     assert len(components) == len(dict(components))
     assert groups_of(components) == groups_by_brute_force(edges)
 
