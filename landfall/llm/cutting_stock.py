@@ -9,27 +9,25 @@ capacity only, never on the number of items.
 import numpy as np
 
 TOLERANCE = 1e-9
+POOL_PER_SIZE = 6
 
 
 def plan_bins(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-3
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and how many bins of each meet the demand exactly.
 
     The fractional solution is rounded down. That leaves less than one bin's worth of items for
-    each size, which are fitted by best-fit decreasing.
+    each size, which are fitted greedily.
     """
     patterns, amounts = solve_relaxation(sizes, demand, capacity, gap)
     left, counts = demand.copy(), np.zeros(len(patterns), np.int64)
     for row, pattern in enumerate(patterns):
-        used = pattern > 0
-        counts[row] = min(int(amounts[row] + 1e-6), (left[used] // pattern[used]).min())
+        counts[row] = min(int(amounts[row] + 1e-6), _most_uses(pattern, left))
         left -= counts[row] * pattern
-    extra = _best_fit_decreasing(sizes, left, capacity)
-    return (
-        np.vstack([patterns[counts > 0], *extra]),
-        np.concatenate([counts[counts > 0], np.ones(len(extra), np.int64)]),
-    )
+    more_patterns, more_counts = _first_fit_decreasing(sizes, left, capacity)
+    used = counts > 0
+    return np.vstack([patterns[used], more_patterns]), np.concatenate([counts[used], more_counts])
 
 
 def solve_relaxation(
@@ -37,21 +35,20 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and fractional amounts whose total is within the share ``gap`` of the least.
 
-    This is the revised simplex method, started from one pattern per size.
+    This is the revised simplex method, whose first columns are those of a greedy packing.
     """
-    basis = np.diag(capacity // sizes)
+    basis = np.eye(len(sizes), dtype=np.int64)
+    pool, _ = _first_fit_decreasing(sizes, demand, capacity)
     lower_bound = sizes @ demand / capacity
     while True:
-        inverse = np.linalg.inv(basis.T)
-        amounts = np.maximum(inverse @ demand, 0)
-        prices = inverse.sum(axis=0)
+        amounts, prices = _optimise(basis, demand, pool)
         columns = best_patterns(sizes, prices, capacity)
-        worth = (columns @ prices).max()
+        worth = columns @ prices
         # Prices scaled down by the best pattern's worth are dual feasible (Farley, 1990).
-        lower_bound = max(lower_bound, amounts.sum() / max(worth, 1))
+        lower_bound = max(lower_bound, amounts.sum() / max(worth.max(), 1))
         if amounts.sum() <= lower_bound * (1 + gap + 1e-7):
             return basis, amounts
-        _enter_columns(basis, inverse, amounts, columns)
+        pool = np.vstack([columns[worth > 1], basis, pool])[: POOL_PER_SIZE * len(sizes)]
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -68,36 +65,51 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
-def _enter_columns(
-    basis: np.ndarray, inverse: np.ndarray, amounts: np.ndarray, columns: np.ndarray
-) -> None:
-    """Pivot, in place, each of the columns that still saves bins when its turn comes."""
-    prices = inverse.sum(axis=0)
-    for column in columns[np.argsort(-(columns @ prices), kind="stable")]:
-        used = np.flatnonzero(column)
-        saving = prices[used] @ column[used] - 1
-        if saving <= TOLERANCE:
-            continue
-        direction = inverse[:, used] @ column[used]
+def _optimise(
+    basis: np.ndarray, demand: np.ndarray, pool: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pivot the pool's patterns into the basis, in place: its amounts and prices afterwards.
+
+    The inverse is made afresh on every call, and a call is short, so rounding errors stay small.
+    """
+    inverse, columns = np.linalg.inv(basis.T), pool.astype(float)
+    amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+    # A saving counts for as many bins as the demand lets the pattern fill.
+    reach = 1 / (columns / demand).max(axis=1)
+    for _ in range(2 * len(demand)):
+        savings = columns @ prices - 1
+        entering = np.where(savings > TOLERANCE, savings * reach, 0).argmax()
+        if savings[entering] <= TOLERANCE:
+            break
+        direction = inverse @ columns[entering]
         rows = np.flatnonzero(direction > 1e-7)
         # The small addend settles ties in favour of the largest, most stable pivot.
         leaving = rows[((amounts[rows] + TOLERANCE) / direction[rows]).argmin()]
         step, pivot_row = (each[leaving] / direction[leaving] for each in (amounts, inverse))
         moved = np.flatnonzero(np.abs(direction) > 1e-13)
         inverse[moved] -= np.outer(direction[moved], pivot_row)
-        np.maximum(amounts - step * direction, 0, out=amounts)
-        basis[leaving], inverse[leaving], amounts[leaving] = column, pivot_row, step
-        prices -= saving * pivot_row
-
-
-def _best_fit_decreasing(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[np.ndarray]:
-    bins, rooms = [], np.zeros(0, np.int64)
-    largest_first = np.argsort(-sizes)
-    for item in np.repeat(largest_first, demand[largest_first]):
-        if not (rooms >= sizes[item]).any():
-            bins.append(np.zeros(len(sizes), np.int64))
-            rooms = np.append(rooms, capacity)
-        chosen = np.where(rooms >= sizes[item], rooms, capacity + 1).argmin()
-        bins[chosen][item] += 1
-        rooms[chosen] -= sizes[item]
-    return bins
+        amounts = np.maximum(amounts - step * direction, 0)
+        basis[leaving], inverse[leaving], amounts[leaving] = pool[entering], pivot_row, step
+        prices -= savings[entering] * pivot_row
+    return amounts, prices
+
+
+def _first_fit_decreasing(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill a bin with the largest items that fit, and repeat that bin while they last."""
+    patterns, counts, left = [], [], demand.copy()
+    while left.any():
+        pattern, room = np.zeros_like(left), capacity
+        while (fitting := np.where((sizes <= room) & (pattern < left), sizes, 0)).any():
+            item = fitting.argmax()
+            pattern[item] = min(left[item], room // sizes[item])
+            room -= pattern[item] * sizes[item]
+        patterns.append(pattern)
+        counts.append(_most_uses(pattern, left))
+        left -= counts[-1] * pattern
+    return np.array(patterns, np.int64).reshape(-1, len(sizes)), np.array(counts, np.int64)
+
+
+def _most_uses(pattern: np.ndarray, demand: np.ndarray) -> int:
+    return (demand[pattern > 0] // pattern[pattern > 0]).min()
