@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from landfall.functions.text import number, quoted
 from landfall.sources.scratch import materialize
 
+# So many rows of two or three numbers make a hash table of well under 100 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -27,6 +30,14 @@ def join_lookup(
     return keyed.join(stored, list(copies.values()), how).drop(*copies.values())
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of a few numbers per row, and have it broadcast if it is short enough.
+
+    A longer one is joined through a shuffle, with the same result.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null matches null. Keys appear once."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
@@ -35,6 +46,15 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return joined.drop(*aliases.values())
 
 
+def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that a batch could repeat: those with a null key or one in its range.
+
+    Where keys grow with time, Parquet's statistics then let the scan skip most of the history.
+    """
+    lowest, highest = batch.select(F.min(key), F.max(key)).first()
+    return stored.where(F.isnull(key) | F.col(key).between(lowest, highest))
+
+
 def join_numeric_code(
     rows: DataFrame, key: str, lookup: DataFrame, label: str, how: str = "left"
 ) -> DataFrame:
