@@ -72,7 +72,7 @@ def _optimise(
 
     The inverse is made afresh on every call, and a call is short, so rounding errors stay small.
     """
-    inverse, columns = np.linalg.inv(basis.T), pool.astype(float)
+    inverse, columns = _inverse(basis), pool.astype(float)
     amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
     # A saving counts for as many bins as the demand lets the pattern fill.
     reach = 1 / (columns / demand).max(axis=1)
@@ -85,15 +85,37 @@ def _optimise(
         rows = np.flatnonzero(direction > 1e-7)
         # The small addend settles ties in favour of the largest, most stable pivot.
         leaving = rows[((amounts[rows] + TOLERANCE) / direction[rows]).argmin()]
-        step, pivot_row = (each[leaving] / direction[leaving] for each in (amounts, inverse))
-        moved = np.flatnonzero(np.abs(direction) > 1e-13)
-        inverse[moved] -= np.outer(direction[moved], pivot_row)
+        step = amounts[leaving] / direction[leaving]
+        _pivot(inverse, direction, leaving)
         amounts = np.maximum(amounts - step * direction, 0)
-        basis[leaving], inverse[leaving], amounts[leaving] = pool[entering], pivot_row, step
-        prices -= savings[entering] * pivot_row
+        basis[leaving], amounts[leaving] = pool[entering], step
+        prices -= savings[entering] * inverse[leaving]
     return amounts, prices
 
 
+def _pivot(inverse: np.ndarray, direction: np.ndarray, row: int) -> None:
+    scaled, moved = inverse[row] / direction[row], np.flatnonzero(np.abs(direction) > 1e-13)
+    inverse[moved] -= np.outer(direction[moved], scaled)
+    inverse[row] = scaled
+
+
+def _inverse(basis: np.ndarray) -> np.ndarray:
+    """The inverse of the matrix whose columns are the patterns, by pivoting them in one by one.
+
+    ``numpy.linalg.inv`` is avoided: its threads can deadlock in a process that has forked, as one
+    that started Spark has.
+    """
+    inverse, rows = np.eye(len(basis)), []
+    for pattern in basis:
+        used = np.flatnonzero(pattern)
+        direction = inverse[:, used] @ pattern[used]
+        strength = np.abs(direction)
+        strength[rows] = 0
+        rows.append(strength.argmax())
+        _pivot(inverse, direction, rows[-1])
+    return inverse[rows]
+
+
 def _first_fit_decreasing(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
