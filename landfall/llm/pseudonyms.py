@@ -138,7 +138,7 @@ def _mailbox() -> Format:
     written = f"array_join(zip_with({codes}, new, (n, digit) -> char(digit + {least})), '')"
     return Format(
         domain="email",
-        pattern=r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}+\.[A-Za-z0-9-]{1,63}+",
+        pattern=r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,16}",
         valid="true",
         digits=f"transform({codes}, n -> n - {least})",
         radices=f"transform({codes}, n -> {radix})",
