@@ -49,8 +49,9 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int =
         shared = store(chunks.join(store(repeated), "digest", "left_semi"))
         passages = materialize(_passages(shared, min_bytes))
 
-    spans = F.coalesce("removed", F.array())
-    rows = join_findings(docs, passages).withColumn("removed", spans)
+    # The spans grow with the corpus and compress well on disk, so they are never broadcast.
+    rows = join_findings(docs, passages.hint("merge"))
+    rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     results = {
         "text": f"if(size(removed) = 0, row.text, {_without('row.text', 'removed')})",
         "removed_spans": "removed",
