@@ -1,42 +1,62 @@
 """Demographic types of cities, by k-means on standardised features.
 
-A single k-means run can settle in a poor optimum, and every restart would cost many passes over
-the data. So restarts compete on a small weighted summary (Bachem, Lucic and Krause, "Scalable
-k-means clustering via lightweight coresets", 2018), and only the best is refined on all cities.
+A single k-means run can settle in a poor optimum, so several compete. They share their passes over
+the cities: each pass is one aggregation for all of them, and only centres and totals are collected.
 """
 
+import json
+import logging
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.plans.cities import CITY_KEY, city_figures
 from landfall.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 FEATURES = {
     "age": "median_age",
     "household": "household_size",
     "foreign_share": "try_divide(foreign_born, population)",
     "veteran_share": "try_divide(veterans, population)",
 }
-SUMMARY_POINTS = 2000
-RESTARTS = 20
+RESTARTS = 10
 MAX_PASSES = 100
 
-# Refinement ends when at most this share of the cities would still change segment.
+# A run ends when at most this share of the cities would still change segment.
 SETTLED_SHARE = 0.01
 
 
+@dataclass
+class _Run:
+    """One restart: its centres, those of the pass before, and how good it has become."""
+
+    number: int
+    centres: list
+    previous: list | None = None
+    cost: float = np.inf
+    settled: bool = False
+
+
 def city_segments(demographics: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Give a ``segment`` to each city that has a positive population and all four features."""
     features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
     cities = city_figures(demographics).where("population > 0")
     cities = materialize(cities.selectExpr(*CITY_KEY, "population", *features).dropna())
     cities, count = _standardised(cities)
-    segment = "0"
-    if count:
-        points, weights = _weighted_summary(cities, count, seed)
-        segment = _nearest(_refined(cities, _best_start(points, weights, segments, seed), count))
-    return cities.selectExpr(*CITY_KEY, "population", f"{segment} AS segment")
+    runs = _seeded(cities, segments, seed)
+    for _ in range(MAX_PASSES):
+        if unsettled := [run for run in runs if not run.settled]:
+            _improve(cities, unsettled, count)
+    # Sums differ in their last digits with the order of the rows, which must not pick the winner.
+    best = min(runs, key=lambda run: np.float32(run.cost))
+    if not best.settled:
+        logger.warning("the segments have not settled after %d passes", MAX_PASSES)
+    placed = cities.select("*", _each_run([best]))
+    return placed.selectExpr(*CITY_KEY, "population", f"{_nearest('centres')}.segment AS segment")
 
 
 def _standardised(cities: DataFrame) -> tuple[DataFrame, int]:
@@ -49,69 +69,60 @@ def _standardised(cities: DataFrame) -> tuple[DataFrame, int]:
     return cities.withColumns(scaled), count
 
 
-def _weighted_summary(cities: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``SUMMARY_POINTS`` cities at most, favouring outlying ones and weighted to make up."""
-    outlying = f"({' + '.join(f'{name} * {name}' for name in FEATURES)}) / {len(FEATURES)}"
-    chance = f"least(1, {SUMMARY_POINTS} * (1 + {outlying}) / {2 * count})"
-    draw = f"shiftrightunsigned(xxhash64({', '.join(CITY_KEY)}, {seed}), 11) / pow(2, 53)"
-    drawn = cities.where(f"{draw} < {chance}").selectExpr(draw, *FEATURES, f"1 / {chance}")
-    summary = np.array(sorted(drawn.collect()))
-    return summary[:, 1:-1], summary[:, -1]
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    runs = [_weighted_kmeans(points, weights, segments, random) for _ in range(RESTARTS)]
-    costs = [np.float32(weights @ _distances(points, centres).min(axis=1)) for centres in runs]
-    return runs[int(np.argmin(costs))]
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> np.ndarray:
-    centres, pull = np.empty((0, points.shape[1])), weights
-    while len(centres) < segments and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * _distances(points, centres).min(axis=1)
-    for _ in range(MAX_PASSES):
-        members = weights * np.eye(len(centres))[:, _distances(points, centres).argmin(axis=1)]
-        previous, centres = centres, _means(members @ points, members.sum(axis=1), centres)
-        if np.allclose(previous, centres):
-            break
-    return centres
-
-
-def _refined(cities: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's passes over all cities, each one aggregation with a row per segment as its result."""
-    previous = None
-    for _ in range(MAX_PASSES):
-        was = "-1" if previous is None else _nearest(previous)
-        totals = (
-            cities.selectExpr(*FEATURES, f"{_nearest(centres)} AS segment", f"{was} AS was")
-            .groupBy("segment")
-            .agg(F.expr("count_if(segment <> was)"), F.count("*"), *map(F.sum, FEATURES))
+def _seeded(cities: DataFrame, segments: int, seed: int) -> list[_Run]:
+    """k-means++: each new centre is a city, drawn by its squared distance from the earlier ones.
+
+    The city whose exponential waiting time, divided by its weight, is the shortest is such a draw.
+    """
+    runs = [_Run(number, []) for number in range(RESTARTS)]
+    for step in range(segments):
+        lot = f"xxhash64({', '.join(CITY_KEY)}, run, {step}, {seed})"
+        wait = f"-log1p(-shiftrightunsigned({lot}, 11) / pow(2, 53))"
+        weight = f"coalesce({_nearest('centres')}.distance, 1)"
+        draw = F.expr(f"min_by(array({', '.join(FEATURES)}), try_divide({wait}, {weight}))")
+        for number, centre in cities.select("*", _each_run(runs)).groupBy("run").agg(draw).collect():
+            if centre:
+                runs[number].centres.append(centre)
+    return runs
+
+
+def _improve(cities: DataFrame, runs: list[_Run], count: int) -> None:
+    """One of Lloyd's passes over all cities for each of the runs."""
+    nearest = f"{_nearest('centres')} AS now", f"{_nearest('previous')}.segment AS was"
+    totals = (
+        cities.select(*FEATURES, _each_run(runs))
+        .selectExpr(*FEATURES, "run", *nearest)
+        .groupBy("run", "now.segment")
+        .agg(
+            F.expr("count_if(NOT now.segment <=> was) AS moved"),
+            F.sum("now.distance").alias("cost"),
+            F.array(*(F.round(F.avg(name), 9) for name in FEATURES)).alias("mean"),
         )
-        table = np.zeros((len(centres), 2 + len(FEATURES)))
-        for segment, *values in totals.collect():
-            table[segment] = values
-        if table[:, 0].sum() <= SETTLED_SHARE * count:
-            return previous
-        previous, centres = centres, _means(table[:, 2:], table[:, 1], centres)
-    return centres
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _nearest(centres: np.ndarray) -> str:
-    """SQL for the number of the nearest centre."""
-    distances = ", ".join(
-        " + ".join(f"pow({name} - ({value:.9f}D), 2)" for name, value in zip(FEATURES, centre))
-        for centre in centres
+        .collect()
     )
-    return f"CAST(array_position(array({distances}), array_min(array({distances}))) - 1 AS INT)"
+    for run in runs:
+        own = [row for row in totals if row.run == run.number]
+        run.cost = sum(row.cost for row in own)
+        run.settled = sum(row.moved for row in own) <= SETTLED_SHARE * count
+        if run.settled:
+            run.centres = run.previous
+        else:
+            means = {row.segment: row.mean for row in own}
+            run.previous = run.centres
+            run.centres = [means.get(segment, old) for segment, old in enumerate(run.centres)]
+
+
+def _each_run(runs: list[_Run]) -> Column:
+    """One row per run: its number ``run``, its ``centres`` and the ``previous`` ones."""
+    rows = [{"run": run.number, "centres": run.centres, "previous": run.previous} for run in runs]
+    points = "array<array<double>>"
+    schema = f"array<struct<run: int, centres: {points}, previous: {points}>>"
+    return F.inline(F.parse_json(F.lit(json.dumps(rows))).cast(schema))
+
+
+def _nearest(centres: str) -> str:
+    """SQL for the squared ``distance`` to the nearest of the centres, and its number ``segment``."""
+    gaps = [f"({name} - centre[{axis}])" for axis, name in enumerate(FEATURES)]
+    distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    pair = f"named_struct('distance', {distance}, 'segment', number)"
+    return f"array_min(transform({centres}, (centre, number) -> {pair}))"

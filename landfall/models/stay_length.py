@@ -1,14 +1,11 @@
 """Predicting the length of a stay from what is known on arrival."""
 
-from functools import partial
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.concurrency import run_together
 from landfall.models.holdout import DECIMALS, IN_TRAINING_DAYS, Evaluated, evaluate
 from landfall.operators.joins import join_nulls_equal
 from landfall.operators.ranks import histogram, percentiles
@@ -26,34 +23,26 @@ FEATURES = {
 
 # Hashing fixes the model's size whatever junk the codes hold, and gives unseen values a slot.
 FEATURE_SLOTS = 1024
-RIDGE_PENALTY = 0.01
-
-# Training stays that began after this day of a month are kept out of the fit, to judge it.
-LAST_FITTING_DAY = 20
 
-# The regression replaces the medians only if it beats them by this many standard errors.
-REQUIRED_EVIDENCE = 3
+# Every effect is shrunk towards none, as if about so many more stays had shown none.
+PRIOR_STAYS = 50
 
 
 def predict_stay_lengths(arrivals: DataFrame) -> Evaluated:
     """Predict the completed stays that began after the 24th of a month from all earlier ones.
 
-    Stay lengths are skewed and their causes multiply, so a linear model is fitted to their
-    logarithm. Its prediction is then close to a median, which is what minimises absolute error.
-    The baseline is the training median of the stay's visa type. It also serves as the prediction
-    where the data is too thin for the regression to prove itself.
+    The baseline is the training median of the stay's visa type. Stay lengths are skewed and their
+    causes multiply, so a ridge regression on logarithms finds by what factor each stay departs from
+    it. A prediction is that factor times the type's median with all factors taken out, since
+    medians minimise absolute error. With few stays, the factors shrink and leave the baseline.
     """
     stays = materialize(_completed_stays(arrivals))
-    training = stays.where("trains")
-    learning = partial(_fit, training.where("fits")), partial(_visa_medians, training)
-    model, medians = run_together(arrivals.sparkSession, learning)
-    held_out = _with_baseline(stays.where("NOT trains"), medians)
-    validation = _with_baseline(training.where("NOT fits"), medians)
-    if model and _beats_baseline(_predicted(validation, model)):
-        held_out = _predicted(held_out, model)
-    else:
-        held_out = held_out.withColumn("predicted_days", F.col("baseline"))
-    scored = held_out.selectExpr("cic_id", "days AS actual_days", "predicted_days", "baseline")
+    stays = _with_effects(_with_type_median(stays, "days", "baseline"))
+    # Rounding bounds the number of distinct values, over which the median is found.
+    stays = materialize(stays.withColumn("plain", F.expr("round(log1p(days) - effect, 3)")))
+    predicted = f"round(greatest(0, expm1(level + effect)), {DECIMALS}) AS predicted_days"
+    held_out = _with_type_median(stays, "plain", "level").where("NOT trains")
+    scored = held_out.selectExpr("cic_id", "days AS actual_days", predicted, "baseline")
     return evaluate(scored, "mean absolute error", "avg(abs(actual_days - {}))", "predicted_days")
 
 
@@ -65,51 +54,46 @@ def _completed_stays(arrivals: DataFrame) -> DataFrame:
         "visatype",
         "days",
         f"{IN_TRAINING_DAYS} AS trains",
-        f"day(arrival_date) <= {LAST_FITTING_DAY} AS fits",
         *[f"{expression} AS {name}" for name, expression in FEATURES.items()],
     )
 
 
-def _fit(stays: DataFrame) -> PipelineModel | None:
-    """Stays with equal features become one weighted row, which leaves least squares unchanged."""
-    if stays.isEmpty():
-        return None
-    names = list(FEATURES)
-    cells = stays.groupBy(*names).agg(
-        F.avg(F.log1p("days")).alias("label"), F.count("*").alias("stays")
+def _with_effects(stays: DataFrame) -> DataFrame:
+    """Add each stay's ``effect``, the logarithm of its factor, as fitted on all training stays."""
+    training, names = stays.where("trains"), list(FEATURES)
+    # Stays with equal features become one weighted row, which leaves least squares unchanged.
+    cells = materialize(
+        training.groupBy(*names).agg(
+            F.expr("avg(log1p(days) - log1p(baseline)) AS label"), F.expr("count(*) AS stays")
+        )
     )
+    count, spread = cells.selectExpr("sum(stays)", "max(label) - min(label)").first()
+    if not spread:
+        return stays.withColumn("effect", F.lit(0.0))
     hasher = FeatureHasher(
         numFeatures=FEATURE_SLOTS, inputCols=names, categoricalCols=names, outputCol="features"
     )
-    regression = LinearRegression(weightCol="stays", solver="normal", regParam=RIDGE_PENALTY)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
-
-
-def _predicted(stays: DataFrame, model: PipelineModel) -> DataFrame:
-    days = F.expr(f"round(greatest(0, least(expm1(prediction), longest)), {DECIMALS})")
-    return model.transform(stays).withColumn("predicted_days", days)
-
-
-def _beats_baseline(validation: DataFrame) -> bool:
-    gains = validation.selectExpr("abs(days - baseline) - abs(days - predicted_days) AS gain")
-    verdict = f"avg(gain) * sqrt(count(*)) > {REQUIRED_EVIDENCE} * stddev(gain)"
-    return bool(gains.selectExpr(verdict).first()[0])
-
-
-def _visa_medians(training: DataFrame) -> DataFrame:
-    """The median and longest stay per visa type, and in one more row marked ``overall``."""
-    twice = training.selectExpr("days", "stack(2, false, visatype, true, NULL) AS (overall, type)")
-    return materialize(
-        histogram(twice, ["overall", "type"], "days")
-        .groupBy("overall", F.col("type").alias("visatype"))
-        .agg(*percentiles("days", {"median": 50}), F.max("days").alias("longest"))
+    regression = LinearRegression(
+        weightCol="stays",
+        predictionCol="effect",
+        solver="normal",
+        standardization=False,
+        regParam=PRIOR_STAYS / count,
     )
+    return Pipeline(stages=[hasher, regression]).fit(cells).transform(stays).drop("features")
 
 
-def _with_baseline(stays: DataFrame, medians: DataFrame) -> DataFrame:
-    overall = medians.where("overall").select(F.struct("median", "longest")).scalar()
-    by_type = medians.where("NOT overall").select("visatype", "median")
-    baseline = F.coalesce("median", overall["median"], F.lit(0.0))
-    return join_nulls_equal(stays, by_type, ["visatype"], "left").withColumns(
-        {"baseline": baseline, "longest": overall["longest"]}
+def _with_type_median(stays: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the training median of a value in the stay's visa type, or overall if that is unseen."""
+    twice = stays.where("trains").selectExpr(
+        value, "stack(2, false, visatype, true, NULL) AS (overall, type)"
+    )
+    medians = materialize(
+        histogram(twice, ["overall", "type"], value)
+        .groupBy("overall", F.col("type").alias("visatype"))
+        .agg(*percentiles(value, {name: 50}))
     )
+    overall = medians.where("overall").select(name).scalar()
+    by_type = medians.where("NOT overall").select("visatype", name)
+    joined = join_nulls_equal(stays, by_type, ["visatype"], "left")
+    return joined.withColumn(name, F.coalesce(name, overall, F.lit(0.0)))
