@@ -26,7 +26,7 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
     trips = materialize(
         visits.select("cic_id", "arrival_date", admission.alias("a"), registry.alias("b"))
     )
-    grouped = (
+    grouped = materialize(
         trips.withColumn("node", F.expr("coalesce(a, b, concat('trip ', cic_id))"))
         .join(connected_components(trips.select("a", "b")), "node", "left")
         .selectExpr("cic_id", "arrival_date", "coalesce(component, node) AS traveller")

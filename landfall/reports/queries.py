@@ -7,22 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.jobs.build import temporary_lake
 from landfall.operators.rows import preview
 from landfall.plans import airports, cities
-from landfall.plans.star import dim_countries, dim_immigrants, fact_immigration
+from landfall.plans.star import dim_countries, fact_immigration, traveller_rows
 from landfall.reports import climate, countries, daily, ports, sketches, star, stays
 from landfall.sources.parquet import stage_table
 from landfall.sources.raw import Snapshot
 from landfall.sources.scratch import materialize, scratch_path
 
 
-def _star_tables(raw: Snapshot) -> dict[str, DataFrame]:
-    """The fact is stored, so that Spark can split a join on an id with very many travellers."""
-    return {
-        "fact_immigration": materialize(fact_immigration(raw.arrivals)),
-        "dim_immigrants": dim_immigrants(raw.arrivals),
-        "dim_countries": dim_countries(raw.label_lines),
-    }
-
-
 def arrivals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals by year, month and country of residence, from a freshly written lake."""
     lake = temporary_lake(Snapshot(spark, data_dir), *star.STAR_TABLES)
@@ -33,12 +24,17 @@ def arrivals_sql(
     spark: SparkSession, data_dir: str, statement: str = star.KNOWN_RESIDENCE_SQL
 ) -> DataFrame:
     """An SQL question about the star; by default, the arrivals whose residence has a name."""
-    return star.run_sql(spark, _star_tables(Snapshot(spark, data_dir)), statement)
+    lake = temporary_lake(Snapshot(spark, data_dir), *star.STAR_TABLES)
+    return star.run_sql(spark, {table: lake.read(table) for table in star.STAR_TABLES}, statement)
 
 
 def join_inner_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival with its traveller attributes and named country of residence."""
-    return star.star_rows(*_star_tables(Snapshot(spark, data_dir)).values())
+    raw = Snapshot(spark, data_dir)
+    # The fact is stored, so that Spark can split the join on an id with very many travellers.
+    fact = materialize(fact_immigration(raw.arrivals))
+    travellers = traveller_rows(raw.arrivals).distinct()
+    return star.star_rows(fact, travellers, dim_countries(raw.label_lines))
 
 
 def arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
