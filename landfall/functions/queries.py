@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import dates, text
+from landfall.operators.rows import stack_named
 from landfall.sources.raw import Snapshot
 
 
@@ -36,8 +37,12 @@ def split_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records per visa type, once padding and quotes no longer tell types apart."""
-    arrivals = Snapshot(spark, data_dir).arrivals
-    return arrivals.groupBy(text.strip_quotes("visatype").alias("visatype")).agg(
-        F.count("*").alias("row_count")
-    )
+    """How often each visa type and each side of a label entry occurs, without padding or quotes."""
+    raw = Snapshot(spark, data_dir)
+    entries = raw.label_lines.where("contains(line, '=')")
+    values = {
+        "visatype": raw.arrivals.selectExpr("visatype AS value"),
+        "label_entry": entries.selectExpr("explode(split(line, '=')) AS value"),
+    }
+    stripped = stack_named(values, "origin").withColumn("value", text.strip_quotes("value"))
+    return stripped.groupBy("origin", "value").agg(F.count("*").alias("row_count"))
