@@ -1,6 +1,5 @@
 """Applying corrections: a table of current arrivals, and the history of their versions."""
 
-import logging
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -10,13 +9,12 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import run_together
 from landfall.functions.dates import year_first_date
+from landfall.operators.rows import fingerprint
 from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
 from landfall.sources import filesystem
 from landfall.sources.parquet import stage_table, write_table
 from landfall.sources.versioned import VersionedTables
 
-logger = logging.getLogger(__name__)
-
 CURRENT_TABLE = "arrivals"
 SET_ASIDE_FOLDER = "without_id"
 TRACKED_COLUMNS = ("res", "address", "mode", "airline", "arrival_date", "departure_date")
@@ -25,35 +23,28 @@ TRACKED_COLUMNS = ("res", "address", "mode", "airline", "arrival_date", "departu
 def merge_delivery(delivery: DataFrame, root: str, name: str) -> None:
     """Merge a delivery into the stored arrivals, so that each id keeps its last logged record.
 
-    Deliveries may come in any order and more than once; one whose name is already committed is
-    skipped. Records without an id are set aside under the delivery's name. Until the merge has
-    ended, readers see the table as it was.
+    Deliveries may come in any order, more than once and under any name. Records without an id are
+    set aside under the delivery's name and their own digest, so each set of them is kept once.
+    Until the merge has ended, readers see the table as it was.
     """
-    spark = delivery.sparkSession
+    spark, records = delivery.sparkSession, with_lake_names(delivery)
     tables = VersionedTables(spark, root)
-    if name in tables.deliveries:
-        logger.warning("delivery %s is already merged", name)
-        return
-    records = with_lake_names(delivery)
-    aside = filesystem.child(root, SET_ASIDE_FOLDER, f"delivery={quote(name, safe='')}")
-    run_together(
-        spark,
-        [
-            partial(merge_latest, tables, records),
-            partial(write_table, records.where("cic_id IS NULL"), aside, "overwrite"),
-        ],
-    )
-    tables.commit(name)
+    set_aside = partial(_set_aside, records.where("cic_id IS NULL"), root, name)
+    run_together(spark, [partial(merge_latest, tables, records), set_aside])
+    tables.commit()
+
+
+def _set_aside(records: DataFrame, root: str, name: str) -> None:
+    folder = f"delivery={quote(name, safe='')}-{fingerprint(records)}"
+    write_table(records, filesystem.child(root, SET_ASIDE_FOLDER, folder), "overwrite")
 
 
-def merge_latest(tables: VersionedTables, records: DataFrame) -> list[int]:
-    """Merge records into the latest stored ones, uncommitted, and return the blocks touched.
+def merge_latest(tables: VersionedTables, records: DataFrame) -> DataFrame:
+    """Merge records into the stored ones, uncommitted, and return the latest of each of their ids.
 
     Dates are stored as day counts, because ties between versions are settled on raw values.
     """
-    blocks = tables.blocks_of(records.where("cic_id IS NOT NULL"))
-    tables.merge(CURRENT_TABLE, records, blocks, latest_versions)
-    return blocks
+    return tables.merge(CURRENT_TABLE, records, latest_versions)
 
 
 def read_current_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.jobs.corrections import CURRENT_TABLE, merge_latest
-from landfall.operators.rows import stack
+from landfall.operators.rows import fingerprint, stack
 from landfall.plans.arrivals import tie_breakers, with_lake_names
 from landfall.sources.versioned import VersionedTables
 
@@ -19,23 +19,26 @@ GROUP = ("year", "month", "res")
 def refresh_counts(delivery: DataFrame, root: str, name: str) -> None:
     """Count a delivery's new arrivals, and move corrected ones to the group they now belong to.
 
-    Only the id blocks that the delivery touches are read. The counts and the record of each id's
-    group change in one commit, and a delivery whose name is already committed is skipped.
+    Only the delivery's own ids are looked up and written. The counts and the record of each id's
+    group change in one commit. A delivery that is already counted is skipped, which leaves the
+    moves that it made on show, and other content under its name is refused.
     """
     before, tables = (VersionedTables(delivery.sparkSession, root) for _ in range(2))
+    records = with_lake_names(delivery).select("cic_id", "date_logged", *tie_breakers(GROUP))
+    tables.deliveries[name] = fingerprint(records)
     if name in before.deliveries:
+        if before.deliveries[name] != tables.deliveries[name]:
+            raise ValueError(f"delivery {name} was counted with other records; choose a new name")
         logger.warning("delivery %s is already counted", name)
         return
-    records = with_lake_names(delivery).select("cic_id", "date_logged", *tie_breakers(GROUP))
-    blocks = merge_latest(tables, records)
-    members = tables.read(CURRENT_TABLE, blocks)
+    members = merge_latest(tables, records)
 
     if COUNTS_TABLE in before:
         carried = before.read(COUNTS_TABLE).where("count_after > 0")
         entries = stack(
             [
                 carried.selectExpr(*GROUP, "count_after AS carried"),
-                _moves(before.read(CURRENT_TABLE, blocks), members),
+                _moves(before.read_ids(CURRENT_TABLE, members), members),
             ]
         )
     else:
@@ -47,7 +50,7 @@ def refresh_counts(delivery: DataFrame, root: str, name: str) -> None:
     )
     counts = counts.selectExpr("*", "count_before + added - removed AS count_after")
     tables.replace(COUNTS_TABLE, counts)
-    tables.commit(name)
+    tables.commit()
 
 
 def _moves(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def distinct_with_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
     )
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the set of rows, which neither their order nor copies change."""
+    hashes = rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")).distinct()
+    return hashes.selectExpr("hex(coalesce(bit_xor(hash), 0))").first()[0]
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -2,31 +2,25 @@
 
 Plain Parquet cannot replace rows, and an overwrite that stops midway leaves nothing to read.
 Here new data always goes to a new folder, and a small commit file, written last, names the
-folders that make up each table. Tables keyed by arrival id are cut into blocks of neighbouring
-ids, and a delivery rewrites only the blocks that it touches. Ids are issued in sequence, so those
-are the blocks of the months that still get corrections.
+folders that make up each table. A delivery writes only the rows of its own arrival ids, and of the
+rows with one key, readers take the newest. Compaction, a job of its own, folds the folders of a
+table into one again.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.operators.joins import join_nulls_equal, within_range_of
+from landfall.operators.rows import first_per_key
 from landfall.sources import filesystem
-from landfall.sources.parquet import empty_table
 
-BLOCKS = 4096
-
-# The first rows stored fix the width of a block: they are to fill about this many blocks.
-FIRST_LOAD_BLOCKS = 64
-MIN_IDS_PER_BLOCK = 1 << 20
-IS_ORDINARY_ID = "abs(cic_id) < 1e18"
-
-# Up to this many blocks, a file per task and block is cheaper than shuffling rows by block.
-FEW_BLOCKS = 8
+ID = ("cic_id",)
+VERSION = "_version"
 
 
 class VersionedTables:
@@ -40,89 +34,75 @@ class VersionedTables:
         self.spark = spark
         self.root = str(root)
         self.version = self._newest_version()
-        state = {"tables": {}, "deliveries": [], "ids_per_block": None}
+        state = {"tables": {}, "deliveries": {}}
         if self.version:
             state = json.loads(filesystem.read_text(spark, self._commit_path(self.version)))
         self._tables: dict[str, dict] = state["tables"]
-        self.deliveries: list[str] = state["deliveries"]
-        self._ids_per_block: int | None = state["ids_per_block"]
+        self.deliveries: dict[str, str] = state["deliveries"]
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def blocks_of(self, rows: DataFrame) -> list[int]:
-        """The blocks that hold the rows' ``cic_id`` values: at most ``BLOCKS`` numbers."""
-        if self._ids_per_block is None:
-            ends = F.percentile_approx("cic_id", [0.01, 0.99], 1000)
-            low, high = rows.where(IS_ORDINARY_ID).select(ends).first()[0] or (0, 0)
-            self._ids_per_block = max(MIN_IDS_PER_BLOCK, int(high - low) // FIRST_LOAD_BLOCKS)
-        return sorted(block for (block,) in rows.select(self._id_block()).distinct().collect())
-
-    def read(self, table: str, blocks: Sequence[int] | None = None) -> DataFrame:
-        """A table, or only some of its blocks."""
+    def read(self, table: str) -> DataFrame:
+        """A table's current rows. Only those that a later folder has changed are compared."""
         if table not in self:
             raise FileNotFoundError(f"no table {table!r} has been committed under {self.root}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        folders = self._tables[table]["folders"]
-        wanted = folders.keys() if blocks is None else folders.keys() & set(map(str, blocks))
-        paths = [filesystem.child(self.root, folders[block]) for block in sorted(wanted)]
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a whole table that is not cut into blocks, such as a summary."""
-        folder = self._new_folder(table)
-        rows.write.parquet(filesystem.child(self.root, folder))
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": {"all": folder}}
-
-    def replace_blocks(self, table: str, rows: DataFrame, blocks: Sequence[int]) -> None:
-        """Make ``rows`` the whole content of the given blocks; other blocks keep their files."""
-        folder = self._new_folder(table)
-        path = filesystem.child(self.root, folder)
-        blocked = rows.withColumn("id_block", self._id_block())
-        if len(blocks) > FEW_BLOCKS:
-            blocked = blocked.hint("rebalance", "id_block")
-        blocked.write.partitionBy("id_block").parquet(path)
-
-        replaced = set(map(str, blocks))
-        before = self._tables[table]["folders"] if table in self else {}
-        folders = {block: place for block, place in before.items() if block not in replaced}
-        for name in filesystem.list_names(self.spark, path):
-            if name.startswith("id_block="):
-                folders[name.removeprefix("id_block=")] = filesystem.child(folder, name)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        first, *later = self._tables[table]["folders"]
+        base, key = self._scan(table, [first]), self._tables[table]["key"]
+        if not later:
+            return base.drop(VERSION)
+        changes = self._scan(table, later)
+        unchanged = join_nulls_equal(base, changes.select(*key), key, "left_anti")
+        return unchanged.drop(VERSION).unionByName(_newest(changes, key))
+
+    def read_ids(self, table: str, batch: DataFrame) -> DataFrame:
+        """The current rows of the arrival ids that occur in a batch."""
+        nearby = within_range_of(self._scan(table, self._tables[table]["folders"]), batch, *ID)
+        wanted = join_nulls_equal(nearby, batch.select(*ID).distinct(), ID, "left_semi")
+        return _newest(wanted, self._tables[table]["key"])
+
+    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Replace a whole table, such as a summary."""
+        self._write(table, rows, key, kept=[])
+
+    def put(self, table: str, rows: DataFrame, key: Sequence[str] = ID) -> DataFrame:
+        """Add rows, one per key, in the place of any with their keys; return the stored copy."""
+        return self._write(table, rows, key, self._tables[table]["folders"] if table in self else [])
 
     def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        blocks: Sequence[int],
-        choose: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Merge rows into their blocks; ``choose`` keeps one of each id's stored and new rows."""
+        self, table: str, batch: DataFrame, choose: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Put, for each id of the batch, what ``choose`` keeps of its stored and its new rows."""
         if table in self:
-            rows = self.read(table, blocks).unionByName(rows)
-        self.replace_blocks(table, choose(rows), blocks)
-
-    def commit(self, delivery: str | None = None) -> None:
-        """Publish the changes, and record the name of the delivery that they came from."""
-        deliveries = self.deliveries if delivery is None else [*self.deliveries, delivery]
-        state = {
-            "tables": self._tables,
-            "deliveries": deliveries,
-            "ids_per_block": self._ids_per_block,
-        }
+            batch = self.read_ids(table, batch).unionByName(batch)
+        return self.put(table, choose(batch))
+
+    def compact(self) -> None:
+        """Rewrite each table that has several folders as one, in key order, and commit."""
+        if not self.version:
+            raise FileNotFoundError(f"nothing has been committed under {self.root}")
+        for table, entry in list(self._tables.items()):
+            if len(entry["folders"]) > 1:
+                self.replace(table, self.read(table).orderBy(*entry["key"]), entry["key"])
+        self.commit()
+
+    def commit(self) -> None:
+        """Publish the changes to the tables and to the record of ``deliveries``."""
+        state = {"tables": self._tables, "deliveries": self.deliveries}
         filesystem.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
-        self.version, self.deliveries = self.version + 1, deliveries
+        self.version += 1
 
-    def _id_block(self) -> Column:
-        """Null, NaN and absurdly large ids share block 0."""
-        block = f"CAST(pmod(floor(cic_id / {self._ids_per_block}), {BLOCKS}) AS INT)"
-        return F.expr(f"if({IS_ORDINARY_ID}, {block}, 0)")
+    def _write(self, table: str, rows: DataFrame, key: Sequence[str], kept: list[str]) -> DataFrame:
+        folder = filesystem.child(table, f"{self.version + 1:010d}-{uuid4().hex[:8]}")
+        numbered = rows.withColumn(VERSION, F.lit(len(kept)))
+        numbered.write.parquet(filesystem.child(self.root, folder))
+        schema = numbered.schema.jsonValue()
+        self._tables[table] = {"schema": schema, "key": list(key), "folders": [*kept, folder]}
+        return self._scan(table, [folder]).drop(VERSION)
 
-    def _new_folder(self, table: str) -> str:
-        return filesystem.child(table, f"{self.version + 1:010d}-{uuid4().hex[:8]}")
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(filesystem.child(self.root, folder) for folder in folders))
 
     def _commit_path(self, version: int) -> str:
         return filesystem.child(self.root, "commits", f"{version:010d}.json")
@@ -136,3 +116,7 @@ class VersionedTables:
             else:
                 step //= 2
         return version
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, key, [F.desc(VERSION)]).drop(VERSION)

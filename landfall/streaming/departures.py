@@ -1,9 +1,9 @@
 """Matching departure notices to the open records they close, whichever of the two comes first.
 
 Lateness has no bound, so a stream-stream join could never drop its state. Each distinct sighting
-is stored instead, with the batch that first showed it, and a batch reads only the id blocks that
-it touches. A match belongs to the batch that completed it, so a replay writes the same rows to
-the same folder.
+is stored instead, with the batch that first showed it, and a batch looks up only its own ids.
+A match belongs to the batch that completed it, so a replay writes the same rows to the same
+folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from landfall.functions.dates import year_first_date
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.sources import filesystem
 from landfall.sources.parquet import write_table
+from landfall.sources.scratch import workspace
 from landfall.sources.versioned import VersionedTables
 from landfall.streaming.feeds import start
 
 SIGHTINGS_TABLE = "sightings"
+SIGHTING = ("cic_id", "logged", "departure_date")
 MATCHES_FOLDER = "matches"
 MAX_WAIT_DAYS = 90
 BAND_DAYS = 30
@@ -33,11 +35,14 @@ def match_departures(arrivals: DataFrame, root: str, every: str | None = None) -
 
     def append_matches(batch: DataFrame, batch_id: int) -> None:
         tables = VersionedTables(batch.sparkSession, root)
-        blocks = tables.blocks_of(batch)
-        tables.merge(SIGHTINGS_TABLE, batch.withColumn("batch", F.lit(batch_id)), blocks, _earliest)
-        matches = _completed_in(tables.read(SIGHTINGS_TABLE, blocks), batch_id)
+        sighted = batch.withColumn("batch", F.lit(batch_id))
+        if SIGHTINGS_TABLE in tables:
+            sighted = sighted.unionByName(tables.read_ids(SIGHTINGS_TABLE, batch))
         folder = filesystem.child(root, MATCHES_FOLDER, f"batch={batch_id}")
-        write_table(matches, folder, "overwrite")
+        with workspace(batch.sparkSession) as store:
+            known = store(sighted.groupBy(*SIGHTING).agg(F.min("batch").alias("batch")))
+            tables.put(SIGHTINGS_TABLE, known.where(f"batch = {batch_id}"), SIGHTING)
+            write_table(_completed_in(known, batch_id), folder, "overwrite")
         tables.commit()
 
     return start(sightings.writeStream.foreachBatch(append_matches), root, every)
@@ -48,11 +53,6 @@ def read_matches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(filesystem.child(root, MATCHES_FOLDER)).drop("batch")
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
-    by_sighting = sightings.groupBy("cic_id", "logged", "departure_date")
-    return by_sighting.agg(F.min("batch").alias("batch"))
-
-
 def _completed_in(sightings: DataFrame, batch_id: int) -> DataFrame:
     """Joining on a band of days as well as the id keeps far-apart sightings from ever meeting."""
     day = "unix_date(logged)"

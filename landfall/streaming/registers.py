@@ -5,6 +5,7 @@ watermark. Merging a batch twice changes nothing, which makes a replay after a c
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.dates import month_first_date
@@ -23,7 +24,7 @@ def ingest_fact(arrivals: DataFrame, root: str, every: str | None = None) -> Str
 
     def merge(batch: DataFrame, _: int) -> None:
         tables = VersionedTables(batch.sparkSession, root)
-        tables.merge(FACT_TABLE, batch, tables.blocks_of(batch), choose_fact_rows)
+        tables.merge(FACT_TABLE, batch, choose_fact_rows)
         tables.commit()
 
     return start(fact_candidates(arrivals).writeStream.foreachBatch(merge), root, every)
@@ -43,9 +44,7 @@ def track_open_stays(arrivals: DataFrame, root: str, every: str | None = None) -
 
     def merge(batch: DataFrame, _: int) -> None:
         tables = VersionedTables(batch.sparkSession, root)
-        blocks = merge_latest(tables, batch)
-        register = _open_stays(tables.read(CURRENT_TABLE, blocks))
-        tables.replace_blocks(OPEN_STAYS_TABLE, register, blocks)
+        tables.put(OPEN_STAYS_TABLE, _register_rows(merge_latest(tables, batch)))
         tables.commit()
 
     return start(with_lake_names(arrivals).writeStream.foreachBatch(merge), root, every)
@@ -53,13 +52,13 @@ def track_open_stays(arrivals: DataFrame, root: str, every: str | None = None) -
 
 def read_open_stays(spark: SparkSession, root: str) -> DataFrame:
     """The register that ``track_open_stays`` keeps."""
-    return VersionedTables(spark, root).read(OPEN_STAYS_TABLE)
+    return VersionedTables(spark, root).read(OPEN_STAYS_TABLE).where("is_open").drop("is_open")
 
 
-def _open_stays(latest: DataFrame) -> DataFrame:
+def _register_rows(latest: DataFrame) -> DataFrame:
+    """A row that is not open takes its stay off the register."""
     until_date = month_first_date("max_stay_date").alias("until_date")
-    return (
-        with_real_dates(latest)
-        .where("arrival_date IS NOT NULL AND departure_date IS NULL")
-        .select("cic_id", "arrival_date", "port", "visatype", until_date, "date_logged")
+    is_open = F.expr("arrival_date IS NOT NULL AND departure_date IS NULL AS is_open")
+    return with_real_dates(latest).select(
+        "cic_id", "arrival_date", "port", "visatype", until_date, "date_logged", is_open
     )
