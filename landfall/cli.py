@@ -14,6 +14,8 @@ from landfall.jobs import build, corrections, dashboard, incremental, publish
 from landfall.jobs.landing import LandingTable
 from landfall.quality import quarantine
 from landfall.quality.audit import audit_lake
+from landfall.quality.checks import raise_on_failures
+from landfall.quality.keys import check_lake_keys
 from landfall.quality.reconcile import reconcile
 from landfall.reports.star import run_sql
 from landfall.session import create_session
@@ -23,6 +25,7 @@ from landfall.sources.lake import SAVE_MODES, Lake
 from landfall.sources.lines import read_lines
 from landfall.sources.parquet import write_table
 from landfall.sources.raw import DeliveredFiles, SourcePaths, write_snapshot
+from landfall.sources.versioned import VersionedTables
 from landfall.streaming import dashboards, dedup, deliveries, departures, registers
 from landfall.streaming.feeds import Feed
 
@@ -32,6 +35,7 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 SOURCES = tuple(field.name for field in fields(SourcePaths))
+CSV_SOURCES = ("demographics", "airports", "temperatures")
 LOADS = {
     "immigration": build.load_immigration,
     "cities": build.load_city_data,
@@ -46,7 +50,7 @@ STREAMS = {
     "countries": (dashboards.count_by_country, Feed.arrivals),
     "port-windows": (dashboards.monitor_ports, Feed.arrivals),
     "departures": (departures.match_departures, Feed.arrivals),
-    "sas-files": (deliveries.stage_deliveries, Feed.whole_files),
+    "sas-files": (deliveries.stage_deliveries, lambda feed: feed),
     "temperatures": (dedup.store_temperatures, Feed.temperatures),
 }
 
@@ -57,7 +61,10 @@ def line_range(text: str) -> range:
     return range(start, stop)
 
 
-BUILD_OPTIONS = ("mode", "strict", "country-lines", "port-lines", "multiline")
+LABEL_OPTIONS = ("country-lines", "port-lines")
+FILE_OPTIONS = (*LABEL_OPTIONS, "multiline")
+BUILD_OPTIONS = (*FILE_OPTIONS, "mode", "strict")
+STREAM_OPTIONS = (*FILE_OPTIONS, "labels", "every", "files-per-batch")
 OPTIONS = {
     "arrivals": {"help": "Parquet folder of arrival records"},
     "labels": {"help": "code-label text file"},
@@ -72,19 +79,15 @@ OPTIONS = {
     "output": {"help": "folder that the job writes to"},
     "mode": {"choices": SAVE_MODES, "default": "error", "help": "what to do about stored tables"},
     "overwrite": {"action": "store_true", "help": "replace the output if it exists"},
-    "strict": {"action": "store_true", "help": "fail on a label line without '='"},
+    "strict": {"action": "store_true", "help": "fail on a malformed CSV record or label line"},
     "country-lines": {"type": line_range, "default": COUNTRY_LINES, "metavar": "START:STOP"},
     "port-lines": {"type": line_range, "default": PORT_LINES, "metavar": "START:STOP"},
-    "multiline": {
-        "action": argparse.BooleanOptionalAction,
-        "help": "whether CSV values can hold line ends; by default an extra scan finds out",
-    },
+    "multiline": {"action": "store_true", "help": "let quoted CSV values hold line ends"},
     "part": {"choices": LOADS},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
     "statement": {"help": "SQL text that uses the tables by name"},
     "delivery": {"help": "name of the delivery, such as 2016-12"},
-    "load-no": {"type": int},
     "day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "year": {"type": int},
@@ -110,13 +113,12 @@ def command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable
 
 def _sources(spark: SparkSession, args: Arguments) -> DeliveredFiles:
     paths = SourcePaths(**{name: vars(args).get(name) for name in SOURCES})
-    return DeliveredFiles(spark, paths, vars(args).get("multiline"))
+    return DeliveredFiles(spark, paths, _build_options(args))
 
 
 def _build_options(args: Arguments) -> build.BuildOptions:
-    return build.BuildOptions(
-        args.mode, args.strict, args.country_lines, args.port_lines, args.multiline
-    )
+    names = [field.name for field in fields(build.BuildOptions) if field.name in args]
+    return build.BuildOptions(**{name: getattr(args, name) for name in names})
 
 
 def _write_mode(args: Arguments) -> str:
@@ -149,7 +151,15 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     return audit_lake(spark, args.lake).drop("found_schema")
 
 
-@command("reconcile", "arrivals", "demographics", "airports", "temperatures", "lake")
+@command("check-keys", "lake")
+def _check_keys(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the stored keys and references, and fail on a fault that no source explains."""
+    report = check_lake_keys(Lake(spark, args.lake))
+    raise_on_failures(report.where("required"), f"the lake at {args.lake} has broken keys")
+    return report
+
+
+@command("reconcile", "arrivals", *CSV_SOURCES, "lake", optional=["multiline"])
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Account for every source row of a built lake."""
     return reconcile(_sources(spark, args), Lake(spark, args.lake))
@@ -163,7 +173,9 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return _store_or_show(run_sql(spark, tables, args.statement), args)
 
 
-@command("snapshot", *SOURCES, "output", optional=["sas-files", "extracts", "overwrite"])
+@command(
+    "snapshot", *SOURCES, "output", optional=[*FILE_OPTIONS, "sas-files", "extracts", "overwrite"]
+)
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Store the raw sources as Parquet tables, for the named queries."""
     sources = _sources(spark, args)
@@ -188,7 +200,7 @@ def _stage_extracts(spark: SparkSession, args: Arguments) -> DataFrame:
     return quarantine.quarantine_extract_lines(read_lines(spark, args.files), args.output).rejected
 
 
-@command("quarantine", "arrivals", "labels", "output")
+@command("quarantine", "arrivals", "labels", "output", optional=LABEL_OPTIONS)
 def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     """Divide arrival records into accepted and rejected ones, and count the reasons."""
     sources = _sources(spark, args)
@@ -196,16 +208,13 @@ def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     return stored.rejected.groupBy("reasons").count().orderBy("count", ascending=False)
 
 
-@command("append-arrivals", "arrivals", "output", "delivery")
-def _append_arrivals(spark: SparkSession, args: Arguments) -> None:
-    """Append a delivery's new arrivals to a partitioned fact table."""
-    incremental.append_arrivals(_sources(spark, args).arrivals, args.output, args.delivery)
-
-
-@command("append-travellers", "arrivals", "output", "load-no")
-def _append_travellers(spark: SparkSession, args: Arguments) -> None:
-    """Extend the traveller dimension while stored ids stay as they are."""
-    incremental.append_travellers(_sources(spark, args).arrivals, args.output, args.load_no)
+@command("append", "arrivals", "lake", "delivery")
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Extend a lake's fact and arrival dimensions with a delivery, and renew its stored report."""
+    lake = Lake(spark, args.lake)
+    incremental.append_delivery(_sources(spark, args).arrivals, lake, args.delivery)
+    if lake.is_complete("dim_countries"):
+        build.store_report(lake, "overwrite")
 
 
 @command("load-daily", "arrivals", "output", "last-day")
@@ -246,7 +255,13 @@ def _refresh_dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return dashboard.read_counts(spark, args.output)
 
 
-@command("publish", *SOURCES, "output", optional=["overwrite"])
+@command("compact", "output")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the changes that merges or a stream have stored into one folder per table."""
+    VersionedTables(spark, args.output).compact()
+
+
+@command("publish", *SOURCES, "output", optional=[*FILE_OPTIONS, "overwrite"])
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the wide table of enriched arrivals."""
     return publish.publish_enriched(_sources(spark, args), args.output, _write_mode(args))
@@ -259,11 +274,11 @@ def _sample(spark: SparkSession, args: Arguments) -> None:
     publish.export_sample(arrivals, args.output, args.rate, args.seed, _write_mode(args))
 
 
-@command("stream", "job", "files", "output", optional=["labels", "every", "files-per-batch"])
+@command("stream", "job", "files", "output", optional=STREAM_OPTIONS)
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder."""
     job, read = STREAMS[args.job]
-    inputs = [read(Feed(spark, args.files, args.files_per_batch))]
+    inputs = [read(Feed(spark, args.files, args.files_per_batch, args.multiline))]
     if job is dashboards.count_by_country:
         inputs.append(_sources(spark, args).label_lines)
     job(*inputs, args.output, args.every).awaitTermination()
@@ -287,7 +302,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("landfall").setLevel(logging.INFO)
     try:
         result = args.run(spark or create_session("landfall"), args)
-    except (AnalysisException, FileExistsError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         logger.error("%s", refusal)
         return 1
     if result is not None:

@@ -24,10 +24,10 @@ from landfall.quality.checks import (
 from landfall.reports.star import stored_arrivals_by_country
 from landfall.schemas import LAKE_TABLES
 from landfall.sources import filesystem
-from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, report_malformed_lines
+from landfall.sources.labels import report_malformed_lines
 from landfall.sources.lake import SAVE_MODES, Lake
 from landfall.sources.parquet import stage_table
-from landfall.sources.raw import DeliveredFiles, SourcePaths, Sources
+from landfall.sources.raw import DeliveredFiles, FileOptions, SourcePaths, Sources
 from landfall.sources.scratch import materialize
 
 REPORT_FOLDER = "reports/arrivals_by_country"
@@ -50,25 +50,14 @@ ARRIVAL_TABLES = ("fact_immigration", "dim_immigrants", "dim_flight_details")
 LOOKUP_TABLES = ("dim_countries", "dim_cities")
 
 
-@dataclass(frozen=True)
-class BuildOptions:
-    """How a run treats stored tables and its input files.
+@dataclass(frozen=True, kw_only=True)
+class BuildOptions(FileOptions):
+    """How a run reads its files, and its ``mode`` for stored tables, as in ``Lake.save``.
 
-    ``mode`` is ``error``, ``overwrite`` or ``resume``, as in ``Lake.save``. With ``strict``, a
-    line without ``=`` in either line range stops the run before anything is written. ``multiline``
-    is as in ``DeliveredFiles``.
+    The separate loads are given open sources, which keep the options that they were opened with.
     """
 
     mode: str = "error"
-    strict: bool = False
-    country_lines: range = COUNTRY_LINES
-    port_lines: range = PORT_LINES
-    multiline: bool | None = None
-
-    def line_ranges(self, *tables: str) -> list[range]:
-        """The label lines from which the lookups among the tables are built."""
-        ranges = dict(zip(LOOKUP_TABLES, (self.country_lines, self.port_lines)))
-        return [ranges[table] for table in tables if table in ranges]
 
 
 DEFAULTS = BuildOptions()
@@ -87,7 +76,7 @@ def build_lake(
     spark: SparkSession, paths: SourcePaths, root: str, options: BuildOptions = DEFAULTS
 ) -> BuildResult:
     """Turn the five delivered sources into ten audited tables, and report from those."""
-    sources, lake = DeliveredFiles(spark, paths, options.multiline), Lake(spark, root)
+    sources, lake = DeliveredFiles(spark, paths, options), Lake(spark, root)
     written = save_tables(sources, lake, *LAKE_TABLES, options=options)
     audit = audit_lake(spark, root)
 
@@ -95,12 +84,10 @@ def build_lake(
         "fact_immigration": lake.read("fact_immigration").select("cic_id"),
         "airports": _kept_airports(sources).select("ident"),
     }
-    report_path = filesystem.child(root, REPORT_FOLDER)
-    report_mode = SAVE_MODES[options.mode]
     report, *_ = run_together(
         spark,
         [
-            partial(stage_table, stored_arrivals_by_country(lake), report_path, report_mode),
+            partial(store_report, lake, SAVE_MODES[options.mode]),
             partial(warn_on_failures, check_unique_keys(keys), REPEATED_KEYS),
             partial(_warn_without_us_data, lake),
         ],
@@ -110,33 +97,37 @@ def build_lake(
     return BuildResult(sizes.withColumn("action", action), audit, report)
 
 
-def plan_tables(
-    sources: Sources, *tables: str, options: BuildOptions = DEFAULTS
-) -> dict[str, DataFrame]:
+def store_report(lake: Lake, mode: str) -> DataFrame:
+    """Store the arrivals by country beside the tables that they are counted from."""
+    path = filesystem.child(lake.root, REPORT_FOLDER)
+    return stage_table(stored_arrivals_by_country(lake), path, mode)
+
+
+def plan_tables(sources: Sources, *tables: str) -> dict[str, DataFrame]:
     """The named lake tables, not yet computed. Only the sources that they need are opened."""
     builders = {table: BUILDERS[table] for table in tables}
     needed = sorted({source for _, source in builders.values()})
     opened = run_together(sources.spark, [partial(getattr, sources, name) for name in needed])
     rows = dict(zip(needed, opened))
-    return {
-        table: builder(rows[source], *options.line_ranges(table))
-        for table, (builder, source) in builders.items()
-    }
+    return {table: builder(rows[source]) for table, (builder, source) in builders.items()}
 
 
 def save_tables(
     sources: Sources, lake: Lake, *tables: str, options: BuildOptions = DEFAULTS
 ) -> list[str]:
     """Build and store the named tables under one save mode, and return those written."""
-    planned = plan_tables(sources, *tables, options=options)
-    if ranges := options.line_ranges(*tables):
-        report_malformed_lines(sources.label_lines, *ranges, strict=options.strict)
+    planned = plan_tables(sources, *tables)
+    if set(tables) & set(LOOKUP_TABLES):
+        report_malformed_lines(sources.label_lines, options.strict)
     return lake.save(planned, options.mode)
 
 
-def temporary_lake(sources: Sources, *tables: str) -> Lake:
-    """A lake in scratch storage that holds the named tables."""
-    lake = Lake.temporary(sources.spark)
+def temporary_lake(sources: Sources, *tables: str, partitioned: bool = False) -> Lake:
+    """A lake in scratch storage that holds the named tables.
+
+    Tables that are read once and whole gain nothing from partitions, so by default they have none.
+    """
+    lake = Lake.temporary(sources.spark, partitioned)
     save_tables(sources, lake, *tables)
     return lake
 

@@ -8,61 +8,55 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from landfall.operators.joins import join_nulls_equal
+from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.operators.rows import distinct_with_ids
 from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
-from landfall.plans.star import FACT_COLUMNS, fact_immigration, traveller_rows
-from landfall.schemas import LAKE_TABLES, STRING
+from landfall.plans.star import FACT_COLUMNS, fact_immigration, flight_rows, traveller_rows
+from landfall.schemas import LAKE_TABLES, PARTITION_COLUMNS
 from landfall.sources import filesystem
+from landfall.sources.lake import Lake
 from landfall.sources.parquet import read_or_empty, write_table
 
 logger = logging.getLogger(__name__)
 
-PERIOD = ("year", "month")
-FACT = LAKE_TABLES["fact_immigration"]
-APPENDED_FACT = StructType([*FACT, StructField("load_name", STRING)])
-APPENDED_TRAVELLERS = StructType(
-    [*LAKE_TABLES["dim_immigrants"], StructField("load_no", IntegerType())]
-)
+FACT_TABLE = "fact_immigration"
+FACT, PERIOD = LAKE_TABLES[FACT_TABLE], PARTITION_COLUMNS[FACT_TABLE]
+DIMENSION_ROWS = {"dim_immigrants": traveller_rows, "dim_flight_details": flight_rows}
 
 
-def append_arrivals(delivery: DataFrame, path: str, load_name: str) -> None:
-    """Append the delivery's unseen arrival ids to a fact partitioned by year and month.
+def append_delivery(delivery: DataFrame, lake: Lake, load_name: str) -> None:
+    """Extend a lake's fact and both its arrival dimensions, or none if one cannot be extended."""
+    for table in DIMENSION_ROWS:
+        lake.read_to_extend(table, LAKE_TABLES[table])
+    append_arrivals(delivery, lake, load_name)
+    for table in DIMENSION_ROWS:
+        append_dimension(delivery, lake, table, load_name)
+
+
+def append_arrivals(delivery: DataFrame, lake: Lake, load_name: str) -> None:
+    """Append the delivery's unseen arrival ids to the fact, each under its year and month.
 
     Stored rows never change. An id may be stored under any period, so all periods are consulted,
     but only for their ids.
     """
+    stored = lake.read_to_extend(FACT_TABLE, FACT)
     if delivery.isEmpty():
         logger.warning("delivery %s is empty", load_name)
-        return
-    stored = _within_reach(read_appended_fact(delivery.sparkSession, path), delivery)
-    fact = fact_immigration(delivery)
-    unseen = join_nulls_equal(fact, stored.select("cic_id"), ["cic_id"], "left_anti")
-    write_table(unseen.withColumn("load_name", F.lit(load_name)), path, "append", PERIOD)
-
+    known = within_range_of(stored, with_lake_names(delivery), "cic_id").select("cic_id")
+    unseen = join_nulls_equal(fact_immigration(delivery), known, ["cic_id"], "left_anti")
+    lake.append(FACT_TABLE, unseen, load_name)
 
-def read_appended_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The fact that ``append_arrivals`` keeps, with the load that added each row."""
-    return read_or_empty(spark, path, APPENDED_FACT)
 
-
-def append_travellers(delivery: DataFrame, path: str, load_no: int) -> None:
-    """Append the delivery's unseen traveller rows, with ids above every id already given out."""
-    stored = read_appended_travellers(delivery.sparkSession, path)
+def append_dimension(delivery: DataFrame, lake: Lake, table: str, load_name: str) -> None:
+    """Append the unseen traveller or flight rows, with ids above every id already given out."""
+    stored = lake.read_to_extend(table, LAKE_TABLES[table])
     (next_id,) = stored.selectExpr("coalesce(max(id) + 1, 0)").first()
-    unseen = traveller_rows(delivery)
+    unseen = DIMENSION_ROWS[table](delivery)
     if next_id:
-        known = _within_reach(stored, delivery).select(*unseen.columns)
+        known = within_range_of(stored, unseen, "cic_id").select(*unseen.columns)
         unseen = join_nulls_equal(unseen.distinct(), known, unseen.columns, "left_anti")
-    numbered = distinct_with_ids(unseen, first_id=next_id)
-    write_table(numbered.withColumn("load_no", F.lit(load_no)), path, "append")
-
-
-def read_appended_travellers(spark: SparkSession, path: str) -> DataFrame:
-    """The dimension that ``append_travellers`` keeps, with the load that added each row."""
-    return read_or_empty(spark, path, APPENDED_TRAVELLERS)
+    lake.append(table, distinct_with_ids(unseen, first_id=next_id), load_name)
 
 
 def load_fact_by_month(arrivals: DataFrame, path: str, mode: str = "error") -> None:
@@ -95,17 +89,5 @@ def departures_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The stored rows that the delivery could repeat: those from its lowest id upwards.
-
-    Ids are issued in sequence, so Parquet's statistics let the scan skip most of the history.
-    """
-    ids = with_lake_names(delivery).where("NOT isnan(cic_id)")
-    (lowest,) = ids.select(F.min("cic_id")).first()
-    if lowest is None:
-        return stored
-    return stored.where(F.isnull("cic_id") | (F.col("cic_id") >= lowest))
-
-
 def _period_facts(records: DataFrame) -> DataFrame:
     return with_real_dates(latest_versions(records, FACT_COLUMNS, keys=["cic_id", *PERIOD]))

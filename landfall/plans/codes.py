@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import number, split_field
-from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, code_labels, parse_entries
-from landfall.sources.lines import lines_in
+from landfall.sources.labels import code_labels, country_lines, parse_entries, port_lines
 
 
 def country_names(label_lines: DataFrame) -> DataFrame:
-    """One ``country`` per numeric ``code``: at most one row for each of the 288 country lines."""
+    """One ``country`` per numeric ``code``: at most one row for each country line."""
     return (
-        parse_entries(lines_in(label_lines, COUNTRY_LINES))
+        parse_entries(country_lines(label_lines))
         .groupBy(number("code").alias("code"))
         .agg(F.max_by("label", "line_no").alias("country"))
     )
@@ -22,17 +21,17 @@ def with_country(
 ) -> DataFrame:
     """Add the name of a country code, null if it has none. No row is lost or multiplied.
 
-    The fixed line range bounds the lookup, so it is always safe to broadcast.
+    The line range bounds the lookup, so it is always safe to broadcast.
     """
     return rows.join(F.broadcast(country_names(label_lines).toDF(code, name)), code, "left")
 
 
-def port_entries(label_lines: DataFrame, span: range = PORT_LINES) -> DataFrame:
+def port_entries(label_lines: DataFrame, span: range | None = None) -> DataFrame:
     """One row per ``port`` code, with its ``CITY, ST`` label as ``port_city`` and ``port_state``.
 
     There is at most one row per line of the range, 659 by default.
     """
-    return code_labels(label_lines, span).select(
+    return code_labels(port_lines(label_lines, span)).select(
         F.col("code").alias("port"),
         split_field("label", 0).alias("port_city"),
         split_field("label", 1).alias("port_state"),

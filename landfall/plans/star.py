@@ -8,7 +8,7 @@ from landfall.plans.arrivals import with_known_names, with_lake_names, with_real
 from landfall.plans.codes import port_entries
 from landfall.schemas import source_columns
 from landfall.sources.extracts import good_records
-from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, code_labels
+from landfall.sources.labels import code_labels, country_lines
 
 FACT_COLUMNS = source_columns("fact_immigration")
 
@@ -54,12 +54,12 @@ def dim_flight_details(arrivals: DataFrame) -> DataFrame:
     return distinct_with_ids(flight_rows(arrivals))
 
 
-def dim_countries(label_lines: DataFrame, span: range = COUNTRY_LINES) -> DataFrame:
+def dim_countries(label_lines: DataFrame, span: range | None = None) -> DataFrame:
     """Country names by code, from a line range of the label file."""
-    return distinct_with_ids(code_labels(label_lines, span).withColumnRenamed("label", "country"))
+    return distinct_with_ids(code_labels(country_lines(label_lines, span)).toDF("code", "country"))
 
 
-def dim_cities(label_lines: DataFrame, span: range = PORT_LINES) -> DataFrame:
+def dim_cities(label_lines: DataFrame, span: range | None = None) -> DataFrame:
     """The city and state of each port code, from a line range of the label file."""
     return distinct_with_ids(port_entries(label_lines, span).toDF("code", "city", "state"))
 

@@ -16,6 +16,7 @@ from landfall.concurrency import run_together
 from landfall.quality.checks import QualityError, warn_on_failures
 from landfall.schemas import LAKE_TABLES, OPEN_SCHEMA_TABLES
 from landfall.sources.lake import Lake
+from landfall.sources.parquet import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -58,10 +59,14 @@ def audit_lake(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def diagnose(lake: Lake) -> DataFrame:
-    """One row per table that is declared or found, with its status, schema and row count."""
+def diagnose(lake: Lake, count_rows: bool = True) -> DataFrame:
+    """One row per table that is declared or found, with its status, schema and row count.
+
+    Without ``count_rows``, only the files' schemas are read and no table is found empty.
+    """
     found = lake.table_names()
-    findings = run_together(lake.spark, [partial(_inspect, lake, table) for table in found])
+    inspections = [partial(_inspect, lake, table, count_rows) for table in found]
+    findings = run_together(lake.spark, inspections)
     findings += [Finding(table, "missing") for table in LAKE_TABLES if table not in found]
     rows = pa.Table.from_pylist([asdict(finding) for finding in findings], REPORT_SCHEMA)
     return lake.spark.createDataFrame(rows).selectExpr(
@@ -81,25 +86,25 @@ def first_bad_column(table: str, schema: StructType) -> int | None:
     return next((position for position, (wanted, got) in pairs if wanted != got), None)
 
 
-def _inspect(lake: Lake, table: str) -> Finding:
+def _inspect(lake: Lake, table: str, count_rows: bool) -> Finding:
     if not lake.is_complete(table):
         logger.warning("%s is not marked complete", lake.path(table))
     try:
         # Merging looks at every file, so drift in only the latest files is noticed too.
-        stored = lake.spark.read.parquet(lake.path(table), mergeSchema=True)
-        row_count = stored.count()
+        schema = lake.stored_schema(table, all_files=True)
+        row_count = read_table(lake.spark, lake.path(table), schema).count() if count_rows else None
     except (PySparkException, Py4JJavaError) as error:
         logger.warning("cannot read %s: %s", lake.path(table), shorten(str(error), 400))
         return Finding(table, "unreadable" if table in LAKE_TABLES else "unexpected")
 
-    position = first_bad_column(table, stored.schema) if table in LAKE_TABLES else None
+    position = first_bad_column(table, schema) if table in LAKE_TABLES else None
     if table not in LAKE_TABLES:
         status = "unexpected"
     elif position:
         status = "schema_mismatch"
     else:
-        status = "ok" if row_count else "empty"
-    return Finding(table, status, ",".join(_described(stored.schema)), position, row_count)
+        status = "empty" if row_count == 0 else "ok"
+    return Finding(table, status, ",".join(_described(schema)), position, row_count)
 
 
 def _described(schema: StructType) -> list[str]:

@@ -1,7 +1,7 @@
 """Data-quality checks. Each reduces its tables on the cluster to a few rows with ``passed``."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,17 +36,32 @@ def raise_on_failures(report: DataFrame, problem: str) -> None:
 
 def check_unique_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
     """Check each table's key column for repeats. Null is one value, and an empty table passes."""
-    return stack_named({table: _key_counts(key) for table, key in keys.items()})
+    per_key = _per_key((table, key, True) for table, key in keys.items())
+    return per_key.groupBy(F.col("name").alias("table_name")).agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("count_if(rows > 0) AS key_count"),
+        F.expr("count_if(rows > 1) AS repeated_keys"),
+        F.expr("max(rows) AS max_rows_per_key"),
+        F.expr("count_if(rows > 1) = 0 AS passed"),
+    )
 
 
-def _key_counts(key: DataFrame) -> DataFrame:
-    per_key = key.toDF("key").groupBy("key").count()
-    return per_key.selectExpr(
-        "coalesce(sum(count), 0) AS row_count",
-        "count(*) AS key_count",
-        "count_if(count > 1) AS repeated_keys",
-        "coalesce(max(count), 0) AS max_rows_per_key",
-        "count_if(count > 1) = 0 AS passed",
+def _per_key(columns: Iterable[tuple[str, DataFrame, bool]]) -> DataFrame:
+    """Per ``name`` and key: its ``rows`` that count, and whether one that does not has it too.
+
+    All the columns share one pre-aggregated shuffle, however popular a key is. Every name gets a
+    row, also if its columns are empty.
+    """
+    marked, names = [], set()
+    for name, column, counts in columns:
+        ((_, kind),) = column.dtypes
+        marks = f"'{name}' AS name", f"{counts} AS counts", "key IS NULL AS is_null"
+        marked.append(column.toDF("key").selectExpr(*marks, f"key AS {quoted('key ' + kind)}"))
+        names.add(name)
+    seeds = marked[0].sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(sorted(names))))
+    rows = stack([*marked, seeds.toDF("name")])
+    return rows.groupBy(*(quoted(name) for name in rows.columns if name != "counts")).agg(
+        F.expr("count_if(counts) AS rows"), F.expr("count_if(NOT counts) > 0 AS matched")
     )
 
 
@@ -87,27 +102,18 @@ def check_not_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(relations: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Check, for each pair of child and parent key column, that non-null children have a parent."""
-    return stack_named({name: _orphans(*sides) for name, sides in relations.items()}, "relation")
-
-
-def _orphans(child: DataFrame, parent: DataFrame) -> DataFrame:
-    """Grouping both sides together takes one pre-aggregated shuffle, however popular a key is."""
-    marked = stack(
-        [
-            child.toDF("key").selectExpr("key", "1 AS children", "false AS has_parent"),
-            parent.toDF("key").selectExpr("key", "0 AS children", "true AS has_parent"),
-        ]
+    per_key = _per_key(
+        (name, column, is_child)
+        for name, sides in relations.items()
+        for column, is_child in zip(sides, (True, False))
     )
-    per_key = marked.groupBy("key").agg(
-        F.sum("children").alias("children"),
-        F.expr("key IS NOT NULL AND NOT bool_or(has_parent) AS orphaned"),
-    )
-    return per_key.selectExpr(
-        "coalesce(sum(children), 0) AS child_rows",
-        "coalesce(sum(children) FILTER (WHERE key IS NULL), 0) AS null_rows",
-        "coalesce(sum(children) FILTER (WHERE orphaned), 0) AS orphan_rows",
-        "count_if(orphaned) AS orphan_values",
-        "count_if(orphaned) = 0 AS passed",
+    orphaned = "rows > 0 AND NOT is_null AND NOT matched"
+    return per_key.groupBy(F.col("name").alias("relation")).agg(
+        F.expr("sum(rows) AS child_rows"),
+        F.expr("sum(if(is_null, rows, 0)) AS null_rows"),
+        F.expr(f"sum(if({orphaned}, rows, 0)) AS orphan_rows"),
+        F.expr(f"count_if({orphaned}) AS orphan_values"),
+        F.expr(f"count_if({orphaned}) = 0 AS passed"),
     )
 
 

@@ -5,10 +5,10 @@ Checks of stored tables first build those tables in scratch storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.text import number
-from landfall.jobs.build import temporary_lake
+from landfall.jobs.build import ARRIVAL_TABLES, LOOKUP_TABLES, temporary_lake
 from landfall.plans import star
 from landfall.quality import audit, checks, profiles, quarantine
+from landfall.quality.keys import SOURCE_KEYS, lake_relations
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
 from landfall.schemas import CSV_SEPARATORS, LAKE_TABLES
 from landfall.sources.raw import Snapshot
@@ -17,15 +17,16 @@ from landfall.sources.scratch import scratch_path
 
 def audit_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema and row count of each table of a freshly built lake, and whether both are fine."""
-    lake = temporary_lake(Snapshot(spark, data_dir), *LAKE_TABLES)
+    lake = temporary_lake(Snapshot(spark, data_dir), *LAKE_TABLES, partitioned=True)
     report = audit.audit_lake(spark, lake.root)
     return report.select("table_name", "found_schema", "schema_ok", "row_count", "passed")
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table of a freshly built lake has its declared names, types and order."""
-    lake = temporary_lake(Snapshot(spark, data_dir), *LAKE_TABLES)
-    return audit.diagnose(lake).selectExpr("table_name", "found_schema", "schema_ok AS passed")
+    lake = temporary_lake(Snapshot(spark, data_dir), *LAKE_TABLES, partitioned=True)
+    report = audit.diagnose(lake, count_rows=False)
+    return report.selectExpr("table_name", "found_schema", "schema_ok AS passed")
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +38,11 @@ def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per table on whether its declared key repeats."""
     raw = Snapshot(spark, data_dir)
-    keys = {
-        "arrivals_raw": raw.arrivals.select("cicid"),
-        "fact_immigration": star.fact_immigration(raw.arrivals).select("cic_id"),
-        "dim_immigrants": star.traveller_rows(raw.arrivals).distinct().select("cic_id"),
-        "dim_flight_details": star.flight_rows(raw.arrivals).distinct().select("cic_id"),
-        "airports_dim": star.airports_dim(raw.airports).select("ident"),
-        "airports_stats": star.airports_stats(raw.airports).select("ident"),
-    }
-    return checks.check_unique_keys(keys).drop("key_count")
+    keys = dict.fromkeys(ARRIVAL_TABLES, "cic_id") | SOURCE_KEYS
+    lake = temporary_lake(raw, *keys)
+    columns = {table: lake.read(table).select(key) for table, key in keys.items()}
+    columns["arrivals_raw"] = raw.arrivals.select("cicid")
+    return checks.check_unique_keys(columns).drop("key_count")
 
 
 def check_value_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +53,9 @@ def check_value_present(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dimension rows find their fact row, and codes their entry in a lookup."""
     raw = Snapshot(spark, data_dir)
-    immigrants = star.traveller_rows(raw.arrivals).distinct()
-    flights = star.flight_rows(raw.arrivals).distinct()
-    fact_ids = star.fact_immigration(raw.arrivals).select("cic_id")
-    country_codes = star.dim_countries(raw.label_lines).select(number("code"))
-    port_codes = star.dim_cities(raw.label_lines).select("code")
-    return checks.check_foreign_keys(
-        {
-            "immigrant_fact": (immigrants.select("cic_id"), fact_ids),
-            "flight_fact": (flights.select("cic_id"), fact_ids),
-            "residence": (immigrants.select("res"), country_codes),
-            "birth_country": (immigrants.select("cit"), country_codes),
-            "port": (raw.arrivals.select("i94port"), port_codes),
-        }
-    )
+    lake = temporary_lake(raw, *ARRIVAL_TABLES, *LOOKUP_TABLES)
+    ports = raw.arrivals.select("i94port"), lake.read("dim_cities").select("code")
+    return checks.check_foreign_keys(lake_relations(lake) | {"port": ports})
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

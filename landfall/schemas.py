@@ -122,6 +122,9 @@ LAKE_TABLES = {
     "dim_temperature": _schema("Country"),
 }
 
+# The tables that are stored in a folder per value of some of their columns.
+PARTITION_COLUMNS = {"fact_immigration": ("year", "month")}
+
 # Tables that pass their source's columns through, and so need only contain the declared ones.
 OPEN_SCHEMA_TABLES = frozenset({"dim_temperature"})
 

@@ -1,13 +1,17 @@
 """CSV files with a header, fields in double quotes where needed and inner quotes doubled."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.text import is_whole_number, number, quoted
 from landfall.operators.rows import stack
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import Store, materialize
+
+logger = logging.getLogger(__name__)
 
 # Spark's defaults escape quotes with a backslash and, when writing, trim every value.
 CSV_OPTIONS = {
@@ -16,24 +20,80 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+MALFORMED = "_malformed_record"
+
+
+@dataclass(frozen=True)
+class ParsedCsv:
+    """All ``rows`` of a source, and the text of each ``record`` among them that is ``malformed``."""
+
+    rows: DataFrame
+    malformed: DataFrame
 
 
 def read_csv(
-    spark: SparkSession, path: str, separator: str = ",", multiline: bool | None = None
+    spark: SparkSession, path: str, separator: str = ",", multiline: bool = False
 ) -> DataFrame:
-    """Read every column as text under its header name. Only an empty field is null.
-
-    Spark can split a large file over many tasks only if no value holds a line end. Unless
-    ``multiline`` says whether one does, a parallel scan for quotes left open finds out.
+    """The rows of ``parse_csv``."""
+    return parse_csv(spark, path, separator, multiline).rows
+
+
+def parse_csv(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    multiline: bool = False,
+    strict: bool = False,
+) -> ParsedCsv:
+    """Parse a source once, every column as text under its header name. An empty field is null.
+
+    Each line is one row, so a large file is split over many tasks and a stray quote harms only its
+    own line. With ``multiline``, quoted values may hold line ends, and each file is one task.
+    Malformed records are treated as in ``check_records``.
     """
-    if multiline is None:
-        multiline = _has_open_quotes(spark, path)
-    return spark.read.options(**CSV_OPTIONS).csv(path, sep=separator, multiLine=multiline)
+    options = reader_options(separator, multiline)
+    header = spark.read.options(**options).csv(path).schema
+    records = spark.read.options(**options).csv(path, with_malformed_column(header))
+    return check_records(records, path, separator, materialize, strict)
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return spark.read.text(path).where(f"({quotes}) & 1 = 1").count() > 0
+def reader_options(separator: str, multiline: bool) -> dict:
+    """Options for Spark's batch and stream readers alike."""
+    extra = {"sep": separator, "multiLine": multiline, "columnNameOfCorruptRecord": MALFORMED}
+    return CSV_OPTIONS | extra
+
+
+def with_malformed_column(header: StructType) -> StructType:
+    """The schema under which a reader also gives the text of records that do not fit the header."""
+    return StructType([*header, StructField(MALFORMED, StringType())])
+
+
+def check_records(
+    records: DataFrame, source: str, separator: str, store: Store, strict: bool = False
+) -> ParsedCsv:
+    """Store parsed records, and warn about the malformed ones, or fail on them if ``strict``.
+
+    A record with too few fields is kept with nulls, and one with too many without the surplus. A
+    value that holds a line with all the fields of a record counts as malformed too, because that
+    is what an unclosed quote leaves when values may span lines.
+    """
+    names = [quoted(name) for name in records.columns if name != MALFORMED]
+    mark = rf"\Q{separator}\E"
+    whole_line = rf"\n(?:[^\n{mark}]*+{mark}){{{len(names) - 1}}}"
+    swallowing = (
+        F.when(F.col(name).contains("\n") & F.col(name).rlike(whole_line), F.col(name))
+        for name in names
+    )
+    marked, seen = records.withColumn(MALFORMED, F.coalesce(MALFORMED, *swallowing)), Observation()
+    summary = F.count(MALFORMED).alias("count"), F.min(F.left(MALFORMED, F.lit(200))).alias("example")
+    stored = store(marked.observe(seen, *summary))
+    if seen.get.get("count"):
+        message = "{}: {count} malformed CSV records, such as {example!r}".format(source, **seen.get)
+        if strict:
+            raise ValueError(message)
+        logger.warning("%s", message)
+    malformed = stored.where(F.isnotnull(MALFORMED)).select(F.col(MALFORMED).alias("record"))
+    return ParsedCsv(stored.drop(MALFORMED), malformed)
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", mode: str = "error") -> None:

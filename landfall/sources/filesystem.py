@@ -27,6 +27,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all files below a folder, relative to it."""
+    files, location = _locate(spark, folder)
+    found = []
+    for entry in files.listStatus(location):
+        name = entry.getPath().getName()
+        if entry.isDirectory():
+            found += [child(name, inner) for inner in list_files(spark, child(folder, name))]
+        else:
+            found.append(name)
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = _locate(spark, path)
@@ -60,6 +73,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     files, location = _locate(spark, target)
     if files.exists(location):
         raise FileExistsError(target)
+    files.mkdirs(location.getParent())
     if not files.rename(_locate(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 

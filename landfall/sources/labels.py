@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import empty_to_null, strip_quotes, trimmed
-from landfall.sources.lines import lines_in
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +25,37 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr("CAST(pos AS BIGINT) AS line_no", "col AS line")
 
 
+def with_ranges(
+    lines: DataFrame, countries: range | None = None, ports: range | None = None
+) -> DataFrame:
+    """Mark the lines that are ``in_countries`` and ``in_ports``.
+
+    The marks travel with the lines, also into a snapshot, so every reader of labels takes the same
+    ranges. A list without a given range keeps its marks, or else gets its usual lines.
+    """
+    lists = {"in_countries": (countries, COUNTRY_LINES), "in_ports": (ports, PORT_LINES)}
+    spans = {
+        mark: usual if given is None else given
+        for mark, (given, usual) in lists.items()
+        if given is not None or mark not in lines.columns
+    }
+    return lines.withColumns({mark: F.expr(_within(span)) for mark, span in spans.items()})
+
+
+def country_lines(lines: DataFrame, span: range | None = None) -> DataFrame:
+    """The lines that list countries, as in ``with_ranges``."""
+    return with_ranges(lines, countries=span).where("in_countries")
+
+
+def port_lines(lines: DataFrame, span: range | None = None) -> DataFrame:
+    """The lines that list ports, as in ``with_ranges``."""
+    return with_ranges(lines, ports=span).where("in_ports")
+
+
+def _within(span: range) -> str:
+    return f"line_no BETWEEN {span.start} AND {span.stop - 1}"
+
+
 def parse_entries(lines: DataFrame) -> DataFrame:
     """Split each line that has an ``=`` at the first one, adding ``code`` and ``label``."""
     sides = F.split("line", "=", 2)
@@ -35,16 +65,15 @@ def parse_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def code_labels(lines: DataFrame, span: range) -> DataFrame:
-    """The ``code`` and ``label`` entries of a line range; a repeated code keeps its last label."""
-    entries = parse_entries(lines_in(lines, span))
-    return entries.groupBy("code").agg(F.max_by("label", "line_no").alias("label"))
+def code_labels(lines: DataFrame) -> DataFrame:
+    """The ``code`` and ``label`` entries of the lines; a repeated code keeps its last label."""
+    return parse_entries(lines).groupBy("code").agg(F.max_by("label", "line_no").alias("label"))
 
 
-def report_malformed_lines(lines: DataFrame, *spans: range, strict: bool = False) -> list[int]:
-    """Warn about lines in the ranges that are not entries, or fail on them if ``strict``."""
-    in_spans = " OR ".join(f"line_no BETWEEN {span.start} AND {span.stop - 1}" for span in spans)
-    malformed = lines.where(f"({in_spans}) AND NOT contains(line, '=')").select("line_no")
+def report_malformed_lines(lines: DataFrame, strict: bool = False) -> list[int]:
+    """Warn about country and port lines that are not entries, or fail on them if ``strict``."""
+    listed = with_ranges(lines).where("in_countries OR in_ports")
+    malformed = listed.where("NOT contains(line, '=')").select("line_no")
     numbers = sorted(line_no for (line_no,) in malformed.collect())
     if numbers:
         message = f"label lines without '=': {', '.join(map(str, numbers))}"

@@ -1,18 +1,30 @@
-"""The lake: one ``<name>.parquet`` folder per table under a common root."""
+"""The lake: one ``<name>.parquet`` folder per table under a common root.
 
-from collections.abc import Mapping
+The fact has a folder per year and month, so a question about one month reads only that. Parquet
+readers put such columns last; ``Lake.read`` gives them their declared places and types.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.concurrency import run_together
+from landfall.functions.text import quoted
+from landfall.schemas import LAKE_TABLES, PARTITION_COLUMNS
 from landfall.sources import filesystem
-from landfall.sources.parquet import SUCCESS_MARKER, write_table
+from landfall.sources.parquet import SUCCESS_MARKER, empty_table, read_table, write_table
 from landfall.sources.scratch import scratch_folder
 
 TABLE_SUFFIX = ".parquet"
 STALE_MARKER = "_STALE"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# An appended file is named ``load-<name>.part-...``, with + for the % of a quoted name.
+LOAD_NAME = r"""url_decode(replace(
+    nullif(regexp_extract(_metadata.file_name, r'^load-(.*)\.part-', 1), ''), '+', '%'))"""
 
 # The save modes of a run, each with the mode in which Spark then writes a table.
 SAVE_MODES = {"error": "error", "overwrite": "overwrite", "resume": "overwrite"}
@@ -21,15 +33,16 @@ SAVE_MODES = {"error": "error", "overwrite": "overwrite", "resume": "overwrite"}
 class Lake:
     """The tables under one root, which may be a local path or any URI that Spark can write."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitioned: bool = True):
         self.spark = spark
         self.root = str(root)
+        self._partition_columns = PARTITION_COLUMNS if partitioned else {}
         self._written_schemas: dict[str, StructType] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, partitioned: bool = True) -> "Lake":
         """An empty lake in scratch storage."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake"), partitioned)
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
@@ -48,12 +61,61 @@ class Lake:
         )
         return finished and not stale
 
+    def stored_schema(self, table: str, all_files: bool = False) -> StructType:
+        """The columns in a table's first file, or in all of them, and in its folders' names."""
+        fields = self.spark.read.parquet(self.path(table), mergeSchema=all_files).schema.fields
+        if self._has_partitions(table):
+            in_folders = set(PARTITION_COLUMNS[table]) & {field.name for field in fields}
+            fields = [field for field in fields if field.name not in in_folders]
+            for position, field in enumerate(LAKE_TABLES[table]):
+                if field.name in in_folders:
+                    fields.insert(position, field)
+        return StructType(fields)
+
     def read(self, table: str) -> DataFrame:
         """A stored table. Its schema is read from the files unless this object wrote them."""
-        reader = self.spark.read
-        if table in self._written_schemas:
-            reader = reader.schema(self._written_schemas[table])
-        return reader.parquet(self.path(table))
+        schema = self._written_schemas.get(table) or self.stored_schema(table)
+        return read_table(self.spark, self.path(table), schema)
+
+    def read_with_loads(self, table: str) -> DataFrame:
+        """A stored table with the ``load_name`` that appended each row; null for a built row."""
+        rows = self.read(table)
+        return rows.selectExpr(*map(quoted, rows.columns), f"{LOAD_NAME} AS load_name")
+
+    def read_to_extend(self, table: str, schema: StructType) -> DataFrame:
+        """The rows stored so far, if any, of a table that rows of this schema can be appended to.
+
+        A table with other columns or another layout is refused, and so is an unfinished one.
+        """
+        names = filesystem.list_names(self.spark, self.path(table))
+        if all(name.startswith(("_", ".")) for name in names):
+            return empty_table(self.spark, schema)
+        if not self.is_complete(table):
+            fault = "a build has left it unfinished"
+        elif (found := self.stored_schema(table).simpleString()) != schema.simpleString():
+            fault = f"it has the columns {found}, not {schema.simpleString()}"
+        elif self._has_partitions(table) != bool(self._partitioning(table, schema)):
+            fault = "it is partitioned in another way; build it again"
+        else:
+            return read_table(self.spark, self.path(table), schema)
+        raise ValueError(f"cannot append to {self.path(table)}: {fault}")
+
+    def append(self, table: str, rows: DataFrame, load_name: str) -> None:
+        """Add rows to a table that ``read_to_extend`` accepts. Stored files are not touched.
+
+        The new files are written in a hidden folder and then moved in, named after their load.
+        """
+        path, prefix = self.path(table), f"load-{quote(load_name, safe='').replace('%', '+')}."
+        with filesystem.temporary_folder(self.spark, path, "_incoming") as incoming:
+            write_table(rows, incoming, "append", self._partitioning(table, rows.schema))
+            if not self.is_complete(table):
+                filesystem.write_text(self.spark, filesystem.child(path, SUCCESS_MARKER), "")
+            for file in filesystem.list_files(self.spark, incoming):
+                *folders, name = file.split("/")
+                if name.startswith("part-"):
+                    target = filesystem.child(path, *folders, prefix + name)
+                    filesystem.rename(self.spark, filesystem.child(incoming, file), target)
+        self._keep_readable(table, rows.schema)
 
     def save(self, tables: Mapping[str, DataFrame], mode: str = "error") -> list[str]:
         """Write the tables side by side under one save mode, and return the names written.
@@ -63,11 +125,35 @@ class Lake:
         replaces the rest.
         """
         names = self._prepare(list(tables), mode)
-        write = partial(write_table, mode=SAVE_MODES[mode])
-        run_together(self.spark, [partial(write, tables[name], self.path(name)) for name in names])
+        write = partial(self._write, mode=SAVE_MODES[mode])
+        run_together(self.spark, [partial(write, name, tables[name]) for name in names])
         self._written_schemas.update({name: tables[name].schema for name in names})
         return names
 
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        write_table(rows, self.path(table), mode, self._partitioning(table, rows.schema))
+        self._keep_readable(table, rows.schema)
+
+    def _partitioning(self, table: str, schema: StructType) -> Sequence[str]:
+        """Folder names keep neither place nor type, so only a table as declared may have them."""
+        columns = self._partition_columns.get(table, ())
+        as_declared = columns and schema.simpleString() == LAKE_TABLES[table].simpleString()
+        return columns if as_declared else ()
+
+    def _has_partitions(self, table: str) -> bool:
+        if table not in PARTITION_COLUMNS:
+            return False
+        names = filesystem.list_names(self.spark, self.path(table))
+        return any(name.startswith(f"{PARTITION_COLUMNS[table][0]}=") for name in names)
+
+    def _keep_readable(self, table: str, schema: StructType) -> None:
+        """A partitioned write of no rows leaves no file, and so no schema; store an empty one."""
+        columns = self._partitioning(table, schema)
+        if columns and not self._has_partitions(table):
+            folders = [f"{name}={NULL_PARTITION}" for name in columns]
+            no_rows = empty_table(self.spark, schema).drop(*columns)
+            write_table(no_rows, filesystem.child(self.path(table), *folders))
+
     def _prepare(self, names: list[str], mode: str) -> list[str]:
         if mode not in SAVE_MODES:
             raise ValueError(f"unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.columns import empty_text_to_null
 from landfall.schemas import CSV_SEPARATORS, HEADER_NAMES, RAW_ARRIVALS
-from landfall.sources.delimited import infer_types, read_csv
-from landfall.sources.labels import read_label_file
+from landfall.sources.delimited import infer_types, parse_csv, read_csv
+from landfall.sources.labels import COUNTRY_LINES, PORT_LINES, read_label_file, with_ranges
 from landfall.sources.lake import Lake
 from landfall.sources.lines import read_lines
 from landfall.sources.sas import read_sas_files
@@ -30,16 +30,28 @@ class SourcePaths:
     temperatures: str | None = None
 
 
-class DeliveredFiles:
-    """The sources as they are delivered: a Parquet folder, a text file and three CSV sources.
+@dataclass(frozen=True, kw_only=True)
+class FileOptions:
+    """How delivered files are read.
 
-    Saying with ``multiline`` whether CSV values can hold line ends saves a scan of each source.
+    ``multiline`` lets quoted CSV values hold line ends. The two ranges say where the label file
+    lists countries and ports. With ``strict``, a malformed CSV record or label line stops a job
+    before it writes anything; otherwise it is a warning.
     """
 
-    def __init__(self, spark: SparkSession, paths: SourcePaths, multiline: bool | None = None):
+    multiline: bool = False
+    strict: bool = False
+    country_lines: range = COUNTRY_LINES
+    port_lines: range = PORT_LINES
+
+
+class DeliveredFiles:
+    """The sources as they are delivered: a Parquet folder, a text file and three CSV sources."""
+
+    def __init__(self, spark: SparkSession, paths: SourcePaths, options: FileOptions | None = None):
         self.spark = spark
         self.paths = paths
-        self.multiline = multiline
+        self.options = options or FileOptions()
 
     @cached_property
     def arrivals(self) -> DataFrame:
@@ -52,8 +64,9 @@ class DeliveredFiles:
 
     @cached_property
     def label_lines(self) -> DataFrame:
-        """The numbered lines of the code-label file."""
-        return read_label_file(self.spark, self._path("labels"))
+        """The numbered lines of the code-label file, marked with the lists that they are in."""
+        lines = read_label_file(self.spark, self._path("labels"))
+        return with_ranges(lines, self.options.country_lines, self.options.port_lines)
 
     @cached_property
     def demographics(self) -> DataFrame:
@@ -71,7 +84,8 @@ class DeliveredFiles:
         return self._csv("temperatures", CSV_SEPARATORS["temperature_raw"])
 
     def _csv(self, source: str, separator: str) -> DataFrame:
-        return read_csv(self.spark, self._path(source), separator, self.multiline)
+        path, options = self._path(source), self.options
+        return parse_csv(self.spark, path, separator, options.multiline, options.strict).rows
 
     def _path(self, source: str) -> str:
         path = getattr(self.paths, source)
@@ -146,13 +160,16 @@ def write_snapshot(
     Lake(sources.spark, folder).save(tables, mode)
 
 
-def register_typed_source(spark: SparkSession, name: str, path: str) -> DataFrame:
+def register_typed_source(
+    spark: SparkSession, name: str, path: str, multiline: bool = False
+) -> DataFrame:
     """Offer a CSV source to SQL as a view with inferred types, and report what each column became.
 
     For ``airports_raw`` the view is ``airports_raw_typed``. It has the snapshot's column names,
     which need no quoting.
     """
-    inferred = infer_types(_with_plain_names(read_csv(spark, path, CSV_SEPARATORS[name]), name))
+    text = read_csv(spark, path, CSV_SEPARATORS[name], multiline)
+    inferred = infer_types(_with_plain_names(text, name))
     inferred.rows.createOrReplaceTempView(f"{name}_typed")
     return inferred.columns
 

@@ -27,6 +27,7 @@ DECODED = StructType(
     [StructField("file_name", STRING), *RAW_ARRIVALS, StructField("problem", STRING)]
 )
 RECORDS_PER_CHUNK = 100_000
+FILE_NAME = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name"
 
 # Header positions: a flag that moves later fields by four bytes, and the page size and count.
 ALIGNMENT_FLAG_OFFSET = 35
@@ -36,12 +37,16 @@ PAGE_SIZE_OFFSET = 200
 def read_sas_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path as ``file_name`` and ``content``. Spark limits each to 2 GB."""
     files = spark.read.format("binaryFile").load(path)
-    name = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name"
-    scanned = files.selectExpr(name.format("_metadata.file_path"), "content")
-    # The scan passes over files of zero bytes, but those are failed transfers to be reported.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = uris.selectExpr(name.format("uri")).exceptAll(scanned.select("file_name"))
-    return scanned.union(empty.selectExpr("file_name", "X'' AS content"))
+    scanned = files.selectExpr(FILE_NAME.format("_metadata.file_path"), "content")
+    return scanned.union(empty_files(files))
+
+
+def empty_files(files: DataFrame) -> DataFrame:
+    """The files of zero bytes, which a ``binaryFile`` scan lists but passes over."""
+    listed = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    names = files.sparkSession.createDataFrame(listed).selectExpr(FILE_NAME.format("uri"))
+    empty = names.exceptAll(files.selectExpr(FILE_NAME.format("_metadata.file_path")))
+    return empty.selectExpr("file_name", "X'' AS content")
 
 
 def decode_files(files: DataFrame) -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.schemas import DOUBLE, TEMPERATURE_FILE
-from landfall.session import defaults
+from landfall.sources.delimited import check_records
 from landfall.sources.lake import Lake
 from landfall.sources.parquet import read_or_empty
-from landfall.streaming.feeds import ROCKSDB_STATE, start
+from landfall.sources.scratch import workspace
+from landfall.streaming.feeds import start
+
+TEMPERATURE_TABLE = "dim_temperature"
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -33,14 +37,26 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
 
 
-def store_temperatures(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Append unseen rows to ``dim_temperature`` under ``root``, exactly once across restarts."""
-    spark = rows.sparkSession
-    writer = first_sightings(rows).writeStream.format("parquet")
-    with defaults(spark, ROCKSDB_STATE):
-        return start(writer.option("path", Lake(spark, root).path("dim_temperature")), root, every)
+def store_temperatures(records: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Extend the temperature table of the lake at ``root`` with the rows that it lacks.
+
+    The stored table is the only memory, so rows from a build count as seen and a replayed batch
+    adds nothing. Malformed records are reported as in a build.
+    """
+    Lake(records.sparkSession, root).read_to_extend(TEMPERATURE_TABLE, TEMPERATURE_FILE)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        lake, name = Lake(batch.sparkSession, root), f"batch-{batch_id}"
+        with workspace(batch.sparkSession) as store:
+            rows = check_records(batch, f"temperatures, {name}", ",", store).rows
+            stored = lake.read_to_extend(TEMPERATURE_TABLE, TEMPERATURE_FILE)
+            known = within_range_of(stored, rows, "obs_date")
+            unseen = join_nulls_equal(rows.distinct(), known, rows.columns, "left_anti")
+            lake.append(TEMPERATURE_TABLE, unseen, name)
+
+    return start(records.writeStream.foreachBatch(append_unseen), root, every)
 
 
 def read_temperatures(spark: SparkSession, root: str) -> DataFrame:
     """The table that ``store_temperatures`` keeps."""
-    return read_or_empty(spark, Lake(spark, root).path("dim_temperature"), TEMPERATURE_FILE)
+    return read_or_empty(spark, Lake(spark, root).path(TEMPERATURE_TABLE), TEMPERATURE_FILE)

@@ -14,33 +14,44 @@ from landfall.schemas import BIGINT, STRING
 from landfall.sources import filesystem, sas
 from landfall.sources.parquet import read_or_empty, stage_table, write_table
 from landfall.sources.staging import Staged, read_staged
-from landfall.streaming.feeds import start
+from landfall.streaming.feeds import Feed, start
 
+EMPTY_FOLDER = "empty"
 RECEIVED_FOLDER = "received"
 STAGED_FOLDER = "staged"
 LEDGER_FOLDER = "ledger"
 
+EMPTY_FILE = StructType([StructField("file_name", STRING)])
 LEDGER_ENTRY = StructType(
     [StructField(name, STRING) for name in ("digest", "file_name", "status")]
     + [StructField(name, BIGINT) for name in ("times_sent", "size_bytes", "records", "arrivals")]
 )
 
 
-def stage_deliveries(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Decode each content of a ``(file_name, content)`` stream once, and account for every file."""
+def stage_deliveries(feed: Feed, root: str, every: str | None = None) -> StreamingQuery:
+    """Decode each content that lands in a feed once, and account for every file.
+
+    A file of zero bytes starts a batch but gives it no row, so each batch also takes from the
+    folder's listing the empty files that no earlier one has entered.
+    """
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        received_path, staged_path, ledger_path = (
+        spark = batch.sparkSession
+        empty_path, received_path, staged_path, ledger_path = (
             filesystem.child(root, folder, f"batch={batch_id}")
-            for folder in (RECEIVED_FOLDER, STAGED_FOLDER, LEDGER_FOLDER)
+            for folder in (EMPTY_FOLDER, RECEIVED_FOLDER, STAGED_FOLDER, LEDGER_FOLDER)
         )
-        earlier = _entries(batch.sparkSession, root, before_batch=batch_id)
+        empty = sas.empty_files(spark.read.format("binaryFile").load(feed.folder))
+        entered = _batches(spark, root, EMPTY_FOLDER, EMPTY_FILE).where(f"batch < {batch_id}")
+        batch = batch.union(stage_table(empty.join(entered, "file_name", "left_anti"), empty_path))
+
+        earlier = _batches(spark, root, LEDGER_FOLDER, LEDGER_ENTRY).where(f"batch < {batch_id}")
         received = stage_table(_received(batch, earlier), received_path)
         new_files = batch.join(received.where("is_new"), "file_name", "left_semi")
         entries = _with_outcomes(received, sas.stage_files(new_files, staged_path))
         write_table(entries.select(*LEDGER_ENTRY.names), ledger_path, "overwrite")
 
-    return start(files.writeStream.foreachBatch(stage), root, every)
+    return start(feed.whole_files().writeStream.foreachBatch(stage), root, every)
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +63,7 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """One row per delivery, under the smallest of its names, with what became of it."""
     return (
-        _entries(spark, root)
+        _batches(spark, root, LEDGER_FOLDER, LEDGER_ENTRY)
         .groupBy("digest")
         .agg(
             F.expr("min(file_name) AS file_name"),
@@ -66,10 +77,9 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _entries(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    schema = StructType([*LEDGER_ENTRY, StructField("batch", BIGINT)])
-    entries = read_or_empty(spark, filesystem.child(root, LEDGER_FOLDER), schema)
-    return entries if before_batch is None else entries.where(F.col("batch") < before_batch)
+def _batches(spark: SparkSession, root: str, folder: str, schema: StructType) -> DataFrame:
+    with_batch = StructType([*schema, StructField("batch", BIGINT)])
+    return read_or_empty(spark, filesystem.child(root, folder), with_batch)
 
 
 def _received(files: DataFrame, earlier: DataFrame) -> DataFrame:

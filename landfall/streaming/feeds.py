@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from landfall.schemas import RAW_ARRIVALS, TEMPERATURE_FILE
 from landfall.sources import filesystem
-from landfall.sources.delimited import CSV_OPTIONS
+from landfall.sources.delimited import reader_options, with_malformed_column
 from landfall.sources.versioned import VersionedTables
 
 PROGRESS_FOLDER = "progress"
@@ -26,11 +26,15 @@ ROCKSDB_STATE = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which finished files appear, and how many of them make a batch."""
+    """A folder in which finished files appear, and how many of them make a batch.
+
+    ``multiline`` lets quoted values in CSV files hold line ends.
+    """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
+    multiline: bool = False
 
     def parquet(self, schema: StructType) -> DataFrame:
         """Rows of Parquet files."""
@@ -41,12 +45,13 @@ class Feed:
         return self.parquet(RAW_ARRIVALS)
 
     def temperatures(self) -> DataFrame:
-        """Temperature rows in CSV files. A file with other columns stops the stream."""
-        reader = self._reader(TEMPERATURE_FILE).options(**CSV_OPTIONS)
-        return reader.csv(self.folder, multiLine=True, enforceSchema=False)
+        """Temperature records for ``check_records``. A file with other columns stops the stream."""
+        reader = self._reader(with_malformed_column(TEMPERATURE_FILE))
+        options = reader_options(",", self.multiline)
+        return reader.options(**options).csv(self.folder, enforceSchema=False)
 
     def whole_files(self) -> DataFrame:
-        """Files of any kind, as ``file_name`` and ``content``."""
+        """Files of any kind, as ``file_name`` and ``content``; none of zero bytes."""
         files = self._reader(BINARY_FILE).format("binaryFile").load(self.folder)
         return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 

@@ -1,11 +1,13 @@
 """The command line, from delivered files to reports."""
 
 from dataclasses import asdict
+from pathlib import Path
 
 import pytest
 
 from landfall.cli import COMMANDS, main
 from landfall.duckdb_sql import statement
+from landfall.jobs.publish import PARTITION_COLUMNS
 from landfall.sources.lake import Lake
 from landfall.streaming.dashboards import read_country_counts
 from tests import made_up
@@ -14,9 +16,10 @@ from tests.compare import assert_matches_sql
 
 @pytest.fixture
 def run(spark):
-    def run_command(name, **options):
+    def run_command(name, /, **options):
         flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
-        return main([name, *flags], spark)
+        # Some values in the made-up CSV files hold line ends.
+        return main([name, *flags, *["--multiline"] * ("multiline" in COMMANDS[name][2])], spark)
 
     return run_command
 
@@ -39,6 +42,7 @@ def test_build_audit_and_ask(run, sources, tmp_path, capsys):
     assert run("build", lake=lake, **sources) == 0
     assert "number_of_arrivals" in capsys.readouterr().out
     assert run("load", part="cities", lake=lake, demographics=sources["demographics"]) == 1
+    assert run("append", lake=lake, arrivals=sources["arrivals"], delivery="again") == 0
     assert run("audit", lake=lake) == 0
     assert run("sql", lake=lake, statement="SELECT country FROM dim_countries") == 0
     assert "BORDURIA" in capsys.readouterr().out
@@ -51,19 +55,31 @@ def test_the_label_ranges_can_be_chosen(spark, run, sources, tmp_path):
         assert {row.code for row in Lake(spark, tmp_path).read(table).collect()} == codes
 
 
-def test_snapshot_and_query(spark, run, sources, awkward, tmp_path):
-    snapshot, output = tmp_path / "snapshot", str(tmp_path / "report")
-    assert run("snapshot", output=snapshot, **sources) == 0
-    query = ["query", "--name=port_city_match", f"--snapshot={snapshot}", f"--output={output}"]
-    assert main(query, spark) == 0
-    assert_matches_sql(spark.read.parquet(output), statement("port_city_match"), awkward)
+def test_every_reader_follows_a_shifted_label_file(spark, run, sources, awkward, tmp_path):
+    labels = Path(sources["labels"])
+    labels.write_bytes(b"\n" * 300 + labels.read_bytes())
+    ranges = {"country_lines": "310:598", "port_lines": "603:1262"}
+    snapshot, wide, staged = (str(tmp_path / name) for name in ("snapshot", "wide", "staged"))
+
+    assert run("snapshot", output=snapshot, **ranges, **sources) == 0
+    for name in "port_city_match", "arrivals_growth":
+        assert run("query", name=name, snapshot=snapshot, output=tmp_path / name) == 0
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), statement(name), awkward)
+
+    assert run("publish", output=wide, **ranges, **sources) == 0
+    enriched = spark.read.parquet(wide).drop(*PARTITION_COLUMNS)
+    assert_matches_sql(enriched, statement("publish_arrivals_enriched"), awkward)
+
+    inputs = {name: sources[name] for name in ("arrivals", "labels")}
+    assert run("quarantine", output=staged, **ranges, **inputs) == 0
+    rejected = spark.read.parquet(staged).where("status = 'rejected'")
+    reasons = rejected.selectExpr("cicid AS cic_id", "dtadfile AS date_logged", "reasons")
+    assert_matches_sql(reasons, statement("quarantine_arrivals"), awkward)
 
 
 @pytest.mark.parametrize(
     "name, options",
     [
-        ("append-arrivals", {"delivery": "a"}),
-        ("append-travellers", {"load_no": 1}),
         ("load-daily", {"last_day": "2015-11-25"}),
         ("reload-day", {"day": "2016-07-04"}),
         ("load-months", {}),
@@ -76,6 +92,7 @@ def test_snapshot_and_query(spark, run, sources, awkward, tmp_path):
 def test_arrival_jobs_write_their_output(run, sources, tmp_path, name, options):
     assert run(name, arrivals=sources["arrivals"], output=tmp_path / "out", **options) == 0
     assert any((tmp_path / "out").rglob("part-*"))
+    assert run("compact", output=tmp_path / "out") == int("delivery" not in options)
 
 
 def test_a_stream_ends_when_its_folder_is_worked_off(spark, run, sources, awkward, tmp_path):

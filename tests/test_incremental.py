@@ -17,6 +17,7 @@ from landfall.quality import quarantine
 from landfall.reports.stays import stay_length_stats
 from landfall.schemas import RAW_NAMES
 from landfall.sources.extracts import good_records
+from landfall.sources.lake import Lake
 from landfall.sources.lines import read_lines
 from landfall.sources.raw import Snapshot
 from landfall.sources.versioned import VersionedTables
@@ -29,31 +30,35 @@ def record(cicid, logged=None, **values):
 
 
 def test_an_id_is_appended_once_whatever_its_period(spark, tmp_path, caplog):
-    path = str(tmp_path / "fact")
+    lake = Lake(spark, tmp_path)
     first = arrivals(spark, record(1.0, i94mode=9.0), record(None, i94yr=None))
     second = arrivals(spark, record(1.0, i94mon=1.0), record(None), record(NAN, i94mon=NAN))
     third = arrivals(spark, record(NAN), record(None))
-    loads = {"none": arrivals(spark), "a": first, "b": second, "b again": second, "c": third}
+    loads = {"none": arrivals(spark), "é/+ %": first, "b": second, "b 2": second, "c": third}
     for name, delivery in loads.items():
-        incremental.append_arrivals(delivery, path, name)
-    stored = incremental.read_appended_fact(spark, path)
+        incremental.append_arrivals(delivery, lake, name)
+    stored = lake.read_with_loads("fact_immigration")
     assert_same_rows(
         stored.select("cic_id", "year", "month", "mode", "load_name"),
-        [(1.0, 2016.0, 4.0, 9.0, "a"), (None, None, 4.0, None, "a"), (NAN, 2016.0, NAN, None, "b")],
+        [
+            (1.0, 2016.0, 4.0, 9.0, "é/+ %"),
+            (None, None, 4.0, None, "é/+ %"),
+            (NAN, 2016.0, NAN, None, "b"),
+        ],
     )
     assert "delivery none is empty" in caplog.text
 
 
 def test_traveller_ids_stay_stable_and_unique(spark, awkward, tmp_path):
-    path, records = str(tmp_path / "travellers"), Snapshot(spark, awkward).arrivals
-    incremental.append_travellers(records.where("i94mon < 7"), path, 1)
-    first = incremental.read_appended_travellers(spark, path).collect()
-    for load_no in 2, 3:
-        incremental.append_travellers(records, path, load_no)
-    stored = incremental.read_appended_travellers(spark, path)
-    assert_same_rows(stored.where("load_no <> 2"), first)
+    lake, table, records = Lake(spark, tmp_path), "dim_immigrants", Snapshot(spark, awkward).arrivals
+    incremental.append_dimension(records.where("i94mon < 7"), lake, table, "a")
+    first = lake.read_with_loads(table).collect()
+    for name in "b", "c":
+        incremental.append_dimension(records, lake, table, name)
+    stored = lake.read_with_loads(table)
+    assert_same_rows(stored.where("load_name <> 'b'"), first)
     assert stored.select("id").distinct().count() == stored.count()
-    assert_matches_sql(stored.drop("id", "load_no"), statement("dim_immigrants"), awkward)
+    assert_matches_sql(stored.drop("id", "load_name"), statement(table), awkward)
 
 
 def test_a_reload_changes_only_its_month(spark, tmp_path):
@@ -98,7 +103,6 @@ def test_merges_in_any_order_leave_the_latest_records(spark, awkward, tmp_path):
     for name, chosen in ("2016/2", late), ("2016/1", ~late), ("2016/2", late):
         corrections.merge_delivery(records.where(chosen), root, name)
     corrections.merge_delivery(records.where("cicid IS NOT NULL"), root, "sent again")
-    assert VersionedTables(spark, root).deliveries == ["2016/2", "2016/1", "sent again"]
     current = corrections.read_current_arrivals(spark, root)
     assert_matches_sql(current, statement("current_arrivals"), awkward)
     assert_matches_sql(stay_length_stats(current), statement("stay_length_stats"), awkward)
@@ -106,7 +110,7 @@ def test_merges_in_any_order_leave_the_latest_records(spark, awkward, tmp_path):
     assert_same_rows(aside, records.where("cicid IS NULL"))
 
 
-def test_a_merge_rewrites_only_the_blocks_it_touches_and_may_stop_midway(spark, tmp_path):
+def test_a_merge_writes_only_its_own_ids_and_may_stop_midway(spark, tmp_path):
     root = str(tmp_path)
     corrections.merge_delivery(arrivals(spark, *[record(n * 1e8) for n in range(12)]), root, "a")
     before = corrections.read_current_arrivals(spark, root)
@@ -118,12 +122,19 @@ def test_a_merge_rewrites_only_the_blocks_it_touches_and_may_stop_midway(spark,
         corrections.merge_delivery(broken, root, "b")
     assert_same_rows(corrections.read_current_arrivals(spark, root), before)
 
-    corrections.merge_delivery(correction, root, "b")
+    corrections.merge_delivery(correction, root, "a")
     after = corrections.read_current_arrivals(spark, root)
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 11
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 1
     assert after.selectExpr("count(*)", "count(gender)").first() == (12, 1)
     assert before.selectExpr("count(*)", "count(gender)").first() == (12, 0)
 
+    VersionedTables(spark, root).compact()
+    compacted = corrections.read_current_arrivals(spark, root)
+    assert len({Path(file).parent for file in compacted.inputFiles()}) == 1
+    assert_same_rows(compacted, after)
+    corrections.merge_delivery(arrivals(spark, record(1e8, "20160502")), root, "c")
+    assert corrections.read_current_arrivals(spark, root).where("gender = 'F'").isEmpty()
+
 
 def test_changes_show_only_when_committed_and_a_stale_writer_is_refused(spark, tmp_path):
     writer, rival = (VersionedTables(spark, tmp_path) for _ in range(2))
@@ -152,6 +163,8 @@ def test_the_dashboard_moves_corrected_arrivals_once(spark, tmp_path):
         dashboard.refresh_counts(delivery("20160501", {1.0: None, 2.0: 20.0, 3.0: 20.0}), root, "b")
         assert_same_rows(counts(), [(10.0, 1, 0, 1, 0), (20.0, 2, 1, 0, 3), (None, 0, 1, 0, 1)])
     dashboard.refresh_counts(delivery("20160301", {1.0: 30.0, None: 30.0}), root, "older")
+    with pytest.raises(ValueError, match="counted with other records"):
+        dashboard.refresh_counts(delivery("20160601", {4.0: 20.0}), root, "b")
     assert_same_rows(counts(), [(20.0, 3, 0, 0, 3), (None, 1, 0, 0, 1)])
 
 

@@ -1,5 +1,6 @@
 """Building, rebuilding and auditing the lake from delivered files."""
 
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -10,17 +11,29 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from landfall.cli import main
 from landfall.duckdb_sql import statement
-from landfall.jobs import build
+from landfall.jobs import build, incremental
 from landfall.quality.audit import audit_lake, diagnose
-from landfall.quality.checks import QualityError, check_each_key_once, raise_on_failures
+from landfall.quality.checks import (
+    QualityError,
+    check_each_key_once,
+    check_foreign_keys,
+    raise_on_failures,
+)
+from landfall.quality.keys import check_lake_keys, lake_relations
 from landfall.quality.reconcile import reconcile
 from landfall.schemas import LAKE_TABLES
+from landfall.sources.delimited import write_csv
 from landfall.sources.lake import Lake
 from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths
+from landfall.streaming.dedup import store_temperatures
+from landfall.streaming.feeds import Feed
 from tests import made_up
 from tests.compare import ask, assert_matches_sql, assert_same_rows, files_under
 from tests.made_up import columns
+from tests.test_scale import plan_of
+from tests.test_streaming import forget_that_the_last_batch_ended
 
 
 @pytest.fixture(scope="module")
@@ -190,3 +203,69 @@ def test_lost_and_repeated_keys_are_both_found(spark):
     assert report.collect() == [(1, 2, False)]
     with pytest.raises(QualityError, match="not one row per id"):
         raise_on_failures(report, "not one row per id")
+
+
+def test_a_question_about_one_month_reads_only_its_folder(built):
+    plan = plan_of(built[0].read("fact_immigration").where("year = 2016 AND month = 4"))
+    assert re.search(r"PartitionFilters: \[[^]]*year", plan) and "DataFilters: []" in plan
+
+
+def test_a_delivery_extends_the_built_lake_once(spark, built, small, tmp_path):
+    lake, earlier = copy_of(built[0], tmp_path, *build.ARRIVAL_TABLES), Snapshot(spark, small)
+    december = earlier.arrivals.where("dtadfile >= '20161201'")
+    earlier.arrivals = earlier.arrivals.where("dtadfile IS NULL OR dtadfile < '20161201'")
+    build.save_tables(earlier, lake, *build.ARRIVAL_TABLES)
+    before = files_under(lake.root)
+
+    lake = Lake(spark, lake.root)
+    for name in "december", "again":
+        incremental.append_delivery(december, lake, name)
+    assert before.items() < files_under(lake.root).items()
+    assert all(row.passed for row in audit_lake(spark, lake.root).collect())
+    assert all(row.passed for row in check_lake_keys(lake).where("required").collect())
+    for table in build.ARRIVAL_TABLES:
+        stored, whole = lake.read_with_loads(table), built[0].read(table).drop("id")
+        compared = ["cic_id"] if table == "fact_immigration" else whole.columns
+        assert_same_rows(stored.select(*compared), whole.select(*compared))
+        assert {row.load_name for row in stored.collect()} == {None, "december"}
+
+
+@pytest.mark.parametrize("table", ["fact_immigration", "dim_flight_details"])
+def test_a_lake_with_another_layout_is_refused_untouched(spark, built, small, tmp_path, table):
+    lake = copy_of(built[0], tmp_path, table)
+    built[0].read(table).drop("airline").write.parquet(lake.path(table))
+    before = files_under(lake.root)
+    with pytest.raises(ValueError, match=f"cannot append to .*{table}"):
+        incremental.append_delivery(Snapshot(spark, small).arrivals, lake, "any")
+    assert files_under(lake.root) == before
+
+
+def test_the_temperature_stream_extends_the_built_table(spark, built, tmp_path):
+    lake, inbox = copy_of(built[0], tmp_path), str(tmp_path / "inbox")
+    stored = built[0].read("dim_temperature")
+    old = stored.orderBy(*stored.columns).limit(1)
+    new = old.withColumn("City", F.lit("Made-up City"))
+    write_csv(old.union(new), inbox)
+    for _ in range(2):
+        store_temperatures(Feed(spark, inbox).temperatures(), lake.root).awaitTermination()
+        forget_that_the_last_batch_ended(lake.root)
+    assert_same_rows(lake.read("dim_temperature"), stored.union(new))
+    assert all(row.passed for row in audit_lake(spark, lake.root).collect())
+
+
+def test_the_key_check_fails_on_a_doubled_fact_row_and_an_orphan(spark, built, tmp_path, caplog):
+    lake = copy_of(built[0], tmp_path)
+    assert main(["check-keys", f"--lake={lake.root}"], spark) == 0
+    orphan = columns(spark, id=[-1], cic_id=[-1.0], flight_number=["1"], airline=["Q1"])
+    lake.append("fact_immigration", built[0].read("fact_immigration").limit(1), "doubled")
+    lake.append("dim_flight_details", orphan, "orphan")
+    assert main(["check-keys", f"--lake={lake.root}"], spark) == 1
+    faults = re.findall(r"'name': '(\w+)', 'faulty_values': (\d+)", caplog.text)
+    assert sorted(faults) == [("fact_immigration", "1"), ("flight_fact", "1")]
+
+
+def test_the_key_check_reads_only_key_columns(built):
+    plan = plan_of(check_foreign_keys(lake_relations(built[0])))
+    read = set(re.findall("ReadSchema: struct<(.*?)>", plan))
+    assert read == {"cic_id:double", "res:double", "cit:double", "code:string"}
+    assert plan.count("Exchange") == 2

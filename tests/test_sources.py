@@ -1,6 +1,7 @@
 """Readers and writers. The file contents are made up, and some are corrupted on purpose."""
 
 import io
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,12 +12,23 @@ import pytest
 from landfall.plans.star import dim_countries
 from landfall.schemas import RAW_NAMES
 from landfall.sources import sas
-from landfall.sources.delimited import infer_types, read_csv, write_csv
+from landfall.sources.delimited import infer_types, parse_csv, read_csv, write_csv
 from landfall.sources.extracts import good_records, parse_extract_lines, write_extract
-from landfall.sources.labels import label_lists, read_label_file, report_malformed_lines
+from landfall.sources.labels import (
+    label_lists,
+    read_label_file,
+    report_malformed_lines,
+    with_ranges,
+)
 from landfall.sources.lines import read_lines
-from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths, register_typed_source
-from landfall.sources.scratch import materialize, scratch_folder
+from landfall.sources.raw import (
+    DeliveredFiles,
+    FileOptions,
+    Snapshot,
+    SourcePaths,
+    register_typed_source,
+)
+from landfall.sources.scratch import materialize, scratch_folder, workspace
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import NAN, columns
@@ -27,27 +39,50 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path, extra):
     values = ["NA", "007", " pad ", '"', 'a "b"; c', "\\", "#x", "é", extra, None]
     rows = columns(spark, **{"State Code": values, "a.b": values[::-1]})
     write_csv(rows, str(tmp_path / "out"), ";")
-    stored = read_csv(spark, str(tmp_path / "out"), ";")
+    stored = read_csv(spark, str(tmp_path / "out"), ";", multiline=extra != "plain")
     assert stored.columns == rows.columns
     assert_same_rows(stored, rows)
 
 
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path):
+def test_a_large_csv_file_is_split_unless_values_may_span_lines(spark, configure, tmp_path, caplog):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    for name, value in ("plain.csv", "a, b"), ("spanning.csv", "a\nb"):
-        (tmp_path / name).write_text("x,y\n" + f'"{value}",""\n' * 500)
-        rows = read_csv(spark, str(tmp_path / name))
+    cases = ('"a, b"', "a, b", False), ('5"', '5"', False), ('"a\nb"', "a\nb", True)
+    for number, (field, value, multiline) in enumerate(cases):
+        (tmp_path / f"{number}.csv").write_text("x,y\n" + f'{field},""\n' * 500)
+        rows = read_csv(spark, str(tmp_path / f"{number}.csv"), multiline=multiline)
         assert rows.collect() == [(value, None)] * 500
-        assert (rows.rdd.getNumPartitions() > 1) == (name == "plain.csv")
+        assert (len(rows.inputFiles()) == 1) == multiline
+    assert "malformed" not in caplog.text
+
+
+def test_an_unclosed_quote_harms_only_its_own_line(spark, tmp_path, caplog):
+    lines = [f"{number},a,b" for number in range(1000)]
+    lines[10] = '10,"a,b'
+    (tmp_path / "in.csv").write_text("\n".join(["x,y,z", *lines]))
+    parsed = parse_csv(spark, str(tmp_path / "in.csv"))
+    assert sorted(int(row.x) for row in parsed.rows.collect()) == list(range(1000))
+    assert parsed.malformed.collect() == [(lines[10],)]
+    assert "1 malformed CSV records" in caplog.text
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_ragged_records_are_reported(spark, tmp_path, multiline):
+    (tmp_path / "in.csv").write_text('x,y\n1,2\n3\n4,5,6\n7,"open\n8,9')
+    malformed = parse_csv(spark, str(tmp_path / "in.csv"), multiline=multiline).malformed
+    swallowing = ["open\n8,9"] * multiline
+    assert sorted(row.record.strip() for row in malformed.collect()) == ["3", "4,5,6", *swallowing]
+    with pytest.raises(ValueError, match="malformed CSV records"):
+        parse_csv(spark, str(tmp_path / "in.csv"), multiline=multiline, strict=True)
 
 
 def test_delivered_files_and_their_snapshot_read_alike(spark, awkward, tmp_path):
-    files = DeliveredFiles(spark, made_up.write_delivered_files(awkward, tmp_path))
+    paths = made_up.write_delivered_files(awkward, tmp_path)
+    files = DeliveredFiles(spark, paths, FileOptions(multiline=True))
     snapshot = Snapshot(spark, awkward)
     for source in "demographics", "airports", "temperatures":
         assert getattr(files, source).dtypes == getattr(snapshot, source).dtypes
         assert_same_rows(getattr(files, source), getattr(snapshot, source))
-    assert_same_rows(files.label_lines.where("line <> ''"), snapshot.label_lines)
+    assert_same_rows(files.label_lines.where("line <> ''"), with_ranges(snapshot.label_lines))
 
 
 def test_one_odd_value_decides_a_columns_type(spark):
@@ -86,11 +121,11 @@ def test_label_lines_are_numbered_and_malformed_ones_reported(spark, tmp_path, c
     assert lines.count() == 6
     assert_same_rows(dim_countries(lines, range(5)).drop("id"), [("1", "Z"), ("2", "A = B")])
 
-    assert report_malformed_lines(lines, range(2), strict=True) == []
-    assert report_malformed_lines(lines, range(3), range(4, 6)) == [2, 4]
+    assert report_malformed_lines(with_ranges(lines, range(2)), strict=True) == []
+    assert report_malformed_lines(with_ranges(lines, range(3), range(4, 6))) == [2, 4]
     assert "without '=': 2, 4" in caplog.text
     with pytest.raises(ValueError, match="without '=': 4"):
-        report_malformed_lines(lines, range(3, 6), strict=True)
+        report_malformed_lines(with_ranges(lines, range(3, 6)), strict=True)
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, configure, tmp_path):
@@ -191,10 +226,17 @@ def test_a_sas_file_is_the_same_in_any_number_of_chunks(sas_content, monkeypatch
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     (stored,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert Path(root.removeprefix("file:")) in Path(stored.removeprefix("file://")).parents
 
 
+def test_a_workspace_takes_its_own_tables_with_it(spark):
+    with workspace(spark) as store:
+        step = store(spark.range(3).coalesce(1))
+        (file,), result = step.inputFiles(), materialize(step)
+    assert not Path(file.removeprefix("file://")).exists() and result.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

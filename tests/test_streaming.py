@@ -1,12 +1,15 @@
 """Streams end with the batch answer, across batches, restarts and a replayed batch."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from landfall.duckdb_sql import statement
 from landfall.reports.climate import temperature_coverage
+from landfall.schemas import TEMPERATURE_FILE
 from landfall.sources import sas
 from landfall.sources.raw import Snapshot
 from landfall.streaming import dashboards, dedup, deliveries, departures, registers
@@ -66,6 +69,7 @@ def test_arrival_streams(spark, awkward, feed, root, job, read, expected):
 
 
 def test_each_temperature_row_is_stored_once(spark, awkward, feed, root):
+    feed = replace(feed, multiline=True)
     replay(
         pq.read_table(f"{awkward}/temperature_raw.parquet"),
         lambda rows, path: made_up.write_csv_file(path, "temperature_raw", rows),
@@ -78,6 +82,32 @@ def test_each_temperature_row_is_stored_once(spark, awkward, feed, root):
     assert_matches_sql(temperature_coverage(stored), statement("temperature_coverage"), awkward)
 
 
+def test_a_streamed_line_with_an_unclosed_quote_is_reported_alone(spark, feed, root, caplog):
+    # The readings are made up, and one line is corrupted on purpose.
+    lines = [f"2016-01-01,{number},0.1,A,B,1N,1E" for number in range(1000)]
+    lines[10] = lines[10].replace("A", '"A')
+    Path(feed.folder, "in.csv").write_text("\n".join([",".join(TEMPERATURE_FILE.names), *lines]))
+    dedup.store_temperatures(feed.temperatures(), root).awaitTermination()
+    assert dedup.read_temperatures(spark, root).count() == 1000
+    assert "1 malformed CSV records" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "job", [registers.ingest_fact, registers.track_open_stays, departures.match_departures]
+)
+def test_a_days_batch_writes_in_proportion_to_its_own_rows(spark, small, feed, root, job):
+    def rows_stored():
+        return sum(pq.read_metadata(file).num_rows for file in Path(root).rglob("part-*.parquet"))
+
+    records = pq.read_table(f"{small}/arrivals_raw.parquet")
+    on_the_day = pc.field("dtadfile").isin(["20160815"])
+    for name, chosen in ("history", ~on_the_day), ("day", on_the_day):
+        before = rows_stored()
+        pq.write_table(records.filter(chosen), Path(feed.folder, name))
+        job(feed.arrivals(), root).awaitTermination()
+    assert 0 < rows_stored() - before <= 2 * len(records.filter(on_the_day)) < before / 20
+
+
 def test_a_stay_follows_its_latest_record_after_every_batch(spark, feed, root, tmp_path):
     steps = [("20160402", None, 1), ("20160403", 20550.0, 0), ("20160401", None, 0)]
     steps += [("20160404", None, 1)]
@@ -106,12 +136,13 @@ def test_each_sas_content_is_staged_once(spark, small, feed, root):
     first, second = pq.read_table(f"{small}/sas_files.parquet")["content"].to_pylist()[:2]
     waves = [
         {"m": first, "n": first, "cut": first[:-1]},
-        {"a b": first, "cut again": first[:-1], "z": second},
+        {"no bytes": b""},
+        {"a b": first, "cut again": first[:-1], "z": second, "none either": b""},
     ]
     for wave in waves:
         for name, content in wave.items():
             Path(feed.folder, name).write_bytes(content)
-        deliveries.stage_deliveries(Feed(spark, feed.folder).whole_files(), root).awaitTermination()
+        deliveries.stage_deliveries(Feed(spark, feed.folder), root).awaitTermination()
         forget_that_the_last_batch_ended(root)
 
     def counts(content):
@@ -124,6 +155,7 @@ def test_each_sas_content_is_staged_once(spark, small, feed, root):
             ("a b", 3, len(first), "loaded", *counts(first)),
             ("z", 1, len(second), "loaded", *counts(second)),
             ("cut", 2, len(first) - 1, "unreadable", 0, 0),
+            ("no bytes", 2, 0, "unreadable", 0, 0),
         ],
     )
     assert deliveries.read_records(spark, root).count() == counts(first)[0] + counts(second)[0]
