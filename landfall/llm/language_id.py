@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import as_binary, per_text, slices, utf8_bytes
 from landfall.llm.documents import unpack, whole_row
+from landfall.llm.frequent import most_frequent
 from landfall.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
 from landfall.operators.ranks import histogram
 from landfall.sources.scratch import Store, workspace
@@ -85,9 +86,10 @@ def train_language_models(
         # A language so rare that all of it was set aside is learned from that, and not calibrated.
         all_aside = dict(counts.groupBy("lang").agg(F.min("aside")).collect())
         rare = F.col("lang").isin([lang for lang, aside in all_aside.items() if aside])
-        table = _most_frequent(counts.where(rare | ~F.col("aside")), max_grams, store).toArrow()
+        learned = counts.where(rare | ~F.col("aside"))
+        table = most_frequent(learned, ["lang"], "gram", max_grams, store).toArrow()
 
-        languages = sorted(all_aside)
+        languages = sorted(table["lang"].unique().tolist())
         models = [_model(table.filter(pc.field("lang") == lang), order) for lang in languages]
         guessing = [math.log2(model.characters) for model in models]
         fitted = LanguageModels(order, languages, models, guessing)
@@ -136,20 +138,6 @@ def _count_grams(texts: pa.Array, order: int) -> pa.Table:
     return pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum")])
 
 
-def _most_frequent(counts: DataFrame, max_grams: int, store: Store) -> DataFrame:
-    """At most so many n-grams per language, cut by a histogram of their counts, not by a sort."""
-    # A hash below the count breaks ties, so that a great number of equal counts can be cut too.
-    ranked = counts.withColumn("rank", F.expr("-(n * 256 + pmod(xxhash64(gram), 256))"))
-    most_frequent = F.col("up_to") == F.col("rows")
-    cutoffs = (
-        histogram(ranked, ["lang"], "rank")
-        .where((F.col("up_to") <= max_grams) | most_frequent)
-        .groupBy("lang")
-        .agg(F.max("rank").alias("cutoff"))
-    )
-    return ranked.join(store(cutoffs), "lang").where("rank <= cutoff").select("lang", "gram", "n")
-
-
 def _model(counts: pa.Table, order: int) -> CharacterModel:
     data, _ = utf8_bytes(counts["gram"].combine_chunks())
     return CharacterModel.from_counts(data.view(np.uint32).reshape(-1, order), counts["n"].to_numpy())

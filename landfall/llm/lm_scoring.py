@@ -29,6 +29,7 @@ from landfall.llm.batches import (
     utf8_bytes,
 )
 from landfall.llm.documents import unpack, whole_row
+from landfall.llm.frequent import most_frequent
 from landfall.llm.window_network import Network
 from landfall.sources.scratch import workspace
 
@@ -140,8 +141,10 @@ def _frequent_words(docs: DataFrame, size: int) -> list[str]:
                 yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").limit(size).collect()]
+    with workspace(docs.sparkSession) as store:
+        totals = store(counts.groupBy("word").agg(F.sum("n").alias("n"), F.lit(0).alias("corpus")))
+        chosen = most_frequent(totals, ["corpus"], "word", size, store).collect()
+    return [row.word for row in sorted(chosen, key=lambda row: (-row.n, row.word))]
 
 
 def _token_counts(encoded: DataFrame, size: int) -> np.ndarray:
