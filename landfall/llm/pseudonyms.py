@@ -180,7 +180,7 @@ def _rewritten(docs: DataFrame, key: str, formats: Mapping[str, Format], forward
     if not key:
         raise ValueError("the key must not be empty")
     choices = "|".join(each.pattern for each in formats.values())
-    pattern = rf"(?<![A-Za-z0-9])(?<![0-9]\.)(?:{choices})(?![A-Za-z0-9]|\.[0-9])"
+    pattern = rf"(?<![A-Za-z0-9])(?<![0-9]\.)(?:{choices})(?!\.?[0-9])"
     # Every format has a digit or an @, and most texts have neither.
     values = f"""if(row.text RLIKE '[0-9@]',
         regexp_extract_all(row.text, r'{pattern}', 0), array())"""

@@ -66,7 +66,7 @@ def test_the_key_restores_every_text(spark):
     days = " ".join(str(date(1900, 1, 1) + timedelta(n)) for n in range(0, 73_049, 97))
     numbers = ", ".join(f"{area:03d}-01-0001" for area in range(1, 900))
     mixed = "\n".join(f"é {value} {INVALID}" for group in VALUES.values() for value in group)
-    texts = [days, numbers, mixed, prose(50_000, 1) + " 192.0.2.17"]
+    texts = [days, numbers, mixed, prose(50_000, 1) + " 2016-02-29T08:00"]
     hidden = pseudonymise(numbered(spark, texts), KEY)
     assert [row.n_pseudonyms for _, row in sorted(by_id(hidden).items())] == [754, 898, 20, 1]
     assert [row.text for _, row in sorted(by_id(restore(hidden, KEY)).items())] == texts
