@@ -80,7 +80,8 @@ def _seeded(cities: DataFrame, segments: int, seed: int) -> list[_Run]:
         wait = f"-log1p(-shiftrightunsigned({lot}, 11) / pow(2, 53))"
         weight = f"coalesce({_nearest('centres')}.distance, 1)"
         draw = F.expr(f"min_by(array({', '.join(FEATURES)}), try_divide({wait}, {weight}))")
-        for number, centre in cities.select("*", _each_run(runs)).groupBy("run").agg(draw).collect():
+        drawn = cities.select("*", _each_run(runs)).groupBy("run").agg(draw)
+        for number, centre in drawn.collect():
             if centre:
                 runs[number].centres.append(centre)
     return runs
@@ -121,7 +122,7 @@ def _each_run(runs: list[_Run]) -> Column:
 
 
 def _nearest(centres: str) -> str:
-    """SQL for the squared ``distance`` to the nearest of the centres, and its number ``segment``."""
+    """SQL for the squared ``distance`` to the nearest centre, and its number ``segment``."""
     gaps = [f"({name} - centre[{axis}])" for axis, name in enumerate(FEATURES)]
     distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
     pair = f"named_struct('distance', {distance}, 'segment', number)"

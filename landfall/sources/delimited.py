@@ -25,7 +25,7 @@ MALFORMED = "_malformed_record"
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """All ``rows`` of a source, and the text of each ``record`` among them that is ``malformed``."""
+    """All ``rows`` of a source, and the text of the ``malformed`` ones, as ``record``."""
 
     rows: DataFrame
     malformed: DataFrame
@@ -85,10 +85,10 @@ def check_records(
         for name in names
     )
     marked, seen = records.withColumn(MALFORMED, F.coalesce(MALFORMED, *swallowing)), Observation()
-    summary = F.count(MALFORMED).alias("count"), F.min(F.left(MALFORMED, F.lit(200))).alias("example")
-    stored = store(marked.observe(seen, *summary))
-    if seen.get.get("count"):
-        message = "{}: {count} malformed CSV records, such as {example!r}".format(source, **seen.get)
+    example = F.min(F.left(MALFORMED, F.lit(200))).alias("example")
+    stored = store(marked.observe(seen, F.count(MALFORMED).alias("count"), example))
+    if count := seen.get.get("count"):
+        message = f"{source}: {count} malformed CSV records, such as {seen.get['example']!r}"
         if strict:
             raise ValueError(message)
         logger.warning("%s", message)

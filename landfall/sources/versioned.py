@@ -67,7 +67,8 @@ class VersionedTables:
 
     def put(self, table: str, rows: DataFrame, key: Sequence[str] = ID) -> DataFrame:
         """Add rows, one per key, in the place of any with their keys; return the stored copy."""
-        return self._write(table, rows, key, self._tables[table]["folders"] if table in self else [])
+        kept = self._tables[table]["folders"] if table in self else []
+        return self._write(table, rows, key, kept)
 
     def merge(
         self, table: str, batch: DataFrame, choose: Callable[[DataFrame], DataFrame]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.dates import month_first_date
-from landfall.jobs.corrections import CURRENT_TABLE, merge_latest
+from landfall.jobs.corrections import merge_latest
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.plans.star import choose_fact_rows, fact_candidates
 from landfall.sources.versioned import VersionedTables

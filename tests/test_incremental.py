@@ -50,7 +50,8 @@ def test_an_id_is_appended_once_whatever_its_period(spark, tmp_path, caplog):
 
 
 def test_traveller_ids_stay_stable_and_unique(spark, awkward, tmp_path):
-    lake, table, records = Lake(spark, tmp_path), "dim_immigrants", Snapshot(spark, awkward).arrivals
+    lake, table = Lake(spark, tmp_path), "dim_immigrants"
+    records = Snapshot(spark, awkward).arrivals
     incremental.append_dimension(records.where("i94mon < 7"), lake, table, "a")
     first = lake.read_with_loads(table).collect()
     for name in "b", "c":

@@ -55,7 +55,7 @@ def test_a_null_reference_is_no_orphan_and_a_copy_counts_only_among_raw_rows(ans
 
 
 def test_a_long_chain_of_shared_numbers_is_one_traveller(answer):
-    chain = [{"admnnum": 1 + n // 2, "insnum": f" {(n + 1) // 2}" + " " * (n % 2)} for n in range(300)]
+    chain = [{"admnnum": 1 + n // 2, "insnum": f"{(n + 1) // 2:{3 + n % 2}}"} for n in range(300)]
     chain[-1] |= on("2016-01-05")
     loners = [{"admnnum": 0, "insnum": " "}, {"admnnum": 0, "insnum": " "}, {"insnum": "01"}]
     expected = [(float(n), 1.0, 300, date(2016, 1, 5)) for n in range(1, 301)]
