@@ -76,7 +76,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each text's values as one binary value."""
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int64)), pa.py_buffer(values)]
+    offsets = (bounds * values.itemsize).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.documents import IDENTITY, identified, join_findings, unpack
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.rows import stack
 from landfall.sources.scratch import materialize, workspace
 
@@ -34,13 +35,13 @@ UNITS = """
     cent dollar euro rupee yen percent degree""".split()
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,:/][0-9]++)*+|[%\p{Sc}]"
-# The next three match in tokens that have a space on either side.
+# The next four match in tokens that have a space on either side.
 NUMBER = rf" (?:[0-9][^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?= ))"
 UNIT = rf"<num> (?i:{'|'.join(UNITS)})[sS]?(?= )"
 NAME = rf" (?=\p{{Lu}}\p{{M}}*+\p{{Ll}})(?!(?i:{'|'.join(FUNCTION_WORDS)}) )[^ ]++"
+SIGN = r" [%\p{Sc}]"
+PLACEHOLDERS = {NUMBER: " <num>", UNIT: "<num> <unit>", NAME: " <name>", SIGN: " <unit>"}
 
-# A window's row is three numbers, so this many make a broadcast of well under 100 MB.
-BROADCAST_WINDOWS = 1_000_000
 MIN_WINDOW = 4
 
 
@@ -63,17 +64,12 @@ def flag_contamination(
     """
     with workspace(docs.sparkSession) as store:
         windows = store(_item_windows(benchmark, window))
-        widths = dict(windows.groupBy("width").count().collect()) or {window: 0}
-        keys = windows.select("key", "window")
-        if sum(widths.values()) <= BROADCAST_WINDOWS:
-            keys = F.broadcast(keys)
+        widths = [width for (width,) in windows.select("width").distinct().collect()] or [window]
+        keys = broadcast_if_small(windows.select("key", "window"))
         templates = _templates(identified(docs, "text"))
         hits = stack(_windows(templates, width).join(keys, "key") for width in widths)
-        hits = store(
-            hits.select(
-                *IDENTITY, "window", "at", F.expr("slice(tokens, at + 1, width) AS found")
-            )
-        )
+        found = "slice(tokens, at + 1, width) AS found"
+        hits = store(hits.selectExpr(*IDENTITY, "window", "at", found))
         findings = materialize(_findings(hits.join(windows, "window"), min_tokens))
 
     results = {
@@ -88,8 +84,7 @@ def flag_contamination(
 def template_of(tokens: Column) -> Column:
     """The lower-cased tokens, with ``<num>``, ``<unit>`` or ``<name>`` in each slot."""
     spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-    replacements = (NUMBER, " <num>"), (UNIT, "<num> <unit>"), (NAME, " <name>")
-    for pattern, placeholder in (*replacements, (r" [%\p{Sc}]", " <unit>")):
+    for pattern, placeholder in PLACEHOLDERS.items():
         spaced = F.regexp_replace(spaced, pattern, placeholder)
     return F.split(F.lower(F.trim(spaced)), " ")
 
@@ -104,7 +99,7 @@ def _templates(rows: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """One row per window: where it is ``at``, its ``width`` and the hash ``key`` of its template."""
+    """One row per window: where it is ``at``, its ``width`` and its template's hash ``key``."""
     starts = f"CASE WHEN size(tokens) >= {width} THEN sequence(0, size(template) - {width}) END"
     parts = ", ".join(f"template[at + {shift}]" for shift in range(width))
     return templates.selectExpr("*", f"explode({starts}) AS at").selectExpr(

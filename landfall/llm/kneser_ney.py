@@ -90,9 +90,9 @@ class CharacterModel:
             discount = once / (once + 2 * twice) if once and twice else 0.75
             contexts, context_of = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True)
             totals = np.bincount(context_of, counts)
-            hashes = _row_hashes(grams)
+            hashes, discounted = _row_hashes(grams), (counts - discount) / totals[context_of]
             order = np.argsort(hashes)
-            shares.append(HashArray(hashes[order], ((counts - discount) / totals[context_of])[order]))
+            shares.append(HashArray(hashes[order], discounted[order]))
             weights.append(HashArray(contexts, discount * np.bincount(context_of) / totals))
             # A lower order counts the different characters that its n-grams follow.
             shorter = grams[:, 1:]

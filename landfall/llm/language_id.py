@@ -140,7 +140,8 @@ def _count_grams(texts: pa.Array, order: int) -> pa.Table:
 
 def _model(counts: pa.Table, order: int) -> CharacterModel:
     data, _ = utf8_bytes(counts["gram"].combine_chunks())
-    return CharacterModel.from_counts(data.view(np.uint32).reshape(-1, order), counts["n"].to_numpy())
+    grams = data.view(np.uint32).reshape(-1, order)
+    return CharacterModel.from_counts(grams, counts["n"].to_numpy())
 
 
 def _posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -124,13 +124,13 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null or blank text has no tokens, a likelihood of 0 and a null perplexity. No row is dropped,
     and equal texts get equal scores up to rounding.
     """
-    scored = docs.select(whole_row(), per_text(model.score, "n bigint, total double").alias("score"))
+    score = per_text(model.score, "n bigint, total double")
     results = {
         "n_tokens": "score.n",
         "pseudo_log_likelihood": "score.total",
         "pseudo_perplexity": "exp(try_divide(-score.total, score.n))",
     }
-    return unpack(scored, results)
+    return unpack(docs.select(whole_row(), score.alias("score")), results)
 
 
 def _frequent_words(docs: DataFrame, size: int) -> list[str]:

@@ -72,7 +72,9 @@ def build_sequences(packed: DataFrame, max_length: int = 4096, pad_id: int = 0)
     )
 
 
-def _ranked(stored: DataFrame, cells: DataFrame, sizes: np.ndarray, demand: np.ndarray) -> DataFrame:
+def _ranked(
+    stored: DataFrame, cells: DataFrame, sizes: np.ndarray, demand: np.ndarray
+) -> DataFrame:
     """Number all pieces from 0, by size. No window is larger than one input partition."""
     smaller = F.map_from_arrays(F.lit(sizes), F.lit(bounds_of(demand)[:-1]))[F.col("size")]
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("block")) - F.col("count")

@@ -176,7 +176,9 @@ def restore(docs: DataFrame, key: str, formats: Mapping[str, Format] = FORMATS)
     return _rewritten(docs, key, formats, forwards=False).drop("pseudonyms", "n_pseudonyms")
 
 
-def _rewritten(docs: DataFrame, key: str, formats: Mapping[str, Format], forwards: bool) -> DataFrame:
+def _rewritten(
+    docs: DataFrame, key: str, formats: Mapping[str, Format], forwards: bool
+) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
     choices = "|".join(each.pattern for each in formats.values())

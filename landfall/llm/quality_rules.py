@@ -1,4 +1,4 @@
-"""Quality rules whose cutoffs come with a guarantee, by Learn then Test (Angelopoulos et al., 2021).
+"""Quality rules with guaranteed cutoffs, by Learn then Test (Angelopoulos et al., 2021).
 
 Each rule is a share, such as that of capitals among letters, with a nominal limit. A document's
 severity is the greatest multiple of its limit that any share reaches, and each stratum gets one
@@ -80,11 +80,11 @@ def calibrate_cutoffs(
     counts once in a stratum, with its greatest severity. Null is a stratum like any other.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("is_good"))
-    step = F.coalesce(F.ceil(F.log2("severity") * STEPS_PER_DOUBLING), F.lit(-LAST_STEP))
+    step = f"ceil(log2(severity) * {STEPS_PER_DOUBLING})"
     tallies = materialize(
         measured.where("NOT base_failed")
         .groupBy("doc_id", F.col(stratum).cast("string").alias("stratum"))
-        .agg(F.max(F.least(F.greatest(step, F.lit(-LAST_STEP)), F.lit(LAST_STEP + 1))).alias("step"))
+        .agg(F.expr(f"max(least(greatest({step}, -{LAST_STEP}), {LAST_STEP + 1})) AS step"))
         .join(verdicts.where("is_good IS NOT NULL"), "doc_id")
         .groupBy("stratum", "step")
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))

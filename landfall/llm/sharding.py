@@ -65,7 +65,10 @@ def matrix_row(block: int, block_bounds: np.ndarray, targets: np.ndarray, seed:
         middle = (low + high) // 2
         random = np.random.default_rng([seed, low, high])
         left = draw_hypergeometric(random, targets, block_bounds[middle] - block_bounds[low])
-        low, high, targets = (low, middle, left) if block < middle else (middle, high, targets - left)
+        if block < middle:
+            high, targets = middle, left
+        else:
+            low, targets = middle, targets - left
     return targets
 
 

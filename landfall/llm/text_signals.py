@@ -24,7 +24,8 @@ PATTERNS = {
     "n_capitals": r"\p{Lu}",
     "n_exclamations": "!",
 }
-SIGNALS = ["n_words", "word_chars", *PATTERNS, "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"]
+REPETITION = ["n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"]
+SIGNALS = ["n_words", "word_chars", *PATTERNS, *REPETITION]
 
 
 def text_signals() -> Column:

@@ -57,7 +57,9 @@ class Network:
         *_, row_logits, column_logits = self._forward(self._layers(weights), contexts, row)
         return _log_softmax_at(row_logits, row) + _log_softmax_at(column_logits, column)
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the mean negative log-probability, by back-propagation."""
         row, column = np.divmod(targets, self.side)
         layers, flat = self._layers(weights), np.empty_like(weights)

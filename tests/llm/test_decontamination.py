@@ -1,5 +1,7 @@
 """Which rewordings of a benchmark item count. The items and the people in them are made up."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ def test_slots_become_typed_placeholders(spark):
 
 
 @pytest.mark.parametrize("broadcast_windows", [0, 1000])
-def test_rewordings(spark, items, monkeypatch, broadcast_windows):
-    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
+def test_rewordings(spark, items, monkeypatch, configure, broadcast_windows):
+    limited = partial(decontamination.broadcast_if_small, max_rows=broadcast_windows)
+    monkeypatch.setattr(decontamination, "broadcast_if_small", limited)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     cases = [
         (f"{prose(30, 1)} {ITEM}\n{prose(30, 2)}", [1], False),
         (ITEM.upper().replace(" ", " | "), [1], False),
@@ -47,7 +51,7 @@ def test_rewordings(spark, items, monkeypatch, broadcast_windows):
         (prose(200, 3), [], False),
     ]
     rows = by_id(flag_contamination(numbered(spark, [case[0] for case in cases]), items))
-    found = [(text, rows[n].item_ids, rows[n].reparameterised) for n, (text, *_) in enumerate(cases)]
+    found = [(row.text, row.item_ids, row.reparameterised) for _, row in sorted(rows.items())]
     assert found == cases
     assert rows[0].matched_tokens == len(ITEM.split())
 

@@ -19,6 +19,7 @@ AWKWARD_TEXTS = [
     "It's  ΟΔΟΣ ́a é x y\x1cz 12,345.6",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>",
     "  ​ 😀😀\r\n'll 'LL",
+    "Kİ. ÉTÉ!! it's. a.b. ... Straße, x'S;",
     "",
 ]
 

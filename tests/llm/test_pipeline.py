@@ -43,10 +43,12 @@ def test_every_stage_takes_effect(spark, folder):
         gone = docs.select("source").exceptAll(kept.select("source"))
         dropped.append({row.source for row in gone.collect()})
         docs = kept
-    assert dropped == [{"foreign", "null text", "empty"}, {"copy"}, {"original", "rewrapped"}, {"leak"}]
+    unreadable = {"foreign", "null text", "empty"}
+    assert dropped == [unreadable, {"copy"}, {"original", "rewrapped"}, {"leak"}]
 
     left = {row.source: row for row in docs.collect()}
-    assert left["second footer"][1::3][:2] == (prose(60, 2), len(prose(60, 2)))
+    shortened = left["second footer"]
+    assert shortened.text == prose(60, 2) and shortened.n_chars == len(shortened.text)
     assert all(row[name] == "own" for row in left.values() for name in extras)
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == {1, 2, 3, 10, None}
 

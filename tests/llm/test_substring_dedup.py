@@ -68,8 +68,8 @@ def test_odd_rows(spark):
     docs = odd_documents(spark).withColumn("Removed_Bytes", F.lit("old"))
     rows = odd_results(remove_repeated_passages(docs))
     for _, text, _, case in ODD_ROWS:
-        gone = case in ("copy", "copy without id")
-        assert (rows[case].text, rows[case].removed_bytes) == (("", len(text)) if gone else (text, 0))
+        expected = ("", len(text)) if case in ("copy", "copy without id") else (text, 0)
+        assert (rows[case].text, rows[case].removed_bytes) == expected
 
 
 def test_no_rows(spark):
