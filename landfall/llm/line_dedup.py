@@ -13,15 +13,17 @@ of their earliest members, and only lines that are still open then ask for all t
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.documents import IDENTITY, identified, join_findings, let, unpack
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.rows import first_per_key, stack
 from landfall.session import defaults
 from landfall.sources.scratch import Store, materialize, workspace
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Naming a-z first spares most characters the slower look-up of their category.
+WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 PLACE = [*IDENTITY, "line_no"]
 # A word is a hash of this many bits, which leaves room above it for its frequency class.
 WORD_BITS = 56
@@ -43,9 +45,9 @@ def remove_similar_lines(
     or more. The earlier line counts whether or not it goes itself. Each row gains
     ``removed_lines``, the numbers from 0 of the lines it lost, and ``n_removed_lines``.
 
-    Word frequencies are summed over all lines into so many hashed ``counters``, and the prefix
-    join runs in ``waves`` over parts of the vocabulary. The first bounds what every task is sent,
-    the second the disk in use at one time, and neither changes the result.
+    Word frequencies are summed over all lines into so many hashed ``counters``, a power of two,
+    and the prefix join runs in ``waves`` over parts of the vocabulary. The first bounds what every
+    task is sent, the second the disk in use at one time, and neither changes the result.
 
     No row is dropped. Null texts, empty texts and lines without a word stay as they are, and lines
     of any length are compared whole. Null ids come last; rows with the same id and text are one
@@ -59,8 +61,8 @@ def remove_similar_lines(
             firsts = store(_first_of_each_set(lines, classes, counters, bounds))
 
         settled = _later_matches(_crowd_pairs(firsts, store), lines, bounds, store)
-        flags = settled.withColumn("settled", F.lit(True))
-        entries = store(firsts.join(flags, "line", "left").fillna({"settled": False}))
+        flags = broadcast_if_small(settled).withColumn("settled", F.lit(True))
+        entries = firsts.join(flags, "line", "left").fillna({"settled": False})
         shared = stack([store(_shared_words(entries, bounds, n, waves)) for n in range(waves)])
         candidates = (
             shared.groupBy("a", "b", "extra")
@@ -69,13 +71,8 @@ def remove_similar_lines(
             .select("a", "b")
         )
         matched = settled.union(_later_matches(candidates, lines, bounds, store))
-
-        kept = firsts.select("line").join(matched, "line", "left_anti")
-        # Of a document given twice, one copy of a line is kept and the other is not a repeat.
-        verdicts = lines.join(kept.withColumn("kept", F.lit(True)), "line", "left")
-        gone = verdicts.groupBy(*PLACE).agg(F.count("kept").alias("kept")).where("kept = 0")
-        numbers = F.sort_array(F.collect_list("line_no")).alias("removed")
-        removed = materialize(gone.groupBy(*IDENTITY).agg(numbers))
+        kept = firsts.join(broadcast_if_small(matched), "line", "left_anti")
+        removed = materialize(_numbers_removed(lines, kept))
 
     remaining = "transform(array_except(sequence(0, size(parts) - 1), removed), i -> parts[i])"
     rewritten = let("parts", r"split(row.text, '\n')", rf"array_join({remaining}, '\n')")
@@ -123,16 +120,16 @@ def _word_sets(docs: DataFrame) -> DataFrame:
     return (
         identified(docs, "text")
         .selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, content)")
-        .where(F.col("content").rlike(WORD))
         .selectExpr(
             *PLACE, f"array_distinct({hashed}) AS words", "monotonically_increasing_id() AS line"
         )
+        .where("size(words) > 0")
     )
 
 
 def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
     """One row with one array: for each counter, the rounded logarithm of its words' lines."""
-    uses = lines.selectExpr("explode(words) AS word").selectExpr(f"word % {counters} AS counter")
+    uses = lines.selectExpr("explode(words) AS word").selectExpr(f"word & {counters - 1} AS counter")
     counts = uses.union(lines.sparkSession.range(counters)).groupBy("counter").count()
     in_order = "sort_array(collect_list(counter * 128 + least(int(3 * log2(count)), 127)))"
     return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS classes")
@@ -142,20 +139,13 @@ def _first_of_each_set(
     lines: DataFrame, classes: DataFrame, counters: int, bounds: _Bounds
 ) -> DataFrame:
     """The earliest line of each distinct word set, with its ``size``, ``prefix`` and bitmap."""
-    table = classes.scalar()
-    by_rarity = F.transform(
-        "words",
-        lambda word: F.coalesce(
-            F.shiftleft(F.get(table, (word % counters).cast("int")).cast("long"), WORD_BITS) + word,
-            F.lit(0),
-        ),
-    )
-    bitmaps = [
-        f"""aggregate(words, 0L, (bits, word) -> if(
-            shiftright(word, 6) % {len(BITMAPS)} = {part}, bits ^ shiftleft(1L, int(word & 63)), bits
-        )) AS {name}"""
-        for part, name in enumerate(BITMAPS)
-    ]
+
+    def with_class(word: Column) -> Column:
+        own = F.get(classes.scalar(), word.bitwiseAND(counters - 1).cast("int"))
+        return F.shiftleft(F.coalesce(own.cast("long"), F.lit(0)), WORD_BITS).bitwiseOR(word)
+
+    by_rarity = F.transform("words", with_class)
+    bitmaps = [f"{_bitmap(part)} AS {name}" for part, name in enumerate(BITMAPS)]
     prefix = f"slice(words, 1, {bounds.prefix_as_larger('size(words)')})"
     described = lines.withColumn("words", F.sort_array(by_rarity)).selectExpr(
         "line",
@@ -167,7 +157,15 @@ def _first_of_each_set(
         f"transform({prefix}, word -> hash(word)) AS prefix",
     )
     firsts = first_per_key(described, ["digest", "size", *BITMAPS], PLACE)
-    return firsts.select("line", "doc", "size", *BITMAPS, "prefix")
+    return firsts.drop("digest")
+
+
+def _bitmap(part: int) -> str:
+    """64 bits of a line's bitmap, in which each word flips the one bit that its hash names."""
+    width = 64 * len(BITMAPS)
+    flips = (f"shiftleft(1L, {bit % 64})" if bit // 64 == part else "0L" for bit in range(width))
+    flip = f"get(array({', '.join(flips)}), int(word & {width - 1}))"
+    return f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})"
 
 
 def _crowd_pairs(firsts: DataFrame, store: Store) -> DataFrame:
@@ -218,7 +216,7 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, store: S
     pairs = store(pairs)
     wanted = store(pairs.selectExpr("explode(array(a, b)) AS line").distinct())
     sets = store(
-        lines.join(wanted, "line", "left_semi").select(
+        lines.join(broadcast_if_small(wanted), "line", "left_semi").select(
             "line", F.struct(*PLACE).alias("place"), "words"
         )
     )
@@ -227,3 +225,10 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, store: S
     overlap = "size(array_intersect(words_a, words_b))"
     verified = pairs.where(bounds.reached(overlap, "size(words_a) + size(words_b)"))
     return store(verified.selectExpr("if(place_a > place_b, a, b) AS line").distinct())
+
+
+def _numbers_removed(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per document that loses any, the numbers of its lines that are not among the kept ones."""
+    marked = stack([lines.select(*PLACE), kept.selectExpr(*IDENTITY, "line_no AS kept_no")])
+    numbers = F.expr("sort_array(array_except(collect_list(line_no), collect_list(kept_no)))")
+    return marked.groupBy(*IDENTITY).agg(numbers.alias("removed")).where("size(removed) > 0")
