@@ -61,15 +61,7 @@ def remove_similar_lines(
             firsts = store(_first_of_each_set(lines, classes, counters, bounds))
 
         settled = _later_matches(_crowd_pairs(firsts, store), lines, bounds, store)
-        flags = broadcast_if_small(settled).withColumn("settled", F.lit(True))
-        entries = firsts.join(flags, "line", "left").fillna({"settled": False})
-        shared = stack([store(_shared_words(entries, bounds, n, waves)) for n in range(waves)])
-        candidates = (
-            shared.groupBy("a", "b", "extra")
-            .agg(F.sum("count").alias("shared"))
-            .where("shared > extra")
-            .select("a", "b")
-        )
+        candidates = _candidates(firsts, settled, bounds, waves, store)
         matched = settled.union(_later_matches(candidates, lines, bounds, store))
         kept = firsts.join(broadcast_if_small(matched), "line", "left_anti")
         removed = materialize(_numbers_removed(lines, kept))
@@ -129,7 +121,8 @@ def _word_sets(docs: DataFrame) -> DataFrame:
 
 def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
     """One row with one array: for each counter, the rounded logarithm of its words' lines."""
-    uses = lines.selectExpr("explode(words) AS word").selectExpr(f"word & {counters - 1} AS counter")
+    words = lines.selectExpr("explode(words) AS word")
+    uses = words.selectExpr(f"word & {counters - 1} AS counter")
     counts = uses.union(lines.sparkSession.range(counters)).groupBy("counter").count()
     in_order = "sort_array(collect_list(counter * 128 + least(int(3 * log2(count)), 127)))"
     return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS classes")
@@ -187,26 +180,48 @@ def _crowd_pairs(firsts: DataFrame, store: Store) -> DataFrame:
     return pairs.where("a <> b").distinct()
 
 
-def _shared_words(entries: DataFrame, bounds: _Bounds, wave: int, waves: int) -> DataFrame:
-    """Count the prefix words of one wave that two lines share, where all filters allow a match."""
+def _candidates(
+    firsts: DataFrame, settled: DataFrame, bounds: _Bounds, waves: int, store: Store
+) -> DataFrame:
+    """The pairs ``(a, b)`` that pass all filters and whose later line is not yet ``settled``."""
+    flags = broadcast_if_small(settled).withColumn("settled", F.lit(True))
+    entries = firsts.join(flags, "line", "left").fillna({"settled": False})
+    uses = entries.where("settled").selectExpr("explode(prefix) AS word").groupBy("word").count()
+    crowded = broadcast_if_small(store(uses.where(f"count >= {CROWD}").toDF("word", "crowd")))
+    shared = stack(
+        store(_shared_words(entries, crowded, bounds, f"pmod(word, {waves}) = {wave}"))
+        for wave in range(waves)
+    )
+    totals = shared.groupBy("a", "b", "extra").agg(F.sum("count").alias("shared"))
+    return totals.where("shared > extra").select("a", "b")
+
+
+def _shared_words(entries: DataFrame, crowded: DataFrame, bounds: _Bounds, wave: str) -> DataFrame:
+    """Count the prefix words of one wave that two lines share, where all filters allow a match.
+
+    On a word that a crowd of settled lines has, those take a lane of their own, which only open
+    lines visit. So the members of a crowd never even meet inside the join.
+    """
 
     def postings(prefix: str) -> DataFrame:
         listed = entries.selectExpr("*", f"posexplode({prefix}) AS (position, word)")
-        return listed.where(f"pmod(word, {waves}) = {wave}").drop("prefix")
+        return listed.where(wave).drop("prefix").join(crowded, "word", "left")
 
     sizes, extra = "x.size + y.size", bounds.extra("y.size")
     differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in BITMAPS)
     filters = [
-        "x.word = y.word",
+        "x.word = y.word AND x.lane = y.lane",
         "y.size < x.size OR y.size = x.size AND y.line < x.line",
         f"y.size * {bounds.bottom}L >= x.size * {bounds.top}L",
         bounds.reached(f"shiftright({sizes} - ({differing}), 1)", sizes),
         bounds.reached(f"least(x.size - x.position, y.size - y.position) + {extra}", sizes),
         "NOT x.settled AND x.doc >= y.doc OR NOT y.settled AND y.doc >= x.doc",
     ]
-    larger = postings("prefix").alias("x")
-    smaller = postings(f"slice(prefix, 1, {bounds.prefix_as_smaller('size')})").alias("y")
-    pairs = larger.join(smaller, [F.expr(condition) for condition in filters])
+    larger = postings("prefix").selectExpr("*", "int(settled AND crowd IS NOT NULL) AS lane")
+    smaller = postings(f"slice(prefix, 1, {bounds.prefix_as_smaller('size')})").selectExpr(
+        "*", "explode(if(settled OR crowd IS NULL, array(0), array(0, 1))) AS lane"
+    )
+    pairs = larger.alias("x").join(smaller.alias("y"), [F.expr(test) for test in filters])
     named = pairs.selectExpr("x.line AS a", "y.line AS b", f"{extra} AS extra")
     return named.groupBy("a", "b", "extra").count()
 
