@@ -2,11 +2,12 @@
 
 import json
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,11 +19,13 @@ from landfall.llm.batches import (
     slices,
     split_words,
     sum_per_text,
+    utf8_bytes,
 )
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 650_000
+ENDINGS, LATIN_WORD = ".,;:!?", "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 WORDS_PER_CALL = 2_000
 
 
@@ -37,10 +40,14 @@ def token_pieces(
     null id or one that repeats another. The tokenizer's file is read here and sent to the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder_class = WordEncoder if _ignores_spacing(definition) else TextEncoder
+    encoder_class = WordEncoder if _encodes_by_word(definition) else TextEncoder
+    # A Python worker keeps a broadcast value from task to task, and so the words it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_class(definition)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_class(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             for run in slices(batch["text"], encoder.slice_bytes):
                 ids, bounds = encoder.encode(batch["text"][run].fill_null(""))
@@ -79,49 +86,67 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once, for a tokenizer to which spaces only part words.
+    """Encodes each distinct word once, whatever its case and the punctuation after it.
 
-    The ids are the same, and a corpus has several times fewer distinct words than words.
+    That gives the same ids for a tokenizer that lower-cases, drops white space and splits off
+    punctuation. A corpus has far fewer distinct words than words.
     """
 
-    slice_bytes = 1 << 22
+    slice_bytes = 1 << 21
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        words, known = split_words(texts), len(self._known)
-        merged = pa.concat_arrays([self._known, words.vocabulary.cast(pa.string())])
-        numbered = merged.dictionary_encode()
-        self._known = numbered.dictionary
-        self._learn(self._known[known:])
-
-        entries = numbered.indices.to_numpy()[known:][words.codes]
-        counts = self._counts[entries]
-        ids = self._ids[ranges(bounds_of(self._counts)[entries], counts)]
+        words = split_words(texts)
+        parts = pa.concat_arrays(_stems_and_endings(words.vocabulary)).dictionary_encode()
+        entries = self._entries(parts.dictionary.tolist())[parts.indices.to_numpy()]
+        ids, counts = _gather(self._ids, self._bounds, entries.reshape(2, -1).T.ravel())
+        ids, counts = _gather(ids, bounds_of(counts)[::2], words.codes)
         return ids, bounds_of(sum_per_text(counts, words.bounds))
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, counts = [self._ids], [self._counts]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].tolist()
+    def _entries(self, parts: list[str]) -> np.ndarray:
+        """Where the ids of each distinct part are remembered, after encoding the new ones."""
+        if len(self._known) > REMEMBERED_WORDS:
+            self._forget()
+        new = [part for part in parts if part not in self._known]
+        ids, counts = [self._ids], [np.diff(self._bounds)]
+        for first in range(0, len(new), WORDS_PER_CALL):
+            some = new[first : first + WORDS_PER_CALL]
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, TOKEN))
             counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(counts))
+        self._known.update(zip(new, count(len(self._known))))
+        return np.fromiter(map(self._known.get, parts), np.int64)
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._ids, self._counts = np.zeros(0, TOKEN), np.zeros(0, np.int64)
+        self._known: dict[str, int] = {}
+        self._ids, self._bounds = np.zeros(0, TOKEN), np.zeros(1, np.int64)
+
+
+def _stems_and_endings(words: pa.Array) -> list[pa.Array]:
+    """Latin words in lower case, and their final punctuation. Any other word is left whole."""
+    trimmed = pc.ascii_rtrim(words, ENDINGS)
+    is_latin = pc.match_substring_regex(trimmed, LATIN_WORD)
+    stems = pc.if_else(is_latin, pc.ascii_lower(trimmed), words)
+    data, bounds = utf8_bytes(words)
+    lengths = np.diff(bounds) - pc.binary_length(stems).to_numpy()
+    endings = as_binary(data[ranges(bounds[1:] - lengths, lengths)], bounds_of(lengths))
+    return [stems.cast(pa.string()), endings.cast(pa.string())]
+
+
+def _gather(ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The chosen runs of ids, end to end, and the length of each."""
+    counts = np.diff(bounds)[chosen]
+    return ids[ranges(bounds[chosen], counts)], counts
 
 
-def _ignores_spacing(definition: str) -> bool:
-    """Whether the tokenizer marks word ends itself and drops the white space between words."""
+def _encodes_by_word(definition: str) -> bool:
+    """Whether the tokenizer marks word ends itself, and treats a probe as ``WordEncoder`` needs."""
     if not json.loads(definition)["model"].get("end_of_word_suffix"):
         return False
-    probe = pa.array([" One  two,\tthree's\n\n4\r5\x0b.\x0c(six) "])
-    whole, by_word = (kind(definition).encode(probe)[0] for kind in (TextEncoder, WordEncoder))
-    return np.array_equal(whole, by_word)
+    probe = pa.array([" One  TWO,\tthree's\n\n4\r5\x0b.\x0c(six) Été?! a; b: c... "])
+    encoder = WordEncoder(definition)
+    return np.array_equal(encoder.encode(probe)[0], TextEncoder.encode(encoder, probe)[0])
