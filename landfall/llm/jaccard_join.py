@@ -18,11 +18,12 @@ from landfall.llm.batches import per_text
 from landfall.llm.documents import IDENTITY, NO_ID, identified, join_findings, unpack, whole_row
 from landfall.llm.lsh_forest import DIGIT_BYTES, LINKS, Forest
 from landfall.operators.components import connected_components
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.rows import first_per_key, stack
 from landfall.sources.scratch import Store, materialize, workspace
 
 # A block has about so many shingles or so many members, whichever it reaches first.
-BLOCK_SHINGLES, BLOCK_MEMBERS = 1 << 20, 512
+BLOCK_SHINGLES, BLOCK_MEMBERS = 1 << 20, 256
 
 
 def join_similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -64,7 +65,8 @@ def _linked_documents(docs: DataFrame, forest: Forest) -> DataFrame:
             .withColumn("member", F.monotonically_increasing_id())
         )
         leaves = store(_sorted_tries(members, forest, store))
-        links = _search(leaves, store(_shingle_sets(docs, members, leaves, forest)), forest, store)
+        sets = store(_shingle_sets(docs, members, leaves, forest, store))
+        links = _search(leaves, sets, forest, store)
 
         components = connected_components(links.selectExpr("member AS a", "root AS b"))
         counts = links.groupBy("member").agg(F.sum("links").alias("links"))
@@ -93,7 +95,8 @@ def _sorted_tries(members: DataFrame, forest: Forest, store: Store) -> DataFrame
         .selectExpr("tree", "label", "member", "size", _node(forest.shortest_prefix()))
     )
     forks = store(leaves.groupBy("node").count().where("count > 1").select("node"))
-    return leaves.join(forks, "node", "left_semi").drop("node").sortWithinPartitions("tree", "label")
+    meeting = leaves.join(broadcast_if_small(forks), "node", "left_semi")
+    return meeting.drop("node").sortWithinPartitions("tree", "label")
 
 
 def _node(depth: int) -> str:
@@ -101,12 +104,11 @@ def _node(depth: int) -> str:
 
 
 def _shingle_sets(
-    docs: DataFrame, members: DataFrame, leaves: DataFrame, forest: Forest
+    docs: DataFrame, members: DataFrame, leaves: DataFrame, forest: Forest, store: Store
 ) -> DataFrame:
     """What verification needs of each member that has a leaf."""
-    wanted = members.join(leaves.select("member").distinct(), "member").select(
-        "first.*", "member", "copies", "signature"
-    )
+    with_leaves = members.join(leaves.select("member").distinct(), "member")
+    wanted = store(with_leaves.select("first.*", "member", "copies", "signature"))
     texts = identified(docs, "text").join(wanted, IDENTITY).dropDuplicates(["member"])
     shingles = per_text(forest.shingle_sets, "shingles binary")["shingles"]
     return texts.select("member", "copies", "signature", shingles.alias("shingles"))
@@ -136,10 +138,11 @@ def _new_links(
         .agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
     )
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))) / BLOCK_SHINGLES
-    blocks = store(visits.groupBy("anchor").agg(F.ceil(load).alias("blocks")))
+    blocks = visits.groupBy("anchor").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
     tiles = (
-        visits.join(blocks, "anchor")
-        .join(sets, "member")
+        sets.join(broadcast_if_small(visits.drop("size")), "member")
+        .join(store(blocks), "anchor", "left")
+        .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
