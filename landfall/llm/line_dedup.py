@@ -27,12 +27,19 @@ WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 PLACE = [*IDENTITY, "line_no"]
 # A word is a hash of this many bits, which leaves room above it for its frequency class.
 WORD_BITS = 56
-BITMAPS = ["bitmap_0", "bitmap_1"]
+# Each word flips one bit of 128. These are the two halves laid over each other, and the upper one.
+BITMAPS = {
+    "folded": "shiftleft(1L, int(word & 63))",
+    "upper": "shiftleft(shiftright(word, 6) & 1, int(word & 63))",
+}
 WORDS_PER_EXTRA = 64
 CROWD, CROWD_KEYS, LEADERS = 16, 3, 6
-# The table of frequency classes is a subquery that does not depend on the row.
-SUBQUERY_IN_LAMBDA = {
-    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+SETTINGS = {
+    # The table of frequency classes is a subquery that does not depend on the row.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # The working tables hold hashes, on which dictionaries and hard compression only cost time.
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 
@@ -54,11 +61,10 @@ def remove_similar_lines(
     document, not a repeat.
     """
     bounds = _Bounds(threshold)
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession) as store, defaults(docs.sparkSession, SETTINGS):
         lines = store(_word_sets(docs))
         classes = store(_frequency_classes(lines, counters))
-        with defaults(docs.sparkSession, SUBQUERY_IN_LAMBDA):
-            firsts = store(_first_of_each_set(lines, classes, counters, bounds))
+        firsts = store(_first_of_each_set(lines, classes, counters, bounds))
 
         settled = _later_matches(_crowd_pairs(firsts, store), lines, bounds, store)
         candidates = _candidates(firsts, settled, bounds, waves, store)
@@ -138,7 +144,10 @@ def _first_of_each_set(
         return F.shiftleft(F.coalesce(own.cast("long"), F.lit(0)), WORD_BITS).bitwiseOR(word)
 
     by_rarity = F.transform("words", with_class)
-    bitmaps = [f"{_bitmap(part)} AS {name}" for part, name in enumerate(BITMAPS)]
+    bitmaps = [
+        f"aggregate(words, 0L, (bits, word) -> bits ^ {flip}) AS {name}"
+        for name, flip in BITMAPS.items()
+    ]
     prefix = f"slice(words, 1, {bounds.prefix_as_larger('size(words)')})"
     described = lines.withColumn("words", F.sort_array(by_rarity)).selectExpr(
         "line",
@@ -153,14 +162,6 @@ def _first_of_each_set(
     return firsts.drop("digest")
 
 
-def _bitmap(part: int) -> str:
-    """64 bits of a line's bitmap, in which each word flips the one bit that its hash names."""
-    width = 64 * len(BITMAPS)
-    flips = (f"shiftleft(1L, {bit % 64})" if bit // 64 == part else "0L" for bit in range(width))
-    flip = f"get(array({', '.join(flips)}), int(word & {width - 1}))"
-    return f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})"
-
-
 def _crowd_pairs(firsts: DataFrame, store: Store) -> DataFrame:
     """Pair the lines whose prefixes end like many others' with a few of the earliest of those."""
     endings = ", ".join(
@@ -208,18 +209,24 @@ def _shared_words(entries: DataFrame, crowded: DataFrame, bounds: _Bounds, wave:
         return listed.where(wave).drop("prefix").join(crowded, "word", "left")
 
     sizes, extra = "x.size + y.size", bounds.extra("y.size")
-    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in BITMAPS)
+    upper = "x.upper ^ y.upper"
+    differing = f"bit_count({upper}) + bit_count({upper} ^ x.folded ^ y.folded)"
     filters = [
-        "x.word = y.word AND x.lane = y.lane",
+        "x.lane = y.lane",
         "y.size < x.size OR y.size = x.size AND y.line < x.line",
         f"y.size * {bounds.bottom}L >= x.size * {bounds.top}L",
         bounds.reached(f"shiftright({sizes} - ({differing}), 1)", sizes),
         bounds.reached(f"least(x.size - x.position, y.size - y.position) + {extra}", sizes),
         "NOT x.settled AND x.doc >= y.doc OR NOT y.settled AND y.doc >= x.doc",
     ]
-    larger = postings("prefix").selectExpr("*", "int(settled AND crowd IS NOT NULL) AS lane")
-    smaller = postings(f"slice(prefix, 1, {bounds.prefix_as_smaller('size')})").selectExpr(
-        "*", "explode(if(settled OR crowd IS NULL, array(0), array(0, 1))) AS lane"
+    # One key for word and lane together lets Spark sort by radix.
+    larger = postings("prefix").selectExpr(
+        "*", "2L * word + int(settled AND crowd IS NOT NULL) AS lane"
+    )
+    smaller = (
+        postings(f"slice(prefix, 1, {bounds.prefix_as_smaller('size')})")
+        .selectExpr("*", "explode(if(settled OR crowd IS NULL, array(0), array(0, 1))) AS side")
+        .selectExpr("*", "2L * word + side AS lane")
     )
     pairs = larger.alias("x").join(smaller.alias("y"), [F.expr(test) for test in filters])
     named = pairs.selectExpr("x.line AS a", "y.line AS b", f"{extra} AS extra")
