@@ -37,8 +37,10 @@ def join_similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     than a shingle is one shingle. A null or blank text is linked with nothing. Null ids come last,
     and a class of only those has a null id. Rows with the same id and text are one document.
     """
+    # With nullif, Spark would carry the texts through the join even for a caller who drops them.
+    first = "coalesce(leader.doc, doc)"
     results = {
-        "class_id": f"nullif(coalesce(leader.doc, doc), {NO_ID})",
+        "class_id": f"if({first} = {NO_ID}, NULL, {first})",
         "n_links": "coalesce(links, 0)",
         "is_duplicate": "coalesce(leader <> struct(doc, variant), false)",
     }

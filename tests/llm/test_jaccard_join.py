@@ -10,7 +10,8 @@ import pytest
 from landfall.llm import jaccard_join
 from landfall.llm.jaccard_join import drop_near_duplicates, join_similar_documents
 from landfall.llm.lsh_forest import DIGIT, Forest
-from tests.llm.corpus import by_id, numbered, odd_documents, odd_results, prose, words
+from landfall.sources.scratch import materialize
+from tests.llm.corpus import by_id, numbered, odd_documents, odd_results, plan_of, prose, words
 
 
 def brute_force(texts):
@@ -71,6 +72,11 @@ def test_odd_rows(spark):
     assert all(row[-3:] == (row.doc_id, 0, False) for row in rows.values() if not row.n_links)
 
 
+def test_texts_that_the_caller_drops_are_not_shuffled(spark):
+    classes = join_similar_documents(materialize(numbered(spark, ["a", "a"]))).drop("text")
+    assert "AS row#" not in plan_of(classes)
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = odd_documents(spark).where("NOT source <=> 'long'")
     kept = drop_near_duplicates(docs)
