@@ -4,8 +4,9 @@ The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) in DataFrame operations only.
 every line ordered by rarity, two similar lines must share one of their first few. Pairs that do
 are thinned by their lengths, by the positions of the shared word and by a bitmap of their words
 (Sandes, Teodoro and Melo, 2020). Long lines, for which a bitmap says little, must share several
-words of a longer prefix (Wang, Li and Feng, 2012). No filter can lose a match, and what passes
-them is verified.
+words of a longer prefix (Wang, Li and Feng, 2012). The filters see each distinct word as a 32-bit
+code. Words with one code only add candidates, so no filter can lose a match, and what passes them
+is verified on the words' 64-bit hashes.
 
 A line needs only one earlier match to go. So crowds of near copies are first tried against a few
 of their earliest members, and only lines that are still open then ask for all their candidates.
@@ -25,17 +26,17 @@ from landfall.sources.scratch import Store, materialize, workspace
 # Naming a-z first spares most characters the slower look-up of their category.
 WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 PLACE = [*IDENTITY, "line_no"]
-# A word is a hash of this many bits, which leaves room above it for its frequency class.
-WORD_BITS = 56
+CODE_BITS = 32
 # Each word flips one bit of 128. These are the two halves laid over each other, and the upper one.
+# A shift takes only the lowest six bits of its distance.
 BITMAPS = {
-    "folded": "shiftleft(1L, int(word & 63))",
-    "upper": "shiftleft(shiftright(word, 6) & 1, int(word & 63))",
+    "folded": "bits ^ shiftleft(1L, word)",
+    "upper": "if(word & 64 = 0, bits, bits ^ shiftleft(1L, word))",
 }
 WORDS_PER_EXTRA = 64
 CROWD, CROWD_KEYS, LEADERS = 16, 3, 6
 SETTINGS = {
-    # The table of frequency classes is a subquery that does not depend on the row.
+    # The rarity table is a subquery that does not depend on the row.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # The working tables hold hashes, on which dictionaries and hard compression only cost time.
     "parquet.enable.dictionary": "false",
@@ -60,11 +61,11 @@ def remove_similar_lines(
     of any length are compared whole. Null ids come last; rows with the same id and text are one
     document, not a repeat.
     """
-    bounds = _Bounds(threshold)
+    bounds, counter_bits = _Bounds(threshold), max(counters - 1, 1).bit_length()
     with workspace(docs.sparkSession) as store, defaults(docs.sparkSession, SETTINGS):
         lines = store(_word_sets(docs))
-        classes = store(_frequency_classes(lines, counters))
-        firsts = store(_first_of_each_set(lines, classes, counters, bounds))
+        rarity = store(_rarity_table(lines, counter_bits))
+        firsts = store(_first_of_each_wording(lines, rarity, counter_bits, bounds))
 
         settled = _later_matches(_crowd_pairs(firsts, store), lines, bounds, store)
         candidates = _candidates(firsts, settled, bounds, waves, store)
@@ -112,9 +113,7 @@ class _Bounds:
 
 def _word_sets(docs: DataFrame) -> DataFrame:
     """Each line that has a word: its ``PLACE``, its distinct ``words`` and a number ``line``."""
-    hashed = f"""transform(
-        regexp_extract_all(lower(content), r'{WORD}', 0),
-        word -> shiftrightunsigned(xxhash64(word), {64 - WORD_BITS}))"""
+    hashed = f"transform(regexp_extract_all(lower(content), r'{WORD}', 0), word -> xxhash64(word))"
     return (
         identified(docs, "text")
         .selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, content)")
@@ -125,38 +124,48 @@ def _word_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
-    """One row with one array: for each counter, the rounded logarithm of its words' lines."""
+def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with one array: for each counter, the bits to flip to turn it into its rank.
+
+    A word's counter is the leading bits of its code. With those replaced by the counter's rank
+    among all, by its words' lines, codes sort by rarity and are as distinct as they were.
+    """
+    counters, rest = 1 << counter_bits, CODE_BITS - counter_bits
     words = lines.selectExpr("explode(words) AS word")
-    uses = words.selectExpr(f"word & {counters - 1} AS counter")
-    counts = uses.union(lines.sparkSession.range(counters)).groupBy("counter").count()
-    in_order = "sort_array(collect_list(counter * 128 + least(int(3 * log2(count)), 127)))"
-    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS classes")
+    used = words.groupBy(F.shiftrightunsigned(F.hash("word"), rest).alias("counter")).count()
+    counts = lines.sparkSession.range(counters).toDF("counter").join(used, "counter", "left")
+    by_count = f"sort_array(collect_list(coalesce(count, 0) * {counters} + counter))"
+    signed_rank = f"entry % {counters} - {counters // 2}"
+    flips = f"shiftleft(int((entry DIV {counters}) ^ ({signed_rank})), {rest})"
+    return (
+        counts.selectExpr(f"posexplode({by_count}) AS (rank, entry)")
+        .selectExpr(f"sort_array(collect_list(entry % {counters} * {counters} + rank)) AS ranks")
+        .selectExpr(f"transform(ranks, entry -> {flips}) AS flips")
+    )
 
 
-def _first_of_each_set(
-    lines: DataFrame, classes: DataFrame, counters: int, bounds: _Bounds
+def _first_of_each_wording(
+    lines: DataFrame, rarity: DataFrame, counter_bits: int, bounds: _Bounds
 ) -> DataFrame:
-    """The earliest line of each distinct word set, with its ``size``, ``prefix`` and bitmap."""
+    """The earliest of the lines with one list of words: its ``size``, ``prefix`` and bitmap."""
 
-    def with_class(word: Column) -> Column:
-        own = F.get(classes.scalar(), word.bitwiseAND(counters - 1).cast("int"))
-        return F.shiftleft(F.coalesce(own.cast("long"), F.lit(0)), WORD_BITS).bitwiseOR(word)
+    def ranked(word: Column) -> Column:
+        flips = F.get(rarity.scalar(), F.shiftrightunsigned(word, CODE_BITS - counter_bits))
+        # Spark sorts an array without boxing only if it knows that no element is null.
+        return F.coalesce(flips.bitwiseXOR(word), F.lit(0))
 
-    by_rarity = F.transform("words", with_class)
     bitmaps = [
-        f"aggregate(words, 0L, (bits, word) -> bits ^ {flip}) AS {name}"
-        for name, flip in BITMAPS.items()
+        f"aggregate(codes, 0L, (bits, word) -> {flipped}) AS {name}"
+        for name, flipped in BITMAPS.items()
     ]
-    prefix = f"slice(words, 1, {bounds.prefix_as_larger('size(words)')})"
-    described = lines.withColumn("words", F.sort_array(by_rarity)).selectExpr(
+    codes = F.transform("words", lambda word: F.hash(word))
+    described = lines.withColumn("codes", F.sort_array(F.transform(codes, ranked))).selectExpr(
         "line",
         *PLACE,
         "xxhash64(words) AS digest",
         "size(words) AS size",
         *bitmaps,
-        # Words that collide in a shorter hash only add candidates.
-        f"transform({prefix}, word -> hash(word)) AS prefix",
+        f"slice(codes, 1, {bounds.prefix_as_larger('size(words)')}) AS prefix",
     )
     firsts = first_per_key(described, ["digest", "size", *BITMAPS], PLACE)
     return firsts.drop("digest")
@@ -252,5 +261,5 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, store: S
 def _numbers_removed(lines: DataFrame, kept: DataFrame) -> DataFrame:
     """Per document that loses any, the numbers of its lines that are not among the kept ones."""
     marked = stack([lines.select(*PLACE), kept.selectExpr(*IDENTITY, "line_no AS kept_no")])
-    numbers = F.expr("sort_array(array_except(collect_list(line_no), collect_list(kept_no)))")
+    numbers = F.expr("sort_array(array_except(collect_set(line_no), collect_list(kept_no)))")
     return marked.groupBy(*IDENTITY).agg(numbers.alias("removed")).where("size(removed) > 0")
