@@ -10,8 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.catalog import QUERIES
-from landfall.jobs import build, corrections, dashboard, incremental, publish
+from landfall.jobs import build, corrections, dashboard, incremental, monthly, publish
+from landfall.jobs.changes import diff_lakes
+from landfall.jobs.channels import consolidate_arrivals
 from landfall.jobs.landing import LandingTable
+from landfall.jobs.relabel import relabel_lake
+from landfall.models.gap_filling import fill_temperature_gaps
 from landfall.quality import quarantine
 from landfall.quality.audit import audit_lake
 from landfall.quality.checks import raise_on_failures
@@ -61,6 +65,7 @@ def line_range(text: str) -> range:
     return range(start, stop)
 
 
+CHANNEL_OPTIONS = ("arrivals", "sas-files", "extracts")
 LABEL_OPTIONS = ("country-lines", "port-lines")
 FILE_OPTIONS = (*LABEL_OPTIONS, "multiline")
 BUILD_OPTIONS = (*FILE_OPTIONS, "mode", "strict")
@@ -75,6 +80,7 @@ OPTIONS = {
     "extracts": {"help": "analysts' CSV extracts"},
     "files": {"help": "file, folder or glob to read"},
     "lake": {"help": "root folder of the lake"},
+    "old-lake": {"help": "root folder of an earlier build of the lake"},
     "snapshot": {"help": "folder with the raw sources as Parquet tables"},
     "output": {"help": "folder that the job writes to"},
     "mode": {"choices": SAVE_MODES, "default": "error", "help": "what to do about stored tables"},
@@ -210,11 +216,47 @@ def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("append", "arrivals", "lake", "delivery")
 def _append(spark: SparkSession, args: Arguments) -> None:
-    """Extend a lake's fact and arrival dimensions with a delivery, and renew its stored report."""
+    """Extend a lake's fact and arrival dimensions with a delivery, and check the lake."""
+    monthly.extend_lake(Lake(spark, args.lake), args.arrivals, args.delivery)
+
+
+@command("withdraw", "lake", "delivery")
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take a wrongly loaded delivery out of the lake, also from under later ones."""
+    changed = monthly.withdraw_delivery(Lake(spark, args.lake), args.delivery)
+    logger.info("%d arrivals changed", changed.count())
+
+
+@command("diff", "old-lake", "lake", "output", optional=["overwrite"])
+def _diff(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the rows to remove from and add to an older build, and count the changed arrivals."""
+    old, new = Lake(spark, args.old_lake), Lake(spark, args.lake)
+    changed = diff_lakes(old, new, args.output, _write_mode(args))
+    return changed.groupBy("table_name", "change").count().orderBy("table_name", "change")
+
+
+@command("consolidate", *CHANNEL_OPTIONS, "labels", "lake", optional=[*LABEL_OPTIONS, "mode"])
+def _consolidate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load one star from Parquet arrivals, SAS files and extracts, and show each one's part."""
+    sources, lake = _sources(spark, args), Lake(spark, args.lake)
+    files, lines = sas.read_sas_files(spark, args.sas_files), read_lines(spark, args.extracts)
+    inputs = sources.arrivals, files, lines, sources.label_lines
+    result = consolidate_arrivals(*inputs, lake, _build_options(args))
+    return result.arrivals_by_country.orderBy("number_of_arrivals", ascending=False)
+
+
+@command("relabel", *SOURCES, "lake", "output", optional=[*FILE_OPTIONS, "overwrite"])
+def _relabel(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a new label file to the lookups, the reports, the quarantine and the enriched table."""
     lake = Lake(spark, args.lake)
-    incremental.append_delivery(_sources(spark, args).arrivals, lake, args.delivery)
-    if lake.is_complete("dim_countries"):
-        build.store_report(lake, "overwrite")
+    totals = relabel_lake(_sources(spark, args), lake, args.output, _write_mode(args))
+    return totals.orderBy("total", ascending=False)
+
+
+@command("fill-gaps", "temperatures", "output", optional=["multiline", "overwrite"])
+def _fill_gaps(spark: SparkSession, args: Arguments) -> None:
+    """Write each site's monthly temperatures with the missing months estimated."""
+    fill_temperature_gaps(_sources(spark, args).temperatures, args.output, _write_mode(args))
 
 
 @command("load-daily", "arrivals", "output", "last-day")

@@ -24,6 +24,7 @@ from landfall.quality.checks import (
 from landfall.reports.star import stored_arrivals_by_country
 from landfall.schemas import LAKE_TABLES
 from landfall.sources import filesystem
+from landfall.sources.delivery_log import BUILT, Delivery, DeliveryLog
 from landfall.sources.labels import report_malformed_lines
 from landfall.sources.lake import SAVE_MODES, Lake
 from landfall.sources.parquet import stage_table
@@ -119,7 +120,21 @@ def save_tables(
     planned = plan_tables(sources, *tables)
     if set(tables) & set(LOOKUP_TABLES):
         report_malformed_lines(sources.label_lines, options.strict)
-    return lake.save(planned, options.mode)
+    written = lake.save(planned, options.mode)
+    if set(tables) & set(ARRIVAL_TABLES):
+        log = DeliveryLog(lake)
+        # A resumed run may find the tables of one that stopped before it could note them.
+        if set(written) & set(ARRIVAL_TABLES) or not log.events:
+            log.record(BUILT, describe_delivery(sources, "build"))
+    return written
+
+
+def describe_delivery(sources: Sources, name: str) -> Delivery:
+    """The arrivals of the sources, as the lake's delivery log remembers them."""
+    if not isinstance(sources, DeliveredFiles):
+        return Delivery(name)
+    path = filesystem.qualified(sources.spark, sources.paths.arrivals)
+    return Delivery(name, path, sources.arrivals.count())
 
 
 def temporary_lake(sources: Sources, *tables: str, partitioned: bool = False) -> Lake:

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.jobs import corrections, publish
+from landfall.jobs import channels, corrections, publish
 from landfall.jobs.build import temporary_lake
 from landfall.plans.star import extract_facts
+from landfall.sources.lake import Lake
 from landfall.sources.raw import Snapshot
 from landfall.sources.scratch import scratch_path
 
@@ -63,6 +64,14 @@ def airports_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, "airports_stats")
 
 
+def consolidate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals by month and country from Parquet, SAS files and extracts, with each one's part."""
+    raw = Snapshot(spark, data_dir)
+    delivered = raw.arrivals, raw.table("sas_files"), raw.table("extract_lines")
+    result = channels.consolidate_arrivals(*delivered, raw.label_lines, Lake.temporary(spark))
+    return result.arrivals_by_country
+
+
 def extract_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with real dates from the good lines of the analysts' extracts; not stored."""
     return extract_facts(Snapshot(spark, data_dir).table("extract_lines"))

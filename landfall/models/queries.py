@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.models import destination, flows, forecast, linkage, places, segments, stay_length
+from landfall.models import (
+    destination,
+    flows,
+    forecast,
+    gap_filling,
+    linkage,
+    places,
+    segments,
+    stay_length,
+)
 from landfall.sources.raw import Snapshot
+from landfall.sources.scratch import scratch_path
 
 
 def link_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +59,9 @@ def destination_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's forecast and actual arrivals on the last 28 days of the data."""
     return forecast.forecast_arrivals(Snapshot(spark, data_dir).arrivals).predictions
+
+
+def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every month that a temperature site has missed or that is held out."""
+    temperatures = Snapshot(spark, data_dir).temperatures
+    return gap_filling.fill_temperature_gaps(temperatures, scratch_path(spark)).predictions

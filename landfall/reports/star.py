@@ -20,24 +20,28 @@ GROUP BY f.year, f.month, c.country
 """
 
 
-def arrivals_by_country(fact: DataFrame, immigrants: DataFrame, countries: DataFrame) -> DataFrame:
+def arrivals_by_country(
+    fact: DataFrame, immigrants: DataFrame, countries: DataFrame, *split_by: str
+) -> DataFrame:
     """Arrivals by year, month and country of residence; an unknown residence is a null country.
 
     An id counts once for each of its traveller rows. Those are counted per id and residence
-    before the join, so an id with very many rows cannot swamp one task.
+    before the join, so an id with very many rows cannot swamp one task. ``split_by`` names further
+    columns of the fact to group by.
     """
     residences = (
         immigrants.where("cic_id IS NOT NULL")
         .groupBy("cic_id", "res")
         .agg(F.count("*").alias("travellers"))
     )
-    arrivals = fact.select("cic_id", "year", "month").join(residences, "cic_id", "left")
-    by_code = arrivals.groupBy("year", "month", "res").agg(
+    groups = "year", "month", *split_by
+    arrivals = fact.select("cic_id", *groups).join(residences, "cic_id", "left")
+    by_code = arrivals.groupBy(*groups, "res").agg(
         F.expr("sum(coalesce(travellers, 1)) AS arrivals")
     )
     return (
         join_numeric_code(by_code, "res", countries, "country")
-        .groupBy("year", "month", "country")
+        .groupBy(*groups, "country")
         .agg(F.sum("arrivals").alias("number_of_arrivals"))
     )
 

@@ -13,6 +13,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same from any working directory."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)

@@ -130,6 +130,13 @@ class Lake:
         self._written_schemas.update({name: tables[name].schema for name in names})
         return names
 
+    def refuse_stored(self, tables: Sequence[str]) -> None:
+        """Raise ``FileExistsError`` if the lake has any of the tables."""
+        if existing := sorted(set(tables) & set(self.table_names())):
+            raise FileExistsError(
+                f"{self.root} already holds {', '.join(existing)}; use the mode overwrite or resume"
+            )
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         write_table(rows, self.path(table), mode, self._partitioning(table, rows.schema))
         self._keep_readable(table, rows.schema)
@@ -159,12 +166,9 @@ class Lake:
             raise ValueError(f"unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
         if mode == "resume":
             return [name for name in names if not self.is_complete(name)]
-        existing = sorted(set(names) & set(self.table_names()))
-        if existing and mode == "error":
-            raise FileExistsError(
-                f"{self.root} already holds {', '.join(existing)}; use the mode overwrite or resume"
-            )
+        if mode == "error":
+            self.refuse_stored(names)
         # Should this run stop, its restart must not take the old tables for finished ones.
-        for name in existing:
+        for name in set(names) & set(self.table_names()):
             filesystem.write_text(self.spark, filesystem.child(self.path(name), STALE_MARKER), "")
         return names
