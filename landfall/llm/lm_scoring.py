@@ -5,8 +5,13 @@ are summed. The network learns from the corpus itself: in every epoch each task
 its own documents, and Spark averages the copies.
 
 Frequent words are tokens of their own. Any other word is the token of its last byte, which keeps
-endings and punctuation visible, and then pays for spelling out its other bytes. Without that cost,
-a text of nothing but unknown words would be the most predictable of all.
+endings and punctuation visible, and then pays for being that word among all of the token's class:
+
+    P(word | class) = (count + distinct * P(spelling)) / (total + distinct)
+
+That is Witten-Bell smoothing, with the class's distinct and total words in the corpus. It leaves a
+word that was never seen only its spelling. The counts of all words stay in a Spark table. For a
+text of the corpus, ``count`` is without the text's own words, or junk would vouch for itself.
 """
 
 from collections.abc import Iterator
@@ -16,22 +21,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import (
+    Words,
     as_binary,
     as_lists,
+    owners,
     per_text,
     slices,
     split_words,
     sum_per_text,
     utf8_bytes,
 )
-from landfall.llm.documents import unpack, whole_row
+from landfall.llm.documents import IDENTITY, identified, join_findings, unpack
 from landfall.llm.frequent import most_frequent
 from landfall.llm.window_network import Network
-from landfall.sources.scratch import workspace
+from landfall.sources.scratch import Store, materialize, workspace
 
 # After the edge token come the 256 tokens for last bytes, and then the frequent words.
 FIRST_BYTE, FIRST_WORD = 1, 257
@@ -42,46 +49,79 @@ COUNTING_BYTES = 1 << 24
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``words``, and the log-probability of each byte in ``spelling`` the others."""
+    """The frequent ``words``, and what is known of the others without looking them up.
+
+    That is the log-probability of each byte in their ``spelling``, and each class's ``distinct``
+    and ``total`` words. An empty class counts one distinct word, so that it only spells.
+    """
 
     words: pa.Array
     spelling: np.ndarray
-
-    @classmethod
-    def of(cls, words: list[str]) -> "Vocabulary":
-        """Learn the spelling from the words as types. A space marks the end of a word."""
-        data = np.frombuffer(" ".join([*words, ""]).encode(), np.uint8)
-        counts = np.bincount(data, minlength=256) + 1
-        return cls(pa.array(words, pa.string()), np.log(counts / counts.sum()))
+    distinct: np.ndarray
+    total: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's token and the log-probability of its spelling, and the texts' bounds."""
-        words = split_words(texts)
+        """Each word's token and its log-probability there if unseen, and the texts' bounds."""
+        return self.encode_words(split_words(texts))
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``encode``, for texts that are already split."""
         known = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()
-        data, bounds = utf8_bytes(words.vocabulary)
+        last, unseen = self._as_unseen(words.vocabulary)
+        tokens = np.where(known < 0, FIRST_BYTE + last, FIRST_WORD + known).astype(TOKEN)
+        return tokens[words.codes], np.where(known < 0, unseen, 0.0)[words.codes], words.bounds
+
+    def log_priors(self, words: pa.Array) -> np.ndarray:
+        """The logarithm of what smoothing adds to each rare word's count."""
+        last, unseen = self._as_unseen(words)
+        return unseen + np.log(self.total + self.distinct)[last]
+
+    def _as_unseen(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's class, and its log-probability within that at a count of zero."""
+        data, bounds = utf8_bytes(words)
         last = data[bounds[1:] - 1].astype(np.int64)
         spelled = sum_per_text(self.spelling[data], bounds)
         spelled += self.spelling[ord(" ")] - self.spelling[last]
-        tokens = np.where(known < 0, FIRST_BYTE + last, FIRST_WORD + known).astype(TOKEN)
-        return tokens[words.codes], np.where(known < 0, spelled, 0.0)[words.codes], words.bounds
+        return last, spelled + np.log(self.distinct / (self.total + self.distinct))[last]
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained network with its vocabulary. Its size is fixed by the network's shape."""
+class WindowModel:
+    """A trained network with its vocabulary: the part of a model that is sent to the tasks."""
 
     vocabulary: Vocabulary
     network: Network
     weights: np.ndarray
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words and the sum of their conditional log-probabilities."""
-        tokens, logs, bounds = self.vocabulary.encode(texts)
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+        """Each text's number of words, their summed log-probabilities, its rare words and counts.
+
+        The sum takes the rare words as unseen; what they gain by the corpus is still to be added.
+        """
+        words = split_words(texts)
+        tokens, logs, bounds = self.vocabulary.encode_words(words)
         contexts = self.network.contexts(tokens, bounds)
         for first in range(0, len(tokens), SCORING_BATCH):
             part = slice(first, first + SCORING_BATCH)
             logs[part] += self.network.log_probabilities(self.weights, contexts[part], tokens[part])
-        return np.diff(bounds), sum_per_text(logs, bounds)
+        size = max(len(words.vocabulary), 1)
+        pairs = (owners(bounds) * size + words.codes)[tokens < FIRST_WORD]
+        pairs, times = np.unique(pairs, return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(len(bounds)) * size)
+        rare = as_lists(words.vocabulary.take(pairs % size), ends)
+        return np.diff(bounds), sum_per_text(logs, bounds), rare, as_lists(times, ends)
+
+
+@dataclass(frozen=True)
+class MaskedModel(WindowModel):
+    """The whole model, with two tables that grow with the corpus and last for the application.
+
+    ``rare_words`` has the count ``n`` and the ``log_prior`` of every ``word`` without its own
+    token, and ``texts`` the ``digest`` of every text that was counted.
+    """
+
+    rare_words: DataFrame
+    texts: DataFrame
 
 
 def train_masked_model(
@@ -100,7 +140,11 @@ def train_masked_model(
     """
     if not FIRST_WORD < network.tokens <= np.iinfo(TOKEN).max:
         raise ValueError(f"a side of {network.side} gives too few tokens or too many")
-    vocabulary = Vocabulary.of(_frequent_words(docs, network.tokens - FIRST_WORD))
+    with workspace(docs.sparkSession) as store:
+        counts = store(_word_counts(docs))
+        vocabulary = _vocabulary(counts, network.tokens - FIRST_WORD, store)
+        rare_words = materialize(_rare_words(counts, vocabulary))
+        counted = materialize(docs.select(_digest()).distinct())
 
     def encode(texts: pa.Array) -> tuple[pa.Array]:
         tokens, _, bounds = vocabulary.encode(texts)
@@ -111,7 +155,7 @@ def train_masked_model(
         weights = network.initial_weights(_token_counts(encoded, network.tokens), seed)
         for epoch in range(epochs):
             weights = _epoch(encoded, network, weights, mask_rate, rate / 2**epoch, [seed, epoch])
-    return MaskedModel(vocabulary, network, weights)
+    return MaskedModel(vocabulary, network, weights, rare_words, counted)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -124,16 +168,45 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null or blank text has no tokens, a likelihood of 0 and a null perplexity. No row is dropped,
     and equal texts get equal scores up to rounding.
     """
-    score = per_text(model.score, "n bigint, total double")
+    in_tasks = WindowModel(model.vocabulary, model.network, model.weights)
+    schema = "n bigint, total double, rare array<string>, times array<bigint>"
+    score = per_text(in_tasks.score, schema).alias("score")
+    with workspace(docs.sparkSession) as store:
+        scores = identified(docs, _digest(), score).select(*IDENTITY, "digest", "score.*")
+        # Gains are summed by row, so that a repeated row does not get them twice.
+        scores = store(scores.withColumn("place", F.monotonically_increasing_id()))
+        gains = (
+            scores.selectExpr("place", "inline(arrays_zip(rare, times)) AS (word, own)")
+            .join(model.rare_words, "word")
+            .groupBy("place")
+            .agg(_gain("n").alias("by_all"), _gain("n - own").alias("by_others"))
+        )
+        total = "total + coalesce(if(counted, by_others, by_all), 0) AS total"
+        findings = materialize(
+            scores.join(gains, "place", "left")
+            .join(model.texts.withColumn("counted", F.lit(True)), "digest", "left")
+            .selectExpr(*IDENTITY, "n", total)
+            .dropDuplicates(IDENTITY)
+        )
+
     results = {
-        "n_tokens": "score.n",
-        "pseudo_log_likelihood": "score.total",
-        "pseudo_perplexity": "exp(try_divide(-score.total, score.n))",
+        "n_tokens": "n",
+        "pseudo_log_likelihood": "total",
+        "pseudo_perplexity": "exp(try_divide(-total, n))",
     }
-    return unpack(docs.select(whole_row(), score.alias("score")), results)
+    return unpack(join_findings(docs, findings), results)
+
 
+def _digest() -> Column:
+    return F.xxhash64("text").alias("digest")
 
-def _frequent_words(docs: DataFrame, size: int) -> list[str]:
+
+def _gain(count: str) -> Column:
+    """What a text's rare words gain in log-probability by having this count instead of none."""
+    return F.expr(f"sum(if({count} > 0, own * (ln({count} + exp(log_prior)) - log_prior), 0))")
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch["text"], COUNTING_BYTES):
@@ -141,10 +214,45 @@ def _frequent_words(docs: DataFrame, size: int) -> list[str]:
                 yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint")
-    with workspace(docs.sparkSession) as store:
-        totals = store(counts.groupBy("word").agg(F.sum("n").alias("n"), F.lit(0).alias("corpus")))
-        chosen = most_frequent(totals, ["corpus"], "word", size, store).collect()
-    return [row.word for row in sorted(chosen, key=lambda row: (-row.n, row.word))]
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _vocabulary(counts: DataFrame, size: int, store: Store) -> Vocabulary:
+    """Choose the frequent words, and learn the spelling from all words as types."""
+    chosen = most_frequent(counts.withColumn("corpus", F.lit(0)), ["corpus"], "word", size, store)
+    ranked = sorted(chosen.collect(), key=lambda row: (-row.n, row.word))
+    frequent = pa.array([row.word for row in ranked], pa.string())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling, distinct, total = sums = np.zeros((3, 256))
+        for batch in batches:
+            data, bounds = utf8_bytes(batch["word"])
+            spelling += np.bincount(data, minlength=256)
+            # A space marks the end of a word.
+            spelling[ord(" ")] += len(batch)
+            rare = _are_rare(batch["word"], frequent)
+            last = data[bounds[1:] - 1][rare]
+            distinct += np.bincount(last, minlength=256)
+            total += np.bincount(last, batch["n"].to_numpy()[rare], 256)
+        yield _one_vector(sums.ravel())
+
+    sums = _vector_sum(counts.mapInArrow(count, "vector array<double>"), 3 * 256)
+    spelling, distinct, total = sums.reshape(3, 256)
+    spelling = np.log((spelling + 1) / (spelling + 1).sum())
+    return Vocabulary(frequent, spelling, np.maximum(distinct, 1), total)
+
+
+def _rare_words(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = batch.filter(_are_rare(batch["word"], vocabulary.words))
+            yield rare.append_column("log_prior", pa.array(vocabulary.log_priors(rare["word"])))
+
+    return counts.mapInArrow(weigh, "word string, n bigint, log_prior double")
+
+
+def _are_rare(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    return ~pc.is_in(words, frequent).to_numpy(zero_copy_only=False)
 
 
 def _token_counts(encoded: DataFrame, size: int) -> np.ndarray:

@@ -70,6 +70,29 @@ def test_the_score_is_the_sum_over_masking_each_word_in_turn(model):
     assert model.score(texts)[1] == pytest.approx([total], rel=1e-5)
 
 
+def test_words_beyond_the_networks_tokens_are_scored_by_their_counts(spark):
+    frequent = " ".join(f"word{n}" for n in range(32) for _ in range(200 + n))
+    docs = numbered(spark, [frequent, "planets " * 98, "platens " * 7, "plentas word31"])
+    model = train_masked_model(docs, Network(side=17), epochs=1)
+    asked = numbered(spark, ["planets", "platens", "plentas", "tenalps"])
+    rows = by_id(score_documents(asked.union(asked.where("doc_id = 1")), model))
+    often, seldom, once, never = (rows[n].pseudo_log_likelihood for n in range(4))
+    assert np.exp([often - once, seldom - once]) == pytest.approx([98, 7], rel=1e-3)
+    assert -math.inf < never < once - 5
+
+    tokens, *_ = model.vocabulary.encode(pa.array(["planets"]))
+    (of_class,) = model.network.log_probabilities(model.weights, np.full((1, 4), EDGE), tokens)
+    assert math.exp(often - of_class) == pytest.approx(98 / (106 + 3), rel=1e-3)
+
+
+def test_a_text_does_not_vouch_for_its_own_rare_words(spark):
+    frequent = " ".join(f"word{n}" for n in range(32) for _ in range(200 + n))
+    docs = numbered(spark, [frequent, "planets " * 9])
+    model = train_masked_model(docs, Network(side=17), epochs=1)
+    rows = by_id(score_documents(numbered(spark, ["planets " * 9, "tenalps " * 9]), model))
+    assert rows[0].pseudo_log_likelihood == pytest.approx(rows[1].pseudo_log_likelihood)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = odd_results(score_documents(docs, train_masked_model(docs, epochs=1)))
