@@ -6,7 +6,8 @@ A text becomes a template by putting a typed placeholder in each of those slots:
 
 Windows of the templates are hashed and joined. Windows that match at the same shift form one
 alignment, which counts only if its slots are consistent: a value that the item repeats is repeated
-in the document, and different names stay different. All of it is DataFrame operations.
+in the document, and different names stay different. Windows of the literal lower-cased tokens are
+joined too, and those always count. All of it is DataFrame operations.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -58,15 +59,18 @@ def flag_contamination(
     - ``reparameterised``: whether one was found with other numbers, names or units.
 
     No row is dropped. A null or empty text is clean, and a text of any length is searched whole.
-    An item shorter than ``window`` is one window. A window of fewer than four tokens, or one that
-    is mostly placeholders, is no evidence. Repeated rows and items change nothing, and an item
-    without an id contaminates a document without being listed.
+    An item shorter than ``window`` is one window, and one of fewer than four tokens is no evidence.
+    A verbatim window counts whatever its slots and those around it hold. With other values, one
+    that is mostly placeholders counts only if it has a plain word and is aligned with a window that
+    is evidence by itself. Repeated rows and items change nothing, and an item without an id
+    contaminates a document without being listed.
     """
     with workspace(docs.sparkSession) as store:
         windows = store(_item_windows(benchmark, window))
         widths = [width for (width,) in windows.select("width").distinct().collect()] or [window]
         keys = broadcast_if_small(windows.select("key", "window"))
-        templates = _templates(identified(docs, "text"))
+        spellings = F.explode(F.array("template", "literal"))
+        templates = _templates(identified(docs, "text")).withColumn("spelled", spellings)
         hits = stack(_windows(templates, width).join(keys, "key") for width in widths)
         found = "slice(tokens, at + 1, width) AS found"
         hits = store(hits.selectExpr(*IDENTITY, "window", "at", found))
@@ -94,61 +98,74 @@ def _templates(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("tokens", tokens)
         .withColumn("template", template_of(F.col("tokens")))
+        .withColumn("literal", F.split(F.lower(F.array_join("tokens", " ")), " "))
         .drop("text")
     )
 
 
 def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """One row per window: where it is ``at``, its ``width`` and its template's hash ``key``."""
-    starts = f"CASE WHEN size(tokens) >= {width} THEN sequence(0, size(template) - {width}) END"
-    parts = ", ".join(f"template[at + {shift}]" for shift in range(width))
+    """One row per window: where it is ``at``, its ``width`` and a ``key`` from ``spelled``."""
+    starts = f"CASE WHEN size(tokens) >= {width} THEN sequence(0, size(spelled) - {width}) END"
+    parts = ", ".join(f"spelled[at + {shift}]" for shift in range(width))
     return templates.selectExpr("*", f"explode({starts}) AS at").selectExpr(
         "*", f"{width} AS width", f"xxhash64({parts}) AS key"
     )
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The telling windows of each item, as written and in lower case, where it has no names."""
+    """The windows of each item, as written and in lower case, where it has no names.
+
+    Each is there once of the ``kind`` literal, and once as a template that is telling or, if it is
+    mostly placeholders, weak. Placeholders alone would match any list of numbers or names.
+    """
     if window < MIN_WINDOW:
         raise ValueError(f"a window must have at least {MIN_WINDOW} tokens, not {window}")
     forms = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
     items = _templates(forms.withColumn("form", F.xxhash64("text")))
+    items = items.selectExpr("*", "stack(2, false, template, true, literal) AS (verbatim, spelled)")
     windows = stack(
         _windows(items.where(f"least(size(tokens), {window}) = {width}"), width)
         for width in range(MIN_WINDOW, window + 1)
     )
     slots = """transform(sequence(at, at + width - 1), position -> named_struct(
         'position', position, 'type', template[position], 'value', lower(tokens[position])))"""
+    placeholders = "size(filter(slice(template, at + 1, width), part -> startswith(part, '<')))"
+    kind = f"if(verbatim, 'literal', if(2 * {placeholders} <= width, 'telling', 'weak')) AS kind"
+    item = ["item_id", "form", "size(tokens) AS item_tokens"]
     return (
-        windows.selectExpr(
-            "item_id", "form", "size(tokens) AS item_tokens", "width", "key", f"{slots} AS slots"
-        )
-        .where("2 * size(filter(slots, slot -> startswith(slot.type, '<'))) <= width")
+        windows.where(f"verbatim OR {placeholders} < width")
+        .selectExpr(*item, "width", "key", kind, f"{slots} AS slots")
         .withColumn("window", F.monotonically_increasing_id())
     )
 
 
 def _findings(hits: DataFrame, min_tokens: int) -> DataFrame:
-    """Check each alignment's slots, and sum up the consistent ones by item and by document."""
+    """Check each alignment's slots, and sum up the consistent ones by item and by document.
+
+    An alignment is judged as a whole and by each kind of its windows, so a slot that clashes in one
+    kind does not undo what another shows.
+    """
     item = [*IDENTITY, "item_id", "form", "item_tokens"]
+    shift, scope = "at - slots[0].position AS shift", "explode(array(kind, 'whole')) AS scope"
     filled = hits.selectExpr(
-        *item, "at - slots[0].position AS shift", "found", "posexplode(slots) AS (i, slot)"
-    ).selectExpr(*item, "shift", "slot.*", "lower(found[i]) AS filler")
+        *item, shift, "kind", "found", "posexplode(slots) AS (i, slot)"
+    ).selectExpr(*item, "shift", "kind", "slot.*", "lower(found[i]) AS filler", scope)
 
     def distinct(columns: str, condition: str) -> str:
         return f"size(collect_set(struct({columns})) FILTER (WHERE {condition}))"
 
     slot, name = "startswith(type, '<')", "type = '<name>'"
-    alignments = filled.groupBy(*item, "shift").agg(
+    alignments = filled.groupBy(*item, "shift", "scope").agg(
         F.collect_set("position").alias("positions"),
         F.expr("bool_or(value <> filler) AS changed"),
+        F.expr("bool_or(kind <> 'weak') AS anchored"),
         F.expr(
             f"""{distinct("value, filler", slot)} = {distinct("value", slot)}
             AND {distinct("value, filler", name)} = {distinct("filler", name)} AS consistent"""
         ),
     )
     return (
-        alignments.where("consistent")
+        alignments.where("consistent AND anchored")
         .groupBy(*item)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(positions)))) AS matched"),

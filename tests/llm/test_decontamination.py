@@ -15,6 +15,7 @@ QUESTION = (
     "apples, how many does {0} carry on the {2} {4} home?"
 )
 ITEM = QUESTION.format("Tom", "Ann", 5, 12, "km")
+REWORDED = QUESTION.format("Maria", "Li", 3, 20, "miles")
 SHORT_ITEM = "What is the capital of Borduria?"
 
 
@@ -43,9 +44,13 @@ def test_rewordings(spark, items, monkeypatch, configure, broadcast_windows):
         (QUESTION.format("Maria", "Li", "2.5", "thirty", "miles"), [1], True),
         (" ".join(ITEM.split()[:14]), [1], False),
         (f"{ITEM} {SHORT_ITEM.replace('Borduria', 'Arcadia')}", [1, 2], True),
-        (ITEM.replace("If Ann gives Tom", "If Bob gives Eve"), [], False),
-        (QUESTION.format("Tom", "Tom", 5, 12, "km"), [], False),
-        (ITEM.replace("the 5 km", "the 9 km"), [], False),
+        (REWORDED.replace("If Li gives Maria", "If Bob gives Eve"), [], False),
+        (REWORDED.replace("Li", "Maria"), [], False),
+        (REWORDED.replace("the 3 miles", "the 9 miles"), [], False),
+        # The same clashes, but beside verbatim runs of 14, 16 and 28 tokens.
+        (ITEM.replace("If Ann gives Tom", "If Bob gives Eve"), [1], False),
+        (QUESTION.format("Tom", "Tom", 5, 12, "km"), [1], False),
+        (ITEM.replace("the 5 km", "the 9 km"), [1], False),
         (" ".join(ITEM.split()[:11]), [], False),
         ("9 8 7 6 5 4 3 2 1. Why not?", [], False),
         (prose(200, 3), [], False),
@@ -56,6 +61,26 @@ def test_rewordings(spark, items, monkeypatch, configure, broadcast_windows):
     assert rows[0].matched_tokens == len(ITEM.split())
 
 
+def test_items_that_are_mostly_numbers_and_names(spark):
+    race = "{} ran {} km, {} ran {} km and {} ran {} km. Who ran farthest?"
+    sums, runners = "What is 12 + 35 - 7 * 4 / 2?", race.format("Tom", 5, "Ann", 7, "Bob", 9)
+    squares = [str(n * n) for n in range(20)]
+    items = columns(spark, item_id=[1, 2, 3], text=[sums, runners, " ".join(squares)])
+    cases = [
+        (f"{prose(9, 1)} {sums} {prose(9, 2)}", [1], 7, False),
+        (runners, [2], 16, False),
+        (runners.title(), [2], 16, False),
+        (race.format("Eve", 2, "Li", 3, "Max", 4), [2], 16, True),
+        (", ".join(squares[3:16]), [3], 13, False),
+        (", ".join(squares[3:15]), [], 0, False),
+        (" ".join(reversed(squares)), [], 0, False),
+        (race.format("Eve", 2, "Eve", 3, "Eve", 4), [], 0, False),
+        ("What is 1, 2, 3, 4, 5?", [], 0, False),
+    ]
+    rows = by_id(flag_contamination(numbered(spark, [case[0] for case in cases]), items))
+    assert [(row.text, *row[-3:]) for _, row in sorted(rows.items())] == cases
+
+
 def test_odd_rows(spark):
     texts = [" ".join(words(LONG_WORDS, "long")[-20:]), prose(20, "twice")]
     items = columns(spark, item_id=[None, 2], text=texts)
