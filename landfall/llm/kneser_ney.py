@@ -84,21 +84,36 @@ class CharacterModel:
     @classmethod
     def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
         """Estimate from the counts of distinct n-grams, given as rows of code points."""
-        shares, weights = [], []
-        while grams.shape[1]:
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.75
-            contexts, context_of = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            hashes, discounted = _row_hashes(grams), (counts - discount) / totals[context_of]
-            order = np.argsort(hashes)
-            shares.append(HashArray(hashes[order], discounted[order]))
-            weights.append(HashArray(contexts, discount * np.bincount(context_of) / totals))
-            # A lower order counts the different characters that its n-grams follow.
-            shorter = grams[:, 1:]
-            _, rows, counts = np.unique(_row_hashes(shorter), return_index=True, return_counts=True)
-            grams = shorter[rows]
-        return cls(shares[::-1], weights[::-1])
+        if not grams.shape[1]:
+            return cls([], [])
+        # A lower order counts the different characters that its n-grams follow.
+        shorter = grams[:, 1:]
+        _, rows, follows = np.unique(_row_hashes(shorter), return_index=True, return_counts=True)
+        _, context_of = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True)
+        totals = np.bincount(context_of, counts)[context_of]
+        lower = cls.from_counts(shorter[rows], follows)
+        return lower.extended(grams, counts, totals, (counts == 1).sum(), (counts == 2).sum())
+
+    def extended(
+        self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, once: int, twice: int
+    ) -> "CharacterModel":
+        """This model under one more order, of which only the given n-grams are stored.
+
+        The ``totals`` of their contexts, and how many n-grams occur ``once`` and ``twice``, are
+        over the whole order. The mass of those left out is passed down with the discounts.
+        """
+        discount = once / (once + 2 * twice) if once and twice else 0.75
+        contexts, rows, context_of = np.unique(
+            _row_hashes(grams[:, :-1]), return_index=True, return_inverse=True
+        )
+        left_out = totals[rows] - np.bincount(context_of, counts)
+        passed_down = (left_out + discount * np.bincount(context_of)) / totals[rows]
+        hashes, discounted = _row_hashes(grams), (counts - discount) / totals
+        order = np.argsort(hashes)
+        return CharacterModel(
+            [*self.shares, HashArray(hashes[order], discounted[order])],
+            [*self.weights, HashArray(contexts, passed_down)],
+        )
 
     @property
     def characters(self) -> int:

@@ -32,6 +32,7 @@ PREDICTION = {
 }
 SHARPNESS_GRID = 2.0 ** np.arange(-6, 3.5, 0.5)
 STEPS_PER_BIT = 1000
+POINT = np.dtype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,10 @@ def train_language_models(
     """Learn from all rows that have a ``lang`` and a ``text`` with a letter.
 
     A hash of the text sets ``calibration_share`` of them aside, so that copies stay together. The
-    n-grams of all others are counted, and each model is then pruned to its ``max_grams`` most
-    frequent ones, which bounds what is collected and sent to the tasks. Where too few documents
-    are set aside to vouch for ``false_rejection``, a language rejects only what is worse than all
-    of them and worse than guessing among its characters.
+    models are estimated from all n-grams of all others. Of the top order, each stores its
+    ``max_grams`` most frequent ones and passes the mass of the rest to the lower orders, which are
+    whole. Where too few documents are set aside to vouch for ``false_rejection``, a language
+    rejects only what is worse than all of them and worse than guessing among its characters.
     """
     lot = F.pmod(F.xxhash64("text"), F.lit(1000))
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
@@ -87,10 +88,7 @@ def train_language_models(
         all_aside = dict(counts.groupBy("lang").agg(F.min("aside")).collect())
         rare = F.col("lang").isin([lang for lang, aside in all_aside.items() if aside])
         learned = counts.where(rare | ~F.col("aside"))
-        table = most_frequent(learned, ["lang"], "gram", max_grams, store).toArrow()
-
-        languages = sorted(table["lang"].unique().tolist())
-        models = [_model(table.filter(pc.field("lang") == lang), order) for lang in languages]
+        languages, models = _estimated(learned, order, max_grams, store)
         guessing = [math.log2(model.characters) for model in models]
         fitted = LanguageModels(order, languages, models, guessing)
         if not languages:
@@ -138,10 +136,33 @@ def _count_grams(texts: pa.Array, order: int) -> pa.Table:
     return pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum")])
 
 
-def _model(counts: pa.Table, order: int) -> CharacterModel:
+def _estimated(
+    counts: DataFrame, order: int, max_grams: int, store: Store
+) -> tuple[list[str], list[CharacterModel]]:
+    """The languages and their models. Spark sums over all n-grams before any is pruned."""
+    counts = counts.withColumn("context", F.substring("gram", 1, (order - 1) * POINT.itemsize))
+    totals = counts.groupBy("lang", "context").agg(F.sum("n").alias("total"))
+    kept = most_frequent(counts, ["lang"], "gram", max_grams, store)
+    kept = kept.join(totals, ["lang", "context"]).select("lang", "gram", "n", "total").toArrow()
+    ending = F.expr(f"substring(gram, {POINT.itemsize + 1}) AS gram")
+    endings = counts.select("lang", ending).groupBy("lang", "gram").count().toArrow()
+    seldom = counts.groupBy("lang").agg(F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)"))
+    seldom = {lang: times for lang, *times in seldom.collect()}
+
+    def model(lang: str) -> CharacterModel:
+        top, below = (table.filter(pc.field("lang") == lang) for table in (kept, endings))
+        lower = CharacterModel.from_counts(_points(below, order - 1), below["count"].to_numpy())
+        return lower.extended(
+            _points(top, order), top["n"].to_numpy(), top["total"].to_numpy(), *seldom[lang]
+        )
+
+    languages = sorted(kept["lang"].unique().tolist())
+    return languages, [model(lang) for lang in languages]
+
+
+def _points(counts: pa.Table, order: int) -> np.ndarray:
     data, _ = utf8_bytes(counts["gram"].combine_chunks())
-    grams = data.view(np.uint32).reshape(-1, order)
-    return CharacterModel.from_counts(grams, counts["n"].to_numpy())
+    return data.view(POINT).reshape(len(counts), order)
 
 
 def _posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -65,6 +65,23 @@ def test_new_texts_are_identified_and_rejected_at_the_stated_rate(spark):
     assert all(row.rejected for row in identify_languages(foreign, models).collect())
 
 
+def test_a_pruned_model_is_estimated_from_all_grams(spark):
+    text = f"{prose(300, 1, 'abcde')} 語"
+    counts = Counter(f"  {text} "[i : i + 3] for i in range(len(text) + 1))
+    whole = CharacterModel.from_counts(code_points(counts), np.array(list(counts.values())))
+    docs = documents(spark, [(1, text, "aa")])
+    (pruned,) = train_language_models(docs, order=3, calibration_share=0, max_grams=20).models
+    assert pruned.characters == len(set(text))
+    for own, expected in zip(pruned.shares[:-1], whole.shares[:-1], strict=True):
+        assert own.values == pytest.approx(expected.values)
+    stored = pruned.shares[-1]
+    assert 0 < len(stored.hashes) <= 20
+    assert stored.values == pytest.approx(whole.shares[-1].get(stored.hashes, 0.0))
+    for context in {gram[:2] for gram, _ in counts.most_common(5)} | {" 語"}:
+        everything = code_points(context + chr(point) for point in range(ALPHABET))
+        assert pruned.probabilities(everything).sum() == pytest.approx(1)
+
+
 def test_a_tie_goes_to_the_first_language_even_if_all_was_set_aside(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
     rows = identify_languages(docs, train_language_models(docs, calibration_share=1)).collect()
