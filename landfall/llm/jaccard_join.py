@@ -2,14 +2,16 @@
 
 Equal shingle sets become one member of the forest, so copies are never expanded into pairs. The
 search starts with the members that share a whole label in some tree, and shortens the matched
-prefix by one digit at a time. After each step, the similarities of the verified links tell how
-many more are still expected to hide, and the search ends when that meets the target recall.
+prefix by one digit at a time, until even a link right at the threshold is found with the target
+recall. So the chance of finding a link does not depend on what else the corpus holds.
 
 Pairs are never listed either. The trie nodes that have the same smallest member form a
 neighbourhood, to which each of their members is sent once. A large neighbourhood is split into
 blocks, each two blocks are one task's tile, and a tile returns one row per linked member.
 """
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from landfall.operators.joins import broadcast_if_small
 from landfall.operators.rows import first_per_key, stack
 from landfall.sources.scratch import Store, materialize, workspace
 
+log = logging.getLogger(__name__)
+
 # A block has about so many shingles or so many members, whichever it reaches first.
 BLOCK_SHINGLES, BLOCK_MEMBERS = 1 << 20, 256
 
@@ -117,15 +121,17 @@ def _shingle_sets(
 
 
 def _search(leaves: DataFrame, sets: DataFrame, forest: Forest, store: Store) -> DataFrame:
-    """Shorten the matched prefix until the links found meet the target recall."""
-    found = []
-    for depth in range(forest.depth, forest.shortest_prefix() - 1, -1):
-        found.append(store(_new_links(leaves, sets, forest, depth, store)))
-        weakest = F.floor(F.col("weakest") * 1000) / 1000
-        histogram = stack(found).groupBy(weakest).sum("pairs").collect()
-        if forest.estimated_recall(histogram, depth) >= forest.recall:
-            break
-    return stack(found)
+    """Shorten the matched prefix until every single link meets the target recall.
+
+    The estimate over all links is only reported: one crowd of near copies can decide it.
+    """
+    last = forest.shortest_prefix()
+    depths = range(forest.depth, last - 1, -1)
+    found = stack([store(_new_links(leaves, sets, forest, depth, store)) for depth in depths])
+    if log.isEnabledFor(logging.INFO):
+        histogram = found.groupBy(F.floor(F.col("weakest") * 1000) / 1000).sum("pairs").collect()
+        log.info("estimated recall of the links: %.6f", forest.estimated_recall(histogram, last))
+    return found
 
 
 def _new_links(

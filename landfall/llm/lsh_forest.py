@@ -34,8 +34,8 @@ class Forest:
     """Which texts count as similar, and how they are searched for.
 
     Shingles are runs of ``shingle_words`` lower-cased words, compared by their 64-bit hashes.
-    ``recall`` is the share of all links at or above ``threshold`` that the search must expect to
-    find, in ``trees`` tries of labels with ``depth`` digits.
+    ``recall`` is the least probability with which the search must find each link at or above
+    ``threshold``, in ``trees`` tries of labels with ``depth`` digits.
     """
 
     threshold: float = 0.8

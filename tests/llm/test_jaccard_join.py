@@ -44,6 +44,19 @@ def test_against_all_pairs_with_a_crowd_that_is_split_into_tiles(spark, monkeypa
     assert all(row.is_duplicate == (row.class_id != row.doc_id) for row in rows.values())
 
 
+def test_a_crowd_of_near_copies_does_not_hide_a_weak_link(spark, caplog):
+    caplog.set_level("INFO", jaccard_join.__name__)
+    pairs = [(prose(44, n), prose(54, n)) for n in range(3000)]
+    *_, labels = Forest().sketch(pa.array([text for pair in pairs for text in pair]))
+    digits = np.frombuffer(b"".join(labels.to_pylist()), DIGIT).reshape(-1, 2, 32, 8)
+    share_a_label = (digits[:, 0] == digits[:, 1]).all(axis=2).any(axis=1)
+    crowd = [f"{prose(200, 'crowd')} ending{n}" for n in range(30)]
+    texts = [*pairs[np.flatnonzero(~share_a_label)[0]], *crowd]
+    rows = by_id(join_similar_documents(numbered(spark, texts)))
+    assert [(rows[n].class_id, rows[n].n_links) for n in range(len(texts))] == brute_force(texts)
+    assert rows[1].is_duplicate and "estimated recall" in caplog.text
+
+
 def test_digits_agree_as_often_as_the_sets_overlap():
     pairs = [(words(104, n)[:94], words(104, n)[10:]) for n in range(200)]
     *_, labels = Forest().sketch(pa.array([" ".join(text) for pair in pairs for text in pair]))
