@@ -3,7 +3,13 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# In a sort or an aggregation, an arrival record takes some twenty times its size in Parquet.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 SETTINGS = {
     # Joins on a popular key rely on adaptive execution to split oversized partitions.
@@ -36,3 +42,18 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, *stored: DataFrame) -> Iterator[None]:
+    """Inside the block, let larger ``stored`` inputs make more tasks instead of larger ones.
+
+    Files are read in small splits, and a shuffle starts with at least one partition per split.
+    Task sizes that the session sets itself are kept.
+    """
+    with defaults(spark, TASK_SIZES):
+        splits = sum(rows.select().rdd.getNumPartitions() for rows in stored)
+        partitions = max(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        initial = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+        with defaults(spark, initial):
+            yield

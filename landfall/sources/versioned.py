@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.operators.rows import first_per_key
+from landfall.operators.sieve import split_by_keys
 from landfall.sources import filesystem
 
 ID = ("cic_id",)
@@ -58,7 +59,7 @@ class VersionedTables:
     def read_ids(self, table: str, batch: DataFrame) -> DataFrame:
         """The current rows of the arrival ids that occur in a batch."""
         nearby = within_range_of(self._scan(table, self._tables[table]["folders"]), batch, *ID)
-        wanted = join_nulls_equal(nearby, batch.select(*ID).distinct(), ID, "left_semi")
+        wanted, _ = split_by_keys(nearby, batch.select(*ID))
         return _newest(wanted, self._tables[table]["key"])
 
     def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> None:

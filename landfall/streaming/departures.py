@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.dates import year_first_date
 from landfall.plans.arrivals import with_lake_names, with_real_dates
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.parquet import write_table
 from landfall.sources.scratch import workspace
@@ -39,7 +40,7 @@ def match_departures(arrivals: DataFrame, root: str, every: str | None = None) -
         if SIGHTINGS_TABLE in tables:
             sighted = sighted.unionByName(tables.read_ids(SIGHTINGS_TABLE, batch))
         folder = filesystem.child(root, MATCHES_FOLDER, f"batch={batch_id}")
-        with workspace(batch.sparkSession) as store:
+        with bounded_tasks(batch.sparkSession, batch), workspace(batch.sparkSession) as store:
             known = store(sighted.groupBy(*SIGHTING).agg(F.min("batch").alias("batch")))
             tables.put(SIGHTINGS_TABLE, known.where(f"batch = {batch_id}"), SIGHTING)
             write_table(_completed_in(known, batch_id), folder, "overwrite")
@@ -68,7 +69,7 @@ def _completed_in(sightings: DataFrame, batch_id: int) -> DataFrame:
         "*", "logged AS noticed_on", f"floor({day} / {BAND_DAYS}) AS band"
     )
     return (
-        notices.join(openings, ["cic_id", "band"])
+        notices.join(openings.hint("merge"), ["cic_id", "band"])
         .withColumn("wait_days", F.datediff("noticed_on", "opened_on"))
         .where(f"wait_days BETWEEN 0 AND {MAX_WAIT_DAYS}")
         .where(f"greatest(batch, opening_batch) = {batch_id}")
