@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.operators.joins import join_nulls_equal, within_range_of
+from landfall.operators.joins import within_range_of
 from landfall.operators.rows import first_per_key
 from landfall.operators.sieve import split_by_keys
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 
 ID = ("cic_id",)
@@ -53,7 +54,7 @@ class VersionedTables:
         if not later:
             return base.drop(VERSION)
         changes = self._scan(table, later)
-        unchanged = join_nulls_equal(base, changes.select(*key), key, "left_anti")
+        _, unchanged = split_by_keys(base, changes.select(*key))
         return unchanged.drop(VERSION).unionByName(_newest(changes, key))
 
     def read_ids(self, table: str, batch: DataFrame) -> DataFrame:
@@ -75,9 +76,10 @@ class VersionedTables:
         self, table: str, batch: DataFrame, choose: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Put, for each id of the batch, what ``choose`` keeps of its stored and its new rows."""
-        if table in self:
-            batch = self.read_ids(table, batch).unionByName(batch)
-        return self.put(table, choose(batch))
+        with bounded_tasks(self.spark, batch):
+            if table in self:
+                batch = self.read_ids(table, batch).unionByName(batch)
+            return self.put(table, choose(batch))
 
     def compact(self) -> None:
         """Rewrite each table that has several folders as one, in key order, and commit."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landfall.operators import sieve
-from landfall.streaming import departures
+from landfall.streaming import departures, registers
 from landfall.streaming.feeds import Feed
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -101,3 +101,9 @@ def test_matching_departures_broadcasts_no_ids(spark, tmp_path, writes):
     root = stream(spark, tmp_path, departures.match_departures)
     assert departures.read_matches(spark, root).select("cic_id").distinct().count() == IDS
     assert not any(work.broadcast & {"cic_id", "_right_0"} for work in writes)
+
+
+def test_the_streamed_fact_is_merged_and_read_without_broadcasting_ids(spark, tmp_path, writes):
+    fact = registers.read_fact(spark, stream(spark, tmp_path, registers.ingest_fact))
+    assert fact.where("departure_date IS NOT NULL").count() == fact.count() == IDS
+    assert all(work.broadcast <= {"_block", *sieve.WORDS} for work in [*writes, work_of(fact)])
