@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from landfall.schemas import RAW_ARRIVALS, TEMPERATURE_FILE
+from landfall.session import TASK_SIZES, defaults
 from landfall.sources import filesystem
 from landfall.sources.delimited import reader_options, with_malformed_column
 from landfall.sources.versioned import VersionedTables
@@ -68,7 +69,9 @@ def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQu
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = filesystem.child(root, PROGRESS_FOLDER)
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    # A query keeps the settings that it was started under.
+    with defaults(writer._spark, TASK_SIZES):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def publish_summary(summary: DataFrame, root: str, table: str, every: str | None) -> StreamingQuery:

@@ -107,3 +107,10 @@ def test_the_streamed_fact_is_merged_and_read_without_broadcasting_ids(spark, tm
     fact = registers.read_fact(spark, stream(spark, tmp_path, registers.ingest_fact))
     assert fact.where("departure_date IS NOT NULL").count() == fact.count() == IDS
     assert all(work.broadcast <= {"_block", *sieve.WORDS} for work in [*writes, work_of(fact)])
+
+
+def test_open_stays_are_tracked_in_small_tasks_without_broadcasting_ids(spark, tmp_path, writes):
+    root = stream(spark, tmp_path, registers.track_open_stays)
+    assert registers.read_open_stays(spark, root).isEmpty()
+    assert all(work.broadcast <= {"_block", *sieve.WORDS} for work in writes)
+    assert {work.split_size for work in writes} == {"16m"}
