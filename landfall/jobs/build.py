@@ -23,6 +23,7 @@ from landfall.quality.checks import (
 )
 from landfall.reports.star import stored_arrivals_by_country
 from landfall.schemas import LAKE_TABLES
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.delivery_log import BUILT, Delivery, DeliveryLog
 from landfall.sources.labels import report_malformed_lines
@@ -36,9 +37,9 @@ REPEATED_KEYS = "repeated keys"
 
 # Each lake table with its builder and the source that the builder reads.
 BUILDERS = {
-    "fact_immigration": (star.fact_immigration, "arrivals"),
-    "dim_immigrants": (star.dim_immigrants, "arrivals"),
-    "dim_flight_details": (star.dim_flight_details, "arrivals"),
+    "fact_immigration": (partial(star.fact_immigration, stored=True), "arrivals"),
+    "dim_immigrants": (partial(star.dim_immigrants, stored=True), "arrivals"),
+    "dim_flight_details": (partial(star.dim_flight_details, stored=True), "arrivals"),
     "dim_countries": (star.dim_countries, "label_lines"),
     "dim_cities": (star.dim_cities, "label_lines"),
     "city_demography": (star.city_demography, "demographics"),
@@ -85,14 +86,15 @@ def build_lake(
         "fact_immigration": lake.read("fact_immigration").select("cic_id"),
         "airports": _kept_airports(sources).select("ident"),
     }
-    report, *_ = run_together(
-        spark,
-        [
-            partial(store_report, lake, SAVE_MODES[options.mode]),
-            partial(warn_on_failures, check_unique_keys(keys), REPEATED_KEYS),
-            partial(_warn_without_us_data, lake),
-        ],
-    )
+    with bounded_tasks(spark, sources.arrivals):
+        report, *_ = run_together(
+            spark,
+            [
+                partial(store_report, lake, SAVE_MODES[options.mode]),
+                partial(warn_on_failures, check_unique_keys(keys), REPEATED_KEYS),
+                partial(_warn_without_us_data, lake),
+            ],
+        )
     action = F.when(F.col("table_name").isin(written), "built").otherwise("kept")
     sizes = table_sizes({table: lake.read(table) for table in LAKE_TABLES})
     return BuildResult(sizes.withColumn("action", action), audit, report)
@@ -120,8 +122,10 @@ def save_tables(
     planned = plan_tables(sources, *tables)
     if set(tables) & set(LOOKUP_TABLES):
         report_malformed_lines(sources.label_lines, options.strict)
-    written = lake.save(planned, options.mode)
-    if set(tables) & set(ARRIVAL_TABLES):
+    arrivals = [sources.arrivals] if set(tables) & set(ARRIVAL_TABLES) else []
+    with bounded_tasks(lake.spark, *arrivals):
+        written = lake.save(planned, options.mode)
+    if arrivals:
         log = DeliveryLog(lake)
         # A resumed run may find the tables of one that stopped before it could note them.
         if set(written) & set(ARRIVAL_TABLES) or not log.events:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.operators.rows import distinct_with_ids
+from landfall.operators.sieve import sift
 from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
 from landfall.plans.star import FACT_COLUMNS, fact_immigration, flight_rows, traveller_rows
 from landfall.schemas import LAKE_TABLES, PARTITION_COLUMNS
@@ -43,7 +44,7 @@ def append_arrivals(delivery: DataFrame, lake: Lake, load_name: str) -> None:
     stored = lake.read_to_extend(FACT_TABLE, FACT)
     if delivery.isEmpty():
         logger.warning("delivery %s is empty", load_name)
-    known = within_range_of(stored, with_lake_names(delivery), "cic_id").select("cic_id")
+    known = _near(stored, with_lake_names(delivery).select("cic_id"))
     unseen = join_nulls_equal(fact_immigration(delivery), known, ["cic_id"], "left_anti")
     lake.append(FACT_TABLE, unseen, load_name)
 
@@ -54,7 +55,7 @@ def append_dimension(delivery: DataFrame, lake: Lake, table: str, load_name: str
     (next_id,) = stored.selectExpr("coalesce(max(id) + 1, 0)").first()
     unseen = DIMENSION_ROWS[table](delivery)
     if next_id:
-        known = within_range_of(stored, unseen, "cic_id").select(*unseen.columns)
+        known = _near(stored, unseen)
         unseen = join_nulls_equal(unseen.distinct(), known, unseen.columns, "left_anti")
     lake.append(table, distinct_with_ids(unseen, first_id=next_id), load_name)
 
@@ -89,5 +90,12 @@ def departures_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def _near(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored rows that may have one of the delivered ids, with the delivered columns."""
+    in_range = within_range_of(stored, delivered, "cic_id").select(*delivered.columns)
+    possible, _ = sift(in_range, delivered.select("cic_id"))
+    return possible
+
+
 def _period_facts(records: DataFrame) -> DataFrame:
     return with_real_dates(latest_versions(records, FACT_COLUMNS, keys=["cic_id", *PERIOD]))

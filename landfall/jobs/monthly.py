@@ -16,12 +16,14 @@ from landfall.jobs.build import ARRIVAL_TABLES, describe_delivery, store_report
 from landfall.jobs.incremental import DIMENSION_ROWS, FACT_TABLE, PERIOD, append_delivery
 from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.operators.rows import smallest_per_key, stack, stack_named
+from landfall.operators.sieve import sift
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.plans.star import FACT_COLUMNS
 from landfall.quality.audit import audit_lake
 from landfall.quality.checks import raise_on_failures
 from landfall.quality.keys import check_lake_keys
 from landfall.schemas import LAKE_TABLES, source_columns
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.delivery_log import APPENDED, BUILT, WITHDRAWN, Delivery, DeliveryLog
 from landfall.sources.lake import Lake
@@ -42,7 +44,8 @@ def extend_lake(lake: Lake, path: str, name: str) -> DataFrame:
     """
     sources = _files(lake.spark, path)
     before = {table: lake.read_to_extend(table, LAKE_TABLES[table]) for table in ARRIVAL_TABLES}
-    append_delivery(sources.arrivals, lake, name)
+    with bounded_tasks(lake.spark, sources.arrivals):
+        append_delivery(sources.arrivals, lake, name)
     DeliveryLog(lake).record(APPENDED, describe_delivery(sources, name))
     _renew_and_check(lake)
     return table_growth(lake, before)
@@ -51,22 +54,23 @@ def extend_lake(lake: Lake, path: str, name: str) -> DataFrame:
 def table_growth(lake: Lake, before: Mapping[str, DataFrame]) -> DataFrame:
     """Per arrival table and period: its rows, their null cells, and the rows not there ``before``.
 
-    A dimension row belongs to the period of its arrival.
+    A dimension row belongs to the period of its arrival. ``before`` has whole tables as they were
+    read earlier. Stored files never change, so only the rows of later files are compared with it.
     """
 
-    def per_id(table: str) -> DataFrame:
+    def entries(table: str, keys: Sequence[str]) -> DataFrame:
         rows = lake.read(table)
-        earlier = before.get(table, rows.limit(0)).withColumn("was_stored", F.lit(True))
         nulls = " + ".join(f"int({name} IS NULL)" for name in rows.columns)
-        compared = join_nulls_equal(rows, earlier, rows.columns, "left")
-        return compared.groupBy(*ID).agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"sum({nulls}) AS null_cells"),
-            F.expr("count_if(was_stored IS NULL) AS new_rows"),
-        )
-
-    counts = stack_named({table: per_id(table) for table in ARRIVAL_TABLES})
-    dated = join_nulls_equal(counts, lake.read(FACT_TABLE).select(*ID, *PERIOD), ID, "left")
+        counts = "1 AS row_count", f"{nulls} AS null_cells"
+        if table not in before:
+            return rows.selectExpr(*keys, *counts, "1 AS new_rows")
+        added = _added_rows(rows, before[table]).selectExpr(*keys, "1 AS new_rows")
+        return stack([rows.selectExpr(*keys, *counts, "0 AS new_rows"), added])
+
+    periods = lake.read(FACT_TABLE).select(*ID, *PERIOD).hint("merge")
+    dimensions = stack_named({table: entries(table, ID) for table in DIMENSION_ROWS})
+    facts = stack_named({FACT_TABLE: entries(FACT_TABLE, PERIOD)})
+    dated = stack([facts, join_nulls_equal(dimensions, periods, ID, "left")])
     totals = [F.sum(name).alias(name) for name in ("row_count", "null_cells", "new_rows")]
     return dated.groupBy("table_name", *PERIOD).agg(*totals)
 
@@ -112,6 +116,14 @@ def arrivals_with_changes(lake: Lake, changed_ids: DataFrame) -> DataFrame:
     return counted.fillna({"immigrant_rows": 0, "flight_rows": 0, "changed": False})
 
 
+def _added_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows of a stored table that an earlier reading of it did not have."""
+    old_files = {file.rpartition("/")[2] for file in earlier.inputFiles()}
+    recent = rows.where(~F.col("_metadata.file_name").isin(*old_files)).select(*rows.columns)
+    known, _ = sift(earlier, recent.select(*ID))
+    return join_nulls_equal(recent, known, rows.columns, "left_anti")
+
+
 def _tables_without(
     lake: Lake, loaded: Sequence[Delivery], name: str, store: Store
 ) -> dict[str, DataFrame]:
@@ -165,4 +177,5 @@ def _renew_and_check(lake: Lake) -> None:
         logger.warning("%s is not audited, since it lacks %s", lake.root, ", ".join(absent))
     else:
         steps += [partial(audit_lake, lake.spark, lake.root), check_keys]
-    run_together(lake.spark, steps)
+    with bounded_tasks(lake.spark, *map(lake.read, ARRIVAL_TABLES)):
+        run_together(lake.spark, steps)

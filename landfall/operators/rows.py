@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import quoted
+from landfall.operators.sieve import reduce_repeated
 
 ID_BUCKETS = 1 << 40
 
@@ -50,7 +51,7 @@ def distinct_with_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
     # A set compares bytes; array_distinct then merges what SQL holds equal, such as 0.0 and -0.0.
     in_order = "if(size(members) = 1, members, sort_array(array_distinct(members)))"
     return (
-        rows.selectExpr(f"pmod(xxhash64({columns}), {ID_BUCKETS})", f"struct({columns})")
+        rows.selectExpr(_id_bucket(rows), f"struct({columns})")
         .toDF("bucket", "member")
         .groupBy("bucket")
         .agg(F.collect_set("member").alias("members"))
@@ -59,6 +60,16 @@ def distinct_with_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
     )
 
 
+def stored_distinct_with_ids(stored: DataFrame) -> DataFrame:
+    """``distinct_with_ids`` of a stored table. A row alone in its bucket is not shuffled."""
+    numbered = stored.selectExpr(f"{_id_bucket(stored)} AS id", "*")
+    return reduce_repeated(numbered, ["id"], lambda shared: distinct_with_ids(shared.drop("id")))
+
+
+def _id_bucket(rows: DataFrame) -> str:
+    return f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), {ID_BUCKETS})"
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A digest of the set of rows, which neither their order nor copies change."""
     hashes = rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")).distinct()

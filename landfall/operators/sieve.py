@@ -7,6 +7,8 @@ on the filter: beyond some ten million keys it merely lets more rows through to
 Every function reads its input more than once, so that should be a stored table.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,21 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
         marked.where("_wanted").drop("_wanted"),
         marked.where("_wanted IS NULL").drop("_wanted").unionByName(absent),
     )
+
+
+def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that surely do not."""
+    counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
+    return sift(rows, counts.where("_rows > 1").drop("_rows"))
+
+
+def reduce_repeated(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``reduce(rows)``, for a reduction that goes key by key and leaves a key's only row as it is.
+
+    All keys are shuffled, but whole rows only where the key may repeat.
+    """
+    shared, lone = sift_repeated(rows, keys)
+    reduced = reduce(shared)
+    return reduced.unionByName(lone.select(*map(quoted, reduced.columns)))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from landfall.operators.rows import distinct_with_ids, smallest_per_key
+from landfall.operators.rows import distinct_with_ids, smallest_per_key, stored_distinct_with_ids
+from landfall.operators.sieve import reduce_repeated
 from landfall.plans.airports import open_us_airports
 from landfall.plans.arrivals import with_known_names, with_lake_names, with_real_dates
 from landfall.plans.codes import port_entries
@@ -23,9 +24,15 @@ def choose_fact_rows(candidates: DataFrame) -> DataFrame:
     return smallest_per_key(candidates, ["cic_id"])
 
 
-def fact_immigration(arrivals: DataFrame) -> DataFrame:
-    """One row per arrival id, null being one id: period, real dates, mode and visa type."""
-    return with_real_dates(choose_fact_rows(fact_candidates(arrivals)))
+def fact_immigration(arrivals: DataFrame, stored: bool = False) -> DataFrame:
+    """One row per arrival id, null being one id: period, real dates, mode and visa type.
+
+    Arrivals that are ``stored`` are read more than once, so that only repeated ones are shuffled.
+    """
+    candidates = fact_candidates(arrivals)
+    if stored:
+        return with_real_dates(reduce_repeated(candidates, ["cic_id"], choose_fact_rows))
+    return with_real_dates(choose_fact_rows(candidates))
 
 
 def extract_facts(lines: DataFrame) -> DataFrame:
@@ -44,14 +51,19 @@ def flight_rows(arrivals: DataFrame) -> DataFrame:
     return with_lake_names(arrivals).select(*source_columns("dim_flight_details"))
 
 
-def dim_immigrants(arrivals: DataFrame) -> DataFrame:
-    """The distinct personal attributes of each arrival; versions that disagree each keep a row."""
-    return distinct_with_ids(traveller_rows(arrivals))
+def dim_immigrants(arrivals: DataFrame, stored: bool = False) -> DataFrame:
+    """The distinct personal attributes of each arrival; versions that disagree each keep a row.
+
+    ``stored`` is as in ``fact_immigration``, and changes neither rows nor ids.
+    """
+    travellers = traveller_rows(arrivals)
+    return stored_distinct_with_ids(travellers) if stored else distinct_with_ids(travellers)
 
 
-def dim_flight_details(arrivals: DataFrame) -> DataFrame:
-    """The distinct flight numbers and airlines of each arrival."""
-    return distinct_with_ids(flight_rows(arrivals))
+def dim_flight_details(arrivals: DataFrame, stored: bool = False) -> DataFrame:
+    """The distinct flight numbers and airlines of each arrival, built like ``dim_immigrants``."""
+    flights = flight_rows(arrivals)
+    return stored_distinct_with_ids(flights) if stored else distinct_with_ids(flights)
 
 
 def dim_countries(label_lines: DataFrame, span: range | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def arrivals_by_country(
         .agg(F.count("*").alias("travellers"))
     )
     groups = "year", "month", *split_by
-    arrivals = fact.select("cic_id", *groups).join(residences, "cic_id", "left")
+    arrivals = fact.select("cic_id", *groups).join(residences.hint("merge"), "cic_id", "left")
     by_code = arrivals.groupBy(*groups, "res").agg(
         F.expr("sum(coalesce(travellers, 1)) AS arrivals")
     )

@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from landfall.jobs import build, monthly
 from landfall.operators import sieve
+from landfall.plans import star
+from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths
 from landfall.streaming import departures, registers
 from landfall.streaming.feeds import Feed
 from tests import made_up
@@ -114,3 +117,31 @@ def test_open_stays_are_tracked_in_small_tasks_without_broadcasting_ids(spark, t
     assert registers.read_open_stays(spark, root).isEmpty()
     assert all(work.broadcast <= {"_block", *sieve.WORDS} for work in writes)
     assert {work.split_size for work in writes} == {"16m"}
+
+
+@pytest.fixture
+def sources(spark, awkward, tmp_path):
+    sources = Snapshot(spark, awkward)
+    sources.arrivals = spark.read.parquet(deliver(tmp_path / "arrivals", range(IDS)))
+    return sources
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    paths = SourcePaths(arrivals=deliver(tmp_path / "history", range(IDS)))
+    return build.temporary_lake(
+        DeliveredFiles(spark, paths), *build.ARRIVAL_TABLES, partitioned=True
+    )
+
+
+@pytest.mark.parametrize("builder", [getattr(star, table) for table in build.ARRIVAL_TABLES])
+def test_shuffling_only_repeated_rows_builds_the_same_table(spark, awkward, sources, builder):
+    arrivals = Snapshot(spark, awkward).arrivals.union(sources.arrivals)
+    assert_same_rows(builder(arrivals, stored=True), builder(arrivals))
+
+
+def test_an_append_and_its_growth_shuffle_no_other_stored_rows(lake, tmp_path, writes, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    growth = monthly.extend_lake(lake, deliver(tmp_path / "may", [0, IDS]), "may")
+    assert_same_rows(growth.select("row_count", "new_rows"), [(IDS + 1, 1)] * 3)
+    assert shuffled_with("occupation", *writes, work_of(growth)) < FEW
