@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from landfall.concurrency import run_together
 from landfall.functions.dates import year_first_date
 from landfall.operators.rows import fingerprint
-from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
+from landfall.plans.arrivals import (
+    latest_stored_versions,
+    latest_versions,
+    with_lake_names,
+    with_real_dates,
+)
 from landfall.sources import filesystem
 from landfall.sources.parquet import stage_table, write_table
 from landfall.sources.versioned import VersionedTables
@@ -44,7 +49,8 @@ def merge_latest(tables: VersionedTables, records: DataFrame) -> DataFrame:
 
     Dates are stored as day counts, because ties between versions are settled on raw values.
     """
-    return tables.merge(CURRENT_TABLE, records, latest_versions)
+    choose = latest_versions if CURRENT_TABLE in tables else latest_stored_versions
+    return tables.merge(CURRENT_TABLE, records, choose)
 
 
 def read_current_arrivals(spark: SparkSession, root: str) -> DataFrame:

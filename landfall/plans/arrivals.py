@@ -1,6 +1,7 @@
 """Arrival records under their lake names, and the current version of each arrival."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import sas_days_to_date
 from landfall.operators.columns import rename_positional
 from landfall.operators.rows import ascending, first_per_key
+from landfall.operators.sieve import reduce_repeated
 from landfall.schemas import LAKE_NAMES, RAW_NAMES
 
 DAY_COUNT_COLUMNS = ("arrival_date", "departure_date")
@@ -53,6 +55,14 @@ def latest_versions(
     return first_per_key(records.where("cic_id IS NOT NULL"), keys, order).select(*columns)
 
 
+def latest_stored_versions(
+    stored: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ("cic_id",)
+) -> DataFrame:
+    """``latest_versions`` of stored records. Only ids with several are sorted and shuffled."""
+    choose = partial(latest_versions, columns=columns, keys=keys)
+    return reduce_repeated(stored.where("cic_id IS NOT NULL"), keys, choose)
+
+
 def current_arrivals(arrivals: DataFrame, *columns: str) -> DataFrame:
     """One row per arrival id with the named columns as last corrected, and with real dates.
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from landfall.jobs import build, monthly
+from landfall.jobs import build, corrections, monthly
 from landfall.operators import sieve
 from landfall.plans import star
 from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths
@@ -145,3 +145,13 @@ def test_an_append_and_its_growth_shuffle_no_other_stored_rows(lake, tmp_path, w
     growth = monthly.extend_lake(lake, deliver(tmp_path / "may", [0, IDS]), "may")
     assert_same_rows(growth.select("row_count", "new_rows"), [(IDS + 1, 1)] * 3)
     assert shuffled_with("occupation", *writes, work_of(growth)) < FEW
+
+
+def test_merges_and_readers_shuffle_only_corrected_arrivals(sources, tmp_path, writes, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    root = str(tmp_path / "current")
+    corrections.merge_delivery(sources.arrivals, root, "all")
+    corrections.merge_delivery(sources.arrivals.where("cicid % 99 = 0"), root, "some")
+    current = corrections.read_current_arrivals(sources.spark, root)
+    assert current.count() == IDS
+    assert shuffled_with("occupation", *writes, work_of(current)) < FEW
