@@ -16,7 +16,7 @@ from landfall.jobs.build import ARRIVAL_TABLES, describe_delivery, store_report
 from landfall.jobs.incremental import DIMENSION_ROWS, FACT_TABLE, PERIOD, append_delivery
 from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.operators.rows import smallest_per_key, stack, stack_named
-from landfall.operators.sieve import sift
+from landfall.operators.sieve import sift, split_by_keys
 from landfall.plans.arrivals import with_lake_names, with_real_dates
 from landfall.plans.star import FACT_COLUMNS
 from landfall.quality.audit import audit_lake
@@ -95,9 +95,12 @@ def withdraw_delivery(lake: Lake, name: str) -> DataFrame:
     attempt = f"{len(log.events)}-{quote(name, safe='').replace('%', '+')}"
     corrected = Lake(lake.spark, filesystem.child(lake.root, CORRECTED_FOLDER, attempt), False)
     if not all(map(corrected.is_complete, (*ARRIVAL_TABLES, CHANGED_IDS))):
-        with workspace(lake.spark) as store:
+        stored = [lake.read_to_extend(table, LAKE_TABLES[table]) for table in ARRIVAL_TABLES]
+        with bounded_tasks(lake.spark, *stored), workspace(lake.spark) as store:
             corrected.save(_tables_without(lake, log.loaded(), name, store), "overwrite")
-    lake.save({table: corrected.read(table) for table in ARRIVAL_TABLES}, "overwrite")
+    tables = {table: corrected.read(table) for table in ARRIVAL_TABLES}
+    with bounded_tasks(lake.spark, *tables.values()):
+        lake.save(tables, "overwrite")
     _renew_and_check(lake)
     log.record(WITHDRAWN, Delivery(name))
     return corrected.read(CHANGED_IDS)
@@ -136,7 +139,7 @@ def _tables_without(
     )
     ids = store(records.where("withdrawn").select(*ID).distinct())
     nearby = within_range_of(records.where("NOT withdrawn"), ids, *ID)
-    others = store(join_nulls_equal(nearby, ids, ID, "left_semi"))
+    others = store(split_by_keys(nearby, ids)[0])
     first = smallest_per_key(others.select("load_no", *FACT_COLUMNS), ID).drop("load_no")
     valid = {table: others.select(*source_columns(table)).distinct() for table in DIMENSION_ROWS}
     valid[FACT_TABLE] = store(with_real_dates(first))
@@ -144,13 +147,13 @@ def _tables_without(
     tables, lost = {}, []
     for table, rows in valid.items():
         stored = lake.read_to_extend(table, LAKE_TABLES[table])
-        in_question = join_nulls_equal(stored, ids, ID, "left_semi")
-        stale = store(join_nulls_equal(in_question, rows, rows.columns, "left_anti"))
+        in_question, untouched = split_by_keys(stored, ids)
+        stale = store(join_nulls_equal(store(in_question), rows, rows.columns, "left_anti"))
         lost.append(stale.select(*ID))
         if table == FACT_TABLE:
-            tables[table] = join_nulls_equal(stored, ids, ID, "left_anti").unionByName(rows)
+            tables[table] = untouched.unionByName(rows)
         else:
-            tables[table] = stored.join(stale, "id", "left_anti")
+            _, tables[table] = split_by_keys(stored, stale.select("id"))
     return tables | {CHANGED_IDS: stack(lost).distinct()}
 
 

@@ -155,3 +155,11 @@ def test_merges_and_readers_shuffle_only_corrected_arrivals(sources, tmp_path, w
     current = corrections.read_current_arrivals(sources.spark, root)
     assert current.count() == IDS
     assert shuffled_with("occupation", *writes, work_of(current)) < FEW
+
+
+def test_a_withdrawal_shuffles_only_the_travellers_of_its_ids(lake, tmp_path, writes, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monthly.extend_lake(lake, deliver(tmp_path / "may", [0, IDS]), "may")
+    writes.clear()
+    assert_same_rows(monthly.withdraw_delivery(lake, "may"), [(float(IDS),)])
+    assert shuffled_with("occupation", *writes) < FEW
