@@ -12,6 +12,7 @@ from landfall.operators.rows import stack_named
 from landfall.quality.audit import audit_lake
 from landfall.quality.quarantine import quarantine_arrivals
 from landfall.reports.countries import visitor_profile
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.lake import Lake
 from landfall.sources.parquet import stage_table
@@ -27,18 +28,17 @@ def relabel_lake(sources: Sources, lake: Lake, output: str, mode: str = "error")
     """
     arrivals, labels = sources.arrivals, sources.label_lines
     path = partial(filesystem.child, output)
-    profile, quarantined, enriched = run_together(
-        lake.spark,
-        [
-            partial(stage_table, visitor_profile(arrivals, labels), path("visitor_profile"), mode),
-            partial(quarantine_arrivals, arrivals, labels, path("quarantine"), mode),
-            partial(publish_enriched, sources, path("arrivals_enriched"), mode),
-        ],
-    )
-    replace = build.BuildOptions(mode="overwrite")
-    build.save_tables(sources, lake, *build.LOOKUP_TABLES, options=replace)
-    audit_lake(lake.spark, lake.root)
-    report = build.store_report(lake, "overwrite")
+    steps = [
+        partial(stage_table, visitor_profile(arrivals, labels), path("visitor_profile"), mode),
+        partial(quarantine_arrivals, arrivals, labels, path("quarantine"), mode),
+        partial(publish_enriched, sources, path("arrivals_enriched"), mode),
+    ]
+    with bounded_tasks(lake.spark, arrivals):
+        profile, quarantined, enriched = run_together(lake.spark, steps)
+        replace = build.BuildOptions(mode="overwrite")
+        build.save_tables(sources, lake, *build.LOOKUP_TABLES, options=replace)
+        audit_lake(lake.spark, lake.root)
+        report = build.store_report(lake, "overwrite")
 
     outputs = {
         "arrivals_by_country": report.select("country", "number_of_arrivals"),

@@ -71,7 +71,7 @@ def current_arrivals(arrivals: DataFrame, *columns: str) -> DataFrame:
     """
     if ("arrival_date", "date") in arrivals.dtypes and tuple(arrivals.columns) == LAKE_NAMES:
         return arrivals.select(*columns)
-    return with_real_dates(latest_versions(with_lake_names(arrivals), columns))
+    return with_real_dates(latest_stored_versions(with_lake_names(arrivals), columns))
 
 
 def with_stay_length(visits: DataFrame) -> DataFrame:

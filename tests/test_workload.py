@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from landfall.jobs import build, corrections, monthly
+from landfall.jobs import build, corrections, monthly, relabel
 from landfall.operators import sieve
 from landfall.plans import star
 from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths
@@ -163,3 +163,11 @@ def test_a_withdrawal_shuffles_only_the_travellers_of_its_ids(lake, tmp_path, wr
     writes.clear()
     assert_same_rows(monthly.withdraw_delivery(lake, "may"), [(float(IDS),)])
     assert shuffled_with("occupation", *writes) < FEW
+
+
+def test_relabelling_compares_only_the_versions_of_repeated_ids(sources, tmp_path, request):
+    lake = build.temporary_lake(sources, *build.BUILDERS)
+    writes = request.getfixturevalue("writes")
+    totals = relabel.relabel_lake(sources, lake, str(tmp_path / "out"))
+    assert_same_rows(totals.where("output_name = 'residence'").select("total"), [(IDS,)])
+    assert shuffled_with("date_logged", *writes) < FEW
