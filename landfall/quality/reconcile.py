@@ -1,16 +1,18 @@
 """Accounting for every source row of a load: it is a copy, filtered out, merged or stored."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import quoted
 from landfall.operators.rows import stack, stack_named
+from landfall.operators.sieve import sift_repeated
 from landfall.plans.airports import IS_OPEN_US_AIRPORT
 from landfall.plans.arrivals import with_lake_names
 from landfall.quality.checks import warn_on_failures
 from landfall.schemas import source_columns
+from landfall.session import bounded_tasks
 from landfall.sources.lake import Lake
 from landfall.sources.raw import Sources
 from landfall.sources.scratch import materialize
@@ -36,12 +38,14 @@ def reconcile(sources: Sources, lake: Lake) -> DataFrame:
     """
     arrival_grains = {"fact_immigration": ["cic_id"]}
     arrival_grains |= _grains("dim_immigrants", "dim_flight_details")
+    shared, lone = sift_repeated(with_lake_names(sources.arrivals), ["cic_id"])
     stored = {
         name: lake.read(name).selectExpr("count(*) AS stored_rows") for name in RECONCILED_TABLES
     }
     counts = stack(
         [
-            _source_counts(with_lake_names(sources.arrivals), arrival_grains),
+            _source_counts(shared, arrival_grains),
+            _lone_counts(lone, arrival_grains),
             _source_counts(sources.demographics, _grains("city_demography", "city_stats")),
             _source_counts(
                 sources.airports, _grains("airports_dim", "airports_stats"), IS_OPEN_US_AIRPORT
@@ -51,17 +55,17 @@ def reconcile(sources: Sources, lake: Lake) -> DataFrame:
         ]
     )
     totals = counts.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in COUNTS])
-    report = materialize(
-        totals.selectExpr(
-            "table_name",
-            "source_rows",
-            "source_rows - distinct_rows AS copies",
-            "distinct_rows - kept_rows AS filtered_out",
-            "kept_rows - expected_rows AS merged",
-            "stored_rows",
-            "stored_rows = expected_rows AS balanced",
-        )
+    report = totals.selectExpr(
+        "table_name",
+        "source_rows",
+        "source_rows - distinct_rows AS copies",
+        "distinct_rows - kept_rows AS filtered_out",
+        "kept_rows - expected_rows AS merged",
+        "stored_rows",
+        "stored_rows = expected_rows AS balanced",
     )
+    with bounded_tasks(lake.spark, sources.arrivals):
+        report = materialize(report)
     warn_on_failures(report.withColumnRenamed("balanced", "passed"), "table does not balance")
     return report
 
@@ -70,6 +74,12 @@ def _grains(*tables: str) -> dict[str, list[str]]:
     return {table: source_columns(table) for table in tables}
 
 
+def _lone_counts(lone: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """An id's only record is no copy and merges with no other, so it counts once throughout."""
+    counts = [f"count(*) AS {name}" for name in COUNTS if name != "stored_rows"]
+    return lone.selectExpr(*counts).withColumn("table_name", F.explode(F.lit(list(tables))))
+
+
 def _source_counts(
     source: DataFrame, grains: Mapping[str, Sequence[str]], keep: str = "true"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from landfall.jobs import build, corrections, monthly, relabel
 from landfall.operators import sieve
 from landfall.plans import star
+from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
 from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths
 from landfall.streaming import departures, registers
 from landfall.streaming.feeds import Feed
@@ -171,3 +172,10 @@ def test_relabelling_compares_only_the_versions_of_repeated_ids(sources, tmp_pat
     totals = relabel.relabel_lake(sources, lake, str(tmp_path / "out"))
     assert_same_rows(totals.where("output_name = 'residence'").select("total"), [(IDS,)])
     assert shuffled_with("date_logged", *writes) < FEW
+
+
+def test_reconciling_compares_only_the_records_of_repeated_ids(sources, request):
+    lake = build.temporary_lake(sources, *RECONCILED_TABLES)
+    writes = request.getfixturevalue("writes")
+    assert all(row.balanced for row in reconcile(sources, lake).collect())
+    assert shuffled_with("occupation", *writes) < FEW
