@@ -155,9 +155,9 @@ def load_immigration(sources: Sources, lake: Lake, options: BuildOptions = DEFAU
     """Store the fact and its four dimensions, and return the key check of each."""
     keys = dict.fromkeys(ARRIVAL_TABLES, "cic_id") | dict.fromkeys(LOOKUP_TABLES, "code")
     save_tables(sources, lake, *keys, options=options)
-    report = materialize(
-        check_unique_keys({table: lake.read(table).select(key) for table, key in keys.items()})
-    )
+    stored = {table: lake.read(table).select(key) for table, key in keys.items()}
+    with bounded_tasks(lake.spark, *stored.values()):
+        report = materialize(check_unique_keys(stored))
     warn_on_failures(report.where("table_name = 'fact_immigration'"), REPEATED_KEYS)
     return report
 

@@ -11,12 +11,15 @@ from landfall.jobs import build, corrections, monthly, relabel
 from landfall.operators import sieve
 from landfall.plans import star
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
+from landfall.session import bounded_tasks
+from landfall.sources.lake import Lake
 from landfall.sources.raw import DeliveredFiles, Snapshot, SourcePaths
 from landfall.streaming import departures, registers
 from landfall.streaming.feeds import Feed
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import NAN, columns
+from tests.test_scale import plan_of
 
 IDS = 600
 FEW = IDS // 4
@@ -179,3 +182,17 @@ def test_reconciling_compares_only_the_records_of_repeated_ids(sources, request)
     writes = request.getfixturevalue("writes")
     assert all(row.balanced for row in reconcile(sources, lake).collect())
     assert shuffled_with("occupation", *writes) < FEW
+
+
+def test_more_splits_make_more_shuffle_partitions_for_one_block_only(spark):
+    before = spark.conf.getAll
+    rows = spark.range(0, 100, 1, 30)
+    with bounded_tasks(spark, rows):
+        assert re.search(r"hashpartitioning\(id#\w+, 30\)", plan_of(rows.repartition("id")))
+    assert spark.conf.getAll == before
+
+
+def test_the_arrivals_load_and_its_key_check_run_in_small_tasks(sources, writes):
+    build.load_immigration(sources, Lake.temporary(sources.spark))
+    assert {work.split_size for work in writes if shuffled_with("cic_id", work)} == {"16m"}
+    assert writes[-1].split_size == "16m"
