@@ -10,7 +10,9 @@ from landfall.functions.text import quoted
 from landfall.jobs.build import ARRIVAL_TABLES
 from landfall.operators.joins import join_nulls_equal
 from landfall.operators.rows import stack_named
+from landfall.operators.sieve import sift
 from landfall.schemas import LAKE_TABLES
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.lake import Lake
 
@@ -36,7 +38,8 @@ def diff_lakes(old: Lake, new: Lake, output: str, mode: str = "error") -> DataFr
 
     both = {table: _side_by_side(old.read(table), new.read(table)) for table in sorted(old_tables)}
     changes = Lake(spark, output, partitioned=False)
-    changes.save({table: _change_set(rows) for table, rows in both.items()}, mode)
+    with bounded_tasks(spark, *both.values()):
+        changes.save({table: _change_set(rows) for table, rows in both.items()}, mode)
     return stack_named({name: _by_id(both[name], changes.read(name)) for name in ARRIVAL_TABLES})
 
 
@@ -67,16 +70,16 @@ def _by_id(both: DataFrame, changes: DataFrame) -> DataFrame:
     )
     names = both.drop(ID, "sides").columns
     column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
-    values = (
-        join_nulls_equal(both, counts.select(ID), [ID], "left_semi")
-        .groupingSets([[ID, name] for name in names], ID, *names)
-        .agg(column.alias("name"), F.bit_or("sides").alias("sides"))
+    # Unchanged ids that pass the filter are dropped by the join with the counts.
+    possible, _ = sift(both, changes.select(ID))
+    values = possible.groupingSets([[ID, name] for name in names], ID, *names).agg(
+        column.alias("name"), F.bit_or("sides").alias("sides")
     )
     differing = ", ".join(f"max(if(name = '{n}' AND sides <> {BOTH}, name, NULL))" for n in names)
     ids = values.groupBy(ID).agg(
         F.bit_or("sides").alias("id_sides"), F.expr(f"concat_ws(',', {differing}) AS names")
     )
-    return join_nulls_equal(ids, counts, [ID], "inner").selectExpr(
+    return join_nulls_equal(ids, counts.hint("merge"), [ID], "inner").selectExpr(
         ID,
         f"decode(id_sides, {OLD}, 'delete', {NEW}, 'insert', 'update') AS change",
         "rows_removed",

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from landfall.jobs import build, corrections, monthly, relabel
+from landfall.jobs import build, changes, corrections, monthly, relabel
 from landfall.operators import sieve
 from landfall.plans import star
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
@@ -196,3 +196,12 @@ def test_the_arrivals_load_and_its_key_check_run_in_small_tasks(sources, writes)
     build.load_immigration(sources, Lake.temporary(sources.spark))
     assert {work.split_size for work in writes if shuffled_with("cic_id", work)} == {"16m"}
     assert writes[-1].split_size == "16m"
+
+
+def test_changed_columns_are_found_from_the_changed_ids_alone(lake, sources, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources.arrivals = sources.arrivals.where("cicid > 0")
+    newer = build.temporary_lake(sources, *build.ARRIVAL_TABLES)
+    result = changes.diff_lakes(lake, newer, str(tmp_path / "changes"))
+    assert_same_rows(result.select("cic_id", "change"), [(0.0, "delete")] * 3)
+    assert shuffled_with("occupation", work_of(result)) < FEW
