@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.models.holdout import IN_TRAINING_DAYS, Evaluated, evaluate
 from landfall.plans.arrivals import current_arrivals
+from landfall.session import bounded_tasks
 from landfall.sources.scratch import materialize
 
 CONTEXTS = {
@@ -33,14 +34,14 @@ def predict_destinations(arrivals: DataFrame) -> Evaluated:
     """
     features = "port", "res", "visatype"
     visits = current_arrivals(arrivals, "cic_id", "arrival_date", "address", *features)
-    visits = materialize(
-        visits.selectExpr(
-            "cic_id",
-            *features,
-            r"if(address RLIKE r'\A[A-Z]{2}\z', address, NULL) AS actual_state",
-            f"actual_state IS NOT NULL AND {IN_TRAINING_DAYS} AS trains",
-        )
+    visits = visits.selectExpr(
+        "cic_id",
+        *features,
+        r"if(address RLIKE r'\A[A-Z]{2}\z', address, NULL) AS actual_state",
+        f"actual_state IS NOT NULL AND {IN_TRAINING_DAYS} AS trains",
     )
+    with bounded_tasks(arrivals.sparkSession, arrivals):
+        visits = materialize(visits)
     rules = materialize(_rules(visits.where("trains")))
 
     others = visits.where("NOT trains")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landfall.jobs import build, changes, corrections, monthly, relabel
+from landfall.models import destination
 from landfall.operators import sieve
 from landfall.plans import star
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
@@ -205,3 +206,8 @@ def test_changed_columns_are_found_from_the_changed_ids_alone(lake, sources, tmp
     result = changes.diff_lakes(lake, newer, str(tmp_path / "changes"))
     assert_same_rows(result.select("cic_id", "change"), [(0.0, "delete")] * 3)
     assert shuffled_with("occupation", work_of(result)) < FEW
+
+
+def test_the_destination_model_sorts_few_records_in_small_tasks(sources, writes):
+    destination.predict_destinations(sources.arrivals)
+    assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
