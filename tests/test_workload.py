@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landfall.jobs import build, changes, corrections, monthly, relabel
-from landfall.models import destination
+from landfall.models import destination, stay_length
 from landfall.operators import sieve
 from landfall.plans import star
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
@@ -211,3 +211,8 @@ def test_changed_columns_are_found_from_the_changed_ids_alone(lake, sources, tmp
 def test_the_destination_model_sorts_few_records_in_small_tasks(sources, writes):
     destination.predict_destinations(sources.arrivals)
     assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
+
+
+def test_the_stay_length_model_sorts_few_records_in_small_tasks(sources, writes):
+    stay_length.predict_stay_lengths(sources.arrivals)
+    assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
