@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from landfall.jobs import build
 from landfall.operators.columns import rename_positional
-from landfall.operators.joins import join_nulls_equal
-from landfall.operators.rows import stack_named
+from landfall.operators.rows import stack, stack_named
 from landfall.reports.star import STAR_TABLES, arrivals_by_country
 from landfall.schemas import RAW_NAMES
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.extracts import parse_extract_lines
 from landfall.sources.lake import SAVE_MODES, Lake
 from landfall.sources.raw import DeliveredFiles, SourcePaths
 from landfall.sources.sas import decode_files
+from landfall.sources.scratch import materialize
 from landfall.sources.staging import stage
 
 # An arrival that several channels deliver is credited to the first of them.
@@ -61,8 +62,10 @@ def consolidate_arrivals(
     sources.arrivals, sources.label_lines = staged.accepted.select(*RAW_NAMES), label_lines
     build.load_immigration(sources, lake, options)
     files, lines = (staged.rejected.where(F.col("channel") == name) for name in ("sas", "extract"))
+    with bounded_tasks(lake.spark, staged.accepted):
+        report = materialize(_report_by_channel(lake, staged.accepted))
     return Consolidated(
-        _report_by_channel(lake, staged.accepted),
+        report,
         files.select("file_name", "problem"),
         lines.select("file_name", "line_no", "line", "problem", "bad_column"),
     )
@@ -71,8 +74,13 @@ def consolidate_arrivals(
 def _report_by_channel(lake: Lake, records: DataFrame) -> DataFrame:
     fact, immigrants, countries = map(lake.read, STAR_TABLES)
     rank = F.array_position(F.lit(list(CHANNELS)), F.col("channel"))
-    firsts = records.groupBy(F.col("cicid").alias("cic_id")).agg(F.min(rank).alias("rank"))
-    credited = join_nulls_equal(fact, firsts, ["cic_id"], "left")
+    ranks = records.select(F.col("cicid").alias("cic_id"), rank.alias("rank"))
+    # Each id has one fact row, so one grouping finds both its first channel and its period.
+    credited = (
+        stack([fact.select("cic_id", "year", "month"), ranks])
+        .groupBy("cic_id")
+        .agg(*[F.min(name).alias(name) for name in ("year", "month", "rank")])
+    )
     shares = [
         F.expr(f"sum(if(rank = {rank}, number_of_arrivals, 0)) AS from_{channel}")
         for rank, channel in enumerate(CHANNELS, start=1)

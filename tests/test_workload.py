@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landfall.jobs import build, changes, corrections, monthly, relabel
+from landfall.jobs.channels import consolidate_arrivals
 from landfall.models import destination, stay_length
 from landfall.operators import sieve
 from landfall.plans import star
@@ -216,3 +217,11 @@ def test_the_destination_model_sorts_few_records_in_small_tasks(sources, writes)
 def test_the_stay_length_model_sorts_few_records_in_small_tasks(sources, writes):
     stay_length.predict_stay_lengths(sources.arrivals)
     assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
+
+
+def test_consolidating_shuffles_whole_fact_rows_only_into_their_months(sources, writes):
+    files, lines = (made_up.frame(sources.spark, n, []) for n in ("sas_files", "extract_lines"))
+    lake = Lake.temporary(sources.spark)
+    result = consolidate_arrivals(sources.arrivals, files, lines, sources.label_lines, lake)
+    assert_same_rows(result.arrivals_by_country, [(2016.0, 4.0, None, IDS, IDS, 0, 0)])
+    assert shuffled_with("visatype", *writes) < IDS + FEW and writes[-1].split_size == "16m"
