@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import join_nulls_equal, within_range_of
 from landfall.operators.rows import distinct_with_ids
 from landfall.operators.sieve import sift
-from landfall.plans.arrivals import latest_versions, with_lake_names, with_real_dates
+from landfall.plans.arrivals import latest_stored_versions, with_lake_names, with_real_dates
 from landfall.plans.star import FACT_COLUMNS, fact_immigration, flight_rows, traveller_rows
 from landfall.schemas import LAKE_TABLES, PARTITION_COLUMNS
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.lake import Lake
 from landfall.sources.parquet import read_or_empty, write_table
@@ -62,7 +63,8 @@ def append_dimension(delivery: DataFrame, lake: Lake, table: str, load_name: str
 
 def load_fact_by_month(arrivals: DataFrame, path: str, mode: str = "error") -> None:
     """Store each id's latest record within each period, partitioned by year and month."""
-    write_table(_period_facts(with_lake_names(arrivals)), path, mode, PERIOD)
+    with bounded_tasks(arrivals.sparkSession, arrivals):
+        write_table(_period_facts(with_lake_names(arrivals)), path, mode, PERIOD)
 
 
 def reload_month(arrivals: DataFrame, path: str, year: int, month: int) -> None:
@@ -73,7 +75,8 @@ def reload_month(arrivals: DataFrame, path: str, year: int, month: int) -> None:
     """
     records = with_lake_names(arrivals).where((F.col("year") == year) & (F.col("month") == month))
     folder = filesystem.child(path, f"year={float(year)}", f"month={float(month)}")
-    write_table(_period_facts(records).drop(*PERIOD), folder, "overwrite")
+    with bounded_tasks(arrivals.sparkSession, arrivals):
+        write_table(_period_facts(records).drop(*PERIOD), folder, "overwrite")
 
 
 def read_fact_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -98,4 +101,4 @@ def _near(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _period_facts(records: DataFrame) -> DataFrame:
-    return with_real_dates(latest_versions(records, FACT_COLUMNS, keys=["cic_id", *PERIOD]))
+    return with_real_dates(latest_stored_versions(records, FACT_COLUMNS, keys=["cic_id", *PERIOD]))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from landfall.jobs import build, changes, corrections, monthly, relabel
+from landfall.jobs import build, changes, corrections, incremental, monthly, relabel
 from landfall.jobs.channels import consolidate_arrivals
 from landfall.models import destination, stay_length
 from landfall.operators import sieve
@@ -225,3 +225,10 @@ def test_consolidating_shuffles_whole_fact_rows_only_into_their_months(sources,
     result = consolidate_arrivals(sources.arrivals, files, lines, sources.label_lines, lake)
     assert_same_rows(result.arrivals_by_country, [(2016.0, 4.0, None, IDS, IDS, 0, 0)])
     assert shuffled_with("visatype", *writes) < IDS + FEW and writes[-1].split_size == "16m"
+
+
+def test_monthly_loads_sort_few_records_in_small_tasks(sources, tmp_path, writes):
+    incremental.load_fact_by_month(sources.arrivals, str(tmp_path / "fact"))
+    incremental.reload_month(sources.arrivals, str(tmp_path / "fact"), 2016, 4)
+    assert shuffled_with("date_logged", *writes) < FEW
+    assert {work.split_size for work in writes} == {"16m"}
