@@ -12,8 +12,9 @@ from landfall.concurrency import run_together
 from landfall.functions.dates import month_start, year_first_date
 from landfall.operators.columns import rename_positional
 from landfall.operators.rows import stack
+from landfall.operators.sieve import reduce_repeated
 from landfall.schemas import DATE, RAW_ARRIVALS, RAW_NAMES
-from landfall.session import defaults
+from landfall.session import bounded_tasks, defaults
 from landfall.sources import filesystem
 from landfall.sources.parquet import read_or_empty, write_table
 
@@ -63,10 +64,11 @@ class LandingTable:
             return
         # Comparing the stored text, not a parsed date, lets the scan skip the other days' data.
         texts = ", ".join(f"'{day.isoformat().replace('-', '')}'" for day in days)
-        records = rename_positional(arrivals, RAW_NAMES).where(f"dtadfile IN ({texts})").distinct()
+        records = rename_positional(arrivals, RAW_NAMES).where(f"dtadfile IN ({texts})")
+        records = reduce_repeated(records, ["cicid"], lambda shared: shared.distinct())
         dated = records.withColumn("logged_date", year_first_date("dtadfile"))
         dated = dated.withColumn("logged_month", month_start("logged_date"))
-        with defaults(self.spark, SMALL_TASKS):
+        with bounded_tasks(self.spark, arrivals), defaults(self.spark, SMALL_TASKS):
             write_table(dated, self.dated_path, "overwrite", PARTITIONS, keep_other_partitions=True)
 
         entries = self.spark.sql(f"SELECT explode(array({texts})) AS day")

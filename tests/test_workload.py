@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from landfall.jobs import build, changes, corrections, incremental, monthly, relabel
 from landfall.jobs.channels import consolidate_arrivals
+from landfall.jobs.landing import LandingTable, logged_days
 from landfall.models import destination, stay_length
 from landfall.operators import sieve
 from landfall.plans import star
@@ -232,3 +233,10 @@ def test_monthly_loads_sort_few_records_in_small_tasks(sources, tmp_path, writes
     incremental.reload_month(sources.arrivals, str(tmp_path / "fact"), 2016, 4)
     assert shuffled_with("date_logged", *writes) < FEW
     assert {work.split_size for work in writes} == {"16m"}
+
+
+def test_a_backfill_shuffles_whole_records_only_into_their_days(sources, tmp_path, writes):
+    table = LandingTable(sources.spark, str(tmp_path / "landing"))
+    table.load_days(sources.arrivals, logged_days(sources.arrivals))
+    assert table.read().count() == sources.arrivals.count()
+    assert shuffled_with("occup", *writes) < IDS + FEW
