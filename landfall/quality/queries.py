@@ -11,8 +11,9 @@ from landfall.quality import audit, checks, profiles, quarantine
 from landfall.quality.keys import SOURCE_KEYS, lake_relations
 from landfall.quality.reconcile import RECONCILED_TABLES, reconcile
 from landfall.schemas import CSV_SEPARATORS, LAKE_TABLES
+from landfall.session import bounded_tasks
 from landfall.sources.raw import Snapshot
-from landfall.sources.scratch import scratch_path
+from landfall.sources.scratch import materialize, scratch_path
 
 
 def audit_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = temporary_lake(raw, *keys)
     columns = {table: lake.read(table).select(key) for table, key in keys.items()}
     columns["arrivals_raw"] = raw.arrivals.select("cicid")
-    return checks.check_unique_keys(columns).drop("key_count")
+    with bounded_tasks(spark, *columns.values()):
+        return materialize(checks.check_unique_keys(columns).drop("key_count"))
 
 
 def check_value_present(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from landfall.catalog import QUERIES
 from landfall.jobs import build, changes, corrections, incremental, monthly, relabel
 from landfall.jobs.channels import consolidate_arrivals
 from landfall.jobs.landing import LandingTable, logged_days
@@ -240,3 +241,9 @@ def test_a_backfill_shuffles_whole_records_only_into_their_days(sources, tmp_pat
     table.load_days(sources.arrivals, logged_days(sources.arrivals))
     assert table.read().count() == sources.arrivals.count()
     assert shuffled_with("occup", *writes) < IDS + FEW
+
+
+def test_keys_are_counted_in_small_tasks(spark, awkward, writes):
+    report = QUERIES["check_unique_key"](spark, awkward)
+    counting = [work for work in [*writes, work_of(report)] if shuffled_with("is_null", work)]
+    assert [work.split_size for work in counting] == ["16m"]
