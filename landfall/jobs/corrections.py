@@ -16,6 +16,7 @@ from landfall.plans.arrivals import (
     with_lake_names,
     with_real_dates,
 )
+from landfall.session import bounded_tasks
 from landfall.sources import filesystem
 from landfall.sources.parquet import stage_table, write_table
 from landfall.sources.versioned import VersionedTables
@@ -67,7 +68,7 @@ def arrival_versions(arrivals: DataFrame) -> DataFrame:
     dated = with_lake_names(arrivals).withColumn("valid_from", year_first_date("date_logged"))
     key = ["cic_id", "valid_from"]
     days = with_real_dates(
-        latest_versions(dated.where("valid_from IS NOT NULL"), [*key, *TRACKED_COLUMNS], key)
+        latest_stored_versions(dated.where("valid_from IS NOT NULL"), [*key, *TRACKED_COLUMNS], key)
     )
     history = Window.partitionBy("cic_id").orderBy("valid_from")
     tracked = F.struct(*TRACKED_COLUMNS)
@@ -83,7 +84,8 @@ def arrival_versions(arrivals: DataFrame) -> DataFrame:
 
 def write_history(arrivals: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Store the version history, and return the stored table."""
-    return stage_table(arrival_versions(arrivals), path, mode)
+    with bounded_tasks(arrivals.sparkSession, arrivals):
+        return stage_table(arrival_versions(arrivals), path, mode)
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:

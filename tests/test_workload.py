@@ -247,3 +247,8 @@ def test_keys_are_counted_in_small_tasks(spark, awkward, writes):
     report = QUERIES["check_unique_key"](spark, awkward)
     counting = [work for work in [*writes, work_of(report)] if shuffled_with("is_null", work)]
     assert [work.split_size for work in counting] == ["16m"]
+
+
+def test_the_history_sorts_few_whole_records_in_small_tasks(sources, tmp_path, writes):
+    assert corrections.write_history(sources.arrivals, str(tmp_path / "versions")).count() == IDS
+    assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
