@@ -252,3 +252,15 @@ def test_keys_are_counted_in_small_tasks(spark, awkward, writes):
 def test_the_history_sorts_few_whole_records_in_small_tasks(sources, tmp_path, writes):
     assert corrections.write_history(sources.arrivals, str(tmp_path / "versions")).count() == IDS
     assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
+
+
+@pytest.fixture
+def snapshot(tmp_path):
+    folder = made_up.write_snapshot(tmp_path, made_up.awkward_tables())
+    deliver(f"{folder}/arrivals_raw.parquet", range(IDS))
+    return folder
+
+
+def test_a_past_day_is_reproduced_without_sorting_all_whole_records(spark, snapshot, writes):
+    assert QUERIES["arrivals_as_of"](spark, snapshot).count() == IDS
+    assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
