@@ -264,3 +264,9 @@ def snapshot(tmp_path):
 def test_a_past_day_is_reproduced_without_sorting_all_whole_records(spark, snapshot, writes):
     assert QUERIES["arrivals_as_of"](spark, snapshot).count() == IDS
     assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
+
+
+def test_stay_lengths_sort_only_the_records_of_repeated_ids(spark, snapshot):
+    stats = QUERIES["stay_length_stats"](spark, snapshot)
+    assert_same_rows(stats.select("arrivals"), [(IDS,)])
+    assert shuffled_with("date_logged", work_of(stats)) < FEW
