@@ -270,3 +270,9 @@ def test_stay_lengths_sort_only_the_records_of_repeated_ids(spark, snapshot):
     stats = QUERIES["stay_length_stats"](spark, snapshot)
     assert_same_rows(stats.select("arrivals"), [(IDS,)])
     assert shuffled_with("date_logged", work_of(stats)) < FEW
+
+
+def test_airport_traffic_sorts_only_the_records_of_repeated_ids(spark, snapshot):
+    traffic = QUERIES["port_airport_traffic"](spark, snapshot)
+    assert_same_rows(traffic.select("arrivals"), [(IDS,)])
+    assert shuffled_with("date_logged", work_of(traffic)) < FEW
