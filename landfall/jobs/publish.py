@@ -20,6 +20,7 @@ from landfall.plans.codes import port_entries, with_country
 from landfall.quality.checks import check_each_key_once, raise_on_failures
 from landfall.reports.countries import arrivals_cube
 from landfall.schemas import LAKE_NAMES
+from landfall.session import bounded_tasks
 from landfall.sources.extracts import write_extract
 from landfall.sources.parquet import stage_table
 from landfall.sources.raw import Sources
@@ -77,7 +78,8 @@ def publish_enriched(sources: Sources, path: str, mode: str = "error") -> DataFr
 
 def publish_cube(sources: Sources, path: str, mode: str = "error") -> DataFrame:
     """Store the counts for every slice that a dashboard can ask for."""
-    return stage_table(arrivals_cube(sources.arrivals, sources.label_lines), path, mode)
+    with bounded_tasks(sources.spark, sources.arrivals):
+        return stage_table(arrivals_cube(sources.arrivals, sources.label_lines), path, mode)
 
 
 def export_sample(

@@ -276,3 +276,8 @@ def test_airport_traffic_sorts_only_the_records_of_repeated_ids(spark, snapshot)
     traffic = QUERIES["port_airport_traffic"](spark, snapshot)
     assert_same_rows(traffic.select("arrivals"), [(IDS,)])
     assert shuffled_with("date_logged", work_of(traffic)) < FEW
+
+
+def test_the_cube_sorts_few_records_in_small_tasks(spark, snapshot, writes):
+    assert_same_rows(QUERIES["arrivals_cube"](spark, snapshot).select("arrivals"), [(IDS,)] * 16)
+    assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
