@@ -57,7 +57,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Snapshot(spark, data_dir)
     lake = temporary_lake(raw, *ARRIVAL_TABLES, *LOOKUP_TABLES)
     ports = raw.arrivals.select("i94port"), lake.read("dim_cities").select("code")
-    return checks.check_foreign_keys(lake_relations(lake) | {"port": ports})
+    relations = lake_relations(lake) | {"port": ports}
+    with bounded_tasks(spark, *(child for child, _ in relations.values())):
+        return materialize(checks.check_foreign_keys(relations))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -281,3 +281,9 @@ def test_airport_traffic_sorts_only_the_records_of_repeated_ids(spark, snapshot)
 def test_the_cube_sorts_few_records_in_small_tasks(spark, snapshot, writes):
     assert_same_rows(QUERIES["arrivals_cube"](spark, snapshot).select("arrivals"), [(IDS,)] * 16)
     assert shuffled_with("date_logged", *writes) < FEW and writes[0].split_size == "16m"
+
+
+def test_references_are_checked_in_small_tasks(spark, awkward, writes):
+    report = QUERIES["check_foreign_keys"](spark, awkward)
+    counting = [work for work in [*writes, work_of(report)] if shuffled_with("is_null", work)]
+    assert [work.split_size for work in counting] == ["16m"]
