@@ -1,5 +1,6 @@
 """Applying corrections: a table of current arrivals, and the history of their versions."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.concurrency import run_together
-from landfall.functions.dates import year_first_date
+from landfall.functions.dates import sas_days_to_date, year_first_date
 from landfall.operators.rows import fingerprint
+from landfall.operators.sieve import reduce_repeated_evenly
 from landfall.plans.arrivals import (
+    DAY_COUNT_COLUMNS,
     latest_stored_versions,
     latest_versions,
     with_lake_names,
@@ -62,16 +65,27 @@ def read_current_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def arrival_versions(arrivals: DataFrame) -> DataFrame:
     """One row per period in which an arrival's tracked values stayed the same.
 
-    ``valid_to`` is exclusive, and null for the current version. Records are first reduced to one
-    per id and logged day, so the calendar bounds the window over an id.
+    ``valid_to`` is exclusive, and null for the current version. An id's only record is its only
+    version, and is neither sorted nor shuffled.
     """
-    dated = with_lake_names(arrivals).withColumn("valid_from", year_first_date("date_logged"))
-    key = ["cic_id", "valid_from"]
-    days = with_real_dates(
-        latest_stored_versions(dated.where("valid_from IS NOT NULL"), [*key, *TRACKED_COLUMNS], key)
+    only_version = {
+        "version_no": F.lit(1),
+        "valid_from": year_first_date("date_logged"),
+        "valid_to": F.lit(None).cast("date"),
+    }
+    records = with_lake_names(arrivals).where("cic_id IS NOT NULL").withColumns(only_version)
+    versions = reduce_repeated_evenly(records, ["cic_id"], _unchanged_periods)
+    return with_real_dates(versions.where("valid_from IS NOT NULL"))
+
+
+def _unchanged_periods(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Records are first reduced to one per id and day, so the calendar bounds an id's window."""
+    day = [*keys, "valid_from"]
+    days = latest_versions(records.where("valid_from IS NOT NULL"), [*day, *TRACKED_COLUMNS], day)
+    history = Window.partitionBy(*keys).orderBy("valid_from")
+    tracked = F.struct(
+        *(sas_days_to_date(name) if name in DAY_COUNT_COLUMNS else name for name in TRACKED_COLUMNS)
     )
-    history = Window.partitionBy("cic_id").orderBy("valid_from")
-    tracked = F.struct(*TRACKED_COLUMNS)
     changes = days.withColumn("same", tracked.eqNullSafe(F.lag(tracked).over(history)))
     return changes.where("NOT same").select(
         "cic_id",

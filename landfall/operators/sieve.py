@@ -8,6 +8,7 @@ Every function reads its input more than once, so that should be a stored table.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from landfall.operators.joins import join_nulls_equal
 BLOCK_BITS = 18
 WORDS = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(4)}
 
+KEY_BUCKETS = 4096
+TASK_ROWS = 500_000
+
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the keys, and those that surely do not. Null is a key."""
@@ -53,8 +57,12 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 
 def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their key with another, and those that surely do not."""
+    return sift(rows, _repeated_keys(rows, keys))
+
+
+def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows"))
-    return sift(rows, counts.where("_rows > 1").drop("_rows"))
+    return counts.where("_rows > 1").drop("_rows")
 
 
 def reduce_repeated(
@@ -67,3 +75,32 @@ def reduce_repeated(
     shared, lone = sift_repeated(rows, keys)
     reduced = reduce(shared)
     return reduced.unionByName(lone.select(*map(quoted, reduced.columns)))
+
+
+def reduce_repeated_evenly(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """``reduce_repeated`` in tasks of about ``TASK_ROWS`` rows, whatever sizes the session sets.
+
+    The call itself counts the rows in each bucket of key hashes. That gives the number of tasks,
+    to which keys are dealt before they are counted, and rows before they are sorted. A bucket too
+    full for one task, such as that of a hot key, is not dealt: ``reduce`` thins it where it lies.
+
+    ``reduce`` gets the rows and the columns to group them by. These include the task, by which
+    Spark sees that a key's rows are together already; by a floating-point key alone it would not.
+    """
+    key_hash = F.xxhash64(*map(quoted, keys))
+    bucket = F.pmod(key_hash, F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = [number for number, size in sizes.items() if size > total / KEY_BUCKETS + TASK_ROWS]
+    tasks = max(ceil(total / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+
+    rows = rows.withColumn("_task", F.pmod(key_hash, F.lit(tasks)).cast("int"))
+    ordinary, group = rows.where(~bucket.isin(crowded)), ["_task", *keys]
+    dealt_keys = ordinary.select(*map(quoted, group)).repartitionById(tasks, "_task")
+    shared, lone = sift(ordinary, _repeated_keys(dealt_keys, group).drop("_task"))
+    reduced = reduce(shared.repartitionById(tasks, "_task"), group)
+    if crowded:
+        reduced = reduced.unionByName(reduce(rows.where(bucket.isin(crowded)), group))
+    return reduced.unionByName(lone.select(*map(quoted, reduced.columns))).drop("_task")
