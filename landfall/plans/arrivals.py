@@ -1,7 +1,6 @@
 """Arrival records under their lake names, and the current version of each arrival."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import sas_days_to_date
 from landfall.operators.columns import rename_positional
 from landfall.operators.rows import ascending, first_per_key
-from landfall.operators.sieve import reduce_repeated
+from landfall.operators.sieve import reduce_repeated_evenly
 from landfall.schemas import LAKE_NAMES, RAW_NAMES
 
 DAY_COUNT_COLUMNS = ("arrival_date", "departure_date")
@@ -58,9 +57,14 @@ def latest_versions(
 def latest_stored_versions(
     stored: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ("cic_id",)
 ) -> DataFrame:
-    """``latest_versions`` of stored records. Only ids with several are sorted and shuffled."""
-    choose = partial(latest_versions, columns=columns, keys=keys)
-    return reduce_repeated(stored.where("cic_id IS NOT NULL"), keys, choose)
+    """``latest_versions`` of stored records. Only ids with several are sorted and shuffled.
+
+    The call itself reads the keys once, so that more records make more tasks, not larger ones.
+    """
+    records = stored.where("cic_id IS NOT NULL")
+    return reduce_repeated_evenly(
+        records, keys, lambda shared, group: latest_versions(shared, columns, group)
+    )
 
 
 def current_arrivals(arrivals: DataFrame, *columns: str) -> DataFrame:

@@ -8,11 +8,12 @@ from landfall.catalog import QUERIES
 from landfall.duckdb_sql import statement
 from landfall.jobs import corrections
 from landfall.operators import sieve
+from landfall.plans.arrivals import latest_stored_versions, latest_versions, with_lake_names
 from landfall.sources.raw import Snapshot
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import NAN
-from tests.test_workload import IDS, deliver, shuffled_with, steps_of, work_of
+from tests.test_workload import FEW, IDS, deliver, shuffled_with, steps_of, work_of
 
 TASK_ROWS = 5
 
@@ -40,6 +41,23 @@ def tasks_that_hold_ids(rows):
     ]
 
 
+@pytest.mark.parametrize("ids", [50, 200])
+def test_stay_lengths_take_more_tasks_for_more_arrivals(spark, tmp_path, ids):
+    folder = snapshot_of(tmp_path, range(ids))
+    stats = QUERIES["stay_length_stats"](spark, folder)
+    assert min(tasks_that_hold_ids(stats)) >= ids / TASK_ROWS
+    assert_matches_sql(stats, statement("stay_length_stats"), folder)
+
+
+def test_a_hot_id_is_thinned_before_any_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "TASK_ROWS", FEW)
+    path = deliver(tmp_path / "arrivals", [*range(20), *[7] * IDS])
+    records = with_lake_names(spark.read.parquet(path))
+    latest = latest_stored_versions(records)
+    assert_same_rows(latest, latest_versions(records))
+    assert shuffled_with("cic_id", work_of(latest)) < FEW
+
+
 @pytest.mark.parametrize("ids", [50, 200])
 def test_the_history_takes_more_tasks_for_more_arrivals_and_sorts_few(spark, tmp_path, ids):
     folder = snapshot_of(tmp_path, range(ids))
