@@ -94,7 +94,7 @@ def reduce_repeated_evenly(
     sizes = dict(rows.groupBy(bucket).count().collect())
     total = sum(sizes.values())
     crowded = [number for number, size in sizes.items() if size > total / KEY_BUCKETS + TASK_ROWS]
-    tasks = max(ceil(total / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(ceil(total / TASK_ROWS), 1)
 
     rows = rows.withColumn("_task", F.pmod(key_hash, F.lit(tasks)).cast("int"))
     ordinary, group = rows.where(~bucket.isin(crowded)), ["_task", *keys]

@@ -58,6 +58,13 @@ def test_a_hot_id_is_thinned_before_any_shuffle(spark, tmp_path, monkeypatch):
     assert shuffled_with("cic_id", work_of(latest)) < FEW
 
 
+def test_airport_traffic_keeps_its_tasks_small_when_every_id_repeats(spark, tmp_path):
+    folder = snapshot_of(tmp_path, [*range(100)] * 2)
+    traffic = QUERIES["port_airport_traffic"](spark, folder)
+    assert min(tasks_that_hold_ids(traffic)) >= 200 / TASK_ROWS
+    assert_matches_sql(traffic, statement("port_airport_traffic"), folder)
+
+
 @pytest.mark.parametrize("ids", [50, 200])
 def test_the_history_takes_more_tasks_for_more_arrivals_and_sorts_few(spark, tmp_path, ids):
     folder = snapshot_of(tmp_path, range(ids))
